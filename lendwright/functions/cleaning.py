@@ -21,3 +21,8 @@ def matching(column: str, pattern: str) -> Column:
 
 def unless_placeholder(column: str, placeholder: str) -> Column:
     return F.expr(f"nullif({column}, {text_literal(placeholder)})")
+
+
+def or_unknown(column: str) -> Column:
+    """Give a missing category a name, so that models can treat it like any other."""
+    return F.expr(f"coalesce({column}, 'Unknown')")

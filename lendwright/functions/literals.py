@@ -1,5 +1,6 @@
 """Safe ways to place names and data values inside SQL expression text."""
 
+import math
 from collections.abc import Sequence
 
 
@@ -13,7 +14,9 @@ def text_literal(text: str | None) -> str:
 
 
 def double_literal(number: float | None) -> str:
-    return "double(null)" if number is None else f"double('{float(number)!r}')"
+    if number is None:
+        return "double(null)"
+    return f"{float(number)!r}D" if math.isfinite(number) else f"double('{number}')"
 
 
 def sum_of(terms: Sequence[str]) -> str:

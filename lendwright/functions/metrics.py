@@ -21,7 +21,8 @@ def f2_score(true_positives: str, false_positives: str, false_negatives: str) ->
 
 
 def gini(auc: str) -> Column:
-    return F.expr(f"round(2 * {auc} - 1, 3)")
+    """2 * AUC - 1 to three decimals. The inner rounding keeps float noise from deciding exact halves."""
+    return F.expr(f"round(round(2 * {auc} - 1, 12), 3)")
 
 
 def floored_share(part: Column, whole: Column) -> Column:

@@ -20,6 +20,38 @@ class HotKeys:
     salts: int = 1
 
 
+def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose oversized partitions adaptive execution is always free to split.
+
+    Spark leaves a skewed join alone if it shares its partitioning with an aggregation before or
+    after it. Joining on a hash of the keys as well gives the join a partitioning of its own.
+    Small sides are still broadcast, by Spark's own size check.
+    """
+    route = F.hash(*keys)
+    return left.withColumn("_route", route).join(right.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+
+
+def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
+    """A 'full' or 'left' outer join on keys that are never null, carried out as an inner join.
+
+    Adaptive execution cannot split a hot key on the optional side of an outer join, but it can
+    on both sides of an inner join. So each optional side first gets an all-null row for every
+    key that it lacks; finding those takes one pre-aggregated shuffle of the key columns.
+    """
+    if how not in ("full", "left"):
+        raise ValueError(f"how must be 'full' or 'left', not {how!r}")
+    sides = (
+        left.selectExpr(*keys, "1 as _side")
+        .unionByName(right.selectExpr(*keys, "2 as _side"))
+        .groupBy(*keys)
+        .agg(F.expr("bit_or(_side) as _sides"))
+    )
+    right = right.unionByName(sides.where("_sides = 1").select(*keys), allowMissingColumns=True)
+    if how == "full":
+        left = left.unionByName(sides.where("_sides = 2").select(*keys), allowMissingColumns=True)
+    return splittable_join(left, right, keys)
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Find the keys that would fill more than half of an average shuffle partition.
 
@@ -40,36 +72,15 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Inner join in which the facts of each hot key are spread over many tasks.
+    """Inner join in which the facts of each hot key are spread over many tasks. Also works on streams.
 
     Facts are salted by their content, so retried tasks place them the same way; they should be
     distinct. Only the lookup rows of hot keys are replicated.
     """
     if not hot.values:
-        return facts.join(lookup, key)
+        return splittable_join(facts, lookup, [key])
     is_hot = F.col(key).isin(*hot.values)
     salt = F.when(is_hot, F.expr(f"int(pmod(xxhash64(*), {hot.salts}))")).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
     replicated = lookup.withColumn("_salt", F.explode(every_salt))
     return facts.withColumn("_salt", salt).join(replicated, [key, "_salt"]).drop("_salt")
-
-
-def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
-    """A 'full' or 'left' outer join on keys that are never null, carried out as an inner join.
-
-    Adaptive execution cannot split a hot key on the optional side of an outer join, but it can
-    on both sides of an inner join. So each optional side first gets an all-null row for every
-    key that it lacks; finding those takes one pre-aggregated shuffle of the key columns.
-    """
-    if how not in ("full", "left"):
-        raise ValueError(f"how must be 'full' or 'left', not {how!r}")
-    sides = (
-        left.selectExpr(*keys, "1 as _side")
-        .unionByName(right.selectExpr(*keys, "2 as _side"))
-        .groupBy(*keys)
-        .agg(F.expr("bit_or(_side) as _sides"))
-    )
-    right = right.unionByName(sides.where("_sides = 1").select(*keys), allowMissingColumns=True)
-    if how == "full":
-        left = left.unionByName(sides.where("_sides = 2").select(*keys), allowMissingColumns=True)
-    return left.join(right, list(keys))

@@ -16,6 +16,9 @@ from lendwright.operators.lineage import broadcast_if_small, checkpoint_with
 # A band with more rows than this is cut into fine bands before its values are sorted.
 SORTABLE_ROWS = 2**21
 
+# Where a sketch stands in for exact quantiles, its rank error is one part in this many.
+SKETCH_ACCURACY = 10_000
+
 
 def order_statistics(values: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:
     """The values at chosen ranks of each group.
@@ -25,11 +28,8 @@ def order_statistics(values: DataFrame, keys: Sequence[str], ranks: str) -> Data
     counted from 0, in terms of the keys and the group's ``value_count``. Returns the keys,
     ``value_count`` and the map ``value_at`` from rank to value, for groups with any value.
     """
-    values = values.where("value is not null").selectExpr(*keys, "value", f"{coarse_band('value')} as band")
-    bands = _count_cells(values, [*keys, "band"]).withColumns(
-        {"value_count": F.sum("size").over(Window.partitionBy(*keys)), "before": _rows_before(keys)}
-    )
-    cells = _holding_ranks(bands, keys, ranks)
+    values = _banded(values, keys)
+    cells = _bands_holding_ranks(values, keys, ranks)
     for finer in (f"if(size > {SORTABLE_ROWS}, {fine_band('value')}, null)", "null"):
         cells, seen = checkpoint_with(cells, unresolved="count_if(low < high)")
         if not seen["unresolved"]:
@@ -79,6 +79,27 @@ def medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return interpolated_quantiles(values, keys, [1], 2).selectExpr(*keys, "quantiles[0] as median")
 
 
+def cut_points(values: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame:
+    """Rows of keys and ``cut``: values that end ``pieces`` runs of about equal size, in one pass.
+
+    A cut is the greatest value in the band of a quantile. Unlike a sketch's answer, it does not
+    depend on the order of the rows.
+    """
+    ranks = f"transform(sequence(0, {pieces - 1}), step -> (value_count - 1) * step div {pieces})"
+    return _bands_holding_ranks(_banded(values, keys), keys, ranks).selectExpr(*keys, "high as cut")
+
+
+def _banded(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.where("value is not null").selectExpr(*keys, "value", f"{coarse_band('value')} as band")
+
+
+def _bands_holding_ranks(banded: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:
+    bands = _count_cells(banded, [*keys, "band"]).withColumns(
+        {"value_count": F.sum("size").over(Window.partitionBy(*keys)), "before": _rows_before(keys)}
+    )
+    return _holding_ranks(bands, keys, ranks)
+
+
 def _count_cells(values: DataFrame, cell: Sequence[str]) -> DataFrame:
     return values.groupBy(*cell).agg(
         F.expr("count(*) as size"), F.expr("min(value) as low"), F.expr("max(value) as high")

@@ -9,36 +9,26 @@ from lendwright.operators.bands import coarse_band, fine_band
 from lendwright.operators.lineage import broadcast_if_small, checkpoint, checkpoint_with
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Column, measures: Sequence[str]) -> DataFrame:
-    """Add ``<measure>_before`` and ``<measure>_total``: sums over the earlier and all rows of a group.
+def tallies_from_the_top(outcomes: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+    """Tally ``bad`` and ``good`` cases per distinct 32-bit score, with running totals.
 
-    Keys are never null and ``order`` is unique within a group. The rows are cut into ranges of
-    even size; each range is summed on its own and offset by the totals of the ranges before it.
+    Adds ``bad_above`` and ``good_above`` for the group's higher scores, and ``bad_total`` and
+    ``good_total``. Each band of scores is summed on its own and offset by the bands above it.
+    Keys are never null.
     """
-    ranged = checkpoint(rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()))
+    kinds = {"bad": "bad", "good": "good"}
+    cell = [*keys, "_band"]
+    tallies = checkpoint(outcomes.groupBy(*keys, score).agg(*_sums_of(kinds)).withColumn("_band", F.expr(coarse_band(score))))
     group = Window.partitionBy(*keys)
-    offsets = (
-        ranged.groupBy(*keys, "_range")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .select(
-            *keys,
-            "_range",
-            *(_sum_before(name, group.orderBy("_range")).alias(f"{name}_before") for name in measures),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in measures),
-        )
-    )
-    one_range = Window.partitionBy(*keys, "_range").orderBy(order)
-    return (
-        ranged.join(offsets, [*keys, "_range"])
-        .withColumns({f"{name}_before": F.col(f"{name}_before") + _sum_before(name, one_range) for name in measures})
-        .drop("_range")
+    bands = tallies.groupBy(*cell).agg(*_sums_of(kinds))
+    offsets = bands.select(
+        *cell,
+        *(_sum_before(kind, group.orderBy(F.desc("_band"))).alias(f"{kind}_above") for kind in kinds),
+        *(F.sum(kind).over(group).alias(f"{kind}_total") for kind in kinds),
     )
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Column, name: str, start: int = 1) -> DataFrame:
-    """Number each group's rows in order, without bringing the group into one task."""
-    counted = running_totals(rows.withColumn("_row", F.lit(1)), keys, order, ["_row"])
-    return counted.withColumn(name, (F.col("_row_before") + start).cast("int")).drop("_row", "_row_before", "_row_total")
+    band = Window.partitionBy(*cell).orderBy(F.desc(score))
+    running = {f"{kind}_above": F.col(f"{kind}_above") + _sum_before(kind, band) for kind in kinds}
+    return tallies.join(offsets, cell).withColumns(running).drop("_band")
 
 
 def roc_auc(outcomes: DataFrame, keys: Sequence[str], score: str, sums: Mapping[str, str] | None = None) -> DataFrame:

@@ -19,9 +19,14 @@ def month_starts(first: date, last: date) -> tuple[date, ...]:
     return tuple(add_months(first.replace(day=1), offset) for offset in range(span + 1))
 
 
+def date_list(days: Iterable[date]) -> str:
+    """The days as comma-separated SQL literals."""
+    return ", ".join(f"date'{day}'" for day in days)
+
+
 def dated_on(days: Iterable[date], column: str = "snapshot_date") -> Column:
     """A filter for the given days that Spark can push into scans and partition pruning."""
-    listed = ", ".join(f"date'{day}'" for day in days)
+    listed = date_list(days)
     return F.expr(f"{column} in ({listed})") if listed else F.lit(False)
 
 
@@ -61,6 +66,11 @@ class TrainingWindows:
     def whole(self) -> Period:
         return Period(self.development.first, self.oot.last)
 
+    @property
+    def score_reference(self) -> Period:
+        """Scores are held against those dated up to the last development month's first day."""
+        return Period(self.development.first, self.development.months[-1])
+
     def period_name(self, column: str = "snapshot_date") -> Column:
         """'development', 'oot', 'live' from the training date on, and null before the windows."""
         return (
@@ -76,6 +86,4 @@ CLICKSTREAM_MONTHS = month_starts(date(2023, 1, 1), date(2024, 12, 1))
 SCORING_MONTHS = month_starts(date(2023, 1, 1), date(2025, 1, 1))
 
 WINDOWS = TrainingWindows()
-
-# Scores are held against those dated up to the last development month's first day.
-SCORE_REFERENCE = Period(WINDOWS.development.first, WINDOWS.development.months[-1])
+SCORE_REFERENCE = WINDOWS.score_reference

@@ -1,16 +1,25 @@
 """What jobs need from the Spark application: a session, shared storage and concurrent actions."""
 
+import io
 import re
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from lendwright.sources import files
+
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def start_session(app_name: str = "lendwright") -> SparkSession:
     """Start a session with the settings the jobs are tuned for; sizing is left to spark-submit."""
@@ -47,9 +56,32 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lendwright/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers, once per application."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as modules:
+            _add_modules(modules, resources.files(__package__), __package__)
+        path = scratch_path(spark, "code") + ".zip"
+        files.write_bytes(spark, path, archive.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], object], limit: int = 8) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=limit) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _add_modules(archive: zipfile.ZipFile, folder, name: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_modules(archive, entry, f"{name}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())

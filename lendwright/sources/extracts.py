@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendwright.sources import files
 from lendwright.sources.schemas import INPUT_TABLES, Schema, ddl
 
 # RFC 4180 with a header line: quotes are doubled and white space is significant.
@@ -16,16 +17,20 @@ CSV_DIALECT = {
 # made of Unicode noncharacters and never appears in a file, where null stays an empty field.
 _NULL_SPELLING = "￿null￿"
 
+LARGE_FILE_BYTES = 128 * 2**20
+
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, **options) -> DataFrame:
     """Read CSV files under a fixed schema, keeping text character for character.
 
     An empty field is null, a quoted empty field is empty text, and a field that does not fit its
     type is null. Headers are checked against the schema so that shifted columns fail loudly; pass
-    ``enforceSchema=True`` to go by position instead. Quoted line breaks force Spark to read each
-    file in one task; pass ``multiLine=False`` to split very large files that have none.
+    ``enforceSchema=True`` to go by position instead. Large files are split over many tasks unless
+    they hold quoted line breaks; pass ``multiLine`` to skip the scan that finds this out.
     """
-    defaults = {"multiLine": True, "nullValue": _NULL_SPELLING, "enforceSchema": False}
+    if "multiLine" not in options:
+        options["multiLine"] = files.mean_file_size(spark, path) < LARGE_FILE_BYTES or _has_quoted_breaks(spark, path)
+    defaults = {"nullValue": _NULL_SPELLING, "enforceSchema": False}
     return spark.read.schema(ddl(schema)).options(**CSV_DIALECT | defaults | options).csv(path)
 
 
@@ -43,3 +48,8 @@ def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: i
     """Follow a folder in which Parquet files of one of the input tables keep arriving."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def _has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    """Quotes come in pairs, so a line with an odd number of them ends inside a field."""
+    return not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()

@@ -1,4 +1,4 @@
-"""Small marker files on whichever file system Spark is configured to reach."""
+"""Small files and folder facts on whichever file system Spark is configured to reach."""
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def mean_file_size(spark: SparkSession, path: str) -> float:
+    file_system, hadoop_path = _locate(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file, or '' if there is no such file."""
     file_system, hadoop_path = _locate(spark, path)
@@ -26,10 +32,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 

@@ -1,4 +1,4 @@
-"""Parquet tables and the ways in which jobs change them. Every change is safe to repeat."""
+"""Parquet tables and the ways in which jobs change them. Every replacement is safe to repeat."""
 
 import logging
 import uuid
@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lendwright.operators.lineage import broadcast_if_small, checkpoint_with
 from lendwright.periods import dated_on
 from lendwright.sources import files
 from lendwright.sources.schemas import Schema, ddl, small_frame
@@ -30,8 +31,12 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
+    def is_streamed(self) -> bool:
+        """Whether a stream's file sink owns the folder, so that readers see only the stream's files."""
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(self.path).selectExpr(*self.schema)
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else small_frame(self.spark, [], self.schema)
@@ -51,7 +56,7 @@ class Table:
         if not months:
             return {}
         rows = rows.where(dated_on(months))
-        rows = rows.select(*self.schema) if clustered else self._arranged(rows)
+        rows = rows.selectExpr(*self.schema) if clustered else self._arranged(rows)
         existed = self.exists()
         counts = self._write(rows, self.path, "dynamic", [f"count_if(snapshot_date = date'{m}')" for m in months])
         row_counts = dict(zip(months, counts))
@@ -61,6 +66,9 @@ class Table:
                 self._empty_month(month)
         return row_counts
 
+    def append(self, rows: DataFrame) -> None:
+        self._arranged(rows).write.partitionBy(*self.partition_by).parquet(self.path, mode="append")
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into. The rows must not come from this table."""
         self._write(self._arranged(rows), self.path, "dynamic")
@@ -87,17 +95,15 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share a key with ``rows`` and insert the others.
 
-        Only the partitions that ``rows`` fall into are read and rewritten. ``rows`` is evaluated
-        more than once, so it should be checkpointed.
+        The table is partitioned by month, which is one of the keys. Only the months that ``rows``
+        fall into are read and rewritten.
         """
         self.recover()
-        [partition] = self.partition_by
-        touched = [row[0] for row in rows.select(partition).distinct().collect()]
-        if not touched:
-            return
-        stored = self.read_or_empty().where(F.col(partition).isin(touched))
-        kept = stored.join(rows.select(*keys), list(keys), "left_anti")
-        self.rewrite_partitions(kept.unionByName(rows.select(*self.schema)))
+        rows, seen = checkpoint_with(rows.selectExpr(*self.schema), months="collect_set(snapshot_date)", size="count(*)")
+        if seen["size"]:
+            stored = self.read_or_empty().where(dated_on(seen["months"]))
+            kept = stored.join(broadcast_if_small(rows.select(*keys), seen["size"]), list(keys), "left_anti")
+            self.rewrite_partitions(kept.unionByName(rows))
 
     @property
     def _pending_note(self) -> str:
@@ -110,7 +116,7 @@ class Table:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; adaptive execution splits those that are too large."""
-        rows = rows.select(*self.schema)
+        rows = rows.selectExpr(*self.schema)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _empty_month(self, month: date) -> None:
@@ -120,6 +126,8 @@ class Table:
             small_frame(self.spark, [], self.schema).drop("snapshot_date").write.parquet(folder, mode="overwrite")
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str, counts: Sequence[str] = ()) -> list[int]:
+        if self.is_streamed():
+            raise ValueError(f"{self.path} is written by a stream; readers would not see rows from a batch job")
         observation = Observation()
         if counts:
             rows = rows.observe(observation, F.expr(f"array({', '.join(counts)}) as counts"))
