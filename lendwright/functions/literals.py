@@ -19,9 +19,6 @@ def double_literal(number: float | None) -> str:
     return f"{float(number)!r}D" if math.isfinite(number) else f"double('{number}')"
 
 
-def sum_of(terms: Sequence[str]) -> str:
-    """Add terms as a balanced tree, which stays shallow for Catalyst however many there are."""
-    if len(terms) <= 1:
-        return terms[0] if terms else "0D"
-    middle = len(terms) // 2
-    return f"({sum_of(terms[:middle])} + {sum_of(terms[middle:])})"
+def text_at(place: str, texts: Sequence[str | None]) -> str:
+    """The text at a place of the list, counted from 0."""
+    return f"string(array({', '.join(map(text_literal, texts))})[{place}])"

@@ -42,8 +42,8 @@ def psi_level(psi: str = "psi") -> Column:
     )
 
 
-def probability(log_odds: str) -> Column:
-    return F.expr(f"1 / (1 + exp(-({log_odds})))")
+def probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def log_loss(log_odds: str, label: int) -> Column:

@@ -97,7 +97,7 @@ def _newton_sums(tallies: DataFrame, lines: dict[str, _Line]) -> list[Row]:
         tallies.withColumn("line", F.expr(f"map({entries})[model_name]"))
         .where("line is not null")
         .withColumn("log_odds", F.expr("line[0] + line[1] * x"))
-        .withColumn("chance", probability("log_odds"))
+        .withColumn("chance", probability(F.col("log_odds")))
         .groupBy("model_name")
         .agg(
             _loss("log_odds"),

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from lendwright.functions.literals import identifier, text_literal
+from lendwright.functions.literals import identifier, text_at
 from lendwright.functions.parsing import convert
 
 
@@ -25,7 +25,6 @@ def melt(rows: DataFrame, keep: Sequence[str], features: Sequence[str], kind: st
     Exploding an array generates one short loop, where ``unpivot`` generates code per column.
     """
     values = ", ".join(f"cast({identifier(name)} as {kind})" for name in features)
-    names = ", ".join(map(text_literal, features))
     return rows.selectExpr(*keep, f"posexplode(array({values})) as (position, value)").selectExpr(
-        *keep, f"array({names})[position] as feature", "value"
+        *keep, f"{text_at('position', features)} as feature", "value"
     )

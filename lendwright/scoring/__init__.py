@@ -1 +1 @@
-"""Stored models, scoring with them inside the JVM, and explaining their scores."""
+"""Stored models, scoring with them, and explaining their scores."""

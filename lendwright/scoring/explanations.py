@@ -1,18 +1,20 @@
 """Why a model scores as it does, and what would happen to its scores without web activity."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.datamart.clickstream import CLICK_MEANS
-from lendwright.datamart.features import APPLICATION, FEATURE_STORE, MODEL_FEATURES
-from lendwright.functions.literals import text_literal
-from lendwright.functions.metrics import DECISION_THRESHOLD
-from lendwright.scoring.formulas import feature_effects, weighted_input
+from lendwright.datamart.features import APPLICATION, MODEL_FEATURES, with_calendar_features
+from lendwright.functions.literals import text_at, text_literal
+from lendwright.functions.metrics import DECISION_THRESHOLD, probability
+from lendwright.scoring.ensembles import Ensemble
+from lendwright.scoring.formulas import array_of, contribution, sum_of
 from lendwright.scoring.models import LINEAR, Model
-from lendwright.scoring.predict import default_probability, name_at, prepare_inputs, score_side_by_side
+from lendwright.scoring.predict import default_probability, name_at, scorable, scores_of
 from lendwright.sources.schemas import PREDICTIONS, small_frame
 
 REASONS = PREDICTIONS | {"reason_no": "int", "feature": "string", "category": "string", "contribution": "double"}
@@ -29,62 +31,72 @@ def reason_codes(store: DataFrame, models: Sequence[Model], most: int = 3) -> Da
 
 def score_with_effects(store: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
     """Predictions with ``effects``: each feature's part of the log-odds, in the order of MODEL_FEATURES."""
-    inputs, [columns] = prepare_inputs(store, [model], keep)
-    effects = feature_effects(model, columns)
-    return inputs.selectExpr(
+    return scorable(store).select(
         *keep,
-        f"{text_literal(model.model_name)} as model_name",
-        f"{default_probability(model, columns)} as model_predictions",
-        f"array({', '.join(effects.get(feature, '0D') for feature in MODEL_FEATURES)}) as effects",
+        F.lit(model.model_name).alias("model_name"),
+        default_probability(model).alias("model_predictions"),
+        _effects(model).alias("effects"),
     )
 
 
 def effects_by_feature(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Unfold ``effects`` into one row per ``feature`` with its ``effect``."""
-    names = ", ".join(map(text_literal, MODEL_FEATURES))
     unfolded = explained.selectExpr(*keep, "posexplode(effects) as (place, effect)")
-    return unfolded.selectExpr(*keep, f"array({names})[place] as feature", "effect")
+    return unfolded.selectExpr(*keep, f"{text_at('place', MODEL_FEATURES)} as feature", "effect")
 
 
 def outage_impact(store: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Per model and date, how far scores move and how many decisions flip if click history is lost."""
-    unaffected = [name for name in FEATURE_STORE if name not in NO_CLICKS]
-    as_it_is = score_side_by_side(store, models, unaffected, "scores")
-    blinded = as_it_is.withColumns({name: F.expr(value) for name, value in NO_CLICKS.items()})
-    both = score_side_by_side(blinded, models, ["snapshot_date", "scores"], "outage_scores")
-    pairs = both.selectExpr("*", "posexplode(scores) as (place, score)").selectExpr(
-        f"{name_at('place', models)} as model_name", "snapshot_date", "score", "outage_scores[place] as outage_score"
+    stand_ins = (f"{value} as lost_{name}" for name, value in NO_CLICKS.items())
+    blinded = [_reading_stand_ins(model) for model in models]
+    pairs = (
+        scorable(store)
+        .selectExpr("*", *stand_ins)
+        .select("snapshot_date", scores_of(models).alias("scores"), scores_of(blinded).alias("outage_scores"))
+        .selectExpr("*", "posexplode(scores) as (place, score)")
+        .selectExpr("*", f"{name_at('place', models)} as model_name", "outage_scores[place] as outage_score")
     )
+    flipped = f"(score >= {DECISION_THRESHOLD}D) != (outage_score >= {DECISION_THRESHOLD}D)"
     return pairs.groupBy("model_name", "snapshot_date").agg(
         F.expr("count(*) as scored_rows"),
         F.expr("avg(score) as mean_score"),
         F.expr("avg(outage_score) as outage_mean_score"),
         F.expr("avg(abs(double(score) - outage_score)) as mean_abs_change"),
-        F.expr(f"count_if((score >= {DECISION_THRESHOLD}D) != (outage_score >= {DECISION_THRESHOLD}D)) as flipped_rows"),
+        F.expr(f"count_if({flipped}) as flipped_rows"),
     )
 
 
+def _reading_stand_ins(model: Model) -> Model:
+    lost = {name: f"lost_{name}" for name in NO_CLICKS}
+    inputs = tuple(item._replace(feature=lost.get(item.feature, item.feature)) for item in model.inputs)
+    return replace(model, inputs=inputs)
+
+
+def _effects(model: Model) -> Column:
+    if model.model_kind != LINEAR:
+        return Ensemble(model).effects(MODEL_FEATURES)
+    parts = ([contribution(item) for item in model.inputs if item.feature == name] for name in MODEL_FEATURES)
+    return F.expr(array_of(sum_of(array_of(terms)) for terms in parts))
+
+
 def _reasons(store: DataFrame, model: Model, most: int) -> DataFrame:
     """Each row ranks its own inputs, so there is no shuffle and repeated applications stay apart."""
-    inputs, [columns] = prepare_inputs(store, [model], APPLICATION)
-    ordered = sorted(model.inputs, key=lambda item: item.input_no)
-    features = ", ".join(text_literal(item.feature) for item in ordered)
-    categories = ", ".join(text_literal(item.category) for item in ordered)
-    relief = ", ".join(f"-{weighted_input(item, columns)}" for item in ordered)
-    ranked = f"slice(sort_array(arrays_zip(relief, sequence(0, {len(ordered) - 1}))), 1, {most})"
+    inputs = sorted(model.inputs, key=lambda item: item.input_no)
+    ranked = "sort_array(transform(contributions, (part, place) -> struct(-part as relief, place)))"
+    leading = f"if(model_predictions >= {DECISION_THRESHOLD}D, slice({ranked}, 1, {most}), null)"
     return (
-        inputs.selectExpr(
-            *APPLICATION, f"{default_probability(model, columns)} as model_predictions", f"array({relief}) as relief"
-        )
-        .selectExpr("*", f"posexplode(if(model_predictions >= {DECISION_THRESHOLD}D, {ranked}, null)) as (rank, reason)")
+        with_calendar_features(store)
+        .selectExpr(*APPLICATION, f"{array_of(map(contribution, inputs))} as contributions")
+        .withColumn("model_predictions", probability(F.expr(sum_of("contributions", model.intercept))).cast("float"))
+        .selectExpr("*", f"posexplode({leading}) as (rank, reason)")
         .where("reason.relief < 0")
         .selectExpr(
             *APPLICATION,
             f"{text_literal(model.model_name)} as model_name",
             "model_predictions",
             "rank + 1 as reason_no",
-            f"string(array({features})[reason.`1`]) as feature",
-            f"string(array({categories})[reason.`1`]) as category",
+            f"{text_at('reason.place', [item.feature for item in inputs])} as feature",
+            f"{text_at('reason.place', [item.category for item in inputs])} as category",
             "-reason.relief as contribution",
         )
     )

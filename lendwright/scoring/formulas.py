@@ -1,17 +1,14 @@
-"""Models written out as SQL expressions, so that scoring needs no Python, join or shuffle."""
+"""A model's inputs as SQL expressions, so that training and scoring prepare rows in the same way."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable
 
 from lendwright.datamart.features import CATEGORICAL_FEATURES
-from lendwright.functions.literals import double_literal, identifier, sum_of, text_literal
-from lendwright.scoring.models import LINEAR, Input, Model, Node
-
-# The column that holds each of a model's inputs, by input number.
-InputColumns = Mapping[int, str]
-Tree = Mapping[int, Node]
+from lendwright.functions.literals import double_literal, identifier, text_literal
+from lendwright.scoring.models import Input
 
 
 def input_value(item: Input) -> str:
+    """A 0/1 indicator, or the filled and scaled number; null where the input is missing."""
     feature = identifier(item.feature)
     if item.category is not None or item.feature in CATEGORICAL_FEATURES:
         return f"double({feature} <=> {text_literal(item.category)})"
@@ -23,79 +20,15 @@ def input_value(item: Input) -> str:
     return f"(({value} - {double_literal(item.center)}) / {double_literal(item.spread)})"
 
 
-def log_odds(model: Model, columns: InputColumns) -> str:
-    if model.model_kind == LINEAR:
-        terms = [weighted_input(item, columns) for item in model.inputs]
-    else:
-        terms = [_leaf_reached(tree, 0, columns) for tree in model.trees]
-    return f"{_outside_whole_stage(model.intercept)} + {sum_of(terms)}"
-
-
-def weighted_input(item: Input, columns: InputColumns) -> str:
-    return f"coalesce({double_literal(item.weight)} * {columns[item.input_no]}, 0D)"
-
-
-def feature_effects(model: Model, columns: InputColumns) -> dict[str, str]:
-    """Each feature's part of the log-odds. The parts add up to the log-odds less a constant.
-
-    In a tree, each test on a row's path credits its feature with the change in the expected leaf,
-    both branches of a test being taken as equally likely.
-    """
-    features = {item.input_no: item.feature for item in model.inputs}
-    terms = {feature: [] for feature in features.values()}
-    if model.model_kind == LINEAR:
-        for item in model.inputs:
-            terms[item.feature].append(weighted_input(item, columns))
-    for tree in model.trees:
-        for feature in {features[node.input_no] for node in tree.values() if node.leaf is None}:
-            credited = {number for number, name in features.items() if name == feature}
-            terms[feature].append(_credit_on_path(tree, 0, credited, 0.0, columns))
-    return {feature: sum_of(parts) for feature, parts in terms.items()}
-
-
-def _outside_whole_stage(number: float) -> str:
-    """A constant behind a lambda, which takes its projection out of whole-stage code generation.
-
-    There a model would become a single method, too long for the JVM to compile to machine code.
-    On its own, the projection is generated as many short methods and runs about four times faster.
-    """
-    return f"transform(array({double_literal(number)}), same -> same)[0]"
-
-
-def _branch(node: Node, columns: InputColumns, follow: Callable[[int], str]) -> str:
-    value, threshold = columns[node.input_no], double_literal(node.threshold)
-    ways = {number: follow(number) for number in {node.yes_node, node.no_node, node.missing_node}}
-    yes, no, missing = ways[node.yes_node], ways[node.no_node], ways[node.missing_node]
-    if yes == no == missing:
-        return yes
-    if missing == no:
-        return f"if({value} < {threshold}, {yes}, {no})"
-    if missing == yes:
-        return f"if({value} >= {threshold}, {no}, {yes})"
-    return f"if({value} is null, {missing}, if({value} < {threshold}, {yes}, {no}))"
-
-
-def _leaf_reached(tree: Tree, node_no: int, columns: InputColumns) -> str:
-    node = tree[node_no]
-    if node.leaf is not None:
-        return double_literal(node.leaf)
-    return _branch(node, columns, lambda successor: _leaf_reached(tree, successor, columns))
-
-
-def _expected_leaf(tree: Tree, node_no: int) -> float:
-    node = tree[node_no]
-    if node.leaf is not None:
-        return node.leaf
-    return (_expected_leaf(tree, node.yes_node) + _expected_leaf(tree, node.no_node)) / 2
+def contribution(item: Input) -> str:
+    """What an input adds to a linear model's log-odds; a missing one adds nothing."""
+    return f"coalesce({double_literal(item.weight)} * {input_value(item)}, 0D)"
 
 
-def _credit_on_path(tree: Tree, node_no: int, credited: set[int], so_far: float, columns: InputColumns) -> str:
-    node = tree[node_no]
-    if node.leaf is not None:
-        return double_literal(so_far)
+def array_of(numbers: Iterable[str]) -> str:
+    return f"cast(array({', '.join(numbers)}) as array<double>)"
 
-    def follow(successor: int) -> str:
-        change = _expected_leaf(tree, successor) - _expected_leaf(tree, node_no) if node.input_no in credited else 0
-        return _credit_on_path(tree, successor, credited, so_far + change, columns)
 
-    return _branch(node, columns, follow)
+def sum_of(array: str, start: float = 0.0) -> str:
+    """Summing an array keeps the expression shallow, however many terms it has."""
+    return f"aggregate({array}, {double_literal(start)}, (so_far, term) -> so_far + term)"

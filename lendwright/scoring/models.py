@@ -37,6 +37,11 @@ class Node(NamedTuple):
     missing_node: int | None = None
     leaf: float | None = None
 
+    @property
+    def successors(self) -> tuple[int, int, int]:
+        """Where a low, a high and a missing input lead. A leaf leads to itself."""
+        return (self.yes_node, self.no_node, self.missing_node) if self.leaf is None else (self.node_no,) * 3
+
 
 @dataclass(frozen=True)
 class Model:

@@ -1,48 +1,51 @@
-"""Scoring feature store rows with any number of models in one pass."""
+"""Scoring feature store rows with any number of models in one pass, without a join or shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendwright.datamart.features import APPLICATION, with_calendar_features
-from lendwright.functions.literals import text_literal
-from lendwright.scoring.formulas import InputColumns, input_value, log_odds
-from lendwright.scoring.models import Model
+from lendwright.functions.literals import text_at
+from lendwright.functions.metrics import probability
+from lendwright.runtime import ship_package
+from lendwright.scoring.ensembles import Ensemble
+from lendwright.scoring.formulas import array_of, contribution, sum_of
+from lendwright.scoring.models import LINEAR, Model
 
 
-def prepare_inputs(store: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> tuple[DataFrame, list[InputColumns]]:
-    """The kept columns and every input of the models, those that models share being computed once."""
-    names: dict[str, str] = {}
-    columns = [
-        {item.input_no: names.setdefault(input_value(item), f"_input_{len(names)}") for item in model.inputs}
-        for model in models
-    ]
-    inputs = (f"{formula} as {name}" for formula, name in names.items())
-    return with_calendar_features(store).selectExpr(*keep, *inputs), columns
+def scorable(store: DataFrame) -> DataFrame:
+    """Store rows on which the columns of any model can be evaluated."""
+    ship_package(store.sparkSession)
+    return with_calendar_features(store)
 
 
-def default_probability(model: Model, columns: InputColumns) -> str:
+def log_odds(model: Model) -> Column:
+    if model.model_kind == LINEAR:
+        return F.expr(sum_of(array_of(map(contribution, model.inputs)), model.intercept))
+    return Ensemble(model).leaf_sum() + model.intercept
+
+
+def default_probability(model: Model) -> Column:
     """Computed in double precision and kept as a float, as it is stored."""
-    return f"float(1 / (1 + exp(-({log_odds(model, columns)}))))"
+    return probability(log_odds(model)).cast("float")
 
 
-def score_side_by_side(store: DataFrame, models: Sequence[Model], keep: Sequence[str], name: str) -> DataFrame:
-    """The kept columns and an array ``name`` with each model's probability of default."""
-    inputs, columns = prepare_inputs(store, models, keep)
-    scores = ", ".join(map(default_probability, models, columns))
-    return inputs.selectExpr(*keep, f"cast(array({scores}) as array<float>) as {name}")
+def scores_of(models: Sequence[Model]) -> Column:
+    """An array with each model's probability of default."""
+    return F.array(*map(default_probability, models)).cast("array<float>")
 
 
 def name_at(place: str, models: Sequence[Model]) -> str:
     """The name of the model at a place of such an array."""
-    names = ", ".join(text_literal(model.model_name) for model in models)
-    return f"string(array({names})[{place}])"
+    return text_at(place, [model.model_name for model in models])
 
 
 def score(store: DataFrame, models: Sequence[Model], keep: Sequence[str] = APPLICATION) -> DataFrame:
     """One row per model and store row: the kept columns, ``model_name`` and ``model_predictions``."""
     return (
-        score_side_by_side(store, models, keep, "_scores")
+        scorable(store)
+        .select(*keep, scores_of(models).alias("_scores"))
         .selectExpr(*keep, "posexplode(_scores) as (_model, model_predictions)")
         .selectExpr(*keep, f"{name_at('_model', models)} as model_name", "model_predictions")
     )
