@@ -18,8 +18,15 @@ CLICK_FEATURES = {"customer_id": "string", **dict.fromkeys(CLICK_MEANS, "double"
 
 
 def clean_clickstream(clickstream: DataFrame) -> DataFrame:
-    """The silver clickstream: typed rows without exact duplicates. Also works on streams."""
-    return enforce_types(clickstream, CLICKSTREAM).dropDuplicates()
+    """The silver clickstream: typed rows without exact duplicates. Also works on streams.
+
+    The measures are compared as one array, which takes little more than half the bytes of twenty
+    columns in shuffles and in streaming state.
+    """
+    keys = [name for name in CLICKSTREAM if name not in CLICK_MEASURES]
+    packed = enforce_types(clickstream, CLICKSTREAM).selectExpr(*keys, f"array({', '.join(CLICK_MEASURES)}) as packed")
+    unpacked = (f"get(packed, {place}) as {name}" for place, name in enumerate(CLICK_MEASURES))
+    return packed.dropDuplicates().selectExpr(*keys, *unpacked)
 
 
 def find_busy_accounts(clickstream: DataFrame) -> HotKeys:
@@ -74,7 +81,7 @@ def mark_history(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _loan_starts(loans: DataFrame) -> DataFrame:
     """Dated loans with their borrower and ``last_month``, the last first of month before the start."""
-    return loans.where("loan_start_date is not null").withColumns(
+    return loans.where("loan_id is not null and loan_start_date is not null").withColumns(
         {"customer_id": borrower_of("loan_id"), "last_month": F.expr("trunc(date_sub(loan_start_date, 1), 'month')")}
     )
 

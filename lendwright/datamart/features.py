@@ -34,14 +34,17 @@ def join_applications(attributes: DataFrame, financials: DataFrame, keep_unfinan
 
 
 def join_feature_store(applications: DataFrame, click_features: DataFrame) -> DataFrame:
+    return with_click_features(applications, click_features).selectExpr(*FEATURE_STORE)
+
+
+def with_click_features(applications: DataFrame, click_features: DataFrame) -> DataFrame:
     """Give each application its customer's click features, and mark whether there are any."""
-    joined = splittable_join(applications, click_features, ["customer_id"], "left")
-    return joined.withColumns(
+    return splittable_join(applications, click_features, ["customer_id"], "left").withColumns(
         {
             "has_clickstream": F.expr("int(clickstream_days is not null)"),
             "clickstream_days": F.expr("coalesce(clickstream_days, 0)"),
         }
-    ).selectExpr(*FEATURE_STORE)
+    )
 
 
 def with_calendar_features(store: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ FENCED_COUNTS = (
     "num_of_delayed_payment",
     "num_credit_inquiries",
 )
+TALLIED_UP_TO = 1000
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,19 @@ Fences = Mapping[str, Fence]
 
 
 def exact_fences(parsed: DataFrame) -> Fences:
-    """Fences from the exact quartiles of each count's non-negative values, all in the same passes."""
-    return _as_fences(discrete_quantiles(_count_values(parsed), ["feature"], [1, 3], 4))
+    """Fences from the exact quartiles of each count's non-negative values.
+
+    One pass with a bounded tally settles all quartiles below ``TALLIED_UP_TO``, since the values
+    above a quartile matter only by their number. Greater quartiles are found by narrowing down.
+    """
+    values = _count_values(parsed)
+    quartiles = ", ".join(
+        f"int(percentile_disc({share}) within group (order by least(value, {TALLIED_UP_TO})))" for share in (0.25, 0.75)
+    )
+    fences = _as_fences(values.groupBy("feature").agg(F.expr(f"array({quartiles}) as quantiles")))
+    if any(fence.q3 == TALLIED_UP_TO for fence in fences.values()):
+        return _as_fences(discrete_quantiles(values, ["feature"], [1, 3], 4))
+    return fences
 
 
 def sketched_fences(parsed: DataFrame) -> Fences:

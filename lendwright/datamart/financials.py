@@ -96,7 +96,8 @@ def apply_financial_rules(financials: DataFrame, fences: Fences) -> DataFrame:
 
 def clean_financials(financials: DataFrame, fences: Fences | None = None) -> DataFrame:
     """The silver financials, one row per raw row. Fences are fitted on these rows unless given."""
-    checked = apply_financial_rules(enforce_types(financials, FINANCIALS), fences or fit_fences(financials))
+    fences = fit_fences(financials) if fences is None else fences
+    checked = apply_financial_rules(enforce_types(financials, FINANCIALS), fences)
     return with_loan_counts(checked).selectExpr(*SILVER_FINANCIALS)
 
 

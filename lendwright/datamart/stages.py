@@ -51,6 +51,7 @@ def land_financials(mart: Datamart, load: Load) -> int:
 
 def refine_ledger(mart: Datamart, load: Load) -> None:
     """Derive the load's months, and rebuild both loan dimensions from all stored months."""
+    mart["bronze_ledger"].recover()
     bronze = mart["bronze_ledger"].read()
     in_parallel(
         mart.spark,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 LATE_DAYS = 30
 ARREARS_BANDS = 4
+LOAN_ID_DATE = "_[0-9]{4}_[0-9]{2}_[0-9]{2}"
 
 # Arrears of more instalments than this count as this many, so that dates stay representable.
 MOST_INSTALMENTS = 10_000
@@ -36,5 +37,9 @@ def arrears_band(dpd: str = "dpd") -> Column:
 
 
 def borrower_of(loan_id: str) -> Column:
-    """The customer in a '<customer>_yyyy_mm_dd' loan id, or the whole id if it has no date."""
-    return F.expr(f"split({loan_id}, '_[0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}}', 2)[0]")
+    """The customer in a '<customer>_yyyy_mm_dd' loan id, or the whole id if it has no date.
+
+    The result is declared never null. Otherwise a join on it makes Spark evaluate the pattern a
+    second time, as a null check on every raw row.
+    """
+    return F.coalesce(F.regexp_replace(loan_id, f"(?s){LOAN_ID_DATE}.*", ""), F.lit(""))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Numbers as people and spreadsheets write them. The first group is what gets converted.
-LENIENT_INTEGER = r"\A *([+-]?[0-9]+)(?:\.[0-9]*)? *\z"
-LENIENT_DECIMAL = r"\A *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *\z"
+# Numbers as people and spreadsheets write them.
+LENIENT_INTEGER = r"\A *[+-]?[0-9]+(?:\.[0-9]*)? *\z"
+LENIENT_DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 # Values as the ledger's deliveries must write them.
 STRICT_PATTERNS = {
@@ -24,9 +24,9 @@ def convert(column: str, source_type: str, target_type: str) -> Column:
     """
     value = column
     if source_type == "string" and target_type in ("int", "bigint"):
-        value = f"regexp_extract({column}, r'{LENIENT_INTEGER}', 1)"
+        value = f"if({column} rlike r'{LENIENT_INTEGER}', substring_index({column}, '.', 1), null)"
     elif source_type == "string" and target_type in ("float", "double"):
-        value = f"regexp_extract({column}, r'{LENIENT_DECIMAL}', 1)"
+        value = f"if({column} rlike r'{LENIENT_DECIMAL}', {column}, null)"
     return F.expr(f"try_cast({value} as {target_type})")
 
 

@@ -8,6 +8,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from lendwright.operators.lineage import checkpoint_with
 from lendwright.runtime import ship_package
 
-Block = dict[str, np.ndarray]
+Block = dict[str, Any]
 
 # How many partial sums one task, or the application itself, adds up.
 FAN_IN = 16
@@ -25,6 +26,9 @@ FAN_IN = 16
 # Blocks up to this total size may be copied to several tasks, like a broadcast table.
 COPYABLE_BYTES = 32 * 2**20
 
+# Array arithmetic is done in chunks of about this many cells, which fit the processor's cache.
+CHUNK_CELLS = 2**14
+
 _PAYLOAD = "payload binary"
 
 
@@ -64,8 +68,8 @@ class Blocks:
             sums = routed.mapInArrow(lambda batches: _dump(_added(_load(batches))), _PAYLOAD)
         return [array for total in _added(pickle.loads(row.payload) for row in sums.collect()) for array in total]
 
-    def for_each(self, items: Sequence, work: Callable[[Block, object], object]) -> list:
-        """Share independent items out over tasks, each of which gets a copy of all blocks as one."""
+    def share_out(self, items: Sequence, work: Callable[[Block, Sequence], Sequence]) -> list:
+        """Deal independent items to tasks and return a result for each. Every task gets all blocks as one."""
         if not self.copyable:
             raise ValueError(f"{self.byte_count:,} bytes are too many to copy to every task")
         tasks = min(len(items), 4 * self.frame.sparkSession.sparkContext.defaultParallelism)
@@ -75,7 +79,7 @@ class Blocks:
             blocks = list(_load(batches))
             whole = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
             share = range(batches[0]["task"][0].as_py(), len(items), tasks)
-            return _dump((number, work(whole, items[number])) for number in share)
+            return _dump(zip(share, work(whole, [items[number] for number in share])))
 
         copies = self.frame.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))"))
         done = copies.repartitionById(tasks, "task").mapInArrow(run_share, _PAYLOAD).collect()
@@ -85,7 +89,7 @@ class Blocks:
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
     """A column of equally long arrays of doubles as a matrix, with NaN for null."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), len(lists[0]))
 
 
 def _dump(values: Iterable) -> Iterator[pa.RecordBatch]:

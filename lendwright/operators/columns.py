@@ -16,7 +16,7 @@ def enforce_types(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
         for name, kind in schema.items()
         if found.get(name, kind) != kind
     }
-    return rows.withColumns(converted).select(*schema)
+    return rows.withColumns(converted).selectExpr(*(f"{name} as {name}" for name in schema))
 
 
 def melt(rows: DataFrame, keep: Sequence[str], features: Sequence[str], kind: str = "double") -> DataFrame:

@@ -27,8 +27,8 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     after it. Joining on a hash of the keys as well gives the join a partitioning of its own.
     Small sides are still broadcast, by Spark's own size check.
     """
-    route = F.hash(*keys)
-    return left.withColumn("_route", route).join(right.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+    left, right = (side.withColumn("_route", F.hash(*keys)) for side in (left, right))
+    return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
 def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
@@ -74,13 +74,14 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Inner join in which the facts of each hot key are spread over many tasks. Also works on streams.
 
-    Facts are salted by their content, so retried tasks place them the same way; they should be
-    distinct. Only the lookup rows of hot keys are replicated.
+    Facts are salted by their content and the partition that they come from, so even copies are
+    spread out and retried tasks place them the same way. Only the lookup rows of hot keys are
+    replicated.
     """
     if not hot.values:
         return splittable_join(facts, lookup, [key])
     is_hot = F.col(key).isin(*hot.values)
-    salt = F.when(is_hot, F.expr(f"int(pmod(xxhash64(*), {hot.salts}))")).otherwise(0)
+    salt = F.when(is_hot, F.expr(f"int(pmod(xxhash64(spark_partition_id(), *), {hot.salts}))")).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
     replicated = lookup.withColumn("_salt", F.explode(every_salt))
-    return facts.withColumn("_salt", salt).join(replicated, [key, "_salt"]).drop("_salt")
+    return facts.dropna(subset=key).withColumn("_salt", salt).join(replicated, [key, "_salt"]).drop("_salt")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.datamart.attributes import attribute_features, clean_attributes
 from lendwright.datamart.clickstream import clean_clickstream, customer_click_features, find_busy_accounts
-from lendwright.datamart.features import APPLICATION, join_applications, join_feature_store
+from lendwright.datamart.features import APPLICATION, CATEGORICAL_FEATURES, join_applications, join_feature_store
 from lendwright.datamart.financials import clean_financials, financial_features
 from lendwright.datamart.ledger import derive_arrears, label_loans, loan_dimension
 from lendwright.monitoring.outcomes import with_outcomes
@@ -71,7 +71,14 @@ class LenderData:
     @cached_property
     def application_keys(self) -> DataFrame:
         """Customer and date of each feature store row, for which nothing has to be cleaned or fitted."""
-        return join_applications(self["customer_attributes"].select(*APPLICATION), self["customer_financials"].select(*APPLICATION))
+        attributes, financials = self["customer_attributes"], self["customer_financials"]
+        return join_applications(attributes.select(*APPLICATION), financials.select(*APPLICATION))
+
+    @cached_property
+    def application_categories(self) -> DataFrame:
+        """The categorical features of each feature store row, for which no fences have to be fitted."""
+        financials = financial_features(clean_financials(self["customer_financials"], fences={}))
+        return join_applications(self.attribute_features, financials).select(*APPLICATION, *CATEGORICAL_FEATURES)
 
     @cached_property
     def store(self) -> DataFrame:
@@ -89,6 +96,10 @@ class LenderData:
     def development_rows(self) -> DataFrame:
         return self.labelled_rows.where(WINDOWS.development.holds())
 
+    @cached_property
+    def development_categories(self) -> DataFrame:
+        return labelled_rows(self.application_categories, self.labels).where(WINDOWS.development.holds())
+
     @cached_property
     def score_outcomes(self) -> DataFrame:
         return with_outcomes(self["model_scores"], self.labels)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.datamart.clickstream import customers_with_history, mark_history
+from lendwright.datamart.features import with_click_features
 from lendwright.datamart.layout import Datamart
 from lendwright.monitoring import features, quality
 from lendwright.monitoring.calibration import calibration_bands, recalibrate
@@ -95,7 +96,8 @@ def model_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing click means per month of the feature store."""
-    return features.missing_click_means(LenderData(spark, data_dir).store)
+    data = LenderData(spark, data_dir)
+    return features.missing_click_means(with_click_features(data.application_keys, data.click_features))
 
 
 def click_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,4 +123,4 @@ def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's category mix against the training months, with categories never seen there."""
-    return features.categorical_drift(LenderData(spark, data_dir).applications)
+    return features.categorical_drift(LenderData(spark, data_dir).application_categories)

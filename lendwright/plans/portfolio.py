@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.periods import SCORING_MONTHS
 from lendwright.plans.inputs import LenderData
-from lendwright.portfolio.arrears import book_totals, find_spells
+from lendwright.portfolio.arrears import book_totals, current_status, find_spells
 from lendwright.portfolio.defaults import compare_default_rules, trace_vintages
 from lendwright.portfolio.transitions import monthly_roll_rates, project_bands
 
@@ -36,6 +36,11 @@ def arrears_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_spells(LenderData(spark, data_dir).arrears)
 
 
+def loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's latest arrears and worst history."""
+    return current_status(LenderData(spark, data_dir).arrears)
+
+
 def arrears_projection(spark: SparkSession, data_dir: str, start: date = SCORING_MONTHS[-1]) -> DataFrame:
     """The book's arrears bands over the twelve months from ``start``, by historical roll rates."""
     return project_bands(LenderData(spark, data_dir).arrears, start)

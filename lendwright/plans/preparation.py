@@ -79,7 +79,7 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted categories of each categorical feature; the first gets no indicator."""
-    rows = LenderData(spark, data_dir).development_rows
+    rows = LenderData(spark, data_dir).development_categories
     return Datamart.fresh(spark).store("training_categories", numbered_categories(rows))
 
 
@@ -106,7 +106,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of evidence per category, and information value per categorical feature."""
-    return information_values(LenderData(spark, data_dir).development_rows)
+    return information_values(LenderData(spark, data_dir).development_categories)
 
 
 def _stored_number_fits(spark: SparkSession, data_dir: str) -> DataFrame:

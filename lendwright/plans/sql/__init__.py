@@ -16,16 +16,17 @@ def statement(name: str) -> str:
 def with_definitions(query: str) -> str:
     """Put the files that a query reads before it, as common table expressions."""
     needed = dict.fromkeys(_read_by(query))
-    tables = ",\n".join(f"{name} as materialized (\n{_definitions()[name]})" for name in needed)
+    tables = ",\n".join(f"{name} as materialized (\n{stated_results()[name]})" for name in needed)
     return f"with {tables}\nselect * from ({query})" if needed else query
 
 
 @cache
-def _definitions() -> dict[str, str]:
+def stated_results() -> dict[str, str]:
+    """The text of every file, by name."""
     files = resources.files(__package__).iterdir()
     return {file.name.removesuffix(".sql"): file.read_text() for file in files if file.name.endswith(".sql")}
 
 
 def _read_by(query: str) -> list[str]:
-    named = (name for name in re.findall(r"\b(?:from|join) (\w+)", query) if name in _definitions())
-    return [needed for name in named for needed in (*_read_by(_definitions()[name]), name)]
+    named = (name for name in re.findall(r"\b(?:from|join) (\w+)", query) if name in stated_results())
+    return [needed for name in named for needed in (*_read_by(stated_results()[name]), name)]

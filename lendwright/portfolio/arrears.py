@@ -45,7 +45,7 @@ def find_spells(arrears: DataFrame) -> DataFrame:
     return spells.drop("spell")
 
 
-def loan_status(arrears: DataFrame) -> DataFrame:
+def current_status(arrears: DataFrame) -> DataFrame:
     """Each loan's latest state and worst history, whatever order its rows come in. Also works on streams.
 
     The only collection, a loan's set of months, is no longer than the calendar.

@@ -6,8 +6,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 
 from pyspark import inheritable_thread_target
@@ -15,23 +16,35 @@ from pyspark.sql import SparkSession
 
 from lendwright.sources import files
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-_shipping = threading.Lock()
+# The settings that the jobs are tuned for. Sizing is left to spark-submit.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # The jobs of one run share many stages, whose generated code is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+_RUN_FOLDER = f"lendwright-{uuid.uuid4().hex}"
+_setting_up = threading.RLock()
 _shipped_to: set[str] = set()
 
 
-def start_session(app_name: str = "lendwright") -> SparkSession:
-    """Start a session with the settings the jobs are tuned for; sizing is left to spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+@contextmanager
+def application(name: str = "lendwright") -> Iterator[SparkSession]:
+    """A session for one run. Afterwards the intermediate results that the run wrote are removed."""
+    spark = SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+    with spark:
+        own_folder = _run_folder(spark)
+        try:
+            yield spark
+        finally:
+            files.discard_own_copy(spark, own_folder)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,25 +54,24 @@ def shared_folder(spark: SparkSession) -> str:
     temporary folder. Afterwards the context is ready for reliable checkpoints.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lendwright-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    with _setting_up:
+        if context.getCheckpointDir() is None:
+            if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="lendwright-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return a path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/lendwright/{purpose}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers, once per application."""
     context = spark.sparkContext
-    with _shipping:
+    with _setting_up:
         if context.applicationId in _shipped_to:
             return
         archive = io.BytesIO()
@@ -79,6 +91,10 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], object], limit: int
         return [future.result() for future in futures]
 
 
+def _run_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}"
+
+
 def _add_modules(archive: zipfile.ZipFile, folder, name: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

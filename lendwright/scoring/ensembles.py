@@ -11,13 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendwright.operators.blocks import as_matrix
+from lendwright.operators.blocks import CHUNK_CELLS, as_matrix
 from lendwright.scoring.formulas import array_of, input_value
 from lendwright.scoring.models import Model
 
-# Rows are walked in chunks of about this many (row, tree) pairs, which fit the processor's cache.
-CHUNK_PATHS = 2**14
-
 
 class Ensemble:
     """The nodes of all trees in flat arrays. A leaf leads to itself, so all paths are equally long."""
@@ -79,7 +76,7 @@ class Ensemble:
 
     def _paths(self, inputs: pa.ListArray) -> Iterator[np.ndarray]:
         """For each chunk of rows, the nodes visited, as an array of shape (depth + 1, rows, trees)."""
-        matrix, chunk_rows = as_matrix(inputs), 1 + CHUNK_PATHS // (1 + len(self.roots))
+        matrix, chunk_rows = as_matrix(inputs), 1 + CHUNK_CELLS // (1 + len(self.roots))
         for start in range(0, len(matrix), chunk_rows):
             chunk = matrix[start : start + chunk_rows]
             row_starts = chunk.shape[1] * np.arange(len(chunk))[:, None]

@@ -52,9 +52,9 @@ def outage_impact(store: DataFrame, models: Sequence[Model]) -> DataFrame:
     pairs = (
         scorable(store)
         .selectExpr("*", *stand_ins)
-        .select("snapshot_date", scores_of(models).alias("scores"), scores_of(blinded).alias("outage_scores"))
-        .selectExpr("*", "posexplode(scores) as (place, score)")
-        .selectExpr("*", f"{name_at('place', models)} as model_name", "outage_scores[place] as outage_score")
+        .select("snapshot_date", scores_of(models).alias("score"), scores_of(blinded).alias("outage_score"))
+        .selectExpr("snapshot_date", "posexplode(arrays_zip(score, outage_score)) as (place, pair)")
+        .selectExpr(f"{name_at('place', models)} as model_name", "snapshot_date", "pair.*")
     )
     flipped = f"(score >= {DECISION_THRESHOLD}D) != (outage_score >= {DECISION_THRESHOLD}D)"
     return pairs.groupBy("model_name", "snapshot_date").agg(

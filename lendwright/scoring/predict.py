@@ -43,9 +43,5 @@ def name_at(place: str, models: Sequence[Model]) -> str:
 
 def score(store: DataFrame, models: Sequence[Model], keep: Sequence[str] = APPLICATION) -> DataFrame:
     """One row per model and store row: the kept columns, ``model_name`` and ``model_predictions``."""
-    return (
-        scorable(store)
-        .select(*keep, scores_of(models).alias("_scores"))
-        .selectExpr(*keep, "posexplode(_scores) as (_model, model_predictions)")
-        .selectExpr(*keep, f"{name_at('_model', models)} as model_name", "model_predictions")
-    )
+    scores = scorable(store).select(*keep, F.posexplode(scores_of(models)).alias("_model", "model_predictions"))
+    return scores.selectExpr(*keep, f"{name_at('_model', models)} as model_name", "model_predictions")

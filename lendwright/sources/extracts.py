@@ -15,9 +15,10 @@ CSV_DIALECT = {
 
 # Spark reads a quoted empty field as null unless nulls are given another spelling. This one is
 # made of Unicode noncharacters and never appears in a file, where null stays an empty field.
-_NULL_SPELLING = "￿null￿"
+_NULL_SPELLING = "\uffffnull\uffff"
 
 LARGE_FILE_BYTES = 128 * 2**20
+FILES_PER_BATCH = 1000
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, **options) -> DataFrame:
@@ -44,7 +45,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a folder in which Parquet files of one of the input tables keep arriving."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

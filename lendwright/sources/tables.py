@@ -51,15 +51,17 @@ class Table:
         """Replace the given months with their share of ``rows`` and return each one's row count.
 
         Other months stay as they are. All months are written by one job. Rows that come
-        ``clustered`` by month are written as they come, which saves the shuffle.
+        ``clustered`` by month are written as they come, which saves the shuffle. Where months lie
+        inside other partitions, only those that receive rows are replaced.
         """
         if not months:
             return {}
+        self.recover()
         rows = rows.where(dated_on(months))
         rows = rows.selectExpr(*self.schema) if clustered else self._arranged(rows)
         existed = self.exists()
-        counts = self._write(rows, self.path, "dynamic", [f"count_if(snapshot_date = date'{m}')" for m in months])
-        row_counts = dict(zip(months, counts))
+        counts = [f"count_if(snapshot_date = date'{month}')" for month in months]
+        row_counts = dict(zip(months, self._write(rows, self.path, "dynamic", counts)))
         for month, row_count in row_counts.items():
             log.info("%s: %d rows for %s", self.path, row_count, month)
             if existed and not row_count:
@@ -73,25 +75,6 @@ class Table:
         """Replace the partitions that ``rows`` fall into. The rows must not come from this table."""
         self._write(self._arranged(rows), self.path, "dynamic")
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
-        """Replace partitions with rows that were derived from their own current content.
-
-        Swapping a partition is not atomic, and its old rows are the only source of the new ones.
-        So the new rows are first saved beside the table and noted as pending; after a stop,
-        ``recover`` publishes them again.
-        """
-        copy = f"_rewrite-{uuid.uuid4().hex}"
-        self._write(self._arranged(rows), f"{self.path}/{copy}/rows", "static")
-        files.write_text(self.spark, self._pending_note, copy)
-        self._publish(copy)
-        files.discard_own_copy(self.spark, f"{self.path}/{copy}")
-
-    def recover(self) -> None:
-        """Finish a rewrite that was stopped half-way. Call it before deriving the next one."""
-        if copy := files.read_text(self.spark, self._pending_note):
-            log.warning("%s: finishing the interrupted %s", self.path, copy)
-            self._publish(copy)
-
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share a key with ``rows`` and insert the others.
 
@@ -99,16 +82,36 @@ class Table:
         fall into are read and rewritten.
         """
         self.recover()
-        rows, seen = checkpoint_with(rows.selectExpr(*self.schema), months="collect_set(snapshot_date)", size="count(*)")
+        rows = rows.selectExpr(*self.schema)
+        rows, seen = checkpoint_with(rows, months="collect_set(snapshot_date)", size="count(*)")
         if seen["size"]:
             stored = self.read_or_empty().where(dated_on(seen["months"]))
             kept = stored.join(broadcast_if_small(rows.select(*keys), seen["size"]), list(keys), "left_anti")
-            self.rewrite_partitions(kept.unionByName(rows))
+            self._rewrite_partitions(self._arranged(kept.unionByName(rows)))
+
+    def recover(self) -> None:
+        """Finish an upsert that was stopped half-way. Call it before deriving anything from the table."""
+        if copy := files.read_text(self.spark, self._pending_note):
+            log.warning("%s: finishing the interrupted %s", self.path, copy)
+            self._publish(copy)
 
     @property
     def _pending_note(self) -> str:
         return f"{self.path}/_pending"
 
+    def _rewrite_partitions(self, rows: DataFrame) -> None:
+        """Replace partitions with rows that were derived from their own current content.
+
+        Swapping a partition is not atomic, and its old rows are the only source of the new ones.
+        So the new rows are first saved beside the table and noted as pending; after a stop,
+        ``recover`` publishes them again.
+        """
+        copy = f"_rewrite-{uuid.uuid4().hex}"
+        self._write(rows, f"{self.path}/{copy}/rows", "static")
+        files.write_text(self.spark, self._pending_note, copy)
+        self._publish(copy)
+        files.discard_own_copy(self.spark, f"{self.path}/{copy}")
+
     def _publish(self, copy: str) -> None:
         saved = self.spark.read.schema(ddl(self.schema)).parquet(f"{self.path}/{copy}/rows")
         self._write(saved, self.path, "dynamic")

@@ -1,7 +1,7 @@
 """Streams over web activity: the silver table and the click features.
 
 A copy may arrive at any time, so every distinct row stays in the state store. That state is
-spread evenly by the whole row, and belongs in RocksDB, which ``start_session`` selects.
+spread evenly by the whole row, and belongs in RocksDB, which ``runtime.SETTINGS`` selects.
 """
 
 from collections.abc import Sequence

@@ -11,7 +11,7 @@ from lendwright.datamart.corrections import QUARANTINE, merge_corrections, valid
 from lendwright.datamart.layout import Datamart
 from lendwright.datamart.ledger import DEFAULT_RULE, DefaultRule, derive_arrears, label_loans
 from lendwright.periods import LEDGER_MONTHS, dated_on
-from lendwright.portfolio.arrears import loan_status
+from lendwright.portfolio.arrears import current_status
 from lendwright.sources.tables import Table
 from lendwright.streaming.sinks import AVAILABLE_NOW, KeyedTable, Trigger, append_to, for_each_batch
 
@@ -51,7 +51,7 @@ def start_loan_status(
     ledger: DataFrame, mart: Datamart, months: Sequence[date] = LEDGER_MONTHS, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep every loan's latest arrears and worst history current. State is one short row per loan."""
-    status = loan_status(derive_arrears(ledger.where(dated_on(months))))
+    status = current_status(derive_arrears(ledger.where(dated_on(months))))
     return for_each_batch(status, loan_status_table(mart).put, mart, "loan_status", trigger)
 
 
