@@ -29,8 +29,8 @@ SKETCH_BITS = 16
 
 def audit_keys(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Per extract: repeated rows, keys with conflicting rows, odd dates and customers who never applied."""
-    findings = [_key_findings(name, extracts[name]) for name in EXTRACT_KEYS]
-    combined = reduce(DataFrame.unionByName, findings).unionByName(_unknown_customers(extracts), allowMissingColumns=True)
+    findings = reduce(DataFrame.unionByName, (_key_findings(name, extracts[name]) for name in EXTRACT_KEYS))
+    combined = findings.unionByName(_unknown_customers(extracts), allowMissingColumns=True)
     counts = (F.expr(f"coalesce(sum({name}), 0) as {name}") for name in combined.columns[1:])
     return combined.groupBy("table_name").agg(*counts)
 
@@ -110,7 +110,8 @@ def _unknown_customers(extracts: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("customer_id")
         .agg(*(F.expr(f"any(source = '{name}') as {name}") for name in EXTRACT_KEYS))
     )
-    unknown = customers.where("not customer_attributes").selectExpr(*(f"count_if({name}) as {name}" for name in EXTRACT_KEYS))
+    counts = (f"count_if({name}) as {name}" for name in EXTRACT_KEYS)
+    unknown = customers.where("not customer_attributes").selectExpr(*counts)
     return unknown.unpivot([], list(EXTRACT_KEYS), "table_name", "unknown_customers")
 
 

@@ -1,8 +1,8 @@
 """Web activity: duplicates removed, then averaged over the months before a loan starts.
 
-Shared and automated accounts hold a large part of this table, so the join with loans is salted.
-Loans are counted per customer and month beforehand, so that the join multiplies a row by at most
-the length of the calendar, however many loans its customer has.
+Loans are counted per customer and month beforehand, so that joining them multiplies a row by at
+most the length of the calendar, however many loans its customer has. Shared and automated accounts
+hold a large part of this table, so the join is salted unless those counts can be broadcast.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendwright.functions.loans import borrower_of
 from lendwright.operators.columns import enforce_types
-from lendwright.operators.joins import HotKeys, find_hot_keys, salted_join, splittable_join
+from lendwright.operators.joins import broadcast_or_salted_join, splittable_join
 from lendwright.sources.schemas import CLICK_MEASURES, CLICKSTREAM
 
 CLICK_MEANS = tuple(f"{measure}_mean" for measure in CLICK_MEASURES)
@@ -29,29 +29,27 @@ def clean_clickstream(clickstream: DataFrame) -> DataFrame:
     return packed.dropDuplicates().selectExpr(*keys, *unpacked)
 
 
-def find_busy_accounts(clickstream: DataFrame) -> HotKeys:
-    return find_hot_keys(clickstream, "customer_id")
-
-
-def customer_click_features(clicks: DataFrame, loans: DataFrame, busy: HotKeys) -> DataFrame:
+def customer_click_features(clicks: DataFrame, loans: DataFrame, traffic: DataFrame) -> DataFrame:
     """Each customer's mean activity, a month counting once for every loan that started after it.
 
-    ``clicks`` are silver rows, dated on firsts of months. Also works on streams.
+    ``clicks`` are silver rows, dated on firsts of months, and may be a stream. ``traffic`` is a
+    stored clickstream table from which the busy accounts can be learnt.
     """
     starts = _loan_starts(loans).groupBy("customer_id", "last_month").agg(F.expr("count(*) as loans"))
     means = (
         F.expr(f"sum(double({measure}) * loans) / sum(if({measure} is null, null, loans)) as {mean}")
         for measure, mean in zip(CLICK_MEASURES, CLICK_MEANS)
     )
-    return _history(clicks, starts, busy).groupBy("customer_id").agg(*means, F.expr("sum(loans) as clickstream_days"))
+    history = _history(clicks, starts, traffic)
+    return history.groupBy("customer_id").agg(*means, F.expr("sum(loans) as clickstream_days"))
 
 
-def click_features_per_loan(clicks: DataFrame, loans: DataFrame, busy: HotKeys) -> DataFrame:
+def click_features_per_loan(clicks: DataFrame, loans: DataFrame, traffic: DataFrame) -> DataFrame:
     """Mean activity before each loan's own start, so that nothing later leaks into an earlier loan."""
     keys = ["customer_id", "last_month"]
     dated = _loan_starts(loans)
     means = (F.expr(f"avg({measure}) as {mean}") for measure, mean in zip(CLICK_MEASURES, CLICK_MEANS))
-    history = _history(clicks, dated.select(*keys).distinct(), busy)
+    history = _history(clicks, dated.select(*keys).distinct(), traffic)
     features = history.groupBy(*keys).agg(*means, F.expr("count(*) as clickstream_days"))
     return splittable_join(dated, features, keys, "left").selectExpr(
         "loan_id", "loan_start_date", "customer_id", *CLICK_MEANS, "coalesce(clickstream_days, 0) as clickstream_days"
@@ -86,5 +84,5 @@ def _loan_starts(loans: DataFrame) -> DataFrame:
     )
 
 
-def _history(clicks: DataFrame, starts: DataFrame, busy: HotKeys) -> DataFrame:
-    return salted_join(clicks, starts, "customer_id", busy).where("snapshot_date <= last_month")
+def _history(clicks: DataFrame, starts: DataFrame, traffic: DataFrame) -> DataFrame:
+    return broadcast_or_salted_join(clicks, starts, "customer_id", traffic).where("snapshot_date <= last_month")

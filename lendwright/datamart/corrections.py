@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lendwright.datamart.layout import Datamart
 from lendwright.datamart.ledger import DEFAULT_RULE, DefaultRule, derive_arrears, label_loans
 from lendwright.functions.parsing import strict_value
+from lendwright.operators.columns import computed_once
 from lendwright.operators.joins import splittable_join
-from lendwright.operators.lineage import broadcast_if_small, checkpoint, checkpoint_with
+from lendwright.operators.lineage import checkpoint, measure
 from lendwright.periods import LEDGER_MONTHS, dated_on
 from lendwright.runtime import in_parallel
 from lendwright.sources.schemas import LEDGER, LEDGER_FEED
@@ -47,13 +48,11 @@ def validate_lines(feed: DataFrame) -> DataFrame:
         when {misfit} then 'bad_value'
         when {" or ".join(f"{name} is null" for name in REQUIRED_FIELDS)} then 'missing_key'
         else 'ok' end"""
-    return (
-        feed.where(~F.col("line_text").isin("", HEADER))
-        .withColumn("fields", F.split("line_text", ",", len(LEDGER) + 1))
-        .withColumns({name: strict_value(field, LEDGER[name]) for name, field in places.items()})
-        .withColumn("line_status", F.expr(status))
-        .selectExpr(*QUARANTINE, *(f"if(line_status = 'ok', {name}, null) as {name}" for name in LEDGER))
-    )
+    lines = feed.where(~F.col("line_text").isin("", HEADER))
+    lines = computed_once(lines, {"fields": F.split("line_text", ",", len(LEDGER) + 1)})
+    lines = computed_once(lines, {name: strict_value(field, LEDGER[name]) for name, field in places.items()})
+    typed = (f"if(line_status = 'ok', {name}, null) as {name}" for name in LEDGER)
+    return computed_once(lines, {"line_status": F.expr(status)}).selectExpr(*QUARANTINE, *typed)
 
 
 def file_lines(mart: Datamart, lines: DataFrame) -> tuple[Table, Table]:
@@ -82,13 +81,13 @@ def merge_corrections(mart: Datamart, valid_lines: DataFrame, months: Sequence[d
         .groupBy(*LOAN_MONTH)
         .agg(F.expr(f"max_by(struct({', '.join(CORRECTED_LEDGER)}), {PRECEDENCE}) as line"))
     )
-    changes, seen = checkpoint_with(newest.select("line.*"), months="collect_set(snapshot_date)")
-    concerned = sorted(seen["months"])
+    changes = measure(newest.select("line.*"), months="collect_set(snapshot_date)")
+    concerned = sorted(changes["months"])
     if concerned:
         stored = ledger.read_or_empty().where(dated_on(concerned))
         applied = stored.where("line_id is not null").selectExpr(*LOAN_MONTH, f"{PRECEDENCE} as applied")
-        effective = changes.join(applied, list(LOAN_MONTH), "left").where(f"applied is null or applied < {PRECEDENCE}")
-        ledger.upsert(effective, LOAN_MONTH)
+        compared = changes.rows.join(applied, list(LOAN_MONTH), "left")
+        ledger.upsert(compared.where(f"applied is null or applied < {PRECEDENCE}"), LOAN_MONTH)
     return concerned
 
 
@@ -100,16 +99,14 @@ def refresh_labels(
     A loan's label is the greatest among its rows. Months are rebuilt even if their lines had been
     merged before, which completes a refresh that was stopped after the merge.
     """
-    valid_lines, size = checkpoint_with(valid_lines, lines="count(*)")
-    corrected_loans = broadcast_if_small(valid_lines.select("loan_id"), size["lines"])
-    labels = mart["gold_label_store"]
+    lines, labels = measure(valid_lines.select(*CORRECTED_LEDGER)), mart["gold_label_store"]
 
     def current_labels(name: str) -> DataFrame:
-        concerned = splittable_join(labels.read(), corrected_loans, ["loan_id"], "left_semi")
+        concerned = splittable_join(labels.read(), lines.lookup.select("loan_id"), ["loan_id"], "left_semi")
         return checkpoint(concerned.groupBy("loan_id").agg(F.max("label").alias(name)))
 
     old, changed_months = in_parallel(
-        mart.spark, lambda: current_labels("old_label"), lambda: merge_corrections(mart, valid_lines, months)
+        mart.spark, lambda: current_labels("old_label"), lambda: merge_corrections(mart, lines.rows, months)
     )
     arrears = derive_arrears(mart["bronze_ledger"].read())
     in_parallel(

@@ -7,7 +7,7 @@ from lendwright.datamart.fences import Fences, exact_fences
 from lendwright.datamart.loan_types import COUNT_COLUMNS, with_loan_counts
 from lendwright.functions.cleaning import or_unknown, unless_placeholder, within
 from lendwright.functions.parsing import convert, duration_in_years, payment_behaviour_parts, strip_underscores
-from lendwright.operators.columns import enforce_types
+from lendwright.operators.columns import enforce_types, spread
 from lendwright.sources.schemas import FINANCIALS
 
 CLEAN_FINANCIALS = {
@@ -69,7 +69,8 @@ GOLD_FINANCIALS = CLEAN_FINANCIALS | dict.fromkeys([*LOG_SCALED, *AFFORDABILITY]
 
 def parse_numbers(financials: DataFrame) -> DataFrame:
     """Type the numeric columns in place; numbers written as text may be wrapped in underscores."""
-    unwrapped = financials.withColumns({name: strip_underscores(name) for name in NUMBERS if FINANCIALS[name] == "string"})
+    texts = [name for name in NUMBERS if FINANCIALS[name] == "string"]
+    unwrapped = financials.withColumns({name: strip_underscores(name) for name in texts})
     return unwrapped.withColumns({name: convert(name, FINANCIALS[name], kind) for name, kind in NUMBERS.items()})
 
 
@@ -97,7 +98,7 @@ def apply_financial_rules(financials: DataFrame, fences: Fences) -> DataFrame:
 def clean_financials(financials: DataFrame, fences: Fences | None = None) -> DataFrame:
     """The silver financials, one row per raw row. Fences are fitted on these rows unless given."""
     fences = fit_fences(financials) if fences is None else fences
-    checked = apply_financial_rules(enforce_types(financials, FINANCIALS), fences)
+    checked = apply_financial_rules(enforce_types(spread(financials), FINANCIALS), fences)
     return with_loan_counts(checked).selectExpr(*SILVER_FINANCIALS)
 
 

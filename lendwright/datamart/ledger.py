@@ -49,7 +49,8 @@ def derive_arrears(ledger: DataFrame) -> DataFrame:
     return (
         enforce_types(ledger, TYPED_LEDGER)
         .fillna(0)
-        .withColumns({"mob": F.col("installment_num"), "installments_missed": instalments_missed("overdue_amt", "due_amt")})
+        .withColumn("mob", F.col("installment_num"))
+        .withColumn("installments_missed", instalments_missed("overdue_amt", "due_amt"))
         .withColumn("first_missed_date", first_missed_date("snapshot_date", "installments_missed"))
         .withColumn("dpd", days_past_due("snapshot_date", "first_missed_date", "overdue_amt"))
     )

@@ -55,7 +55,8 @@ def with_further_type_columns(silver: DataFrame, columns: Mapping[str, str]) ->
 
 def count_mentions(financials: DataFrame) -> DataFrame:
     """How often each customer names each loan type on each date."""
-    return _mentions(financials).groupBy("customer_id", "snapshot_date", "loan_type").agg(F.expr("count(*) as mentions"))
+    mentions = _mentions(financials)
+    return mentions.groupBy(*mentions.columns).agg(F.expr("count(*) as mentions"))
 
 
 def discover_vocabulary(financials: DataFrame) -> DataFrame:

@@ -12,11 +12,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from lendwright.datamart.attributes import attribute_features, clean_attributes
-from lendwright.datamart.clickstream import clean_clickstream, customer_click_features, find_busy_accounts
+from lendwright.datamart.clickstream import clean_clickstream, customer_click_features
 from lendwright.datamart.features import join_applications, join_feature_store
 from lendwright.datamart.financials import clean_financials, financial_features
 from lendwright.datamart.layout import TABLES, Datamart
-from lendwright.datamart.ledger import DEFAULT_RULE, DefaultRule, derive_arrears, label_loans, loan_dimension, loan_products
+from lendwright.datamart.ledger import (
+    DEFAULT_RULE,
+    DefaultRule,
+    derive_arrears,
+    label_loans,
+    loan_dimension,
+    loan_products,
+)
 from lendwright.periods import CLICKSTREAM_MONTHS, LEDGER_MONTHS
 from lendwright.runtime import in_parallel
 from lendwright.sources.extracts import read_csv
@@ -88,7 +95,7 @@ def publish_features(mart: Datamart, load: Load) -> None:
         gold_loan_dimension=lambda: loans,
         gold_attributes=lambda: attribute_features(mart["silver_attributes"].read()),
         gold_financials=lambda: financial_features(mart["silver_financials"].read()),
-        gold_click_features=lambda: customer_click_features(clicks, loans, find_busy_accounts(clicks)),
+        gold_click_features=lambda: customer_click_features(clicks, loans, traffic=clicks),
     )
 
 

@@ -44,7 +44,7 @@ def strip_underscores(column: str) -> Column:
 def duration_in_years(column: str) -> Column:
     """'21 Years and 4 Months' as 21.33; null unless both parts are stated."""
     years, months = (
-        rf"try_cast(regexp_extract({column}, r'(?<![0-9])([0-9]+)\s+{unit}', 1) as int)"
+        rf"try_cast(nullif(regexp_extract({column}, r'(?<![0-9])([0-9]+)\s+{unit}', 1), '') as int)"
         for unit in ("Year", "Month")
     )
     return F.expr(f"float(round({years} + {months} / 12, 2))")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendwright.functions.literals import double_literal, text_literal
 from lendwright.functions.metrics import log_loss, probability
+from lendwright.functions.wide import array_of
 from lendwright.operators.lineage import checkpoint, collect_at_most
 from lendwright.scoring.bank import MAX_MODELS
 from lendwright.sources.schemas import small_frame
@@ -91,7 +92,8 @@ def _loss(log_odds: str):
 
 
 def _newton_sums(tallies: DataFrame, lines: dict[str, _Line]) -> list[Row]:
-    entries = ", ".join(f"{text_literal(name)}, array({', '.join(map(double_literal, line.proposal))})" for name, line in lines.items())
+    proposals = {text_literal(name): array_of(map(double_literal, line.proposal)) for name, line in lines.items()}
+    entries = ", ".join(f"{name}, {proposal}" for name, proposal in proposals.items())
     error, variance = "((bad + good) * chance - bad)", "(bad + good) * chance * (1 - chance)"
     return (
         tallies.withColumn("line", F.expr(f"map({entries})[model_name]"))

@@ -22,7 +22,7 @@ PERCENT_LEVELS = (1, 25, 50, 75, 99)
 
 def missing_click_means(store: DataFrame) -> DataFrame:
     """Per date, the rows and how many of them lack each click mean."""
-    nulls = (F.expr(f"count_if({mean} is null) as {measure}_nulls") for measure, mean in zip(CLICK_MEASURES, CLICK_MEANS))
+    nulls = (F.expr(f"count_if({mean} is null) as {name}_nulls") for name, mean in zip(CLICK_MEASURES, CLICK_MEANS))
     return store.groupBy("snapshot_date").agg(F.expr("count(*) as row_count"), *nulls)
 
 
@@ -60,7 +60,8 @@ def sketch_quantiles(store: DataFrame, percent_levels: Sequence[int] = PERCENT_L
     return (
         small_frame(store.sparkSession, wanted, {"feature": "string", "place": "int", "percent_level": "int"})
         .join(sketches, "feature", "left")
-        .selectExpr("feature", "percent_level", "coalesce(value_count, 0) as value_count", "quantiles[place] as quantile_value")
+        .selectExpr("feature", "percent_level", "value_count", "quantiles[place] as quantile_value")
+        .fillna({"value_count": 0})
     )
 
 
@@ -69,7 +70,8 @@ def numeric_drift(store: DataFrame, reference: Period = WINDOWS.development) ->
     keys = ["feature"]
     values = melt(store, ["snapshot_date"], STORE_NUMBERS)
     edges = decile_edges(values.where(reference.holds()), keys)
-    monthly = histograms(values, edges, keys, F.expr("count(*) as row_count"), F.expr("count_if(value is null) as nulls"))
+    counts = F.expr("count(*) as row_count"), F.expr("count_if(value is null) as nulls")
+    monthly = histograms(values, edges, keys, *counts)
     return with_reference(monthly, edges, keys, reference).select(
         "feature",
         "snapshot_date",
@@ -96,7 +98,8 @@ def categorical_drift(store: DataFrame, reference: Period = WINDOWS.development)
             F.expr("sum(sum(reference_rows)) over (partition by feature) as reference_total"),
         )
     )
-    known = counts.where("reference_rows > 0").groupBy("feature", "category").agg(F.expr("sum(reference_rows) as known_rows"))
+    in_reference = counts.where("reference_rows > 0")
+    known = in_reference.groupBy("feature", "category").agg(F.expr("sum(reference_rows) as known_rows"))
     expected = known.join(dates.select("feature", "snapshot_date"), "feature")
     cells = (
         counts.unionByName(expected, allowMissingColumns=True)

@@ -27,7 +27,9 @@ def pair_with_labels(predictions: DataFrame, labels: DataFrame, months: int = MO
     return pairs.select(*PREDICTIONS, "loan_id", "label_date", "label")
 
 
-def with_outcomes(predictions: DataFrame, labels: DataFrame, how: str = "inner", months: int = MONTHS_TO_LABEL) -> DataFrame:
+def with_outcomes(
+    predictions: DataFrame, labels: DataFrame, how: str = "inner", months: int = MONTHS_TO_LABEL
+) -> DataFrame:
     """Give each score the numbers of ``bad`` and ``good`` labels that it pairs with.
 
     Metrics need only these counts. Unlike the pairs, they do not multiply when a customer has

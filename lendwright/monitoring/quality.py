@@ -51,7 +51,11 @@ def compare_by_period(outcomes: DataFrame, windows: TrainingWindows = WINDOWS) -
     periods = outcomes.withColumn("period_name", windows.period_name())
     quality = measure_quality(periods, ["model_name", "period_name"], strictly_above=True)
     measures = {"auc": F.col("roc_auc"), "gini": gini("roc_auc"), "f2": F.round("f2_score", 4)}
-    cells = (f"max(if(period_name = '{period}', {name}, null)) as {period}_{name}" for name in measures for period in PERIODS)
+    cells = (
+        f"max({name}) filter (where period_name = '{period}') as {period}_{name}"
+        for name in measures
+        for period in PERIODS
+    )
     return quality.withColumns(measures).groupBy("model_name").agg(*map(F.expr, cells))
 
 
@@ -108,14 +112,18 @@ def swap_sets(outcomes: DataFrame) -> DataFrame:
     )
     patterns = (
         decisions.groupBy(*application)
-        .agg(F.expr("sort_array(collect_list(struct(model_name, flagged))) as pattern"), F.expr("any(defaulted) as defaulted"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(model_name, flagged))) as pattern"),
+            F.expr("any(defaulted) as defaulted"),
+        )
         .groupBy("pattern")
         .agg(F.expr("count(*) as applications"), F.expr("count_if(defaulted) as bad"))
     )
     return (
         patterns.selectExpr("*", "posexplode(pattern) as (place, a)")
         .selectExpr("*", "explode(slice(pattern, place + 2, size(pattern))) as b")
-        .selectExpr("a.model_name as model_a", "b.model_name as model_b", "a.flagged as flagged_a", "b.flagged as flagged_b", "*")
+        .selectExpr("*", "a.model_name as model_a", "a.flagged as flagged_a")
+        .selectExpr("*", "b.model_name as model_b", "b.flagged as flagged_b")
         .groupBy("model_a", "model_b", "flagged_a", "flagged_b")
         .agg(F.expr("sum(applications) as applications"), F.expr("sum(bad) as bad_applications"))
         .withColumn("bad_rate", F.expr("bad_applications / applications"))

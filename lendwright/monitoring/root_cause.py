@@ -24,8 +24,9 @@ from lendwright.monitoring.outcomes import with_outcomes
 from lendwright.monitoring.quality import is_flagged
 from lendwright.monitoring.score_drift import compare_with_reference
 from lendwright.operators.columns import melt
+from lendwright.operators.joins import splittable_join
 from lendwright.operators.lineage import as_lookup, checkpoint, stash
-from lendwright.operators.stability import bin_of, per_bin, stability_index
+from lendwright.operators.stability import INNER_EDGES, bin_of, per_bin, stability_index
 from lendwright.periods import SCORE_REFERENCE, Period
 from lendwright.scoring.explanations import effects_by_feature, score_with_effects
 from lendwright.scoring.models import Model
@@ -53,8 +54,20 @@ CAUSES = {
 F2_HITS = f"if({is_flagged()}, 5 * bad, 0)"
 F2_WEIGHT = f"if({is_flagged()}, 5 * bad + good, 4 * bad)"
 
+# Both metrics are changes in a weighted mean: of the bins' surprise, and of hits per F2 weight.
+WEIGHT = "if(alert = 'stability', size, f2_weight)"
+TOTAL = "if(alert = 'stability', size * surprise[bin], hits)"
+SEGMENT_SUMS = {
+    "weight_now": f"if(is_now, {WEIGHT}, 0)",
+    "weight_then": f"if(is_now, 0, {WEIGHT})",
+    "total_now": f"if(is_now, {TOTAL}, 0)",
+    "total_then": f"if(is_now, 0, {TOTAL})",
+}
+
 
-def explain_alerts(store: DataFrame, labels: DataFrame, models: Sequence[Model], reference: Period = SCORE_REFERENCE) -> DataFrame:
+def explain_alerts(
+    store: DataFrame, labels: DataFrame, models: Sequence[Model], reference: Period = SCORE_REFERENCE
+) -> DataFrame:
     """Score the store's firsts of months, find the alerts, and list each one's causes, largest share first."""
     if not models:
         return small_frame(store.sparkSession, [], CAUSES)
@@ -64,7 +77,8 @@ def explain_alerts(store: DataFrame, labels: DataFrame, models: Sequence[Model],
     explained = stash(matched.withColumn("in_reference", reference.holds()), "explained")
     months = as_lookup(_month_summaries(explained, reference))
     alerts = _alerts(months)
-    causes = _feature_causes(explained, alerts).unionByName(_segment_causes(explained, months, alerts), allowMissingColumns=True)
+    by_feature, by_segment = _feature_causes(explained, alerts), _segment_causes(explained, months, alerts)
+    causes = by_feature.unionByName(by_segment, allowMissingColumns=True)
     shared_out = causes.withColumn("share", F.expr("try_divide(contribution, change)")).select(*CAUSES)
     return shared_out.orderBy(*MODEL_MONTH, "alert", "cause_kind", F.desc("share"))
 
@@ -75,13 +89,17 @@ def _month_summaries(explained: DataFrame, reference: Period) -> DataFrame:
         F.expr(f"coalesce(try_divide(sum({F2_HITS}), sum({F2_WEIGHT})), 0D) as f2_score")
     )
     stability = compare_with_reference(explained, reference).select(
-        *MODEL_MONTH, "edges", stability_index().alias("psi"), per_bin(lambda now, then: F.log(now / then)).alias("surprise")
+        *MODEL_MONTH,
+        *INNER_EDGES.values(),
+        stability_index().alias("psi"),
+        per_bin(lambda now, then: F.log(now / then)).alias("surprise"),
     )
     return stability.join(quality, list(MODEL_MONTH), "left")
 
 
 def _alerts(months: DataFrame) -> DataFrame:
-    both = months.selectExpr(*MODEL_MONTH, "surprise", "stack(2, 'stability', psi, 'quality', f2_score) as (alert, alert_value)")
+    stacked = "stack(2, 'stability', psi, 'quality', f2_score) as (alert, alert_value)"
+    both = months.selectExpr(*MODEL_MONTH, "surprise", stacked)
     return both.where(f"if(alert = 'stability', alert_value >= {MODERATE_PSI}D, alert_value < {F2_BASELINE}D)")
 
 
@@ -96,9 +114,13 @@ def _feature_causes(explained: DataFrame, alerts: DataFrame) -> DataFrame:
         )
     )
 
+    def reference_total(column: str) -> str:
+        return f"sum(if(in_reference, {column}, null)) over (partition by model_name, feature)"
+
     def shift(kind: str) -> str:
-        then = (f"sum(if(in_reference, {kind}_{part}, null)) over (partition by model_name, feature)" for part in ("effect", "rows"))
-        return f"try_divide({kind}_effect, {kind}_rows) - try_divide({', '.join(then)}) as {kind}_shift"
+        effect, rows = f"{kind}_effect", f"{kind}_rows"
+        reference_mean = f"try_divide({reference_total(effect)}, {reference_total(rows)})"
+        return f"try_divide({effect}, {rows}) - {reference_mean} as {kind}_shift"
 
     return (
         sums.selectExpr(*MODEL_MONTH, "feature", *map(shift, weights))
@@ -115,26 +137,30 @@ def _feature_causes(explained: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def _segment_causes(explained: DataFrame, months: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Both metrics are changes in a weighted mean: of the bins' surprise, and of hits per F2 weight."""
-    binned = explained.join(months, list(MODEL_MONTH)).withColumns(
-        {"bin": bin_of("model_predictions"), "hits": F.expr(F2_HITS), "f2_weight": F.expr(F2_WEIGHT), "size": F.lit(1)}
-    )
-    tallies = [F.expr(f"coalesce(sum({name}), 0) as {name}") for name in ("size", "hits", "f2_weight")]
+def _segment_sums(explained: DataFrame, months: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per alert and segment, the ``SEGMENT_SUMS`` of the alert's month and of the reference months."""
+    measures = {"size": F.lit(1), "hits": F.expr(F2_HITS), "f2_weight": F.expr(F2_WEIGHT)}
+    with_edges = splittable_join(explained, months, MODEL_MONTH)
+    binned = with_edges.withColumns(measures | {"bin": bin_of("model_predictions")})
+    segments = melt(binned, [*MODEL_MONTH, "in_reference", "bin", *measures], SEGMENTING_FEATURES, "string")
     cell = ["model_name", "feature", "value", "bin"]
-    segments = melt(binned, [*MODEL_MONTH, "in_reference", "bin", "size", "hits", "f2_weight"], SEGMENTING_FEATURES, "string")
+    tallies = [F.expr(f"coalesce(sum({name}), 0) as {name}") for name in measures]
     cells = checkpoint(segments.groupBy(*cell, "snapshot_date", "in_reference").agg(*tallies))
 
-    now = cells.drop("in_reference").join(alerts, list(MODEL_MONTH)).withColumn("side", F.lit("now"))
-    then = cells.where("in_reference").groupBy(*cell).agg(*tallies).join(alerts, "model_name").withColumn("side", F.lit("then"))
-    parts = {"weight": "if(alert = 'stability', size, f2_weight)", "total": "if(alert = 'stability', size * surprise[bin], hits)"}
-    sums = {f"{part}_{side}": f"if(side = '{side}', {term}, 0)" for part, term in parts.items() for side in ("now", "then")}
-    sides = checkpoint(
-        now.unionByName(then)
+    now = splittable_join(cells.drop("in_reference"), alerts, MODEL_MONTH)
+    then = splittable_join(cells.where("in_reference").groupBy(*cell).agg(*tallies), alerts, ["model_name"])
+    return (
+        now.withColumn("is_now", F.lit(True))
+        .unionByName(then.withColumn("is_now", F.lit(False)))
         .groupBy(*ALERT, "feature", F.col("value").alias("segment"))
-        .agg(*(F.expr(f"sum({term}) as {name}") for name, term in sums.items()))
+        .agg(*(F.expr(f"sum({term}) as {name}") for name, term in SEGMENT_SUMS.items()))
     )
-    overall = as_lookup(sides.groupBy(*ALERT, "feature").agg(*(F.expr(f"sum({name}) as all_{name}") for name in sums)))
+
+
+def _segment_causes(explained: DataFrame, months: DataFrame, alerts: DataFrame) -> DataFrame:
+    sides = checkpoint(_segment_sums(explained, months, alerts))
+    totals = (F.expr(f"sum({name}) as all_{name}") for name in SEGMENT_SUMS)
+    overall = as_lookup(sides.groupBy(*ALERT, "feature").agg(*totals))
     return (
         sides.join(overall.where("all_weight_now > 0 and all_weight_then > 0"), [*ALERT, "feature"])
         .withColumn("mean_then", F.expr("all_total_then / all_weight_then"))

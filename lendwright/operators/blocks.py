@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.operators.lineage import checkpoint_with
+from lendwright.operators.lineage import measure
 from lendwright.runtime import ship_package
 
 Block = dict[str, Any]
@@ -45,8 +45,8 @@ class Blocks:
 
     @classmethod
     def _stored(cls, frame: DataFrame) -> "Blocks":
-        kept, seen = checkpoint_with(frame, byte_count="coalesce(sum(length(payload)), 0)")
-        return cls(kept, seen["byte_count"])
+        stored = measure(frame)
+        return cls(stored.rows, stored["byte_count"])
 
     @property
     def copyable(self) -> bool:
@@ -58,9 +58,9 @@ class Blocks:
     def to_rows(self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         return self.frame.mapInArrow(lambda batches: (out for block in _load(batches) for out in emit(block)), schema)
 
-    def total(self, measure: Callable[[Block], list[np.ndarray]]) -> list[np.ndarray]:
-        """Add up, place by place, the arrays that ``measure`` returns for each block; none without blocks."""
-        sums = self.frame.mapInArrow(lambda batches: _dump(_added(map(measure, _load(batches)))), _PAYLOAD)
+    def total(self, summarise: Callable[[Block], list[np.ndarray]]) -> list[np.ndarray]:
+        """Add up, place by place, the arrays that ``summarise`` returns for each block; none without blocks."""
+        sums = self.frame.mapInArrow(lambda batches: _dump(_added(map(summarise, _load(batches)))), _PAYLOAD)
         parts = self.frame.rdd.getNumPartitions()
         while parts > FAN_IN:
             parts = math.ceil(parts / FAN_IN)

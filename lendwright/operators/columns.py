@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lendwright.functions.literals import identifier, text_at
 from lendwright.functions.parsing import convert
+from lendwright.functions.wide import in_short_methods
 
 
 def enforce_types(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
@@ -19,12 +21,26 @@ def enforce_types(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(converted).selectExpr(*(f"{name} as {name}" for name in schema))
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a generator, so that Catalyst cannot copy them into later filters."""
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of rows that are costly to process, unless they come in enough pieces."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
 def melt(rows: DataFrame, keep: Sequence[str], features: Sequence[str], kind: str = "double") -> DataFrame:
     """One row per input row and feature, as ``feature`` and ``value``, nulls included.
 
     Exploding an array generates one short loop, where ``unpivot`` generates code per column.
     """
     values = ", ".join(f"cast({identifier(name)} as {kind})" for name in features)
-    return rows.selectExpr(*keep, f"posexplode(array({values})) as (position, value)").selectExpr(
-        *keep, f"{text_at('position', features)} as feature", "value"
+    return (
+        rows.selectExpr(*keep, f"{in_short_methods(f'array({values})')} as _values")
+        .selectExpr(*keep, "posexplode_outer(_values) as (_place, value)")
+        .selectExpr(*keep, f"{text_at('_place', features)} as feature", "value")
     )

@@ -30,7 +30,10 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     parts = rows.selectExpr(*(f"double({identifier(name)})" for name in names)).mapInArrow(_task_moments, schema)
 
     pair = "over (partition by pair_no)"
-    gaps = {f"gap_{side}": F.expr(f"mean_{side} - sum(size_a * mean_{side}) {pair} / sum(size_a) {pair}") for side in "ab"}
+    gaps = {
+        f"gap_{side}": F.expr(f"mean_{side} - sum(size_a * mean_{side}) {pair} / sum(size_a) {pair}") for side in "ab"
+    }
+    products = "sum(products_a + size_a * gap_a * gap_b)"
     spreads = " * ".join(f"sqrt(sum(squares_{side} + size_a * gap_{side} * gap_{side}))" for side in "ab")
     varies = "min(low_a) < max(high_a) and min(low_b) < max(high_b)"
     pooled = (
@@ -39,7 +42,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("pair_no")
         .agg(
             F.expr("bigint(sum(size_a)) as pair_rows"),
-            F.expr(f"if({varies}, try_divide(sum(products_a + size_a * gap_a * gap_b), {spreads}), null) as correlation"),
+            F.expr(f"if({varies}, try_divide({products}, {spreads}), null) as correlation"),
         )
     )
     listed = [(number, names[a], names[b]) for number, (a, b) in enumerate(zip(*np.triu_indices(len(names), 1)))]
@@ -59,8 +62,10 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             so_far = moments if so_far is None else _merged(so_far, moments)
     if so_far is not None:
         a, b = np.triu_indices(len(so_far[0]), 1)
-        cells = {f"{name}_{side}": matrix[at] for name, matrix in zip(MOMENTS, so_far) for side, at in (("a", (a, b)), ("b", (b, a)))}
-        yield pa.record_batch({"pair_no": np.arange(len(a)), **cells})
+        cells = {"pair_no": np.arange(len(a))}
+        for name, matrix in zip(MOMENTS, so_far):
+            cells |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
+        yield pa.record_batch(cells)
 
 
 def _moments(matrix: np.ndarray) -> tuple[np.ndarray, ...]:

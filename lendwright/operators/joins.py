@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwright.operators.lineage import measure
+
 PROBE_FRACTION = 0.01
 MIN_PROBE_ROWS = 10
 MAX_HOT_KEYS = 10_000
@@ -52,6 +54,18 @@ def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return splittable_join(left, right, keys)
 
 
+def broadcast_or_salted_join(facts: DataFrame, lookup: DataFrame, key: str, traffic: DataFrame) -> DataFrame:
+    """Inner join that needs no adaptive execution, so the facts may be a stream.
+
+    The lookup is computed once. If it is too large to broadcast, the keys that are hot in
+    ``traffic``, a table that is cheap to scan and resembles the facts, are salted.
+    """
+    measured = measure(lookup)
+    if measured.is_small:
+        return facts.join(measured.lookup, key)
+    return salted_join(facts, measured.rows, key, find_hot_keys(traffic, key))
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Find the keys that would fill more than half of an average shuffle partition.
 

@@ -1,11 +1,34 @@
 """Computing a result once, in storage that outlives executors, and sizing it for joins."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lendwright.functions.literals import identifier
 from lendwright.runtime import scratch_path, shared_folder
 
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 * 2**20
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Checkpointed rows with their ``row_count``, ``byte_count`` and any further measures, by name."""
+
+    rows: DataFrame
+    measures: dict
+
+    def __getitem__(self, name: str):
+        return self.measures[name]
+
+    @property
+    def is_small(self) -> bool:
+        return self["byte_count"] <= BROADCAST_BYTES
+
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows, marked for broadcast if their size allows; otherwise a join with them shuffles."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -14,13 +37,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """Checkpoint rows and evaluate aggregate expressions over them in the same pass."""
+def measure(rows: DataFrame, **measures: str) -> Measured:
+    """Checkpoint rows, and in the same pass find their size and evaluate aggregate expressions."""
+    row_bytes = " + ".join(_bytes_of(identifier(name), kind) for name, kind in rows.dtypes)
+    measures |= {"row_count": "count(*)", "byte_count": f"coalesce(sum({row_bytes}), 0)"}
+    aggregates = [F.expr(f"{expression} as {name}") for name, expression in measures.items()]
     observation = Observation()
-    aggregates = [F.expr(f"{measure} as {name}") for name, measure in measures.items()]
     kept = checkpoint(rows.observe(observation, *aggregates))
     # Spark reports nothing when it finds the plan empty and never runs it.
-    return kept, observation.get or kept.agg(*aggregates).first().asDict()
+    return Measured(kept, observation.get or kept.agg(*aggregates).first().asDict())
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a table once and broadcast it if it turns out to be small."""
+    return measure(rows).lookup
 
 
 def stash(rows: DataFrame, purpose: str) -> DataFrame:
@@ -31,20 +61,15 @@ def stash(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their measured count allows; else the join shuffles."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
-
-
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Compute a table of parameters once and broadcast it if it turns out to be small."""
-    kept, size = checkpoint_with(rows, row_count="count(*)")
-    return broadcast_if_small(kept, size["row_count"])
-
-
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
     """Collect parameters that are expected to be few, and fail rather than truncate them."""
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
         raise ValueError(f"found more than {limit:,} {what}")
     return collected
+
+
+def _bytes_of(column: str, kind: str) -> str:
+    if kind in ("string", "binary"):
+        return f"8L + coalesce(octet_length({column}), 0)"
+    return f"8L + 8L * coalesce(octet_length(string({column})), 0)" if "<" in kind else "8L"

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwright.functions.wide import in_short_methods
 from lendwright.operators.bands import coarse_band, fine_band
-from lendwright.operators.lineage import broadcast_if_small, checkpoint_with
+from lendwright.operators.joins import splittable_join
+from lendwright.operators.lineage import measure
 
 # A band with more rows than this is cut into fine bands before its values are sorted.
 SORTABLE_ROWS = 2**21
@@ -20,25 +22,27 @@ SORTABLE_ROWS = 2**21
 SKETCH_ACCURACY = 10_000
 
 
-def order_statistics(values: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:
+def order_statistics(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
     """The values at chosen ranks of each group.
 
     ``values`` has the key columns, which are never null, and a numeric ``value``; null values are
-    ignored. It is scanned up to three times. ``ranks`` is a SQL expression for an array of ranks,
-    counted from 0, in terms of the keys and the group's ``value_count``. Returns the keys,
-    ``value_count`` and the map ``value_at`` from rank to value, for groups with any value.
+    ignored. It is scanned up to three times. ``ranks`` count from 0 and are SQL expressions in the
+    keys and the group's ``value_count``. Returns the keys, ``value_count`` and the map ``value_at``
+    from rank to value, for groups with any value.
     """
     values = _banded(values, keys)
     cells = _bands_holding_ranks(values, keys, ranks)
     for finer in (f"if(size > {SORTABLE_ROWS}, {fine_band('value')}, null)", "null"):
-        cells, seen = checkpoint_with(cells, unresolved="count_if(low < high)")
-        if not seen["unresolved"]:
+        known = measure(cells, largest_mixed="coalesce(max(if(low < high, size, 0)), 0)")
+        cells = known.rows.where("not low < high")
+        if known["largest_mixed"]:
+            pieces = _cut_cells(values, known.lookup.where("low < high"), keys, finer)
+            cells = cells.unionByName(_holding_ranks(pieces, keys, ranks))
+        if known["largest_mixed"] <= SORTABLE_ROWS:
             break
-        unresolved = broadcast_if_small(cells.where("low < high"), seen["unresolved"])
-        pieces = _cut_cells(values, unresolved, keys, finer)
-        cells = cells.where("not low < high").unionByName(_holding_ranks(pieces, keys, ranks))
 
-    found = cells.selectExpr(*keys, "value_count", "low", f"explode({_ranks_inside(ranks)}) as rank")
+    each_rank = f"explode(array_distinct(array({', '.join(ranks)}))) as rank"
+    found = cells.selectExpr("*", each_rank).where(_holds("rank"))
     return found.groupBy(*keys, "value_count").agg(
         F.expr("map_from_entries(collect_list(struct(rank, low))) as value_at")
     )
@@ -49,12 +53,9 @@ def discrete_quantiles(values: DataFrame, keys: Sequence[str], steps: Sequence[i
 
     Returns the keys, ``value_count`` and the array ``quantiles``.
     """
-    ranks = (
-        f"transform(array({', '.join(map(str, steps))}), "
-        f"step -> greatest((value_count * step + {scale - 1}) div {scale} - 1, 0L))"
-    )
+    ranks = [f"greatest((value_count * {step} + {scale - 1}) div {scale} - 1, 0L)" for step in steps]
     return order_statistics(values, keys, ranks).selectExpr(
-        *keys, "value_count", f"transform({ranks}, rank -> value_at[rank]) as quantiles"
+        *keys, "value_count", f"transform(array({', '.join(ranks)}), rank -> value_at[rank]) as quantiles"
     )
 
 
@@ -64,13 +65,16 @@ def interpolated_quantiles(values: DataFrame, keys: Sequence[str], steps: Sequen
     Positions are kept as integer fractions, so one that is whole yields that very value.
     Returns the keys, ``value_count`` and the array ``quantiles``.
     """
-    positions = f"transform(array({', '.join(map(str, steps))}), step -> (value_count - 1) * step)"
-    below, above = f"at div {scale}", f"(at + {scale - 1}) div {scale}"
-    ranks = f"flatten(transform({positions}, at -> array({below}, {above})))"
-    low, high = f"double(value_at[{below}])", f"double(value_at[{above}])"
+
+    def neighbours(position: str) -> list[str]:
+        return [f"({position}) div {scale}", f"({position} + {scale - 1}) div {scale}"]
+
+    positions = [f"(value_count - 1) * {step}" for step in steps]
+    ranks = [rank for position in positions for rank in neighbours(position)]
+    low, high = (f"double(value_at[{rank}])" for rank in neighbours("at"))
     quantile = f"{low} + at % {scale} / {scale} * ({high} - {low})"
     return order_statistics(values, keys, ranks).selectExpr(
-        *keys, "value_count", f"transform({positions}, at -> {quantile}) as quantiles"
+        *keys, "value_count", f"transform(array({', '.join(positions)}), at -> {quantile}) as quantiles"
     )
 
 
@@ -85,7 +89,7 @@ def cut_points(values: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame
     A cut is the greatest value in the band of a quantile. Unlike a sketch's answer, it does not
     depend on the order of the rows.
     """
-    ranks = f"transform(sequence(0, {pieces - 1}), step -> (value_count - 1) * step div {pieces})"
+    ranks = [f"(value_count - 1) * {step} div {pieces}" for step in range(pieces)]
     return _bands_holding_ranks(_banded(values, keys), keys, ranks).selectExpr(*keys, "high as cut")
 
 
@@ -93,7 +97,7 @@ def _banded(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.where("value is not null").selectExpr(*keys, "value", f"{coarse_band('value')} as band")
 
 
-def _bands_holding_ranks(banded: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:
+def _bands_holding_ranks(banded: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
     bands = _count_cells(banded, [*keys, "band"]).withColumns(
         {"value_count": F.sum("size").over(Window.partitionBy(*keys)), "before": _rows_before(keys)}
     )
@@ -113,18 +117,17 @@ def _rows_before(group: Sequence[str]):
 
 def _cut_cells(values: DataFrame, cells: DataFrame, keys: Sequence[str], finer: str) -> DataFrame:
     """Cut cells into the bands that ``finer`` names, or into single values where it is null."""
-    inside = values.join(cells, [*keys, "band"]).where("value between low and high")
+    inside = splittable_join(values, cells, [*keys, "band"]).where("value between low and high")
     parent = [*keys, "band", "value_count", "before"]
     marked = inside.selectExpr(*parent, "value", f"{finer} as finer", f"if({finer} is null, value, null) as single")
     pieces = _count_cells(marked, [*parent, "finer", "single"])
     return pieces.withColumn("before", F.col("before") + _rows_before(parent))
 
 
-def _ranks_inside(ranks: str) -> str:
-    return f"array_distinct(filter({ranks}, rank -> rank >= before and rank < before + size))"
+def _holds(rank: str) -> str:
+    return f"({rank} >= before and {rank} < before + size)"
 
 
-def _holding_ranks(cells: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:
-    return cells.where(f"exists({ranks}, rank -> rank >= before and rank < before + size)").select(
-        *keys, "band", "value_count", "before", "size", "low", "high"
-    )
+def _holding_ranks(cells: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    holding = cells.where(in_short_methods(" or ".join(map(_holds, ranks))))
+    return holding.select(*keys, "band", "value_count", "before", "size", "low", "high")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwright.operators.bands import coarse_band, fine_band
-from lendwright.operators.lineage import broadcast_if_small, checkpoint, checkpoint_with
+from lendwright.operators.joins import splittable_join
+from lendwright.operators.lineage import as_lookup, checkpoint, measure
 
 
 def tallies_from_the_top(outcomes: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
@@ -18,7 +19,8 @@ def tallies_from_the_top(outcomes: DataFrame, keys: Sequence[str], score: str) -
     """
     kinds = {"bad": "bad", "good": "good"}
     cell = [*keys, "_band"]
-    tallies = checkpoint(outcomes.groupBy(*keys, score).agg(*_sums_of(kinds)).withColumn("_band", F.expr(coarse_band(score))))
+    per_score = outcomes.groupBy(*keys, score).agg(*_sums_of(kinds))
+    tallies = checkpoint(per_score.withColumn("_band", F.expr(coarse_band(score))))
     group = Window.partitionBy(*keys)
     bands = tallies.groupBy(*cell).agg(*_sums_of(kinds))
     offsets = bands.select(
@@ -61,15 +63,15 @@ def approximate_roc_auc(outcomes: DataFrame, keys: Sequence[str], score: str, ma
     crowded = (F.col("good") > 2 * max_error * F.sum("good").over(Window.partitionBy(*keys))) & F.expr(
         "bad > 0 and low < high"
     )
-    bands, seen = checkpoint_with(
+    bands = measure(
         banded.groupBy(*cell)
         .agg(*_sums_of(sums), F.min(score).alias("low"), F.max(score).alias("high"))
         .withColumn("crowded", crowded),
         crowded="count_if(crowded)",
     )
-    tallies = bands.where("not crowded").selectExpr(*cell, "bad", "good", "low", "0.5D * bad * good as wins")
-    if seen["crowded"]:
-        inside = banded.join(broadcast_if_small(bands.where("crowded").select(*cell), seen["crowded"]), cell)
+    tallies = bands.rows.where("not crowded").selectExpr(*cell, "bad", "good", "low", "0.5D * bad * good as wins")
+    if bands["crowded"]:
+        inside = splittable_join(banded, as_lookup(bands.rows.where("crowded").select(*cell)), cell)
         tallies = tallies.unionByName(_merge_tallies(_tally_scores(inside, cell, score, sums), cell, sums))
     return _share_of_pairs_won(_merge_tallies(tallies, keys, sums), keys, sums)
 

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwright.datamart.audits import EXTRACT_KEYS, active_customers, audit_keys, heavy_customers, month_gaps, rejected_values
+from lendwright.datamart.audits import (
+    EXTRACT_KEYS,
+    active_customers,
+    audit_keys,
+    heavy_customers,
+    month_gaps,
+    rejected_values,
+)
 from lendwright.datamart.fences import exact_fences, fence_report, sketched_fences
 from lendwright.datamart.financials import parse_numbers
 from lendwright.plans.inputs import LenderData

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.datamart.attributes import clean_attributes
-from lendwright.datamart.clickstream import clean_clickstream, click_features_per_loan, customer_click_features, first_loans
-from lendwright.datamart.corrections import corrected_ledger, file_lines, merge_corrections, refresh_labels, validate_lines
-from lendwright.datamart.financials import clean_financials
+from lendwright.datamart.clickstream import click_features_per_loan, customer_click_features, first_loans
+from lendwright.datamart.corrections import (
+    corrected_ledger,
+    file_lines,
+    merge_corrections,
+    refresh_labels,
+    validate_lines,
+)
 from lendwright.datamart.layout import Datamart
 from lendwright.datamart.ledger import DEFAULT_RULE, DefaultRule, label_loans, loan_products
 from lendwright.datamart.loan_types import count_mentions, discover_vocabulary
@@ -41,14 +46,13 @@ def silver_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer financials parsed, checked and unpacked. Counts of unusual loan types are only stored."""
-    cleaned = clean_financials(LenderData(spark, data_dir)["customer_financials"])
-    return _stored("silver_financials", cleaned).drop("further_loan_counts")
+    return _stored("silver_financials", LenderData(spark, data_dir).silver_financials).drop("further_loan_counts")
 
 
 def silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed clickstream without exact duplicates."""
     table = Datamart.fresh(spark)["silver_clickstream"]
-    table.replace_months(clean_clickstream(LenderData(spark, data_dir).clickstream), CLICKSTREAM_MONTHS)
+    table.replace_months(LenderData(spark, data_dir).silver_clickstream, CLICKSTREAM_MONTHS)
     return table.read()
 
 
@@ -91,13 +95,13 @@ def gold_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean web activity per loan, as of that loan's own start."""
     data = LenderData(spark, data_dir)
-    return click_features_per_loan(clean_clickstream(data.clickstream), data.loans, data.busy_accounts)
+    return click_features_per_loan(data.silver_clickstream, data.loans, data.clickstream)
 
 
 def first_loan_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean web activity per customer before their first loan, which is safe to use for all their loans."""
     data = LenderData(spark, data_dir)
-    return customer_click_features(clean_clickstream(data.clickstream), first_loans(data.loans), data.busy_accounts)
+    return customer_click_features(data.silver_clickstream, first_loans(data.loans), data.clickstream)
 
 
 def loan_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.datamart.attributes import attribute_features, clean_attributes
-from lendwright.datamart.clickstream import clean_clickstream, customer_click_features, find_busy_accounts
+from lendwright.datamart.clickstream import clean_clickstream, customer_click_features, customers_with_history
 from lendwright.datamart.features import APPLICATION, CATEGORICAL_FEATURES, join_applications, join_feature_store
 from lendwright.datamart.financials import clean_financials, financial_features
 from lendwright.datamart.ledger import derive_arrears, label_loans, loan_dimension
 from lendwright.monitoring.outcomes import with_outcomes
-from lendwright.operators.joins import HotKeys
 from lendwright.periods import CLICKSTREAM_MONTHS, LEDGER_MONTHS, WINDOWS, dated_on
 from lendwright.runtime import in_parallel
 from lendwright.scoring.bank import read_models
@@ -49,20 +48,28 @@ class LenderData:
         return self["clickstream"].where(dated_on(CLICKSTREAM_MONTHS))
 
     @cached_property
-    def busy_accounts(self) -> HotKeys:
-        return find_busy_accounts(self.clickstream)
+    def silver_clickstream(self) -> DataFrame:
+        return clean_clickstream(self.clickstream)
 
     @cached_property
     def click_features(self) -> DataFrame:
-        return customer_click_features(clean_clickstream(self.clickstream), self.loans, self.busy_accounts)
+        return customer_click_features(self.silver_clickstream, self.loans, self.clickstream)
+
+    @cached_property
+    def customers_with_clicks(self) -> DataFrame:
+        return customers_with_history(self.clickstream, self.loans)
 
     @cached_property
     def attribute_features(self) -> DataFrame:
         return attribute_features(clean_attributes(self["customer_attributes"]))
 
+    @cached_property
+    def silver_financials(self) -> DataFrame:
+        return clean_financials(self["customer_financials"])
+
     @cached_property
     def financial_features(self) -> DataFrame:
-        return financial_features(clean_financials(self["customer_financials"]))
+        return financial_features(self.silver_financials)
 
     @cached_property
     def applications(self) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwright.datamart.clickstream import customers_with_history, mark_history
+from lendwright.datamart.clickstream import mark_history
 from lendwright.datamart.features import with_click_features
 from lendwright.datamart.layout import Datamart
 from lendwright.monitoring import features, quality
@@ -86,7 +86,7 @@ def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model quality by quarter, for customers with and without click history."""
     data = LenderData(spark, data_dir)
-    return quality.quality_by_segment(mark_history(data.score_outcomes, customers_with_history(data.clickstream, data.loans)))
+    return quality.quality_by_segment(mark_history(data.score_outcomes, data.customers_with_clicks))
 
 
 def model_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def click_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows without and with click history per month."""
     data = LenderData(spark, data_dir)
-    return features.click_coverage(mark_history(data.application_keys, customers_with_history(data.clickstream, data.loans)))
+    return features.click_coverage(mark_history(data.application_keys, data.customers_with_clicks))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

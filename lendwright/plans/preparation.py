@@ -14,7 +14,14 @@ from lendwright.plans.inputs import LenderData
 from lendwright.scoring.models import LINEAR, TREES
 from lendwright.training.matrices import prepared_matrix, store_number_fits
 from lendwright.training.preparation import fit_numbers, fit_preparation, numbered_categories
-from lendwright.training.rows import ROW_COLUMNS, ROW_KEYS, leakage_audit, point_in_time_rows, window_rows, window_summary
+from lendwright.training.rows import (
+    ROW_COLUMNS,
+    ROW_KEYS,
+    leakage_audit,
+    point_in_time_rows,
+    window_rows,
+    window_summary,
+)
 from lendwright.training.screening import information_values, single_feature_aucs
 from lendwright.training.splits import assign_folds, split_rows, split_sizes
 
@@ -118,5 +125,6 @@ def _stored_matrix(spark: SparkSession, data_dir: str, model_kind: str) -> DataF
     """The whole matrix is stored. What is returned leaves out loan-type counts and the 0/1 indicators."""
     rows = stash(LenderData(spark, data_dir).labelled_rows, "labelled")
     preparation = fit_preparation(rows.where("period_name = 'development'"))
-    matrix = Datamart.fresh(spark).store(f"training_{model_kind}_matrix", prepared_matrix(rows, ROW_COLUMNS, preparation, model_kind))
+    prepared = prepared_matrix(rows, ROW_COLUMNS, preparation, model_kind)
+    matrix = Datamart.fresh(spark).store(f"training_{model_kind}_matrix", prepared)
     return matrix.selectExpr(*matrix.columns[: len(ROW_COLUMNS) + len(MODEL_FEATURES)]).drop(*COUNT_COLUMNS)

@@ -14,7 +14,9 @@ from lendwright.scoring.explanations import outage_impact, reason_codes
 from lendwright.scoring.predictions import PredictionStore, unscored_months
 
 
-def score_snapshot(spark: SparkSession, data_dir: str, snapshot: date = WINDOWS.train_date, model_name: str | None = None) -> DataFrame:
+def score_snapshot(
+    spark: SparkSession, data_dir: str, snapshot: date = WINDOWS.train_date, model_name: str | None = None
+) -> DataFrame:
     """The stored predictions for one month, from the named model or from all."""
     data, predictions = LenderData(spark, data_dir), PredictionStore(Datamart.fresh(spark))
     models = [model for model in data.models if model_name in (None, model.model_name)]
@@ -40,7 +42,8 @@ def score_backfill(spark: SparkSession, data_dir: str, first_run_months: int = 6
 def monthly_catchup_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored metrics after scoring and monitoring the whole schedule with the bank's models."""
     data, mart = LenderData(spark, data_dir), Datamart.fresh(spark)
-    store, _ = in_parallel(spark, lambda: stash(data.store, "features"), lambda: mart["gold_label_store"].replace(data.labels))
+    labels = mart["gold_label_store"]
+    store, _ = in_parallel(spark, lambda: stash(data.store, "features"), lambda: labels.replace(data.labels))
     return catch_up(mart, store, data.models).drop("pair_count")
 
 

@@ -12,7 +12,8 @@ references_by_feature as (
 ),
 edges as (
     select distinct feature,
-        sorted[tenths // 10 + 1] + tenths % 10 / 10 * (sorted[(tenths + 9) // 10 + 1] - sorted[tenths // 10 + 1]) as edge
+        sorted[tenths // 10 + 1]
+            + tenths % 10 / 10 * (sorted[(tenths + 9) // 10 + 1] - sorted[tenths // 10 + 1]) as edge
     from (select *, (len(sorted) - 1) * unnest(range(11)) as tenths from references_by_feature where sorted is not null)
 ),
 bins as (

@@ -12,6 +12,7 @@ new_labels as (
     from corrected
     group by loan_id
 )
-select *, case when old_label is null then 'added' when new_label is null then 'removed' else 'flipped' end as change_kind
+select *,
+    case when old_label is null then 'added' when new_label is null then 'removed' else 'flipped' end as change_kind
 from old_labels full join new_labels using (loan_id)
 where old_label is distinct from new_label

@@ -12,7 +12,8 @@ numbers as (
         end as known
     from inputs join store_numbers using (feature)
 )
-select model_name, row_no, outage, input_no, feature, category, weight, (coalesce(known, fill) - center) / spread as value
+select model_name, row_no, outage, input_no, feature, category, weight,
+    (coalesce(known, fill) - center) / spread as value
 from numbers
 union all
 select model_name, row_no, outage, input_no, feature, inputs.category, weight,

@@ -10,7 +10,8 @@ positions as (
 ),
 edges as (
     select distinct model_name,
-        sorted[tenths // 10 + 1] + tenths % 10 / 10 * (sorted[(tenths + 9) // 10 + 1] - sorted[tenths // 10 + 1]) as edge
+        sorted[tenths // 10 + 1]
+            + tenths % 10 / 10 * (sorted[(tenths + 9) // 10 + 1] - sorted[tenths // 10 + 1]) as edge
     from positions
 ),
 bins as (

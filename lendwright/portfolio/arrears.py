@@ -28,10 +28,13 @@ def book_totals(arrears: DataFrame) -> DataFrame:
 
 def find_spells(arrears: DataFrame) -> DataFrame:
     """Every unbroken run of months in arrears. It is cured if the loan is reported right after it."""
-    months = arrears.groupBy("loan_id", "snapshot_date").agg(F.expr("any(overdue_amt > 0) as behind"), F.expr("max(dpd) as dpd"))
+    months = arrears.groupBy("loan_id", "snapshot_date").agg(
+        F.expr("any(overdue_amt > 0) as behind"), F.expr("max(dpd) as dpd")
+    )
     history = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    followed = F.lead("snapshot_date").over(history).eqNullSafe(F.add_months("snapshot_date", 1))
     behind = (
-        months.withColumn("followed", F.lead("snapshot_date").over(history).eqNullSafe(F.add_months("snapshot_date", 1)))
+        months.withColumn("followed", followed)
         .where("behind")
         .withColumn("spell", F.add_months("snapshot_date", -F.row_number().over(history)))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendwright.operators.blocks import CHUNK_CELLS, as_matrix
-from lendwright.scoring.formulas import array_of, input_value
+from lendwright.scoring.formulas import input_array
 from lendwright.scoring.models import Model
 
 
@@ -47,7 +47,7 @@ class Ensemble:
             sums = [self.expected_leaf.take(path[-1]).sum(axis=1) for path in self._paths(inputs)]
             return pa.array(np.concatenate(sums))
 
-        return leaf_sum(self._input_array())
+        return leaf_sum(F.expr(input_array(self.inputs)))
 
     def effects(self, features: Sequence[str]) -> Column:
         """An array with each feature's part of the leaf sum, less a constant.
@@ -69,10 +69,7 @@ class Ensemble:
             cells = np.concatenate([credit(path) for path in self._paths(inputs)], dtype=float)
             return pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, width), cells)
 
-        return effects(self._input_array())
-
-    def _input_array(self) -> Column:
-        return F.expr(array_of(map(input_value, self.inputs)))
+        return effects(F.expr(input_array(self.inputs)))
 
     def _paths(self, inputs: pa.ListArray) -> Iterator[np.ndarray]:
         """For each chunk of rows, the nodes visited, as an array of shape (depth + 1, rows, trees)."""

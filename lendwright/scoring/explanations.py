@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from lendwright.datamart.clickstream import CLICK_MEANS
 from lendwright.datamart.features import APPLICATION, MODEL_FEATURES, with_calendar_features
 from lendwright.functions.literals import text_at, text_literal
-from lendwright.functions.metrics import DECISION_THRESHOLD, probability
+from lendwright.functions.metrics import DECISION_THRESHOLD
+from lendwright.functions.wide import array_of, sum_of
 from lendwright.scoring.ensembles import Ensemble
-from lendwright.scoring.formulas import array_of, contribution, sum_of
+from lendwright.scoring.formulas import contribution
 from lendwright.scoring.models import LINEAR, Model
-from lendwright.scoring.predict import default_probability, name_at, scorable, scores_of
+from lendwright.scoring.predict import default_probability, per_model, scorable, scores_of
 from lendwright.sources.schemas import PREDICTIONS, small_frame
 
 REASONS = PREDICTIONS | {"reason_no": "int", "feature": "string", "category": "string", "contribution": "double"}
@@ -49,13 +50,9 @@ def outage_impact(store: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Per model and date, how far scores move and how many decisions flip if click history is lost."""
     stand_ins = (f"{value} as lost_{name}" for name, value in NO_CLICKS.items())
     blinded = [_reading_stand_ins(model) for model in models]
-    pairs = (
-        scorable(store)
-        .selectExpr("*", *stand_ins)
-        .select("snapshot_date", scores_of(models).alias("score"), scores_of(blinded).alias("outage_score"))
-        .selectExpr("snapshot_date", "posexplode(arrays_zip(score, outage_score)) as (place, pair)")
-        .selectExpr(f"{name_at('place', models)} as model_name", "snapshot_date", "pair.*")
-    )
+    rows = scorable(store).selectExpr("*", *stand_ins)
+    both = rows.select("snapshot_date", scores_of(models).alias("score"), scores_of(blinded).alias("outage_score"))
+    pairs = per_model(both, models, ["snapshot_date"], "score", "outage_score")
     flipped = f"(score >= {DECISION_THRESHOLD}D) != (outage_score >= {DECISION_THRESHOLD}D)"
     return pairs.groupBy("model_name", "snapshot_date").agg(
         F.expr("count(*) as scored_rows"),
@@ -76,19 +73,20 @@ def _effects(model: Model) -> Column:
     if model.model_kind != LINEAR:
         return Ensemble(model).effects(MODEL_FEATURES)
     parts = ([contribution(item) for item in model.inputs if item.feature == name] for name in MODEL_FEATURES)
-    return F.expr(array_of(sum_of(array_of(terms)) for terms in parts))
+    return F.expr(array_of(map(sum_of, parts)))
 
 
 def _reasons(store: DataFrame, model: Model, most: int) -> DataFrame:
     """Each row ranks its own inputs, so there is no shuffle and repeated applications stay apart."""
     inputs = sorted(model.inputs, key=lambda item: item.input_no)
-    ranked = "sort_array(transform(contributions, (part, place) -> struct(-part as relief, place)))"
-    leading = f"if(model_predictions >= {DECISION_THRESHOLD}D, slice({ranked}, 1, {most}), null)"
+    relief = array_of(f"-{contribution(item)}" for item in inputs)
+    places = f"sequence(0, {len(inputs) - 1})"
+    ranked = f"if(model_predictions >= {DECISION_THRESHOLD}D, sort_array(arrays_zip(relief, place)), null)"
     return (
         with_calendar_features(store)
-        .selectExpr(*APPLICATION, f"{array_of(map(contribution, inputs))} as contributions")
-        .withColumn("model_predictions", probability(F.expr(sum_of("contributions", model.intercept))).cast("float"))
-        .selectExpr("*", f"posexplode({leading}) as (rank, reason)")
+        .withColumn("model_predictions", default_probability(model))
+        .selectExpr(*APPLICATION, "model_predictions", f"{relief} as relief", f"{places} as place")
+        .selectExpr("*", f"posexplode(slice({ranked}, 1, {most})) as (rank, reason)")
         .where("reason.relief < 0")
         .selectExpr(
             *APPLICATION,

@@ -4,7 +4,8 @@ from collections.abc import Iterable
 
 from lendwright.datamart.features import CATEGORICAL_FEATURES
 from lendwright.functions.literals import double_literal, identifier, text_literal
-from lendwright.scoring.models import Input
+from lendwright.functions.wide import array_of, in_short_methods, sum_of
+from lendwright.scoring.models import Input, Model
 
 
 def input_value(item: Input) -> str:
@@ -20,15 +21,14 @@ def input_value(item: Input) -> str:
     return f"(({value} - {double_literal(item.center)}) / {double_literal(item.spread)})"
 
 
+def input_array(inputs: Iterable[Input]) -> str:
+    return in_short_methods(array_of(map(input_value, inputs)))
+
+
 def contribution(item: Input) -> str:
     """What an input adds to a linear model's log-odds; a missing one adds nothing."""
     return f"coalesce({double_literal(item.weight)} * {input_value(item)}, 0D)"
 
 
-def array_of(numbers: Iterable[str]) -> str:
-    return f"cast(array({', '.join(numbers)}) as array<double>)"
-
-
-def sum_of(array: str, start: float = 0.0) -> str:
-    """Summing an array keeps the expression shallow, however many terms it has."""
-    return f"aggregate({array}, {double_literal(start)}, (so_far, term) -> so_far + term)"
+def linear_log_odds(model: Model) -> str:
+    return in_short_methods(sum_of([double_literal(model.intercept), *map(contribution, model.inputs)]))

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.datamart.features import APPLICATION, with_calendar_features
-from lendwright.functions.literals import text_at
+from lendwright.functions.literals import text_literal
 from lendwright.functions.metrics import probability
 from lendwright.runtime import ship_package
 from lendwright.scoring.ensembles import Ensemble
-from lendwright.scoring.formulas import array_of, contribution, sum_of
+from lendwright.scoring.formulas import linear_log_odds
 from lendwright.scoring.models import LINEAR, Model
 
 
@@ -22,7 +22,7 @@ def scorable(store: DataFrame) -> DataFrame:
 
 def log_odds(model: Model) -> Column:
     if model.model_kind == LINEAR:
-        return F.expr(sum_of(array_of(map(contribution, model.inputs)), model.intercept))
+        return F.expr(linear_log_odds(model))
     return Ensemble(model).leaf_sum() + model.intercept
 
 
@@ -36,12 +36,14 @@ def scores_of(models: Sequence[Model]) -> Column:
     return F.array(*map(default_probability, models)).cast("array<float>")
 
 
-def name_at(place: str, models: Sequence[Model]) -> str:
-    """The name of the model at a place of such an array."""
-    return text_at(place, [model.model_name for model in models])
+def per_model(rows: DataFrame, models: Sequence[Model], keep: Sequence[str], *arrays: str) -> DataFrame:
+    """Unfold such arrays into one row per model, after the kept columns and ``model_name``."""
+    names = ", ".join(text_literal(model.model_name) for model in models)
+    named = rows.withColumn("model_name", F.expr(f"cast(array({names}) as array<string>)"))
+    return named.select(*keep, F.inline(F.arrays_zip("model_name", *arrays)))
 
 
 def score(store: DataFrame, models: Sequence[Model], keep: Sequence[str] = APPLICATION) -> DataFrame:
     """One row per model and store row: the kept columns, ``model_name`` and ``model_predictions``."""
-    scores = scorable(store).select(*keep, F.posexplode(scores_of(models)).alias("_model", "model_predictions"))
-    return scores.selectExpr(*keep, f"{name_at('_model', models)} as model_name", "model_predictions")
+    side_by_side = scorable(store).select(*keep, scores_of(models).alias("model_predictions"))
+    return per_model(side_by_side, models, keep, "model_predictions")

@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lendwright.operators.lineage import broadcast_if_small, checkpoint_with
+from lendwright.operators.joins import splittable_join
+from lendwright.operators.lineage import measure
 from lendwright.periods import dated_on
 from lendwright.sources import files
 from lendwright.sources.schemas import Schema, ddl, small_frame
@@ -43,7 +44,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return its row count."""
-        [row_count] = self._write(self._arranged(rows), self.path, "static", ["count(*)"])
+        row_count = self._write(self._arranged(rows), self.path, "static", "count(*)") or 0
         log.info("%s: %d rows, %d columns", self.path, row_count, len(self.schema))
         return row_count
 
@@ -60,8 +61,9 @@ class Table:
         rows = rows.where(dated_on(months))
         rows = rows.selectExpr(*self.schema) if clustered else self._arranged(rows)
         existed = self.exists()
-        counts = [f"count_if(snapshot_date = date'{month}')" for month in months]
-        row_counts = dict(zip(months, self._write(rows, self.path, "dynamic", counts)))
+        # This sketch counts exactly, since it has room for every month.
+        tally = f"approx_top_k(snapshot_date, {len(months)}, {2 * len(months)})"
+        row_counts = dict.fromkeys(months, 0) | dict(self._write(rows, self.path, "dynamic", tally) or [])
         for month, row_count in row_counts.items():
             log.info("%s: %d rows for %s", self.path, row_count, month)
             if existed and not row_count:
@@ -82,12 +84,11 @@ class Table:
         fall into are read and rewritten.
         """
         self.recover()
-        rows = rows.selectExpr(*self.schema)
-        rows, seen = checkpoint_with(rows, months="collect_set(snapshot_date)", size="count(*)")
-        if seen["size"]:
-            stored = self.read_or_empty().where(dated_on(seen["months"]))
-            kept = stored.join(broadcast_if_small(rows.select(*keys), seen["size"]), list(keys), "left_anti")
-            self._rewrite_partitions(self._arranged(kept.unionByName(rows)))
+        changes = measure(rows.selectExpr(*self.schema), months="collect_set(snapshot_date)")
+        if changes["row_count"]:
+            stored = self.read_or_empty().where(dated_on(changes["months"]))
+            kept = splittable_join(stored, changes.lookup.select(*keys), keys, "left_anti")
+            self._rewrite_partitions(self._arranged(kept.unionByName(changes.rows)))
 
     def recover(self) -> None:
         """Finish an upsert that was stopped half-way. Call it before deriving anything from the table."""
@@ -128,12 +129,13 @@ class Table:
         if files.exists(self.spark, folder):
             small_frame(self.spark, [], self.schema).drop("snapshot_date").write.parquet(folder, mode="overwrite")
 
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str, counts: Sequence[str] = ()) -> list[int]:
+    def _write(self, rows: DataFrame, path: str, overwrite_mode: str, aggregate: str | None = None):
+        """Write the rows and return the aggregate over them; None if Spark saw that there are no rows."""
         if self.is_streamed():
             raise ValueError(f"{self.path} is written by a stream; readers would not see rows from a batch job")
         observation = Observation()
-        if counts:
-            rows = rows.observe(observation, F.expr(f"array({', '.join(counts)}) as counts"))
+        if aggregate:
+            rows = rows.observe(observation, F.expr(f"{aggregate} as result"))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(path)
-        return observation.get.get("counts", [0] * len(counts)) if counts else []
+        return observation.get.get("result") if aggregate else None

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendwright.datamart.clickstream import CLICK_FEATURES, clean_clickstream, customer_click_features
 from lendwright.datamart.layout import Datamart
-from lendwright.operators.joins import HotKeys
 from lendwright.periods import CLICKSTREAM_MONTHS, dated_on
 from lendwright.streaming.sinks import AVAILABLE_NOW, KeyedTable, Trigger, append_to, for_each_batch
 
@@ -22,7 +21,10 @@ def click_features_table(mart: Datamart) -> KeyedTable:
 
 
 def start_deduplication(
-    clickstream: DataFrame, mart: Datamart, months: Sequence[date] = CLICKSTREAM_MONTHS, trigger: Trigger = AVAILABLE_NOW
+    clickstream: DataFrame,
+    mart: Datamart,
+    months: Sequence[date] = CLICKSTREAM_MONTHS,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Append every row that has not been seen before to the silver clickstream."""
     fresh = clean_clickstream(clickstream.where(dated_on(months)))
@@ -32,15 +34,15 @@ def start_deduplication(
 def start_click_features(
     clickstream: DataFrame,
     loans: DataFrame,
+    traffic: DataFrame,
     mart: Datamart,
-    busy: HotKeys = HotKeys(),
     months: Sequence[date] = CLICKSTREAM_MONTHS,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Keep each customer's pre-loan means current, from running sums and counts.
 
     ``loans`` is the stored loan dimension. Stateful streams run without adaptive execution, so
-    pass the ``busy`` accounts that are known from earlier data to have their rows spread out.
+    the accounts whose rows must be spread out are learnt from ``traffic``, an earlier clickstream.
     """
-    features = customer_click_features(clean_clickstream(clickstream.where(dated_on(months))), loans, busy)
+    features = customer_click_features(clean_clickstream(clickstream.where(dated_on(months))), loans, traffic)
     return for_each_batch(features, click_features_table(mart).put, mart, "click_features", trigger)

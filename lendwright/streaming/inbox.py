@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lendwright.datamart.clickstream import find_busy_accounts
 from lendwright.datamart.financials import fit_fences
 from lendwright.datamart.layout import Datamart
 from lendwright.periods import CLICKSTREAM_MONTHS, LEDGER_MONTHS
@@ -49,9 +48,8 @@ class Inbox:
 
     def click_features(self) -> StreamingQuery:
         """Uses the stored loan dimension, and learns the busy accounts from the bronze clickstream."""
-        loans = self.mart["silver_loan_dimension"].read()
-        busy = find_busy_accounts(self.mart["bronze_clickstream"].read_or_empty())
-        return start_click_features(self["clickstream"], loans, self.mart, busy, self.clickstream_months, self.trigger)
+        known = self.mart["silver_loan_dimension"].read(), self.mart["bronze_clickstream"].read_or_empty()
+        return start_click_features(self["clickstream"], *known, self.mart, self.clickstream_months, self.trigger)
 
     def scores(self) -> StreamingQuery:
         """Uses all models of the bank, and the fences of the bronze financials."""

@@ -61,7 +61,8 @@ def start_corrections(
     """Merge arriving lines into the bronze ledger and quarantine the bad ones, each batch's in its own folder."""
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        quarantine_table(mart).replace_partitions(lines.where("line_status != 'ok'").withColumn("batch_id", F.lit(batch_id)))
+        rejected = lines.where("line_status != 'ok'")
+        quarantine_table(mart).replace_partitions(rejected.withColumn("batch_id", F.lit(batch_id)))
         merge_corrections(mart, lines.where("line_status = 'ok'"), months)
 
     return for_each_batch(validate_lines(feed), handle, mart, "corrections", trigger)

@@ -14,7 +14,7 @@ from lendwright.monitoring.outcomes import MATCH_KEYS, with_label_date
 from lendwright.monitoring.quality import is_flagged
 from lendwright.monitoring.score_drift import MODEL, score_edges, score_histograms
 from lendwright.operators.joins import splittable_join
-from lendwright.operators.lineage import as_lookup, broadcast_if_small, checkpoint_with
+from lendwright.operators.lineage import as_lookup, measure
 from lendwright.operators.stability import stability_index, with_reference
 from lendwright.periods import LEDGER_MONTHS, SCORE_REFERENCE, Period, dated_on
 from lendwright.scoring.predictions import MODEL_MONTH
@@ -60,7 +60,11 @@ def confusion_table(mart: Datamart) -> KeyedTable:
 
 
 def start_score_drift(
-    predictions: DataFrame, history: DataFrame, mart: Datamart, reference: Period = SCORE_REFERENCE, trigger: Trigger = AVAILABLE_NOW
+    predictions: DataFrame,
+    history: DataFrame,
+    mart: Datamart,
+    reference: Period = SCORE_REFERENCE,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Keep each month's stability index current, against the reference months of ``history``.
 
@@ -72,14 +76,18 @@ def start_score_drift(
     shares = as_lookup(compared.select(*MODEL, "reference_counts").distinct())
 
     def handle(months: DataFrame, batch_id: int) -> None:
-        rated = months.join(shares, MODEL, "left").withColumn("psi", stability_index()).withColumn("psi_level", psi_level())
-        score_drift_table(mart).put(rated, batch_id)
+        rated = months.join(shares, MODEL, "left").withColumn("psi", stability_index())
+        score_drift_table(mart).put(rated.withColumn("psi_level", psi_level()), batch_id)
 
     return for_each_batch(score_histograms(predictions, edges), handle, mart, "score_drift", trigger)
 
 
 def start_matured_performance(
-    predictions: DataFrame, ledger: DataFrame, mart: Datamart, months: Sequence[date] = LEDGER_MONTHS, trigger: Trigger = AVAILABLE_NOW
+    predictions: DataFrame,
+    ledger: DataFrame,
+    mart: Datamart,
+    months: Sequence[date] = LEDGER_MONTHS,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Keep each month's confusion counts current, whether a score or its label arrives first.
 
@@ -90,14 +98,14 @@ def start_matured_performance(
     decisions = with_label_date(predictions).selectExpr(*MATCH_KEYS, *MODEL_MONTH, f"{is_flagged()} as flagged")
     labels = label_loans(derive_arrears(ledger)).selectExpr("customer_id", "snapshot_date as label_date", "label")
     events = decisions.unionByName(labels, allowMissingColumns=True).where(dated_on(months, "label_date"))
-    arrivals, confusion = mart.table("live_match_counts", ARRIVALS, ("batch_id",)), confusion_table(mart)
+    arrivals, confusion = mart.table("live_match_counts", ARRIVALS, ("label_date", "batch_id")), confusion_table(mart)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(*batch.columns).agg(F.expr("count(*) as copies")).withColumn("batch_id", F.lit(batch_id))
-        counted, seen = checkpoint_with(counted, size="count(*)", months="collect_set(label_date)")
-        arrivals.replace_partitions(counted)
-        so_far = arrivals.read().where((F.col("batch_id") <= batch_id) & dated_on(seen["months"], "label_date"))
-        concerned = splittable_join(so_far, broadcast_if_small(counted.select(*MATCH_KEYS), seen["size"]), MATCH_KEYS, "left_semi")
+        copies = batch.groupBy(*batch.columns).agg(F.expr("count(*) as copies"))
+        counted = measure(copies, months="collect_set(label_date)")
+        arrivals.replace_partitions(counted.rows.withColumn("batch_id", F.lit(batch_id)))
+        so_far = arrivals.read().where((F.col("batch_id") <= batch_id) & dated_on(counted["months"], "label_date"))
+        concerned = splittable_join(so_far, counted.lookup.select(*MATCH_KEYS), MATCH_KEYS, "left_semi")
         confusion.put(_added_to(confusion.read(batch_id - 1), _completed_pairs(concerned, batch_id)), batch_id)
 
     return for_each_batch(events, handle, mart, "matured_performance", trigger)
@@ -112,7 +120,10 @@ def _completed_pairs(arrivals: DataFrame, batch_id: int) -> DataFrame:
         F.expr(f"sum(if({is_new}, label * copies, 0)) as new_bad"),
         F.expr(f"sum(if({is_new}, (1 - label) * copies, 0)) as new_good"),
     )
-    cells = (f"if({decision}, copies * if({is_new}, {kind}, new_{kind}), 0) as {cell}" for cell, (decision, kind) in CELLS.items())
+    cells = (
+        f"if({decision}, copies * if({is_new}, {kind}, new_{kind}), 0) as {cell}"
+        for cell, (decision, kind) in CELLS.items()
+    )
     return splittable_join(arrivals.where("label is null"), labels, MATCH_KEYS).selectExpr(*MODEL_MONTH, *cells)
 
 

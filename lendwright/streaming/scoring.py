@@ -11,7 +11,7 @@ from lendwright.datamart.fences import Fences
 from lendwright.datamart.financials import clean_financials, financial_features
 from lendwright.datamart.layout import Datamart
 from lendwright.operators.joins import splittable_join
-from lendwright.operators.lineage import broadcast_if_small, checkpoint_with
+from lendwright.operators.lineage import measure
 from lendwright.scoring.models import Model
 from lendwright.scoring.predict import score
 from lendwright.scoring.predictions import MODEL_MONTH
@@ -33,14 +33,13 @@ def start_scoring(
     The fences are fixed beforehand, so a score does not depend on the other rows of its batch.
     """
 
-    def handle(features: DataFrame, batch_id: int) -> None:
-        features, size = checkpoint_with(features, row_count="count(*)")
-        applicants = broadcast_if_small(features.select("customer_id"), size["row_count"])
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = measure(financial_features(clean_financials(batch, fences)))
         attributes, clicks = (
-            splittable_join(mart[name].read(), applicants, ["customer_id"], "left_semi")
+            splittable_join(mart[name].read(), arrived.lookup.select("customer_id"), ["customer_id"], "left_semi")
             for name in ("gold_attributes", "gold_click_features")
         )
-        store = join_feature_store(join_applications(attributes, features, keep_unfinanced=False), clicks)
+        store = join_feature_store(join_applications(attributes, arrived.rows, keep_unfinanced=False), clicks)
         live_predictions_table(mart).replace_partitions(score(store, models).withColumn("batch_id", F.lit(batch_id)))
 
-    return for_each_batch(financial_features(clean_financials(financials, fences)), handle, mart, "scoring", trigger)
+    return for_each_batch(financials, handle, mart, "scoring", trigger)

@@ -27,10 +27,13 @@ def append_to(table: Table, rows: DataFrame, mart: Datamart, job: str, trigger:
     """
     if table.exists() and not table.is_streamed():
         raise ValueError(f"{table.path} was written by a batch job; a stream would hide its rows")
-    return _resumable(rows.writeStream, mart, job, trigger).partitionBy(*table.partition_by).start(table.path, "parquet")
+    writer = _resumable(rows.writeStream, mart, job, trigger)
+    return writer.partitionBy(*table.partition_by).start(table.path, "parquet")
 
 
-def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], mart: Datamart, job: str, trigger: Trigger) -> StreamingQuery:
+def for_each_batch(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], mart: Datamart, job: str, trigger: Trigger
+) -> StreamingQuery:
     """Hand each batch of new or updated rows to ``handle``, which may see the last one again after a stop."""
     return _resumable(rows.writeStream.outputMode("update").foreachBatch(handle), mart, job, trigger).start()
 

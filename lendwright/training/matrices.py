@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from lendwright.datamart.features import CATEGORICAL_FEATURES, MODEL_FEATURES
 from lendwright.datamart.layout import Datamart
 from lendwright.functions.literals import text_literal
+from lendwright.functions.wide import in_short_methods
 from lendwright.scoring.formulas import input_value
 from lendwright.scoring.models import LINEAR
 from lendwright.sources.schemas import small_frame
@@ -32,7 +33,8 @@ def prepared_matrix(rows: DataFrame, keep: Sequence[str], preparation: Preparati
             value = _six_decimals(input_value(item))
             columns[item.feature] = f"{f'coalesce({value}, 0D)' if model_kind == LINEAR else value} as {item.feature}"
     for feature, categories in preparation.categories.items():
-        columns[feature] = f"if({_among(feature, categories[1:])}, {indicator_name(repr(feature), feature)}, null) as {feature}_hot"
+        hot = f"if({_among(feature, categories[1:])}, {indicator_name(repr(feature), feature)}, null)"
+        columns[feature] = f"{in_short_methods(hot)} as {feature}_hot"
     return rows.selectExpr(*keep, *(columns[name] for name in MODEL_FEATURES), *indicators)
 
 

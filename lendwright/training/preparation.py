@@ -21,7 +21,9 @@ from lendwright.scoring.models import TREES, Input
 MEAN_FILLED = ("age", "num_bank_accounts", "num_credit_card", "num_of_loan", "num_of_delayed_payment")
 MEDIAN_FILLED = ("interest_rate", "delay_from_due_date", "num_credit_inquiries", "monthly_balance")
 FILL_METHODS = (
-    dict.fromkeys(MEAN_FILLED, "mean") | dict.fromkeys(MEDIAN_FILLED, "median") | dict.fromkeys(CLICK_MEANS, "click_mean")
+    dict.fromkeys(MEAN_FILLED, "mean")
+    | dict.fromkeys(MEDIAN_FILLED, "median")
+    | dict.fromkeys(CLICK_MEANS, "click_mean")
 )
 
 UNSCALED = ("has_clickstream", "snapshot_month", "snapshot_quarter")

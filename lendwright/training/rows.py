@@ -23,7 +23,9 @@ def window_rows(store: DataFrame, labels: DataFrame, windows: TrainingWindows =
     return _as_training_rows(outer_join(_in_windows(store, windows), _outcomes(labels), ["customer_id"], "left"))
 
 
-def point_in_time_rows(store: DataFrame, labels: DataFrame, loans: DataFrame, oot_from: date = WINDOWS.train_date) -> DataFrame:
+def point_in_time_rows(
+    store: DataFrame, labels: DataFrame, loans: DataFrame, oot_from: date = WINDOWS.train_date
+) -> DataFrame:
     """Pair each label only with the features recorded in the month in which its loan started."""
     starts = loans.selectExpr("loan_id", "loan_start_date as snapshot_date")
     outcomes = labels.selectExpr("customer_id", "loan_id", "label", "snapshot_date as label_date")
@@ -62,10 +64,9 @@ def leakage_audit(rows: DataFrame, loans: DataFrame) -> DataFrame:
         "case when snapshot_date < start then 'before_start' when snapshot_date = start then 'at_start' "
         "when snapshot_date > start then 'after_start' else 'unknown' end as timing"
     )
-    return (
-        splittable_join(rows, starts, ["loan_id"], "left")
-        .groupBy("period_name", timing)
-        .agg(F.expr("count(*) as row_count"), F.expr("count(distinct loan_id) as loans"), F.expr("avg(label) as bad_rate"))
+    started = splittable_join(rows, starts, ["loan_id"], "left")
+    return started.groupBy("period_name", timing).agg(
+        F.expr("count(*) as row_count"), F.expr("count(distinct loan_id) as loans"), F.expr("avg(label) as bad_rate")
     )
 
 

@@ -143,10 +143,8 @@ def _models() -> list[dict]:
         {"input_no": 7, "feature": "fe_1_mean", "center": 100.0, "spread": 10.0},
         {"input_no": 3, "feature": "occupation", "category": "It's \\ `${odd}`", "center": 0.0, "spread": 1.0},
     ]
-    chain = [
-        {"node_no": node, "input_no": 7, "threshold": node - 3.0, "yes_node": 20, "no_node": node + 1, "missing_node": 6}
-        for node in range(6)
-    ]
+    test = {"input_no": 7, "yes_node": 20, "missing_node": 6}
+    chain = [test | {"node_no": node, "threshold": node - 3.0, "no_node": node + 1} for node in range(6)]
     chain += [{"node_no": 6, "input_no": 3, "threshold": 0.5, "yes_node": 21, "no_node": 20, "missing_node": 20}]
     chain += [{"node_no": 20, "leaf": -1.0}, {"node_no": 21, "leaf": 1.0}]
     nodes = [{"tree_no": 9, "node_no": 0, "leaf": 0.25}] + [node | {"tree_no": 4} for node in reversed(chain)]

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwright.periods import SCORE_REFERENCE, add_months
+from lendwright.periods import SCORE_REFERENCE, Period, add_months
 from lendwright.plans.sql import with_definitions
 from lendwright.sources.schemas import INPUT_TABLES, Schema, small_frame
 
@@ -46,10 +46,15 @@ def pandas_of(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
+def during(period: Period, rows: pd.DataFrame) -> pd.DataFrame:
+    return rows[rows.snapshot_date.between(period.first, period.last)]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Fractions may differ by rounding noise."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
     for name, kind in zip(actual.schema.names, actual.schema.types):
         if pa.types.is_floating(kind):
@@ -101,7 +106,7 @@ def psi_of(values, reference) -> float | None:
 def monthly_metrics_of(predictions: pd.DataFrame, labels: pd.DataFrame) -> dict[tuple, tuple]:
     """Scored rows, AUC, F2 and stability index by model and month."""
     outcomes = labels.assign(snapshot_date=[add_months(day, -6) for day in labels.snapshot_date])
-    known = predictions[predictions.snapshot_date.between(SCORE_REFERENCE.first, SCORE_REFERENCE.last)]
+    known = during(SCORE_REFERENCE, predictions)
     metrics = {}
     for (name, day), month in predictions.groupby(["model_name", "snapshot_date"]):
         pairs = month.merge(outcomes, on=["customer_id", "snapshot_date"])

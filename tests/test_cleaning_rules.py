@@ -65,17 +65,17 @@ def test_gold_attributes_hold_no_identifiers(spark):
 
 
 def test_ratios_use_unscaled_amounts_and_survive_zero_divisors(spark):
-    rows = [{"annual_income": "_1200_", "monthly_inhand_salary": salary, "total_emi_per_month": 5} for salary in (50, 0)]
+    rows = [{"annual_income": "_1200_", "monthly_inhand_salary": pay, "total_emi_per_month": 5} for pay in (50, 0)]
     features = financial_features(clean_financials(frame(spark, FINANCIALS, rows)))
     found = features.select("months12_to_annual_income_ratio", "emi_to_salary_ratio").collect()
-    assert found == [(0.5, 0.1), (0.0, None)]
+    assert sorted(found) == [(0.0, None), (0.5, 0.1)]
 
 
 def test_unusual_loan_types_are_counted_too(spark):
     rows = [{"type_of_loan": "Boat Loan, Auto Loan, auto loan, and Boat Loan"}, {"type_of_loan": None}]
     silver = with_further_type_columns(clean_financials(frame(spark, FINANCIALS, rows)), {"boats": "Boat Loan"})
     found = silver.select("loan_auto_loan", "further_loan_counts", "boats").collect()
-    assert found == [(1, {"Boat Loan": 2, "auto loan": 1}, 2), (0, {}, 0)]
+    assert sorted(found) == [(0, {}, 0), (1, {"Boat Loan": 2, "auto loan": 1}, 2)]
 
 
 @pytest.mark.parametrize("unit", [1, 1_000_003])
@@ -88,7 +88,8 @@ def test_fences_are_exact_for_small_and_huge_counts(spark, unit):
 
 
 def test_clickstream_is_typed_before_duplicates_are_dropped(spark):
-    as_text = frame(spark, dict.fromkeys(CLICKSTREAM, "string"), [{"fe_1": text} for text in ("7", "7.5", "x", "0", None)])
+    rows = [{"fe_1": text} for text in ("7", "7.5", "x", "0", None)]
+    as_text = frame(spark, dict.fromkeys(CLICKSTREAM, "string"), rows)
     assert {row.fe_1 for row in clean_clickstream(as_text).collect()} == {7, 0, None}
     assert clean_clickstream(as_text).count() == 3
 

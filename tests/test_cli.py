@@ -53,7 +53,8 @@ def test_single_steps_with_delivered_models(spark, mart, sql, data_dir, extracts
     command(mart, "correct", "--data", data_dir, "--output", str(tmp_path / "changed"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "changed")), sql["label_store_refresh"])
 
-    command(mart, "build", "--extracts", "unused", "--stage", "gold_labels", "--days-late", "60", "--month-on-book", "3")
+    other_rule = ["--days-late", "60", "--month-on-book", "3"]
+    command(mart, "build", "--extracts", "unused", "--stage", "gold_labels", *other_rule)
     assert mart["gold_label_store"].read().select("label_def").distinct().collect() == [("60dpd_3mob",)]
 
 

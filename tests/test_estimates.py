@@ -9,7 +9,7 @@ from lendwright.datamart.audits import active_customers, heavy_customers
 from lendwright.monitoring.features import sketch_quantiles
 from lendwright.periods import SCORE_REFERENCE
 from lendwright.plans import audits, monitoring
-from tests.support import auc_of_all_pairs, bin_counts, pandas_of, psi_terms_of
+from tests.support import auc_of_all_pairs, bin_counts, during, pandas_of, psi_terms_of
 
 
 def assert_near_rank(values, estimate: float, share: float) -> None:
@@ -44,7 +44,7 @@ def test_sketched_stability_bins(spark, data_dir, sql):
     assert set(bins.model_name) == set(sql["psi_bins"]["model_name"].to_pylist())
     for (name, day), own in bins.groupby(["model_name", "snapshot_date"]):
         model = scores[scores.model_name == name]
-        known = np.sort(model.model_predictions[model.snapshot_date.between(SCORE_REFERENCE.first, SCORE_REFERENCE.last)])
+        known = np.sort(during(SCORE_REFERENCE, model).model_predictions)
         edges, slack = np.array([*own.lower_edge, own.upper_edge.iloc[-1]]), 0.001 * len(known) + 2
         assert (edges[0], edges[-1]) == (known[0], known[-1])
         for position in (len(known) - 1) * np.arange(1, 10) / 10:
@@ -80,6 +80,6 @@ def test_active_customers_over_a_calendar_with_gaps(spark):
 
 
 def test_heavy_customers_are_found_among_many_light_ones(spark):
-    account = "case when id % 3 = 0 then 'shared' when id % 3 = 1 then null when id < 3000 then 'busy' else string(id) end"
+    account = "case id % 3 when 0 then 'shared' when 1 then null else if(id < 3000, 'busy', string(id)) end"
     clicks = spark.range(120_000, numPartitions=7).selectExpr(f"{account} as customer_id")
     assert sorted(heavy_customers(clicks).collect()) == [("busy", 1000, 80_000), ("shared", 40_000, 80_000)]

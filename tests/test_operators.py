@@ -122,10 +122,10 @@ def test_large_blocks_are_never_copied_to_tasks(spark, monkeypatch):
         packed.share_out([1], lambda block, items: items)
 
 
-@pytest.mark.parametrize(("limit", "broadcast"), [(10, True), (9, False)])
+@pytest.mark.parametrize(("limit", "broadcast"), [(80, True), (79, False)])
 def test_lookups_are_broadcast_only_below_the_limit(spark, settings, monkeypatch, limit, broadcast):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(lineage, "BROADCAST_ROWS", limit)
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", limit)
     joined = spark.range(100).join(lineage.as_lookup(spark.range(10)), "id")
     assert ("Broadcast" in executed_plan(joined)) == broadcast
 

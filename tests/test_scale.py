@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwright.monitoring.outcomes import with_outcomes
+from lendwright.operators import lineage
 from lendwright.operators.joins import find_hot_keys, outer_join, salted_join
 from lendwright.operators.lineage import checkpoint
 from lendwright.periods import dated_on
+from lendwright.plans.catalogue import PLANS
+from lendwright.plans.inputs import LenderData
 from lendwright.runtime import scratch_path, shared_folder
 from lendwright.scoring.models import LINEAR
 from lendwright.scoring.predict import score
-from tests.support import JANUARY, executed_plan
+from tests.support import JANUARY, assert_same_rows, executed_plan
 
 # Scaled down so that a few megabytes are planned like terabytes.
 AS_IF_LARGE = {
@@ -27,9 +30,14 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture
-def skewed(spark, settings):
-    """Rows of which one customer holds a third."""
+def as_if_large(settings, monkeypatch):
     settings(AS_IF_LARGE)
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", 0)
+
+
+@pytest.fixture
+def skewed(spark, as_if_large):
+    """Rows of which one customer holds a third."""
     return spark.range(90_000, numPartitions=16).selectExpr(
         "if(id % 3 = 0, 'shared', string(id)) as customer_id",
         "date'2023-01-01' as snapshot_date",
@@ -78,9 +86,16 @@ def test_scoring_a_month_reads_one_partition_and_shuffles_nothing(mart, data, st
     assert "Python" not in executed_plan(score(month, [model for model in data.models if model.model_kind == LINEAR]))
 
 
-def test_the_feature_store_needs_no_broadcast_single_task_or_python(data, settings):
-    settings(AS_IF_LARGE)
-    assert not re.search("Broadcast|Cartesian|SinglePartition|Python", executed_plan(data.store.select("*")))
+def test_the_feature_store_needs_no_broadcast_single_task_or_python(spark, data_dir, sql, as_if_large):
+    store = LenderData(spark, data_dir).store
+    plan = executed_plan(store)
+    assert "_salt" in plan and not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
+    assert_same_rows(store, sql["gold_feature_store"])
+
+
+@pytest.mark.parametrize("name", ["loan_click_features", "ledger_upsert", "monitor_monthly_metrics", "category_drift"])
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_dir, sql, as_if_large, name):
+    assert_same_rows(PLANS[name](spark, data_dir), sql[name])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
