@@ -44,13 +44,15 @@ class DefaultRule:
 DEFAULT_RULE = DefaultRule()
 
 
-def derive_arrears(ledger: DataFrame) -> DataFrame:
+def derive_arrears(ledger: DataFrame, in_cents: bool = False) -> DataFrame:
     """Type the ledger, read missing numbers as 0, and add month on book and days past due."""
+    typed = enforce_types(ledger, TYPED_LEDGER).fillna(0)
+    return with_days_past_due(typed.withColumn("mob", F.col("installment_num")), in_cents)
+
+
+def with_days_past_due(typed: DataFrame, in_cents: bool) -> DataFrame:
     return (
-        enforce_types(ledger, TYPED_LEDGER)
-        .fillna(0)
-        .withColumn("mob", F.col("installment_num"))
-        .withColumn("installments_missed", instalments_missed("overdue_amt", "due_amt"))
+        typed.withColumn("installments_missed", instalments_missed("overdue_amt", "due_amt", in_cents))
         .withColumn("first_missed_date", first_missed_date("snapshot_date", "installments_missed"))
         .withColumn("dpd", days_past_due("snapshot_date", "first_missed_date", "overdue_amt"))
     )

@@ -2,14 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwright.datamart.audits import (
-    EXTRACT_KEYS,
-    active_customers,
-    audit_keys,
-    heavy_customers,
-    month_gaps,
-    rejected_values,
-)
+from lendwright.datamart import audits
 from lendwright.datamart.fences import exact_fences, fence_report, sketched_fences
 from lendwright.datamart.financials import parse_numbers
 from lendwright.plans.inputs import LenderData
@@ -18,18 +11,23 @@ from lendwright.plans.inputs import LenderData
 def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract: repeated rows, conflicting keys, dates off the calendar and unknown customers."""
     data = LenderData(spark, data_dir)
-    return audit_keys({name: data[name] for name in EXTRACT_KEYS})
+    return audits.audit_keys({name: data[name] for name in audits.EXTRACT_KEYS})
 
 
 def ledger_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months missing inside each loan's history."""
-    return month_gaps(LenderData(spark, data_dir).ledger)
+    return audits.month_gaps(LenderData(spark, data_dir).ledger)
+
+
+def instalment_rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many missed-instalment counts and labels are artefacts of dividing 32-bit amounts."""
+    return audits.rounding_effects(LenderData(spark, data_dir).arrears)
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each cleaning rule blanks out, per column and date."""
     data = LenderData(spark, data_dir)
-    return rejected_values(data["customer_attributes"], data["customer_financials"])
+    return audits.rejected_values(data["customer_attributes"], data["customer_financials"])
 
 
 def count_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +44,9 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers online per month, over three months and since the start."""
-    return active_customers(LenderData(spark, data_dir)["clickstream"])
+    return audits.active_customers(LenderData(spark, data_dir)["clickstream"])
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared or automated accounts that hold more than 1% of the clickstream."""
-    return heavy_customers(LenderData(spark, data_dir)["clickstream"])
+    return audits.heavy_customers(LenderData(spark, data_dir)["clickstream"])

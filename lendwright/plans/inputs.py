@@ -1,6 +1,7 @@
 """The lender's tables in one folder, and the datamart's tables derived from them without storing any."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from lendwright.datamart.features import APPLICATION, CATEGORICAL_FEATURES, join
 from lendwright.datamart.financials import clean_financials, financial_features
 from lendwright.datamart.ledger import derive_arrears, label_loans, loan_dimension
 from lendwright.monitoring.outcomes import with_outcomes
+from lendwright.operators.joins import splittable_join
+from lendwright.operators.lineage import as_lookup
 from lendwright.periods import CLICKSTREAM_MONTHS, LEDGER_MONTHS, WINDOWS, dated_on
 from lendwright.runtime import in_parallel
 from lendwright.scoring.bank import read_models
@@ -91,6 +94,17 @@ class LenderData:
     def store(self) -> DataFrame:
         return join_feature_store(*in_parallel(self.spark, lambda: self.applications, lambda: self.click_features))
 
+    def store_on(self, day: date) -> DataFrame:
+        """The feature store rows of one day, for which only that day's applicants need click features."""
+
+        def click_features() -> DataFrame:
+            applicants = as_lookup(self.application_keys.where(dated_on([day])).select("customer_id").distinct())
+            activity = splittable_join(self.clickstream, applicants, ["customer_id"], "left_semi")
+            return customer_click_features(clean_clickstream(activity), self.loans, self.clickstream)
+
+        applications, clicks = in_parallel(self.spark, lambda: self.applications, click_features)
+        return join_feature_store(applications.where(dated_on([day])), clicks)
+
     @cached_property
     def labelled_rows(self) -> DataFrame:
         return labelled_rows(self.store, self.labels)

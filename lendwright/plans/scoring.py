@@ -22,7 +22,7 @@ def score_snapshot(
     models = [model for model in data.models if model_name in (None, model.model_name)]
     if model_name is not None and not models:
         raise LookupError(f"the bank holds no model named {model_name}")
-    predictions.score_months(data.store, models, [snapshot])
+    predictions.score_months(data.store_on(snapshot), models, [snapshot])
     return predictions.read()
 
 

@@ -1,6 +1,5 @@
 """What jobs need from the Spark application: a session, shared storage and concurrent actions."""
 
-import io
 import re
 import tempfile
 import threading
@@ -10,8 +9,9 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import resources
+from pathlib import Path
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from lendwright.sources import files
@@ -32,7 +32,6 @@ SETTINGS = {
 
 _RUN_FOLDER = f"lendwright-{uuid.uuid4().hex}"
 _setting_up = threading.RLock()
-_shipped_to: set[str] = set()
 
 
 @contextmanager
@@ -69,18 +68,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the executors' Python workers, once per application."""
-    context = spark.sparkContext
+    """Make this package importable by the executors' Python workers, once per application.
+
+    The archive is placed among the files that Spark itself serves to present and future executors.
+    """
     with _setting_up:
-        if context.applicationId in _shipped_to:
-            return
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as modules:
-            _add_modules(modules, resources.files(__package__), __package__)
-        path = scratch_path(spark, "code") + ".zip"
-        files.write_bytes(spark, path, archive.getvalue())
-        context.addPyFile(path)
-        _shipped_to.add(context.applicationId)
+        archive = Path(SparkFiles.getRootDirectory(), f"{_RUN_FOLDER}.zip")
+        if not archive.exists():
+            with zipfile.ZipFile(archive, "w") as modules:
+                _add_modules(modules, resources.files(__package__), __package__)
+            spark.sparkContext.addPyFile(str(archive))
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object], limit: int = 8) -> list:

@@ -51,15 +51,15 @@ class Table:
     def replace_months(self, rows: DataFrame, months: Sequence[date], clustered: bool = False) -> dict[date, int]:
         """Replace the given months with their share of ``rows`` and return each one's row count.
 
-        Other months stay as they are. All months are written by one job. Rows that come
-        ``clustered`` by month are written as they come, which saves the shuffle. Where months lie
-        inside other partitions, only those that receive rows are replaced.
+        Other months stay as they are. All months are written by one job. A single month, or rows
+        that come ``clustered`` by month, are written as they come, which saves the shuffle. Where
+        months lie inside other partitions, only those that receive rows are replaced.
         """
         if not months:
             return {}
         self.recover()
         rows = rows.where(dated_on(months))
-        rows = rows.selectExpr(*self.schema) if clustered else self._arranged(rows)
+        rows = rows.selectExpr(*self.schema) if clustered or len(months) == 1 else self._arranged(rows)
         existed = self.exists()
         # This sketch counts exactly, since it has room for every month.
         tally = f"approx_top_k(snapshot_date, {len(months)}, {2 * len(months)})"

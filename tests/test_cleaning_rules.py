@@ -58,6 +58,12 @@ def test_days_past_due_and_labels(spark):
     assert label_loans(arrears, DefaultRule(mob=3)).isEmpty()
 
 
+def test_counting_in_cents_removes_float_noise(spark):
+    ledger = frame(spark, LEDGER, [{"due_amt": cents / 100, "overdue_amt": 3 * cents / 100} for cents in range(1, 999)])
+    assert {row.installments_missed for row in derive_arrears(ledger).collect()} == {3, 4}
+    assert {row.installments_missed for row in derive_arrears(ledger, in_cents=True).collect()} == {3}
+
+
 def test_gold_attributes_hold_no_identifiers(spark):
     raw = frame(spark, ATTRIBUTES, [{"full_name": "A. Person", "ssn": "000-00-0000", "age": "28_"}])
     [row] = attribute_features(clean_attributes(raw)).collect()
