@@ -15,11 +15,19 @@ from lendwright.datamart.corrections import file_lines, refresh_labels, validate
 from lendwright.datamart.layout import Datamart
 from lendwright.datamart.ledger import DEFAULT_RULE, DefaultRule
 from lendwright.datamart.stages import STAGES, Load, build_datamart, run_stages, table_sizes
-from lendwright.lifecycle.retraining import REVIEW_MONTHS, walk_schedule
+from lendwright.lifecycle.retraining import REVIEW_MONTHS, Policy, walk_schedule
 from lendwright.lifecycle.schedule import catch_up, run_everything
 from lendwright.monitoring.metrics import flag_alerts, metrics_table, monitor
 from lendwright.monitoring.root_cause import explain_alerts
-from lendwright.periods import CLICKSTREAM_MONTHS, LEDGER_MONTHS, SCORING_MONTHS, WINDOWS, TrainingWindows, month_starts
+from lendwright.periods import (
+    CLICKSTREAM_MONTHS,
+    LEDGER_MONTHS,
+    SCORING_MONTHS,
+    WINDOWS,
+    Period,
+    TrainingWindows,
+    month_starts,
+)
 from lendwright.plans.catalogue import PLANS
 from lendwright.runtime import application
 from lendwright.scoring.bank import ModelBank, read_models
@@ -57,7 +65,7 @@ def correct(mart: Datamart, given: Namespace) -> DataFrame:
 def train(mart: Datamart, given: Namespace) -> DataFrame:
     """Tune and save a default model, backfill its scores, and show the cards of all saved models."""
     candidates = draw_settings(given.draws) if given.kind == TREES else None
-    train_and_publish(mart, *_stores(mart), _windows(given), given.kind, candidates)
+    train_and_publish(mart, *_stores(mart), _windows(given), given.kind, candidates, given.name)
     return model_cards(mart).read()
 
 
@@ -79,13 +87,13 @@ def score(mart: Datamart, given: Namespace) -> None:
 
 def monitor_snapshot(mart: Datamart, given: Namespace) -> None:
     """Store the AUC, F2 and stability index of one scored snapshot."""
-    monitor(mart, PredictionStore(mart).read(), [given.snapshot_date], _windows(given).score_reference)
+    monitor(mart, PredictionStore(mart).read(), [given.snapshot_date], *_yardsticks(given))
 
 
 def catch_up_months(mart: Datamart, given: Namespace) -> DataFrame:
     """Score and monitor a range of months with saved models."""
-    models, reference = ModelBank(mart).load(*given.model), _windows(given).score_reference
-    return catch_up(mart, mart["gold_feature_store"].read(), models, given.months or SCORING_MONTHS, reference)
+    store, models = mart["gold_feature_store"].read(), ModelBank(mart).load(*given.model)
+    return catch_up(mart, store, models, given.months or SCORING_MONTHS, *_yardsticks(given))
 
 
 def run_all(mart: Datamart, given: Namespace) -> DataFrame:
@@ -101,12 +109,12 @@ def alerts(mart: Datamart, given: Namespace) -> DataFrame:
 
 def explain(mart: Datamart, given: Namespace) -> DataFrame:
     """Trace the alerts of saved models to features and customer segments."""
-    return explain_alerts(*_stores(mart), ModelBank(mart).load(*given.model), _windows(given).score_reference)
+    return explain_alerts(*_stores(mart), ModelBank(mart).load(*given.model), *_yardsticks(given))
 
 
 def retrain(mart: Datamart, given: Namespace) -> DataFrame:
     """Walk a range of months, train a challenger on alerts, and save it if it beats the champion."""
-    return walk_schedule(mart, *_stores(mart), given.months or REVIEW_MONTHS)
+    return walk_schedule(mart, *_stores(mart), given.months or REVIEW_MONTHS, Policy(horizon=given.month_on_book))
 
 
 def stream(mart: Datamart, given: Namespace) -> None:
@@ -137,6 +145,7 @@ OPTIONS = {
     "--development-months": dict(type=int, default=WINDOWS.development_months, help="months to fit on"),
     "--oot-months": dict(type=int, default=WINDOWS.oot_months, help="later months to test on, out of time"),
     "--kind": dict(choices=TRAINERS, default=TREES, help="the kind of model"),
+    "--name": dict(help="the name to save the model under; default: credit_model_<train date>"),
     "--draws": dict(type=int, default=SEARCH_DRAWS, help="how many tree settings the search tries"),
     "--snapshot-date": dict(type=date.fromisoformat, required=True, help="such as 2024-09-01"),
     "--model": dict(action="append", default=[], help="a saved model's name; may be repeated; default: all"),
@@ -147,20 +156,21 @@ OPTIONS = {
 CALENDARS = ("--ledger-months", "--clickstream-months")
 RULE = ("--days-late", "--month-on-book")
 TRAINING = ("--train-date", "--development-months", "--oot-months")
+YARDSTICKS = (*TRAINING, "--month-on-book")
 
 COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "build": (build, ["--datamart", "--extracts", "--stage", *CALENDARS, *RULE, "--output"]),
     "correct": (correct, ["--datamart", "--data", "--ledger-months", *RULE, "--output"]),
-    "train": (train, ["--datamart", *TRAINING, "--kind", "--draws", "--output"]),
+    "train": (train, ["--datamart", *TRAINING, "--kind", "--name", "--draws", "--output"]),
     "compare": (compare, ["--datamart", *TRAINING, "--draws", "--output"]),
     "adopt": (adopt, ["--datamart", "--data"]),
     "score": (score, ["--datamart", "--snapshot-date", "--model"]),
-    "monitor": (monitor_snapshot, ["--datamart", "--snapshot-date", *TRAINING]),
-    "catch-up": (catch_up_months, ["--datamart", "--months", "--model", *TRAINING, "--output"]),
+    "monitor": (monitor_snapshot, ["--datamart", "--snapshot-date", *YARDSTICKS]),
+    "catch-up": (catch_up_months, ["--datamart", "--months", "--model", *YARDSTICKS, "--output"]),
     "run": (run_all, ["--datamart", "--extracts", "--months", *CALENDARS, *RULE, *TRAINING, "--draws", "--output"]),
     "alerts": (alerts, ["--datamart", "--output"]),
-    "explain": (explain, ["--datamart", "--model", *TRAINING, "--output"]),
-    "retrain": (retrain, ["--datamart", "--months", "--output"]),
+    "explain": (explain, ["--datamart", "--model", *YARDSTICKS, "--output"]),
+    "retrain": (retrain, ["--datamart", "--months", "--month-on-book", "--output"]),
     "stream": (stream, ["job", "--datamart", "--inbox", "--every", *CALENDARS]),
     "report": (report, ["plan", "--data", "--output"]),
 }
@@ -208,5 +218,10 @@ def _windows(given: Namespace) -> TrainingWindows:
     return TrainingWindows(given.train_date, given.development_months, given.oot_months)
 
 
+def _yardsticks(given: Namespace) -> tuple[Period, int]:
+    """The period whose scores are the reference for stability, and the months until a label is known."""
+    return _windows(given).score_reference, given.month_on_book
+
+
 def _stores(mart: Datamart) -> tuple[DataFrame, DataFrame]:
     return mart["gold_feature_store"].read(), mart["gold_label_store"].read()

@@ -16,19 +16,19 @@ def scored(predictions: DataFrame) -> DataFrame:
     return predictions.where("model_predictions is not null")
 
 
-def with_label_date(predictions: DataFrame, months: int = MONTHS_TO_LABEL) -> DataFrame:
-    return scored(predictions).withColumn("label_date", F.add_months("snapshot_date", months))
+def with_label_date(predictions: DataFrame, horizon: int = MONTHS_TO_LABEL) -> DataFrame:
+    return scored(predictions).withColumn("label_date", F.add_months("snapshot_date", horizon))
 
 
-def pair_with_labels(predictions: DataFrame, labels: DataFrame, months: int = MONTHS_TO_LABEL) -> DataFrame:
-    """One row for every score and every label of its customer that is dated ``months`` later."""
+def pair_with_labels(predictions: DataFrame, labels: DataFrame, horizon: int = MONTHS_TO_LABEL) -> DataFrame:
+    """One row for every score and every label of its customer that is dated ``horizon`` months later."""
     matured = labels.selectExpr("customer_id", "snapshot_date as label_date", "loan_id", "label")
-    pairs = splittable_join(with_label_date(predictions, months), matured, MATCH_KEYS)
+    pairs = splittable_join(with_label_date(predictions, horizon), matured, MATCH_KEYS)
     return pairs.select(*PREDICTIONS, "loan_id", "label_date", "label")
 
 
 def with_outcomes(
-    predictions: DataFrame, labels: DataFrame, how: str = "inner", months: int = MONTHS_TO_LABEL
+    predictions: DataFrame, labels: DataFrame, horizon: int = MONTHS_TO_LABEL, how: str = "inner"
 ) -> DataFrame:
     """Give each score the numbers of ``bad`` and ``good`` labels that it pairs with.
 
@@ -38,4 +38,4 @@ def with_outcomes(
     tallies = labels.groupBy("customer_id", F.col("snapshot_date").alias("label_date")).agg(
         F.expr("count_if(label = 1) as bad"), F.expr("count_if(label = 0) as good")
     )
-    return splittable_join(with_label_date(predictions, months), tallies, MATCH_KEYS, how)
+    return splittable_join(with_label_date(predictions, horizon), tallies, MATCH_KEYS, how)

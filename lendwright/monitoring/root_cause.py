@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lendwright.datamart.features import APPLICATION, CATEGORICAL_FEATURES
 from lendwright.functions.metrics import F2_BASELINE, MODERATE_PSI
-from lendwright.monitoring.outcomes import with_outcomes
+from lendwright.monitoring.outcomes import MONTHS_TO_LABEL, with_outcomes
 from lendwright.monitoring.quality import is_flagged
 from lendwright.monitoring.score_drift import compare_with_reference
 from lendwright.operators.columns import melt
@@ -66,14 +66,18 @@ SEGMENT_SUMS = {
 
 
 def explain_alerts(
-    store: DataFrame, labels: DataFrame, models: Sequence[Model], reference: Period = SCORE_REFERENCE
+    store: DataFrame,
+    labels: DataFrame,
+    models: Sequence[Model],
+    reference: Period = SCORE_REFERENCE,
+    horizon: int = MONTHS_TO_LABEL,
 ) -> DataFrame:
     """Score the store's firsts of months, find the alerts, and list each one's causes, largest share first."""
     if not models:
         return small_frame(store.sparkSession, [], CAUSES)
     monthly = store.where("day(snapshot_date) = 1")
     scores = (score_with_effects(monthly, model, [*APPLICATION, *SEGMENTING_FEATURES]) for model in models)
-    matched = with_outcomes(reduce(DataFrame.unionByName, scores), labels, "left")
+    matched = with_outcomes(reduce(DataFrame.unionByName, scores), labels, horizon, "left")
     explained = stash(matched.withColumn("in_reference", reference.holds()), "explained")
     months = as_lookup(_month_summaries(explained, reference))
     alerts = _alerts(months)

@@ -23,8 +23,8 @@ Block = dict[str, Any]
 # How many partial sums one task, or the application itself, adds up.
 FAN_IN = 16
 
-# Blocks up to this total size may be copied to several tasks, like a broadcast table.
-COPYABLE_BYTES = 32 * 2**20
+# Blocks that together are no larger than one ordinary input split may be copied to several tasks.
+COPYABLE_BYTES = 128 * 2**20
 
 # Array arithmetic is done in chunks of about this many cells, which fit the processor's cache.
 CHUNK_CELLS = 2**14
@@ -72,7 +72,7 @@ class Blocks:
         """Deal independent items to tasks and return a result for each. Every task gets all blocks as one."""
         if not self.copyable:
             raise ValueError(f"{self.byte_count:,} bytes are too many to copy to every task")
-        tasks = min(len(items), 4 * self.frame.sparkSession.sparkContext.defaultParallelism)
+        tasks = min(len(items), self.frame.sparkSession.sparkContext.defaultParallelism)
 
         def run_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batches = list(batches)

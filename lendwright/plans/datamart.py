@@ -16,6 +16,7 @@ from lendwright.datamart.layout import Datamart
 from lendwright.datamart.ledger import DEFAULT_RULE, DefaultRule, label_loans, loan_products
 from lendwright.datamart.loan_types import count_mentions, discover_vocabulary
 from lendwright.datamart.stages import write_feature_tables
+from lendwright.operators.lineage import checkpoint
 from lendwright.periods import CLICKSTREAM_MONTHS, LEDGER_MONTHS
 from lendwright.plans.inputs import LenderData
 from lendwright.runtime import in_parallel
@@ -124,21 +125,22 @@ def ledger_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger after merging the deliveries, with the line that each corrected row came from."""
     data, mart = LenderData(spark, data_dir), Datamart.fresh(spark)
-    mart["bronze_ledger"].replace(data.ledger)
-    merge_corrections(mart, _valid_lines(data))
+    lines, _ = in_parallel(spark, lambda: _valid_lines(data), lambda: mart["bronze_ledger"].replace(data.ledger))
+    merge_corrections(mart, lines)
     return corrected_ledger(mart).read().drop("received_at")
 
 
 def label_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans whose label changes when the deliveries are merged and the stores refreshed."""
     data, mart = LenderData(spark, data_dir), Datamart.fresh(spark)
-    in_parallel(
+    lines, *_ = in_parallel(
         spark,
+        lambda: _valid_lines(data),
         lambda: mart["bronze_ledger"].replace(data.ledger),
         lambda: mart["silver_ledger"].replace(data.arrears),
         lambda: mart["gold_label_store"].replace(data.labels),
     )
-    return refresh_labels(mart, _valid_lines(data))
+    return refresh_labels(mart, lines)
 
 
 def _stored(name: str, rows: DataFrame) -> DataFrame:
@@ -148,4 +150,4 @@ def _stored(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _valid_lines(data: LenderData) -> DataFrame:
-    return validate_lines(data["ledger_feed"]).where("line_status = 'ok'")
+    return checkpoint(validate_lines(data["ledger_feed"]).where("line_status = 'ok'").drop("line_text"))

@@ -34,10 +34,10 @@ def point_in_time_rows(
     return _as_training_rows(paired.withColumn("period_name", period_name), "label_date")
 
 
-def matured_rows(store: DataFrame, labels: DataFrame, months: int) -> DataFrame:
-    """Pair each store row with its customer's labels from ``months`` later, as monitoring does."""
+def matured_rows(store: DataFrame, labels: DataFrame, horizon: int) -> DataFrame:
+    """Pair each store row with its customer's labels from ``horizon`` months later, as monitoring does."""
     outcomes = labels.selectExpr("customer_id", "loan_id", "label", "snapshot_date as label_date")
-    due = store.withColumn("label_date", F.add_months("snapshot_date", months))
+    due = store.withColumn("label_date", F.add_months("snapshot_date", horizon))
     return with_calendar_features(splittable_join(due, outcomes, ["customer_id", "label_date"]))
 
 

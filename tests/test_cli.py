@@ -56,6 +56,9 @@ def test_single_steps_with_delivered_models(spark, mart, sql, data_dir, extracts
     other_rule = ["--days-late", "60", "--month-on-book", "3"]
     command(mart, "build", "--extracts", "unused", "--stage", "gold_labels", *other_rule)
     assert mart["gold_label_store"].read().select("label_def").distinct().collect() == [("60dpd_3mob",)]
+    command(mart, "monitor", "--snapshot-date", "2024-09-01", "--month-on-book", "3")
+    september = metrics_table(mart).read().where("snapshot_date = '2024-09-01'").first()
+    assert september.pair_count > september.scored_rows / 2
 
 
 def test_a_plan_can_be_run_by_name(spark, data_dir, capsys):

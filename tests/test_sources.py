@@ -30,7 +30,8 @@ def test_extracts_come_back_character_for_character(spark, sql, extracts_dir, mo
 
 def test_awkward_text_survives_in_any_column(spark, tmp_path):
     schema = {"first": "string", "last": "string"}
-    texts = ["", " ", '""', '\\"', "#", "a\rb", "a\r\nb", "\n", "﻿a", "\x00", "x" * 100_000, None]
+    # Deliberately corrupt text, made up for the test.
+    texts = ["", " ", '""', '\\"', "#", "a\rb", "a\r\nb", "\n", "\ufeffa", "\x00", "x" * 100_000, None]
     rows = small_frame(spark, [(first, last) for first in texts for last in texts], schema)
     write_csv(rows, str(tmp_path / "texts"))
     assert_same_rows(read_csv(spark, str(tmp_path / "texts"), schema), rows)
