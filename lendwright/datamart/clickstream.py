@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendwright.functions.loans import borrower_of
 from lendwright.operators.columns import enforce_types
-from lendwright.operators.joins import broadcast_or_salted_join, splittable_join
+from lendwright.operators.joins import balanced_join, splittable_join
 from lendwright.sources.schemas import CLICK_MEASURES, CLICKSTREAM
 
 CLICK_MEANS = tuple(f"{measure}_mean" for measure in CLICK_MEASURES)
@@ -85,4 +85,4 @@ def _loan_starts(loans: DataFrame) -> DataFrame:
 
 
 def _history(clicks: DataFrame, starts: DataFrame, traffic: DataFrame) -> DataFrame:
-    return broadcast_or_salted_join(clicks, starts, "customer_id", traffic).where("snapshot_date <= last_month")
+    return balanced_join(clicks, starts, ["customer_id"], traffic).where("snapshot_date <= last_month")

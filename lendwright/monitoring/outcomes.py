@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.datamart.ledger import DEFAULT_RULE
-from lendwright.operators.joins import splittable_join
+from lendwright.operators.joins import balanced_join, splittable_join
 from lendwright.sources.schemas import PREDICTIONS
 
 # A loan starts in the month of its application, so its label follows after its months on book.
@@ -23,7 +23,7 @@ def with_label_date(predictions: DataFrame, horizon: int = MONTHS_TO_LABEL) -> D
 def pair_with_labels(predictions: DataFrame, labels: DataFrame, horizon: int = MONTHS_TO_LABEL) -> DataFrame:
     """One row for every score and every label of its customer that is dated ``horizon`` months later."""
     matured = labels.selectExpr("customer_id", "snapshot_date as label_date", "loan_id", "label")
-    pairs = splittable_join(with_label_date(predictions, horizon), matured, MATCH_KEYS)
+    pairs = balanced_join(with_label_date(predictions, horizon), matured, MATCH_KEYS, traffic=predictions)
     return pairs.select(*PREDICTIONS, "loan_id", "label_date", "label")
 
 

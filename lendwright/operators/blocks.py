@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.operators.lineage import measure
+from lendwright.operators.lineage import Measured, measure
 from lendwright.runtime import ship_package
 
 Block = dict[str, Any]
@@ -23,9 +23,6 @@ Block = dict[str, Any]
 # How many partial sums one task, or the application itself, adds up.
 FAN_IN = 16
 
-# Blocks that together are no larger than one ordinary input split may be copied to several tasks.
-COPYABLE_BYTES = 128 * 2**20
-
 # Array arithmetic is done in chunks of about this many cells, which fit the processor's cache.
 CHUNK_CELLS = 2**14
 
@@ -34,26 +31,20 @@ _PAYLOAD = "payload binary"
 
 @dataclass(frozen=True)
 class Blocks:
-    frame: DataFrame
-    byte_count: int
+    stored: Measured
 
     @classmethod
     def pack(cls, rows: DataFrame, build: Callable[[pa.RecordBatch], Block]) -> "Blocks":
         """Turn each Arrow batch of the rows into one block."""
         ship_package(rows.sparkSession)
-        return cls._stored(rows.mapInArrow(lambda batches: _dump(map(build, batches)), _PAYLOAD))
-
-    @classmethod
-    def _stored(cls, frame: DataFrame) -> "Blocks":
-        stored = measure(frame)
-        return cls(stored.rows, stored["byte_count"])
+        return cls(measure(rows.mapInArrow(lambda batches: _dump(map(build, batches)), _PAYLOAD)))
 
     @property
-    def copyable(self) -> bool:
-        return self.byte_count <= COPYABLE_BYTES
+    def frame(self) -> DataFrame:
+        return self.stored.rows
 
     def changed(self, change: Callable[[Block], Block]) -> "Blocks":
-        return self._stored(self.frame.mapInArrow(lambda batches: _dump(map(change, _load(batches))), _PAYLOAD))
+        return Blocks(measure(self.frame.mapInArrow(lambda batches: _dump(map(change, _load(batches))), _PAYLOAD)))
 
     def to_rows(self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         return self.frame.mapInArrow(lambda batches: (out for block in _load(batches) for out in emit(block)), schema)
@@ -70,8 +61,8 @@ class Blocks:
 
     def share_out(self, items: Sequence, work: Callable[[Block, Sequence], Sequence]) -> list:
         """Deal independent items to tasks and return a result for each. Every task gets all blocks as one."""
-        if not self.copyable:
-            raise ValueError(f"{self.byte_count:,} bytes are too many to copy to every task")
+        if not self.stored.is_small:
+            raise ValueError(f"{self.stored['byte_count']:,} bytes are too many to copy to every task")
         tasks = min(len(items), self.frame.sparkSession.sparkContext.defaultParallelism)
 
         def run_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

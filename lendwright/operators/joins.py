@@ -13,6 +13,9 @@ PROBE_FRACTION = 0.01
 MIN_PROBE_ROWS = 10
 MAX_HOT_KEYS = 10_000
 
+# A hot key is cut into pieces of about an eighth of an average shuffle partition.
+PIECES_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -54,16 +57,22 @@ def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return splittable_join(left, right, keys)
 
 
-def broadcast_or_salted_join(facts: DataFrame, lookup: DataFrame, key: str, traffic: DataFrame) -> DataFrame:
-    """Inner join that needs no adaptive execution, so the facts may be a stream.
+def balanced_join(
+    rows: DataFrame, narrow: DataFrame, keys: Sequence[str], traffic: DataFrame | None = None
+) -> DataFrame:
+    """An inner join that may multiply rows, balanced without the help of adaptive execution.
 
-    The lookup is computed once. If it is too large to broadcast, the keys that are hot in
-    ``traffic``, a table that is cheap to scan and resembles the facts, are salted.
+    The ``narrow`` side is computed once and broadcast if it is small. Otherwise the values of the
+    first key that are hot on that side are salted, and so are those that are hot in ``traffic``:
+    a table that is cheap to scan and resembles ``rows``, which may be a stream.
     """
-    measured = measure(lookup)
+    measured = measure(narrow)
     if measured.is_small:
-        return facts.join(measured.lookup, key)
-    return salted_join(facts, measured.rows, key, find_hot_keys(traffic, key))
+        return rows.join(measured.lookup, list(keys))
+    hot_in_rows = HotKeys() if traffic is None else find_hot_keys(traffic, keys[0])
+    # A checkpoint is always read in the same order, so even copies in one partition can be told apart.
+    numbered = measured.rows.withColumn("_place", F.monotonically_increasing_id())
+    return salted_join(rows, numbered, keys, hot_in_rows, find_hot_keys(measured.rows, keys[0])).drop("_place")
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -82,20 +91,27 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     hot = [row for row in keys if row["count"] > max(fair_share / 2, MIN_PROBE_ROWS)]
     if not hot:
         return HotKeys()
-    return HotKeys(tuple(row[key] for row in hot), math.ceil(8 * hot[0]["count"] / fair_share))
+    return HotKeys(tuple(row[key] for row in hot), math.ceil(PIECES_PER_PARTITION * hot[0]["count"] / fair_share))
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Inner join in which the facts of each hot key are spread over many tasks. Also works on streams.
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_hot: HotKeys, right_hot: HotKeys
+) -> DataFrame:
+    """An inner join in which each side's hot values of the first key are spread over many tasks.
 
-    Facts are salted by their content and the partition that they come from, so even copies are
-    spread out and retried tasks place them the same way. Only the lookup rows of hot keys are
-    replicated.
+    Rows are salted by their content and the partition that they come from, so even copies are
+    spread out and retried tasks place them the same way. Only their partners are replicated.
     """
+    left, right = _salted(left.dropna(subset=list(keys)), right, keys[0], left_hot, "_left_salt")
+    right, left = _salted(right, left, keys[0], right_hot, "_right_salt")
+    salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
+    return splittable_join(left, right, [*keys, *salts]).drop(*salts)
+
+
+def _salted(rows: DataFrame, partners: DataFrame, key: str, hot: HotKeys, name: str) -> tuple[DataFrame, DataFrame]:
     if not hot.values:
-        return splittable_join(facts, lookup, [key])
+        return rows, partners
     is_hot = F.col(key).isin(*hot.values)
     salt = F.when(is_hot, F.expr(f"int(pmod(xxhash64(spark_partition_id(), *), {hot.salts}))")).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
-    replicated = lookup.withColumn("_salt", F.explode(every_salt))
-    return facts.dropna(subset=key).withColumn("_salt", salt).join(replicated, [key, "_salt"]).drop("_salt")
+    return rows.withColumn(name, salt), partners.withColumn(name, F.explode(every_salt))

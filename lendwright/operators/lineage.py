@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lendwright.functions.literals import identifier
 from lendwright.runtime import scratch_path, shared_folder
 
-BROADCAST_BYTES = 32 * 2**20
+# As much as one ordinary input split.
+BROADCAST_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)

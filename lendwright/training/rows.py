@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.datamart.features import APPLICATION, MODEL_FEATURES, with_calendar_features
-from lendwright.operators.joins import outer_join, splittable_join
+from lendwright.operators.joins import balanced_join, outer_join, splittable_join
 from lendwright.periods import WINDOWS, TrainingWindows
 
 ROW_KEYS = ("customer_id", "snapshot_date", "loan_id", "label")
@@ -15,7 +15,7 @@ ROW_COLUMNS = (*ROW_KEYS, "period_name")
 
 def labelled_rows(store: DataFrame, labels: DataFrame, windows: TrainingWindows = WINDOWS) -> DataFrame:
     """Pair each store row inside the windows with every label of its customer, whatever the loan."""
-    return _as_training_rows(splittable_join(_in_windows(store, windows), _outcomes(labels), ["customer_id"]))
+    return _as_training_rows(balanced_join(_in_windows(store, windows), _outcomes(labels), ["customer_id"]))
 
 
 def window_rows(store: DataFrame, labels: DataFrame, windows: TrainingWindows = WINDOWS) -> DataFrame:
@@ -29,7 +29,7 @@ def point_in_time_rows(
     """Pair each label only with the features recorded in the month in which its loan started."""
     starts = loans.selectExpr("loan_id", "loan_start_date as snapshot_date")
     outcomes = labels.selectExpr("customer_id", "loan_id", "label", "snapshot_date as label_date")
-    paired = splittable_join(store, splittable_join(outcomes, starts, ["loan_id"]), APPLICATION)
+    paired = balanced_join(store, splittable_join(outcomes, starts, ["loan_id"]), APPLICATION)
     period_name = F.when(F.col("snapshot_date") >= oot_from, "oot").otherwise("development")
     return _as_training_rows(paired.withColumn("period_name", period_name), "label_date")
 
@@ -38,7 +38,7 @@ def matured_rows(store: DataFrame, labels: DataFrame, horizon: int) -> DataFrame
     """Pair each store row with its customer's labels from ``horizon`` months later, as monitoring does."""
     outcomes = labels.selectExpr("customer_id", "loan_id", "label", "snapshot_date as label_date")
     due = store.withColumn("label_date", F.add_months("snapshot_date", horizon))
-    return with_calendar_features(splittable_join(due, outcomes, ["customer_id", "label_date"]))
+    return with_calendar_features(balanced_join(due, outcomes, ["customer_id", "label_date"]))
 
 
 def window_summary(store: DataFrame, labels: DataFrame, windows: TrainingWindows = WINDOWS) -> DataFrame:

@@ -92,7 +92,8 @@ def test_outer_join_equals_the_plain_one(spark, how):
 def test_salted_join_equals_the_plain_one(spark):
     facts = spark.range(300).selectExpr("if(id % 3 = 0, 1, nullif(id % 20, 2)) as key", "id as a")
     lookup = spark.range(30).selectExpr("id % 15 as key", "id as b")
-    assert_same_rows(salted_join(facts, lookup, "key", HotKeys((1, 19), 7)), facts.join(lookup, "key"))
+    salted = salted_join(facts, lookup, ["key"], HotKeys((1, 19), 7), HotKeys((1, 3), 2))
+    assert_same_rows(salted, facts.join(lookup, "key"))
 
 
 def test_correlations_use_each_pairs_own_rows_and_keep_precision(spark):
@@ -116,7 +117,7 @@ def test_block_sums_are_added_as_a_tree(spark, monkeypatch):
 
 
 def test_large_blocks_are_never_copied_to_tasks(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "COPYABLE_BYTES", 100)
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", 100)
     packed = Blocks.pack(spark.range(1000), lambda batch: {"id": batch["id"].to_numpy()})
     with pytest.raises(ValueError, match="too many to copy"):
         packed.share_out([1], lambda block, items: items)

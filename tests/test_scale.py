@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendwright.monitoring.outcomes import with_outcomes
 from lendwright.operators import lineage
-from lendwright.operators.joins import find_hot_keys, outer_join, salted_join
+from lendwright.operators.joins import balanced_join, find_hot_keys, outer_join
 from lendwright.operators.lineage import checkpoint
 from lendwright.periods import dated_on
 from lendwright.plans.catalogue import PLANS
@@ -53,9 +53,15 @@ def largest_task_share(rows) -> float:
 
 def test_a_shared_account_is_found_and_salted(skewed, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
-    hot = find_hot_keys(skewed, "customer_id")
-    assert hot.values == ("shared",)
-    assert largest_task_share(salted_join(skewed, skewed.select("customer_id").distinct(), "customer_id", hot)) < 0.1
+    assert find_hot_keys(skewed, "customer_id").values == ("shared",)
+    customers = skewed.select("customer_id").distinct()
+    assert largest_task_share(balanced_join(skewed, customers, ["customer_id"], traffic=skewed)) < 0.1
+
+
+def test_copies_of_a_label_that_lie_in_one_file_are_spread_out(skewed, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    labels = skewed.select("customer_id").coalesce(1)
+    assert largest_task_share(balanced_join(labels.distinct().repartition(4), labels, ["customer_id"])) < 0.1
 
 
 @pytest.mark.parametrize("hot_side", [0, 1])
@@ -93,7 +99,9 @@ def test_the_feature_store_needs_no_broadcast_single_task_or_python(spark, data_
     assert_same_rows(store, sql["gold_feature_store"])
 
 
-@pytest.mark.parametrize("name", ["loan_click_features", "ledger_upsert", "monitor_monthly_metrics", "category_drift"])
+@pytest.mark.parametrize(
+    "name", ["loan_click_features", "ledger_upsert", "score_label_pairs", "monitor_monthly_metrics", "category_drift"]
+)
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_dir, sql, as_if_large, name):
     assert_same_rows(PLANS[name](spark, data_dir), sql[name])
 
