@@ -34,6 +34,7 @@ def join_applications(attributes: DataFrame, financials: DataFrame, keep_unfinan
 
 
 def join_feature_store(applications: DataFrame, click_features: DataFrame) -> DataFrame:
+    """The feature store, from ``join_applications`` and the gold click features."""
     return with_click_features(applications, click_features).selectExpr(*FEATURE_STORE)
 
 
@@ -48,4 +49,5 @@ def with_click_features(applications: DataFrame, click_features: DataFrame) -> D
 
 
 def with_calendar_features(store: DataFrame) -> DataFrame:
+    """Add the year, month and quarter of each application."""
     return store.withColumns({name: F.expr(formula) for name, formula in CALENDAR_FEATURES.items()})

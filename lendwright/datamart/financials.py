@@ -75,6 +75,7 @@ def parse_numbers(financials: DataFrame) -> DataFrame:
 
 
 def fit_fences(financials: DataFrame) -> Fences:
+    """The exact outlier fences of raw financials."""
     return exact_fences(parse_numbers(enforce_types(financials, FINANCIALS)))
 
 

@@ -51,6 +51,7 @@ def derive_arrears(ledger: DataFrame, in_cents: bool = False) -> DataFrame:
 
 
 def with_days_past_due(typed: DataFrame, in_cents: bool) -> DataFrame:
+    """Derive missed instalments, the date of the first of them, and the days since."""
     return (
         typed.withColumn("installments_missed", instalments_missed("overdue_amt", "due_amt", in_cents))
         .withColumn("first_missed_date", first_missed_date("snapshot_date", "installments_missed"))

@@ -41,18 +41,22 @@ class Load:
 
 
 def land_ledger(mart: Datamart, load: Load) -> dict[date, int]:
+    """Store the load's months of the ledger extract unchanged, and return each one's row count."""
     return mart["bronze_ledger"].replace_months(_extract(mart, load, "loan_ledger"), load.ledger_months)
 
 
 def land_clickstream(mart: Datamart, load: Load) -> dict[date, int]:
+    """Store the load's months of the clickstream extract unchanged, and return each one's row count."""
     return mart["bronze_clickstream"].replace_months(_extract(mart, load, "clickstream"), load.clickstream_months)
 
 
 def land_attributes(mart: Datamart, load: Load) -> int:
+    """Store the whole attributes extract unchanged, and return its row count."""
     return mart["bronze_attributes"].replace(_extract(mart, load, "customer_attributes"))
 
 
 def land_financials(mart: Datamart, load: Load) -> int:
+    """Store the whole financials extract unchanged, and return its row count."""
     return mart["bronze_financials"].replace(_extract(mart, load, "customer_financials"))
 
 
@@ -69,24 +73,29 @@ def refine_ledger(mart: Datamart, load: Load) -> None:
 
 
 def refine_clickstream(mart: Datamart, load: Load) -> None:
+    """Drop exact duplicates from the load's months."""
     clicks = clean_clickstream(mart["bronze_clickstream"].read())
     mart["silver_clickstream"].replace_months(clicks, load.clickstream_months)
 
 
 def refine_attributes(mart: Datamart, load: Load) -> None:
+    """Type the attributes and blank out invalid values."""
     mart["silver_attributes"].replace(clean_attributes(mart["bronze_attributes"].read()))
 
 
 def refine_financials(mart: Datamart, load: Load) -> None:
+    """Parse and check the financials, with outlier fences fitted on the whole table."""
     mart["silver_financials"].replace(clean_financials(mart["bronze_financials"].read()))
 
 
 def publish_labels(mart: Datamart, load: Load) -> None:
+    """Label the loans that reach the rule's month on book in the load's months."""
     labels = label_loans(mart["silver_ledger"].read(), load.rule)
     mart["gold_label_store"].replace_months(labels, load.ledger_months, clustered=True)
 
 
 def publish_features(mart: Datamart, load: Load) -> None:
+    """Promote the loan dimensions to gold unchanged, and build the feature tables and the feature store."""
     loans = mart["silver_loan_dimension"].read()
     clicks = mart["silver_clickstream"].read()
     write_feature_tables(

@@ -26,6 +26,7 @@ def gini(auc: str) -> Column:
 
 
 def floored_share(part: Column, whole: Column) -> Column:
+    """A share that is safe to take the logarithm of."""
     return F.when(part > 0, part / whole).otherwise(EMPTY_SHARE)
 
 
@@ -35,6 +36,7 @@ def divergence_term(share: Column, other_share: Column) -> Column:
 
 
 def psi_level(psi: str = "psi") -> Column:
+    """'stable', 'moderate' or 'significant'; null without an index."""
     return F.expr(
         f"case when {psi} >= {SIGNIFICANT_PSI}D then 'significant' "
         f"when {psi} >= {MODERATE_PSI}D then 'moderate' "

@@ -1,30 +1,17 @@
 """Whether scores can be read as default rates, and correcting them where they cannot."""
 
-from dataclasses import dataclass
-
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.functions.literals import double_literal, text_literal
 from lendwright.functions.metrics import log_loss, probability
-from lendwright.functions.wide import array_of
-from lendwright.operators.lineage import checkpoint, collect_at_most
-from lendwright.scoring.bank import MAX_MODELS
-from lendwright.sources.schemas import small_frame
+from lendwright.operators.joins import splittable_join
+from lendwright.operators.lineage import checkpoint, measure
 
 # Scores are kept this far from 0 and 1, so that their log-odds exist.
 SCORE_MARGIN = 0.000001
-STEP_TOLERANCE = 1e-5
 
-RECALIBRATION = {
-    "model_name": "string",
-    "pair_count": "bigint",
-    "intercept": "double",
-    "slope": "double",
-    "log_loss_before": "double",
-    "log_loss_after": "double",
-}
+# Whether a model's line has yet to be evaluated, or has a next step that is worth trying.
+MOVING = "(objective is null or greatest(abs(intercept_step), abs(slope_step)) >= 1e-5)"
 
 
 def calibration_bands(outcomes: DataFrame) -> DataFrame:
@@ -41,70 +28,68 @@ def calibration_bands(outcomes: DataFrame) -> DataFrame:
 def recalibrate(outcomes: DataFrame) -> DataFrame:
     """Platt scaling per model: the line through its log-odds with the least loss plus ``slope**2 / 2``.
 
-    Outcomes are tallied per score once. Each Newton step is then one aggregation for all models.
-    Models that lack a label get no row.
+    Outcomes are tallied per score once. The lines are a table with one row per model, and each
+    Newton step is one join and aggregation for all of them. Models that lack a label get no row.
     """
     clipped = f"least(greatest(double(model_predictions), {SCORE_MARGIN}D), {1 - SCORE_MARGIN}D)"
-    tallies = checkpoint(
-        outcomes.groupBy("model_name", F.expr(f"ln({clipped} / (1 - {clipped})) as x")).agg(
-            F.expr("sum(bad) as bad"), F.expr("sum(good) as good")
-        )
+    cases = F.expr("sum(bad) as bad"), F.expr("sum(good) as good")
+    tallies = checkpoint(outcomes.groupBy("model_name", F.expr(f"ln({clipped} / (1 - {clipped})) as x")).agg(*cases))
+    totals = tallies.groupBy("model_name").agg(*cases, _loss("x").alias("loss"))
+    lines = totals.where("bad > 0 and good > 0").selectExpr(
+        "model_name",
+        "bad + good as pair_count",
+        "ln(bad / good) as intercept",
+        "0D as slope",
+        "loss / (bad + good) as log_loss_before",
+        "double(null) as objective",
+        "0D as intercept_step",
+        "0D as slope_step",
     )
-    totals = tallies.groupBy("model_name").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), _loss("x"))
-    models = [row for row in collect_at_most(totals, MAX_MODELS, "models to recalibrate") if row.bad and row.good]
-    lines = {row.model_name: _Line(np.array([np.log(row.bad / row.good), 0.0])) for row in models}
-    while moving := {name: line for name, line in lines.items() if not line.settled}:
-        for sums in _newton_sums(tallies, moving):
-            lines[sums.model_name].step(sums)
-
-    def result(row: Row) -> tuple:
-        line, pairs = lines[row.model_name], row.bad + row.good
-        return row.model_name, pairs, *line.accepted, row.loss / pairs, line.loss / pairs
-
-    return small_frame(outcomes.sparkSession, map(result, models), RECALIBRATION)
-
-
-@dataclass
-class _Line:
-    """Intercept and slope under Newton's method, whose steps are halved until they help."""
+    while (known := measure(lines, moving=f"count_if({MOVING})"))["moving"]:
+        lines = _newton_step(_sums_after_step(tallies, known.lookup)).selectExpr(*lines.columns)
+    log_loss_after = "(objective - slope * slope / 2) / pair_count as log_loss_after"
+    return known.rows.selectExpr("model_name", "pair_count", "intercept", "slope", "log_loss_before", log_loss_after)
 
-    proposal: np.ndarray
-    accepted: np.ndarray | None = None
-    loss: float = np.inf
-    objective: float = np.inf
 
-    @property
-    def settled(self) -> bool:
-        return self.accepted is not None and np.abs(self.proposal - self.accepted).max() < STEP_TOLERANCE
+def _loss(log_odds: str) -> Column:
+    return F.sum(F.col("bad") * log_loss(log_odds, 1) + F.col("good") * log_loss(log_odds, 0))
 
-    def step(self, sums: Row) -> None:
-        slope = self.proposal[1]
-        if (objective := sums.loss + slope**2 / 2) >= self.objective:
-            self.proposal = (self.accepted + self.proposal) / 2
-            return
-        self.accepted, self.loss, self.objective = self.proposal, sums.loss, objective
-        hessian = np.array([sums.curvature[:2], sums.curvature[1:]]) + np.diag([1e-12, 1])
-        self.proposal = self.accepted - np.linalg.solve(hessian, np.add(sums.gradient, [0, slope]))
 
-
-def _loss(log_odds: str):
-    return F.sum(F.col("bad") * log_loss(log_odds, 1) + F.col("good") * log_loss(log_odds, 0)).alias("loss")
-
-
-def _newton_sums(tallies: DataFrame, lines: dict[str, _Line]) -> list[Row]:
-    proposals = {text_literal(name): array_of(map(double_literal, line.proposal)) for name, line in lines.items()}
-    entries = ", ".join(f"{name}, {proposal}" for name, proposal in proposals.items())
+def _sums_after_step(tallies: DataFrame, lines: DataFrame) -> DataFrame:
+    """The loss, its gradient (g0, g1) and its Hessian (h00, h01, h11) where each line's next step leads."""
     error, variance = "((bad + good) * chance - bad)", "(bad + good) * chance * (1 - chance)"
     return (
-        tallies.withColumn("line", F.expr(f"map({entries})[model_name]"))
-        .where("line is not null")
-        .withColumn("log_odds", F.expr("line[0] + line[1] * x"))
+        splittable_join(tallies, lines, ["model_name"])
+        .withColumn("log_odds", F.expr("intercept + intercept_step + (slope + slope_step) * x"))
         .withColumn("chance", probability(F.col("log_odds")))
-        .groupBy("model_name")
+        .groupBy(*lines.columns)
         .agg(
-            _loss("log_odds"),
-            F.expr(f"array(sum({error}), sum({error} * x)) as gradient"),
-            F.expr(f"array(sum({variance}), sum({variance} * x), sum({variance} * x * x)) as curvature"),
+            _loss("log_odds").alias("loss"),
+            F.expr(f"sum({error}) as g0"),
+            F.expr(f"sum({error} * x) as g1"),
+            F.expr(f"sum({variance}) as h00"),
+            F.expr(f"sum({variance} * x) as h01"),
+            F.expr(f"sum({variance} * x * x) as h11"),
         )
-        .collect()
     )
+
+
+def _newton_step(sums: DataFrame) -> DataFrame:
+    """Take each step that lowers its objective and propose the next one; halve the others."""
+    penalised = {
+        "reached": "loss + pow(slope + slope_step, 2) / 2",
+        "g1": "g1 + slope + slope_step",
+        "h00": "h00 + 1e-12",
+        "h11": "h11 + 1",
+    }
+    helps, determinant = "objective is null or reached < objective", "(h00 * h11 - h01 * h01)"
+    moved = {
+        "intercept": f"if({helps}, intercept + intercept_step, intercept)",
+        "slope": f"if({helps}, slope + slope_step, slope)",
+        "objective": "least(reached, objective)",
+        "intercept_step": f"if({helps}, (h01 * g1 - h11 * g0) / {determinant}, intercept_step / 2)",
+        "slope_step": f"if({helps}, (h01 * g0 - h00 * g1) / {determinant}, slope_step / 2)",
+    }
+    for columns in (penalised, moved):
+        sums = sums.withColumns({name: F.expr(formula) for name, formula in columns.items()})
+    return sums

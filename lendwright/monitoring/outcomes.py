@@ -17,6 +17,7 @@ def scored(predictions: DataFrame) -> DataFrame:
 
 
 def with_label_date(predictions: DataFrame, horizon: int = MONTHS_TO_LABEL) -> DataFrame:
+    """The predictions that have a score, with the date on which their outcome becomes known."""
     return scored(predictions).withColumn("label_date", F.add_months("snapshot_date", horizon))
 
 

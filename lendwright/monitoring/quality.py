@@ -15,6 +15,7 @@ PERIODS = ("development", "oot", "live")
 
 
 def is_flagged(strictly_above: bool = False) -> str:
+    """Monitoring flags scores from the threshold on; model evaluation only those strictly above it."""
     return f"(model_predictions {'>' if strictly_above else '>='} {DECISION_THRESHOLD}D)"
 
 
@@ -41,6 +42,7 @@ def measure_quality(outcomes: DataFrame, keys: Sequence[str], strictly_above: bo
 
 
 def estimate_monthly_auc(outcomes: DataFrame, max_error: float = 0.005) -> DataFrame:
+    """Each model's monthly AUC to within ``max_error``, with exact counts."""
     keys = ["model_name", "snapshot_date"]
     estimates = approximate_roc_auc(outcomes, keys, "model_predictions", max_error)
     return estimates.selectExpr(*keys, "bad + good as pair_count", "bad as bad_pairs", "roc_auc")

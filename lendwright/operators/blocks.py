@@ -31,6 +31,8 @@ _PAYLOAD = "payload binary"
 
 @dataclass(frozen=True)
 class Blocks:
+    """A checkpointed table with one serialised block in each row."""
+
     stored: Measured
 
     @classmethod

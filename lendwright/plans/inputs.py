@@ -24,6 +24,8 @@ from lendwright.training.rows import ROW_COLUMNS, labelled_rows
 
 @dataclass(frozen=True)
 class LenderData:
+    """``data[name]`` is an input table. The properties are lazy DataFrames, apart from fences and small lookups."""
+
     spark: SparkSession
     data_dir: str
 

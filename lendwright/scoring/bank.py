@@ -32,6 +32,8 @@ def read_models(bank_rows: DataFrame) -> list[Model]:
 
 @dataclass(frozen=True)
 class ModelBank:
+    """The models that are saved in a datamart, each in a partition of its own."""
+
     mart: Datamart
 
     @property

@@ -21,6 +21,7 @@ def scorable(store: DataFrame) -> DataFrame:
 
 
 def log_odds(model: Model) -> Column:
+    """A model's log-odds of default, on rows that are ``scorable``."""
     if model.model_kind == LINEAR:
         return F.expr(linear_log_odds(model))
     return Ensemble(model).leaf_sum() + model.intercept

@@ -39,6 +39,7 @@ def prepared_matrix(rows: DataFrame, keep: Sequence[str], preparation: Preparati
 
 
 def store_number_fits(mart: Datamart, fits: Mapping[str, NumberFit]) -> DataFrame:
+    """Store the fitted fills, centers and spreads, and read them back."""
     return mart.store("training_number_fits", small_frame(mart.spark, fits.values(), NUMBER_FITS).coalesce(1))
 
 

@@ -101,6 +101,7 @@ def fit_numbers(rows: DataFrame) -> dict[str, NumberFit]:
 
 
 def category_counts(rows: DataFrame) -> DataFrame:
+    """How many rows have each value of each categorical feature, null included."""
     values = melt(rows, [], CATEGORICAL_FEATURES, "string")
     return values.groupBy("feature", F.col("value").alias("category")).agg(F.expr("count(*) as fit_rows"))
 
