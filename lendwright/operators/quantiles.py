@@ -30,17 +30,7 @@ def order_statistics(values: DataFrame, keys: Sequence[str], ranks: Sequence[str
     keys and the group's ``value_count``. Returns the keys, ``value_count`` and the map ``value_at``
     from rank to value, for groups with any value.
     """
-    values = _banded(values, keys)
-    cells = _bands_holding_ranks(values, keys, ranks)
-    for finer in (f"if(size > {SORTABLE_ROWS}, {fine_band('value')}, null)", "null"):
-        known = measure(cells, largest_mixed="coalesce(max(if(low < high, size, 0)), 0)")
-        cells = known.rows.where("not low < high")
-        if known["largest_mixed"]:
-            pieces = _cut_cells(values, known.lookup.where("low < high"), keys, finer)
-            cells = cells.unionByName(_holding_ranks(pieces, keys, ranks))
-        if known["largest_mixed"] <= SORTABLE_ROWS:
-            break
-
+    cells = _narrow_down(values, keys, ranks, too_wide="low < high")
     each_rank = f"explode(array_distinct(array({', '.join(ranks)}))) as rank"
     found = cells.selectExpr("*", each_rank).where(_holds("rank"))
     return found.groupBy(*keys, "value_count").agg(
@@ -84,17 +74,29 @@ def medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def cut_points(values: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame:
-    """Rows of keys and ``cut``: values that end ``pieces`` runs of about equal size, in one pass.
+    """Rows of keys and ``cut``: values that end ``pieces`` runs of about equal size.
 
-    A cut is the greatest value in the band of a quantile. Unlike a sketch's answer, it does not
-    depend on the order of the rows.
+    A cut is the greatest value in the band of a quantile, so one pass is enough unless a band is
+    larger than a run. Unlike a sketch's answer, it does not depend on the order of the rows.
     """
     ranks = [f"(value_count - 1) * {step} div {pieces}" for step in range(pieces)]
-    return _bands_holding_ranks(_banded(values, keys), keys, ranks).selectExpr(*keys, "high as cut")
+    cells = _narrow_down(values, keys, ranks, too_wide=f"low < high and size > value_count / {pieces}")
+    return cells.selectExpr(*keys, "high as cut")
 
 
-def _banded(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.where("value is not null").selectExpr(*keys, "value", f"{coarse_band('value')} as band")
+def _narrow_down(values: DataFrame, keys: Sequence[str], ranks: Sequence[str], too_wide: str) -> DataFrame:
+    """The cells that hold the ranks: ``size`` values from ``low`` to ``high``, with ``before`` values below."""
+    values = values.where("value is not null").selectExpr(*keys, "value", f"{coarse_band('value')} as band")
+    cells = _bands_holding_ranks(values, keys, ranks)
+    for finer in (f"if(size > {SORTABLE_ROWS}, {fine_band('value')}, null)", "null"):
+        known = measure(cells, largest_to_cut=f"coalesce(max(if({too_wide}, size, 0)), 0)")
+        cells = known.rows.where(f"not ({too_wide})")
+        if known["largest_to_cut"]:
+            pieces = _cut_cells(values, known.lookup.where(too_wide), keys, finer)
+            cells = cells.unionByName(_holding_ranks(pieces, keys, ranks))
+        if known["largest_to_cut"] <= SORTABLE_ROWS:
+            break
+    return cells
 
 
 def _bands_holding_ranks(banded: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:

@@ -4,9 +4,10 @@ A copy may arrive at any time, so every distinct row stays in the state store. T
 spread evenly by the whole row, and belongs in RocksDB, which ``runtime.SETTINGS`` selects.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +28,7 @@ def start_deduplication(
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Append every row that has not been seen before to the silver clickstream."""
-    fresh = clean_clickstream(clickstream.where(dated_on(months)))
+    fresh = _first_arrivals(clickstream, months)
     return append_to(mart["silver_clickstream"], fresh, mart, "clickstream", trigger)
 
 
@@ -44,5 +45,15 @@ def start_click_features(
     ``loans`` is the stored loan dimension. Stateful streams run without adaptive execution, so
     the accounts whose rows must be spread out are learnt from ``traffic``, an earlier clickstream.
     """
-    features = customer_click_features(clean_clickstream(clickstream.where(dated_on(months))), loans, traffic)
+    features = customer_click_features(_first_arrivals(clickstream, months), loans, traffic)
     return for_each_batch(features, click_features_table(mart).put, mart, "click_features", trigger)
+
+
+def _first_arrivals(clickstream: DataFrame, months: Sequence[date]) -> DataFrame:
+    """On a stream, Spark shuffles every copy of a row to one task. So copies are thinned out beforehand."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return clean_clickstream(clickstream.where(dated_on(months)).mapInArrow(thin_out, clickstream.schema))

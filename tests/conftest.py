@@ -19,8 +19,9 @@ from tests.support import Sql
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that gives a failed task a second attempt, as a cluster would."""
     builder = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")

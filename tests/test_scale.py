@@ -4,13 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lendwright.monitoring.outcomes import with_outcomes
 from lendwright.operators import lineage
 from lendwright.operators.joins import balanced_join, find_hot_keys, outer_join
-from lendwright.operators.lineage import checkpoint
-from lendwright.periods import dated_on
+from lendwright.operators.lineage import checkpoint, measure
+from lendwright.periods import LEDGER_MONTHS, dated_on
 from lendwright.plans.catalogue import PLANS
 from lendwright.plans.inputs import LenderData
 from lendwright.runtime import scratch_path, shared_folder
@@ -106,6 +107,21 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_dir, sql
     assert_same_rows(PLANS[name](spark, data_dir), sql[name])
 
 
+def test_retried_tasks_neither_lose_nor_double_rows_or_counts(spark, mart, labels):
+    def lost_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    unreliable = labels.mapInArrow(lost_at_the_end, labels.schema)
+    row_counts = mart["gold_label_store"].replace_months(unreliable, LEDGER_MONTHS, clustered=True)
+    assert_same_rows(mart["gold_label_store"].read(), labels)
+    measured = measure(unreliable)
+    assert_same_rows(measured.rows, labels)
+    assert sum(row_counts.values()) == measured["row_count"] == labels.count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_path(spark, "rows").startswith(shared)

@@ -83,6 +83,15 @@ def test_clickstream(replay, mart, sql):
     assert_same_rows(mart["silver_clickstream"].read(), sql["silver_clickstream"])
 
 
+def test_copies_are_thinned_out_before_they_reach_the_state(mart, data, tmp_path):
+    copies = data.clickstream.limit(1).selectExpr("*", "explode(sequence(1, 50000)) as copy").drop("copy")
+    copies.write.parquet(str(tmp_path / "clickstream"))
+    query = Inbox(mart, str(tmp_path), AVAILABLE_NOW).clickstream()
+    query.awaitTermination()
+    assert mart["silver_clickstream"].read().count() == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_click_features(replay, mart, data, sql):
     mart["silver_loan_dimension"].replace(data.loans)
     mart["bronze_clickstream"].replace(data.clickstream)
