@@ -42,9 +42,5 @@ def arrears_band(dpd: str = "dpd") -> Column:
 
 
 def borrower_of(loan_id: str) -> Column:
-    """The customer in a '<customer>_yyyy_mm_dd' loan id, or the whole id if it has no date.
-
-    The result is declared never null. Otherwise a join on it makes Spark evaluate the pattern a
-    second time, as a null check on every raw row.
-    """
-    return F.coalesce(F.regexp_replace(loan_id, f"(?s){LOAN_ID_DATE}.*", ""), F.lit(""))
+    """The customer in a '<customer>_yyyy_mm_dd' loan id, or the whole id if it has no date."""
+    return F.regexp_replace(loan_id, f"(?s){LOAN_ID_DATE}.*", "")

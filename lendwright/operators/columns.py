@@ -27,10 +27,12 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to process, unless they come in enough pieces."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+def spread(rows: DataFrame, most_per_piece: int = 8) -> DataFrame:
+    """Cut rows that are costly to process into more pieces if they would leave most cores idle."""
+    if rows.isStreaming:
+        return rows
+    pieces, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, most_per_piece * pieces)) if 0 < 2 * pieces <= cores else rows
 
 
 def melt(rows: DataFrame, keep: Sequence[str], features: Sequence[str], kind: str = "double") -> DataFrame:

@@ -1,8 +1,7 @@
 """Joins that keep working when a single key holds a large share of one side."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +15,8 @@ MAX_HOT_KEYS = 10_000
 # A hot key is cut into pieces of about an eighth of an average shuffle partition.
 PIECES_PER_PARTITION = 8
 
-
-@dataclass(frozen=True)
-class HotKeys:
-    """Key values too frequent for one task, and the number of pieces to cut each into."""
-
-    values: tuple = ()
-    salts: int = 1
+# Key values too frequent for one task, the most frequent first, each with the number of pieces to cut it into.
+HotKeys = Mapping[object, int]
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -69,7 +63,7 @@ def balanced_join(
     measured = measure(narrow)
     if measured.is_small:
         return rows.join(measured.lookup, list(keys))
-    hot_in_rows = HotKeys() if traffic is None else find_hot_keys(traffic, keys[0])
+    hot_in_rows = {} if traffic is None else find_hot_keys(traffic, keys[0])
     # A checkpoint is always read in the same order, so even copies in one partition can be told apart.
     numbered = measured.rows.withColumn("_place", F.monotonically_increasing_id())
     return salted_join(rows, numbered, keys, hot_in_rows, find_hot_keys(measured.rows, keys[0])).drop("_place")
@@ -85,13 +79,11 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     counts = probe.rollup(key).count().orderBy(F.desc("count"), key)
     ranked = counts.take(min(2 * partitions, MAX_HOT_KEYS) + 1)
     if not ranked:
-        return HotKeys()
-    total, *keys = ranked
-    fair_share = total["count"] / partitions
-    hot = [row for row in keys if row["count"] > max(fair_share / 2, MIN_PROBE_ROWS)]
-    if not hot:
-        return HotKeys()
-    return HotKeys(tuple(row[key] for row in hot), math.ceil(PIECES_PER_PARTITION * hot[0]["count"] / fair_share))
+        return {}
+    (_, total), *sizes = ranked
+    fair_share = total / partitions
+    least = max(fair_share / 2, MIN_PROBE_ROWS)
+    return {value: math.ceil(PIECES_PER_PARTITION * size / fair_share) for value, size in sizes if size > least}
 
 
 def salted_join(
@@ -109,9 +101,10 @@ def salted_join(
 
 
 def _salted(rows: DataFrame, partners: DataFrame, key: str, hot: HotKeys, name: str) -> tuple[DataFrame, DataFrame]:
-    if not hot.values:
+    if not hot:
         return rows, partners
-    is_hot = F.col(key).isin(*hot.values)
-    salt = F.when(is_hot, F.expr(f"int(pmod(xxhash64(spark_partition_id(), *), {hot.salts}))")).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
+    is_hot = F.col(key).isin(*hot)
+    pieces = F.create_map(*(F.lit(entry) for pair in hot.items() for entry in pair))[F.col(key)]
+    salt = F.when(is_hot, F.pmod(F.expr("hash(spark_partition_id(), *)"), pieces)).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
     return rows.withColumn(name, salt), partners.withColumn(name, F.explode(every_salt))

@@ -24,15 +24,19 @@ FILES_PER_BATCH = 1000
 def read_csv(spark: SparkSession, path: str, schema: Schema, **options) -> DataFrame:
     """Read CSV files under a fixed schema, keeping text character for character.
 
-    An empty field is null, a quoted empty field is empty text, and a field that does not fit its
-    type is null. Headers are checked against the schema so that shifted columns fail loudly; pass
-    ``enforceSchema=True`` to go by position instead. Large files are split over many tasks unless
-    they hold quoted line breaks; pass ``multiLine`` to skip the scan that finds this out.
+    Columns are found by the names in the header, in any order and case; all files must have the
+    same header. An empty field is null, a quoted empty field is empty text, and a field that does
+    not fit its type is null. Large files are split over many tasks unless they hold quoted line
+    breaks; pass ``multiLine`` to skip the scan that finds this out.
     """
+    options = CSV_DIALECT | {"nullValue": _NULL_SPELLING, "enforceSchema": False} | options
+    header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
+    if missing := [name for name in schema if name not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     if "multiLine" not in options:
         options["multiLine"] = files.mean_file_size(spark, path) < LARGE_FILE_BYTES or _has_quoted_breaks(spark, path)
-    defaults = {"nullValue": _NULL_SPELLING, "enforceSchema": False}
-    return spark.read.schema(ddl(schema)).options(**CSV_DIALECT | defaults | options).csv(path)
+    as_delivered = {name: schema.get(name, "string") for name in header}
+    return spark.read.schema(ddl(as_delivered)).options(**options).csv(path).selectExpr(*schema)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lendwright.functions.literals import identifier
+
 Schema = Mapping[str, str]
 
 LEDGER = {
@@ -94,7 +96,7 @@ INPUT_TABLES = EXTRACTS | {"ledger_feed": LEDGER_FEED, "model_scores": PREDICTIO
 
 
 def ddl(schema: Schema) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+    return ", ".join(f"{identifier(name)} {kind}" for name, kind in schema.items())
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:

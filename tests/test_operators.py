@@ -8,7 +8,7 @@ import pytest
 from lendwright.operators import blocks, lineage, quantiles
 from lendwright.operators.blocks import Blocks
 from lendwright.operators.correlation import pairwise_correlations
-from lendwright.operators.joins import HotKeys, outer_join, salted_join
+from lendwright.operators.joins import outer_join, salted_join
 from lendwright.operators.numbering import number_rows
 from lendwright.operators.ranking import approximate_roc_auc, roc_auc, tallies_from_the_top
 from tests.support import assert_same_rows, auc_of_all_pairs, executed_plan, pandas_of
@@ -92,7 +92,7 @@ def test_outer_join_equals_the_plain_one(spark, how):
 def test_salted_join_equals_the_plain_one(spark):
     facts = spark.range(300).selectExpr("if(id % 3 = 0, 1, nullif(id % 20, 2)) as key", "id as a")
     lookup = spark.range(30).selectExpr("id % 15 as key", "id as b")
-    salted = salted_join(facts, lookup, ["key"], HotKeys((1, 19), 7), HotKeys((1, 3), 2))
+    salted = salted_join(facts, lookup, ["key"], {1: 7, 19: 3}, {1: 2, 3: 4})
     assert_same_rows(salted, facts.join(lookup, "key"))
 
 

@@ -54,7 +54,7 @@ def largest_task_share(rows) -> float:
 
 def test_a_shared_account_is_found_and_salted(skewed, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
-    assert find_hot_keys(skewed, "customer_id").values == ("shared",)
+    assert list(find_hot_keys(skewed, "customer_id")) == ["shared"]
     customers = skewed.select("customer_id").distinct()
     assert largest_task_share(balanced_join(skewed, customers, ["customer_id"], traffic=skewed)) < 0.1
 

@@ -37,12 +37,18 @@ def test_awkward_text_survives_in_any_column(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "texts"), schema), rows)
 
 
-def test_a_misfit_field_is_null_but_shifted_columns_fail(spark, tmp_path):
-    (tmp_path / "notes.csv").write_text("Key,Note,Snapshot_Date\nseven,kept,2023-01-01\n")
-    assert read_csv(spark, str(tmp_path / "notes.csv"), NOTES).collect() == [(None, "kept", JANUARY)]
-    (tmp_path / "shifted.csv").write_text("note,key,snapshot_date\nkept,7,2023-01-01\n")
+def test_columns_are_found_by_name_and_a_misfit_field_is_null(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("Note,Extra,Key,Snapshot_Date\nkept,x,seven,2023-01-01\n,,7,\n")
+    assert read_csv(spark, str(tmp_path), NOTES).collect() == [(None, "kept", JANUARY), (7, None, None)]
+
+
+def test_missing_or_shifted_columns_fail(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("key,note,snapshot_date\n7,kept,2023-01-01\n")
+    (tmp_path / "second.csv").write_text("note,key,snapshot_date\nkept,7,2023-01-01\n")
+    with pytest.raises(ValueError, match="lacks the columns amount"):
+        read_csv(spark, str(tmp_path), NOTES | {"amount": "double"})
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path / "shifted.csv"), NOTES).collect()
+        read_csv(spark, str(tmp_path), NOTES).collect()
 
 
 def test_a_month_replaces_only_itself(spark, table):
