@@ -60,13 +60,12 @@ def balanced_join(
     first key that are hot on that side are salted, and so are those that are hot in ``traffic``:
     a table that is cheap to scan and resembles ``rows``, which may be a stream.
     """
-    measured = measure(narrow)
-    if measured.is_small:
-        return rows.join(measured.lookup, list(keys))
+    # The stored place tells even copies within one partition apart when they are salted.
+    placed = measure(narrow.withColumn("_place", F.monotonically_increasing_id()))
+    if placed.is_small:
+        return rows.join(placed.lookup, list(keys)).drop("_place")
     hot_in_rows = {} if traffic is None else find_hot_keys(traffic, keys[0])
-    # A checkpoint is always read in the same order, so even copies in one partition can be told apart.
-    numbered = measured.rows.withColumn("_place", F.monotonically_increasing_id())
-    return salted_join(rows, numbered, keys, hot_in_rows, find_hot_keys(measured.rows, keys[0])).drop("_place")
+    return salted_join(rows, placed.rows, keys, hot_in_rows, find_hot_keys(placed.rows, keys[0])).drop("_place")
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:

@@ -12,6 +12,7 @@ import pytest
 
 from lendwright.datamart.corrections import corrected_ledger
 from lendwright.monitoring.outcomes import pair_with_labels
+from lendwright.operators import lineage
 from lendwright.scoring.bank import ModelBank
 from lendwright.scoring.predictions import PredictionStore
 from lendwright.sources.schemas import small_frame
@@ -92,7 +93,9 @@ def test_copies_are_thinned_out_before_they_reach_the_state(mart, data, tmp_path
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
-def test_click_features(replay, mart, data, sql):
+@pytest.mark.parametrize("broadcast_bytes", [lineage.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_click_features(replay, mart, data, sql, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", broadcast_bytes)
     mart["silver_loan_dimension"].replace(data.loans)
     mart["bronze_clickstream"].replace(data.clickstream)
     replay(Inbox.click_features, "clickstream")
