@@ -1,6 +1,5 @@
 """A cascade of Bloom filters: exact membership, for a known universe of keys, as a plain column expression."""
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -8,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwright.llm.frames import array_constant
 from lendwright.operators.lineage import measure
 
 WORD_BITS = 64
@@ -33,8 +33,7 @@ class BloomFilter:
         return bloom
 
     def might_contain(self, key: Column) -> Column:
-        # Spark folds this into one array constant, far sooner than it would accept one literal per word.
-        words = F.from_json(F.lit(json.dumps(self.words.tolist())), "array<long>")
+        words = array_constant(self.words.tolist(), "long")
 
         def is_set(seed: Column) -> Column:
             bit = self._bit(key, seed)

@@ -1,5 +1,6 @@
 """What the corpus operators share on the DataFrame side: the identity of a document, and lookups."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -60,3 +61,8 @@ def shuffled_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Inside a lambda, Spark would evaluate it again for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def array_constant(values: list, kind: str) -> Column:
+    """Spark folds this into one constant, far sooner than it would accept a literal for each value."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")

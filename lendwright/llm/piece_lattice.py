@@ -1,14 +1,16 @@
 """Segmenting words into pieces relationally: the lattice is a join, and Viterbi is a fold over its edges."""
 
+from collections.abc import Callable
+
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.llm.frames import let
-from lendwright.llm.piece_model import POSITION_UNIT, PieceModel
+from lendwright.llm.frames import array_constant, let
+from lendwright.llm.piece_model import ID_MARK, POSITION_UNIT, PieceModel
 
-# Ends every list of merges, so that of two lists that agree so far the longer one comes first.
-_NO_FURTHER_MERGE = 2**63 - 1
+# Stands for a character that is no piece, until that is spelled out in bytes.
+_NO_PIECE = POSITION_UNIT - 1
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -25,53 +27,49 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
     )
     pieces = F.broadcast(words.sparkSession.createDataFrame(table))
-    # A character that is no piece is an edge too. Its id is minus its position, until it is spelled out in bytes.
-    edges = substrings.join(pieces, "piece", "left").where("id is not null or end - start = 1")
-    no_cost = "array()" if model.is_bpe else "0"
-    edge = F.expr(f"struct(end, start, coalesce(id, -end) as id, coalesce(cost, {no_cost}) as cost)")
+    edges = substrings.join(pieces, "piece", "left").where("terms is not null or end - start = 1")
+    free_of_cost = array_constant([ID_MARK + _NO_PIECE] if model.is_bpe else [0, ID_MARK + _NO_PIECE], "long")
+    edge = F.struct("end", "start", F.coalesce("terms", free_of_cost).alias("terms"))
     lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    ids = let(_best_path(F.col("edges"), model.is_bpe), lambda path: _with_bytes(path, F.col("word"), model.byte_ids))
-    return lattices.select("word", ids.alias("ids"))
+    best = _best_path(F.col("edges"), _with_merges if model.is_bpe else _with_sum)
+    return lattices.select("word", _ids_on(best, F.col("word"), model.byte_ids).alias("ids"))
 
 
-def _best_path(edges: Column, is_bpe: bool) -> Column:
-    """Fold the edges, sorted by end and start, into the ids of the cheapest path.
+def _best_path(edges: Column, extended: Callable[[Column, Column, Column], Column]) -> Column:
+    """Fold the edges, sorted by their end, into the least path to each position, and take the last.
 
-    The state is the best path to each position so far, and the best ``rival`` for the next one.
-    The edge of a single character is always there and always last, so it settles that position.
+    A path is one array, of cost terms followed by id terms, so arrays compare as their paths do.
     """
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+    def step(best: Column, edge: Column) -> Column:
+        def relaxed(path: Column) -> Column:
+            return (
+                F.when(F.size(best) == edge["end"], F.concat(best, F.array(path)))
+                .when(path < best[edge["end"]], F.concat(F.slice(best, 1, edge["end"]), F.array(path)))
+                .otherwise(best)
+            )
+
+        return let(extended(best[edge["start"]], edge["terms"], edge["start"].cast("long") * POSITION_UNIT), relaxed)
+
+    return F.aggregate(edges, F.expr("array(array(0L))"), step, lambda best: F.element_at(best, -1))
 
-    def state(paths: Column, rival: Column) -> Column:
-        return F.struct(paths.alias("paths"), rival.alias("rival"))
 
-    no_cost = F.array(F.lit(_NO_FURTHER_MERGE)) if is_bpe else F.lit(0.0)
-    empty_path = path(no_cost, F.array().cast("array<int>"))
-    no_rival = F.when(F.lit(False), empty_path)
+def _with_merges(path: Column, terms: Column, position: Column) -> Column:
+    return F.sort_array(F.concat(path, F.transform(terms, lambda term: term + position)))
 
-    def step(so_far: Column, edge: Column) -> Column:
-        before = so_far["paths"][edge["start"]]
-        if is_bpe:
-            merges = F.transform(edge["cost"], lambda merge: merge + edge["start"].cast("long") * POSITION_UNIT)
-            cost = F.sort_array(F.concat(before["cost"], merges))
-        else:
-            cost = before["cost"] + edge["cost"]
-        best = F.least(so_far["rival"], path(cost, F.concat(before["ids"], F.array(edge["id"]))))
-        settled = state(F.concat(so_far["paths"], F.array(best)), no_rival)
-        return F.when(edge["end"] - edge["start"] == 1, settled).otherwise(state(so_far["paths"], best))
 
-    start = state(F.array(empty_path), no_rival)
-    return F.aggregate(edges, start, step, lambda final: F.element_at(final["paths"], -1)["ids"])
+def _with_sum(path: Column, terms: Column, position: Column) -> Column:
+    return F.concat(F.array(path[0] + terms[0]), F.slice(path, 2, F.size(path)), F.array(terms[1] + position))
 
 
-def _with_bytes(ids: Column, word: Column, byte_ids: list[int]) -> Column:
-    """Replace each character that is no piece by the ids of its UTF-8 bytes."""
+def _ids_on(path: Column, word: Column, byte_ids: list[int]) -> Column:
+    """The ids that a path's terms hold, with the ids of its UTF-8 bytes for each character that is no piece."""
+    of_byte = array_constant(byte_ids, "int")
 
-    def spelled(number: Column) -> Column:
-        hex_bytes = F.regexp_extract_all(F.hex(F.substring(word, -number, 1)), F.lit(".."), 0)
-        in_bytes = F.transform(hex_bytes, lambda digits: F.get(F.lit(byte_ids), F.conv(digits, 16, 10).cast("int")))
-        return F.when(number >= 0, F.array(number)).otherwise(in_bytes)
+    def spelled(term: Column) -> Column:
+        number, position = (term % POSITION_UNIT).cast("int"), ((term - ID_MARK) / POSITION_UNIT).cast("int")
+        hex_bytes = F.regexp_extract_all(F.hex(F.substring(word, position + 1, 1)), F.lit(".."), 0)
+        in_bytes = F.transform(hex_bytes, lambda digits: of_byte[F.conv(digits, 16, 10).cast("int")])
+        return F.when(number != _NO_PIECE, F.array(number)).otherwise(in_bytes)
 
-    return F.when(F.array_min(ids) >= 0, ids).otherwise(F.flatten(F.transform(ids, spelled)))
+    return F.flatten(F.transform(F.filter(path, lambda term: term >= ID_MARK), spelled))

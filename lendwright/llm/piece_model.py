@@ -8,7 +8,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
@@ -16,8 +15,12 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
 # A merge is coded as one number: its rank, then its position in the word, then its place among follow-up merges.
+# A piece on a path is coded as a greater one: the mark, then its position, then its id.
 POSITION_UNIT = 2**20
 RANK_UNIT = 2**40
+ID_MARK = 2**62
+# Log probabilities are added as whole multiples of one part in this many.
+SCORE_STEPS = 2**32
 
 _Piece = ModelProto.SentencePiece
 
@@ -46,23 +49,31 @@ class PieceModel:
     def is_bpe(self) -> bool:
         return self._proto.trainer_spec.model_type == TrainerSpec.BPE
 
+    @property
+    def prefix(self) -> str:
+        """What the encoder puts before every text that is not empty."""
+        return SPACE_MARK * self._proto.normalizer_spec.add_dummy_prefix
+
+    @property
+    def unknown_sign(self) -> str:
+        return self._proto.trainer_spec.unk_surface
+
     @property
     def byte_ids(self) -> list[int]:
         ids = {piece.piece: number for number, piece in enumerate(self._proto.pieces) if piece.type == _Piece.BYTE}
         return [ids[f"<0x{value:02X}>"] for value in range(256)]
 
     def piece_table(self) -> pa.Table:
-        """The ``piece``, ``id`` and ``cost`` of every piece that an encoding can contain.
+        """Every ``piece`` that an encoding can contain, with the ``terms`` that it adds to a path: cost, then id.
 
         A unigram piece costs its negative log probability. A BPE piece costs the merges that make
         it: of all segmentations, BPE yields the one whose sorted merges come first in dictionary
         order, since at every step it takes the best merge that any of them could take.
         """
         scores = {piece: score for piece, (_, score) in self._pieces.items()}
-        costs = _merge_costs(scores) if self.is_bpe else {piece: -score for piece, score in scores.items()}
-        ids = pa.array([self._pieces[piece][0] for piece in costs], pa.int32())
-        cost_type = pa.list_(pa.int64()) if self.is_bpe else pa.float64()
-        return pa.table({"piece": list(costs), "id": ids, "cost": pa.array(costs.values(), cost_type)})
+        costs = _merge_costs(scores) if self.is_bpe else {p: [round(-scores[p] * SCORE_STEPS)] for p in scores}
+        terms = [[*cost, ID_MARK + self._pieces[piece][0]] for piece, cost in costs.items()]
+        return pa.table({"piece": list(costs), "terms": terms})
 
     def words(self, texts: pa.Array) -> pa.ListArray:
         """Normalise texts and cut them between any two characters that no piece holds side by side."""
@@ -83,18 +94,15 @@ class PieceModel:
         """Encode normalised words with the SentencePiece library, whose time grows about linearly with length."""
         return pa.array(map(self._word_encoder.encode, words.to_pylist()), pa.list_(pa.int32()))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The UTF-8 that lists of ids stand for. Null and unknown ids read as the model's sign for the unknown."""
-        flat, unknown = ids.flatten().fill_null(-1).to_numpy(), self._proto.trainer_spec.unk_id
-        flat = np.where((flat >= 0) & (flat < len(self._proto.pieces)), flat, unknown)
-        lengths = ids.value_lengths().fill_null(0).to_numpy()
-        offsets = np.concatenate(([0], np.cumsum(lengths)))
-        if self._proto.normalizer_spec.add_dummy_prefix:
-            # A text's first visible piece is read without the space that the encoder put before it.
-            visible = np.append(np.flatnonzero(self._is_visible[flat]), len(flat))
-            firsts = visible[np.searchsorted(visible, offsets[:-1])]
-            flat[firsts[firsts < offsets[1:]]] += len(self._proto.pieces)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(flat), mask=ids.is_null()), b"")
+    def surfaces(self) -> list[bytes]:
+        """The bytes that each id stands for, space marks included. Control ids stand for none."""
+
+        def surface(piece) -> bytes:
+            if piece.type == _Piece.BYTE:
+                return bytes.fromhex(piece.piece[3:5])
+            return {_Piece.NORMAL: piece.piece, _Piece.UNKNOWN: self.unknown_sign}.get(piece.type, "").encode()
+
+        return list(map(surface, self._proto.pieces))
 
     @cached_property
     def _proto(self) -> ModelProto:
@@ -116,23 +124,6 @@ class PieceModel:
         is_cut[classes[points[:, 0]], classes[points[:, 1]]] = False
         return classes, is_cut
 
-    @cached_property
-    def _is_visible(self) -> np.ndarray:
-        return np.array([piece.type != _Piece.CONTROL for piece in self._proto.pieces])
-
-    @cached_property
-    def _surfaces(self) -> pa.Array:
-        """How each piece reads, and after all those how each reads at the start of a text."""
-
-        def surface(piece, is_first: bool) -> bytes:
-            if piece.type == _Piece.BYTE:
-                return bytes.fromhex(piece.piece[3:5])
-            if piece.type == _Piece.NORMAL:
-                return piece.piece.removeprefix(SPACE_MARK * is_first).replace(SPACE_MARK, " ").encode()
-            return self._proto.trainer_spec.unk_surface.encode() if piece.type == _Piece.UNKNOWN else b""
-
-        return pa.array([surface(piece, is_first) for is_first in (False, True) for piece in self._proto.pieces])
-
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.content)
@@ -148,8 +139,7 @@ class PieceModel:
         spec = self._proto.normalizer_spec
         if spec.precompiled_charsmap or spec.remove_extra_whitespaces:
             return list(map(self._processor.normalize, texts))
-        prefix = SPACE_MARK * spec.add_dummy_prefix
-        return [text and prefix + text.replace(" ", SPACE_MARK) for text in texts]
+        return [text and self.prefix + text.replace(" ", SPACE_MARK) for text in texts]
 
 
 def _merge_costs(scores: dict[str, float]) -> dict[str, list[int]]:

@@ -19,17 +19,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.llm.batches import locate, qualified, slices, text_slices
+from lendwright.llm.batches import locate, qualified, text_slices
+from lendwright.llm.frames import array_constant
 from lendwright.llm.piece_lattice import segment_words
-from lendwright.llm.piece_model import PieceModel
+from lendwright.llm.piece_model import SPACE_MARK, PieceModel
 from lendwright.runtime import scratch_path, ship_package
 
 BLOCK_BYTES = 32 * 2**20
 # The fold copies its state at every character, so its time grows with the square of a word's length.
 LATTICE_CHARACTERS = 256
 
-_IDS = pa.list_(pa.int32())
-_DICTIONARY = pa.schema({"word": pa.string(), "ids": _IDS})
+_DICTIONARY = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
 
 def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -63,8 +63,7 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
         blocks = _Blocks(block_bytes)
         dictionary = lru_cache(maxsize=1)(lambda block: _read_dictionary(f"{folder}/block={block}"))
         for batch in batches:
-            parts = [_look_up(texts, dictionary(block), model) for block, texts in blocks.cut(batch)]
-            yield pa.chunked_array(parts, _IDS).combine_chunks()
+            yield from (_look_up(texts, dictionary(block), model) for block, texts in blocks.cut(batch))
 
     # As a non-deterministic call it keeps later filters from changing which texts a task sees.
     return docs.withColumn("ids", ids_of.asNondeterministic()(text))
@@ -77,15 +76,11 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     broken byte sequences as replacement characters. The model's own space mark '▁' reads as a
     space, so of all texts only those that contain it, or that the model normalises, change in a round trip.
     """
-    ship_package(rows.sparkSession)
-
-    @F.arrow_udf("binary")
-    def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            parts = [model.decode(ids[part]) for part in slices(ids.value_lengths())]
-            yield pa.chunked_array(parts, pa.binary()).combine_chunks()
-
-    return rows.withColumn("decoded", F.make_valid_utf8(bytes_of("ids").cast("string")))
+    surfaces = array_constant([surface.hex() for surface in model.surfaces()], "string")
+    unknown = F.lit(model.unknown_sign.encode().hex())
+    digits = F.array_join(F.transform("ids", lambda number: F.coalesce(F.get(surfaces, number), unknown)), "")
+    marked = F.regexp_replace(F.make_valid_utf8(F.unhex(digits).cast("string")), rf"\A{model.prefix}", "")
+    return rows.withColumn("decoded", F.replace(marked, F.lit(SPACE_MARK), F.lit(" ")))
 
 
 class _Blocks:
