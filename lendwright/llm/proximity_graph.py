@@ -137,4 +137,4 @@ def _with_all_reachable(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
         host = np.where(reached, points @ points[orphan], -np.inf).argmax()
         spare[orphan], spare[host] = spare[host], orphan
         spread(np.array([orphan]))
-    return np.column_stack([edges, spare])
+    return np.column_stack([np.where(edges == spare[:, None], NO_NODE, edges), spare])
