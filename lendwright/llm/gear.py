@@ -89,9 +89,8 @@ class Chunking:
         places = np.searchsorted(cuts, [offset for offset, _ in edges])
         starts = np.maximum(cuts.take(places - 1, mode="clip") - self.reach, 0).tolist()
         ends = (cuts.take(places + 1, mode="clip") + self.reach).tolist()
-        return [
-            data[offset:end] if is_end else data[start:offset] for (offset, is_end), start, end in zip(edges, starts, ends)
-        ]
+        bounds = zip(edges, starts, ends)
+        return [data[offset:end] if is_end else data[start:offset] for (offset, is_end), start, end in bounds]
 
     def passages(self, data: bytes, spans: list[Span]) -> list[Span]:
         """Join the spans that touch, shrink them to whole words and keep those that are long enough."""

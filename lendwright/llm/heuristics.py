@@ -59,8 +59,8 @@ class Profile:
         return sum(count for (own, _, _), count in self.steps.items() if _fits(pattern, own)) / self.size
 
     def sentences_per_word(self) -> float:
-        steps = self.steps.items()
-        return sum(n for (own, then, _), n in steps if _fits(_SENTENCE_END, own) and _fits(_CAPITALISED, then)) / self.size
+        closed = ((then, count) for (own, then, _), count in self.steps.items() if _fits(_SENTENCE_END, own))
+        return sum(count for then, count in closed if _fits(_CAPITALISED, then)) / self.size
 
     def share_repeated(self) -> float:
         return sum(count for (_, _, is_repeat), count in self.steps.items() if is_repeat) / self.size

@@ -94,8 +94,8 @@ class GraphIndex:
         ship_package(queries.sparkSession)
         asked = measure(_usable(queries))
         blocks = max(math.ceil(asked["row_count"] / QUERY_BLOCK_ROWS), 1)
-        block = f"pmod(hash(vec_id), {blocks})"
-        of_queries = asked.rows.selectExpr("*", f"explode(sequence(0, {self.shards - 1})) as shard", f"{block} as block")
+        every_shard = f"explode(sequence(0, {self.shards - 1})) as shard"
+        of_queries = asked.rows.selectExpr("*", every_shard, f"pmod(hash(vec_id), {blocks}) as block")
         of_nodes = self.nodes.selectExpr("*", f"explode(sequence(0, {blocks - 1})) as block", "size(vector) as length")
 
         def by_meeting(rows: DataFrame):
@@ -129,9 +129,8 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, find: Finder) -> p
         asked = _unit(_matrix(batch["vector"]))
         for query_id, query, found in zip(batch["vec_id"].to_pylist(), asked, find(points, edges, asked)):
             found = found[found != NO_NODE]
-            scores = (points[found] * query).sum(axis=1).tolist()
-            best = {}
-            for score, vec_id in sorted((-score, i) for node, score in zip(found.tolist(), scores) for i in copies[node]):
+            scored, best = zip(found.tolist(), (points[found] * query).sum(axis=1).tolist()), {}
+            for score, vec_id in sorted((-score, vec_id) for node, score in scored for vec_id in copies[node]):
                 if vec_id != query_id and len(best) < k:
                     best.setdefault(vec_id, -score)
             hits += ({"query_id": query_id, "vec_id": vec_id, "score": score} for vec_id, score in best.items())

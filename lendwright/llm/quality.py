@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendwright.llm.batches import map_texts
 from lendwright.llm.frames import valid_text
-from lendwright.llm.heuristics import BAD, BUCKETS, GOOD, LABELLERS, Profile
+from lendwright.llm.heuristics import ABSTAIN, BAD, BUCKETS, GOOD, LABELLERS, Profile
 
 MAX_EXAMPLES = 10_000
 
@@ -42,7 +42,7 @@ class LabelModel:
         says_good, says_bad = votes == GOOD, votes == BAD
 
         def accuracy(weights: np.ndarray, is_right: np.ndarray) -> np.ndarray:
-            return (weights @ is_right + PRIOR_VOTES * PRIOR_ACCURACY) / (weights @ (says_good | says_bad) + PRIOR_VOTES)
+            return (weights @ is_right + PRIOR_VOTES * PRIOR_ACCURACY) / (weights @ (votes != ABSTAIN) + PRIOR_VOTES)
 
         # Junk comes in kinds, and each labeller sees only some of them. So two objections are enough to start from.
         is_good = (says_bad.sum(axis=1) < 2).astype(float)

@@ -17,6 +17,7 @@ from lendwright.operators.lineage import stash
 from lendwright.runtime import ship_package
 
 _KEY = "struct<unnumbered: boolean, id: long, text_hash: long>"
+_MARGIN = f"partner {_KEY}, offset int, is_end boolean, margin binary"
 _RESULT = (
     "doc_id long, text string, has_repeat boolean, repeated_bytes long, removed_bytes long, "
     "removed_spans array<struct<start: int, end: int>>"
@@ -55,9 +56,7 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
 
     # Both joins with the texts read the same shuffle of them.
     wanted = edges.groupBy(F.col("partner").alias("key")).agg(F.collect_set(F.struct("offset", "is_end")))
-    margins = map_rows(
-        shuffled_join(texts, wanted, ["key"]), fetch_margins, f"partner {_KEY}, offset int, is_end boolean, margin binary"
-    )
+    margins = map_rows(shuffled_join(texts, wanted, ["key"]), fetch_margins, _MARGIN)
     runs = (
         shuffled_join(edges, margins, ["partner", "offset", "is_end"])
         .repartition("key")
