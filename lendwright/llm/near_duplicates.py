@@ -20,8 +20,10 @@ from lendwright.llm.sketches import Similarity
 from lendwright.operators.lineage import checkpoint, measure, stash
 
 # A block holds about this many nodes, and fewer if they have more shingles than a usual document.
-BLOCK_NODES = 1000
+BLOCK_NODES = 128
 USUAL_SHINGLES = 400
+# Where all blocks must meet, larger ones mean fewer copies of each node.
+BLOCKS_PER_SIDE = 8
 
 
 def near_duplicates(
@@ -137,7 +139,7 @@ def _able_to_link_outside(members: DataFrame, contents: DataFrame, similarity: S
 
 def _remaining_tiles(members: DataFrame) -> DataFrame:
     """Pairs of blocks in which the nodes outside a neighbourhood's largest component meet all its nodes."""
-    weights = members.groupBy("head", "component").agg(F.sum("weight").alias("weight"))
+    weights = members.groupBy("head", "component").agg((F.sum("weight") / BLOCKS_PER_SIDE).alias("weight"))
     layout = weights.groupBy("head").agg(
         F.expr("max(struct(weight, component)).component as largest"),
         F.expr("ceil(max(weight)) as inside"),

@@ -3,7 +3,7 @@
 import hashlib
 import math
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -60,20 +60,22 @@ class Similarity:
         """
         before, sizes = members["component"].to_numpy(), members["n_shingles"].to_numpy()
         sketches = _Sketches(members["sketch"].combine_chunks(), self.sketch_size)
-        shingles = cache(lambda member: self.shingles(members["text"][member].as_py()))
+        sets = list(map(self.shingles, members["text"].to_pylist()))
+        shareable = _shingles_in_others(sets)
         component = before.copy()
         for one in range(len(members) - 1):
-            comparable = 100 * np.minimum(sizes, sizes[one]) >= self.percent * np.maximum(sizes, sizes[one])
-            others = one + np.flatnonzero((comparable & (component != component[one]))[one:])
-            for other in self._likely_alike(sketches, sizes, one, others).tolist():
-                if component[other] != component[one]:
-                    common = len(shingles(one) & shingles(other))
-                    if 100 * common >= self.percent * (sizes[one] + sizes[other] - common):
-                        low, high = sorted(component[[one, other]])
-                        component[component == high] = low
+            at_best = self._are_alike(np.minimum(shareable, shareable[one]), sizes + sizes[one])
+            others = one + np.flatnonzero((at_best & (component != component[one]))[one:])
+            for other in self._likely_alike(sketches, sizes, one, others).tolist() if len(others) else ():
+                low, high = sorted(component[[one, other]])
+                if low != high and self._are_alike(len(sets[one] & sets[other]), sizes[one] + sizes[other]):
+                    component[component == high] = low
         merged = component != before
         return pa.table({"node": before[merged], "root": component[merged]})
 
+    def _are_alike(self, in_common, sum_of_sizes):
+        return 100 * in_common >= self.percent * (sum_of_sizes - in_common)
+
     def _likely_alike(self, sketches: "_Sketches", sizes: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
         """Those of the others whose overlap with one sketch, and then whose union-sketch estimate, is high enough."""
         least = min(self.least_shared, math.ceil(self.percent * sizes[one] / 100))
@@ -83,6 +85,15 @@ class Similarity:
         return others[sketches.shared_in_union(one, others, shared) >= least]
 
 
+def _shingles_in_others(sets: list[set[bytes]]) -> np.ndarray:
+    """How many of each set's shingles any other set has, which bounds what it has in common with each."""
+    seen, repeated = set(), set()
+    for own in sets:
+        repeated |= seen & own
+        seen |= own
+    return np.array([len(own & repeated) for own in sets])
+
+
 class _Sketches:
     """Sketches as the rows of a matrix, with values replaced by their ranks and short rows padded."""
 
