@@ -44,8 +44,7 @@ def map_texts_with(spark: SparkSession, text: Column, for_task: Callable[[], Cal
     def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = for_task()
         for texts in batches:
-            parts = [pa.array(map(function, part.to_pylist()), arrow_type) for part in text_slices(texts)]
-            yield pa.chunked_array(parts, arrow_type).combine_chunks()
+            yield from (pa.array(map(function, part.to_pylist()), arrow_type) for part in text_slices(texts))
 
     # Otherwise Spark copies the call into every filter on its result.
     return of_texts.asNondeterministic()(text)

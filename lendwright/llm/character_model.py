@@ -46,6 +46,15 @@ class CharacterModel:
             probability = (count + SMOOTHING * probability) / (context_count + SMOOTHING)
         return -math.log(probability)
 
+    def read(self, context: str, reading: str) -> tuple[str, float]:
+        """The context after some more characters, and their cost. A space after a space is free."""
+        cost = 0.0
+        for character in reading:
+            if character != " " or context != " ":
+                cost += self.cost(context, character)
+                context = " " if character == " " else (context + character)[1 - ORDER :]
+        return context, cost
+
     def _count(self, gram: str) -> float:
         code = 1
         for character in gram:

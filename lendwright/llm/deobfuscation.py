@@ -6,10 +6,13 @@ for which those costs and the character language model's add up to the least.
 """
 
 import re
-from functools import lru_cache
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
+from itertools import filterfalse, groupby
 
-from lendwright.llm.character_model import ORDER, CharacterModel
+import numpy as np
+
+from lendwright.llm.character_model import CharacterModel
 
 # The letters that a sign may replace.
 LOOKALIKES = {
@@ -26,12 +29,15 @@ SPACING_COST = 1.0
 SIGN_COST = 5.0
 BREAK_COST = 2.0
 
-CACHED_TOKENS = 2**18
+CACHE_SIZE = 2**15
 
 # Three or more single characters in a row. The spaces between them become this mark, which makes them one token.
-_SPACED_OUT = re.compile(r" \S(?: \S){2,}(?!\w)")
+_SPACED_OUT = re.compile(r" \S \S(?: \S)+(?!\w)")
 _GAP = "\0"
+# A character three times, or two doubled ones in a row.
 _STRETCHED = re.compile(r"(.)\1(?:\1|(.)\2)")
+# Three or more of the same sign at either end of a token stand for no letter.
+_DECORATION = re.compile(r"^(\W)\1{2,}|(\W)(?<!\2\2)\2{2,}+$")
 
 Options = list[tuple[str, float]]
 
@@ -40,47 +46,39 @@ class Restorer:
     """Restores texts under one language model, and remembers its recent answers."""
 
     def __init__(self, model: CharacterModel):
-        self._model = model
-        self._step = lru_cache(CACHED_TOKENS)(self._read)
-        self._token = lru_cache(CACHED_TOKENS)(self._restore_token)
+        self._restore_token = lru_cache(CACHE_SIZE)(partial(_restore_token, lru_cache(CACHE_SIZE)(model.read)))
 
     def __call__(self, text: str) -> str:
-        """The likeliest words behind a text, in lower case and separated by single spaces."""
-        joined = _SPACED_OUT.sub(lambda run: " " + _GAP.join(run[0].split()), " " + text.lower())
-        return " ".join(filter(None, map(self._token, joined.split())))
-
-    def decode(self, lattice: list[Options]) -> tuple[str, float]:
-        """The cheapest reading of a lattice between two word boundaries, and its cost."""
-        paths = {" ": (0.0, None)}
-        for options in [*lattice, [(" ", 0.0)]]:
-            earlier, paths = paths, {}
-            for context, (cost, trail) in earlier.items():
-                for reading, channel_cost in options:
-                    state, language_cost = self._step(context, reading)
-                    total = cost + channel_cost + language_cost
-                    if state not in paths or total < paths[state][0]:
-                        paths[state] = total, (reading, trail)
-        cost, trail = paths[" "]
-        readings = []
-        while trail:
-            reading, trail = trail
-            readings.append(reading)
-        return " ".join("".join(reversed(readings)).split()), cost
-
-    def _restore_token(self, token: str) -> str:
-        word = token.strip(PUNCTUATION) if token[0] not in LOOKALIKES else token.rstrip(PUNCTUATION)
-        if word.isalpha() and not _STRETCHED.search(word):
-            return word
-        return self.decode(lattice(word))[0] if any(map(str.isalpha, word)) else ""
-
-    def _read(self, context: str, reading: str) -> tuple[str, float]:
-        """The context after a reading, and what the language model charges for it."""
-        cost = 0.0
-        for character in reading:
-            if character != " " or context != " ":
-                cost += self._model.cost(context, character)
-                context = " " if character == " " else (context + character)[1 - ORDER :]
-        return context, cost
+        """The likeliest words behind a text, in lower case and separated by single spaces.
+
+        A token of letters only, none of them stretched, has a single path and is its own reading.
+        """
+        spaced = " ".join(["", *text.lower().split(), ""])
+        joined = _SPACED_OUT.sub(lambda run: " " + _GAP.join(run[0].split()), spaced)
+        joined = joined.replace(". ", " ").replace(", ", " ")
+        tokens = joined.split()
+        doubtful = {*filterfalse(str.isalpha, tokens), *_stretched_tokens(joined)}
+        readings = dict(zip(doubtful, map(self._restore_token, doubtful)))
+        return " ".join(filter(None, map(readings.get, tokens, tokens)))
+
+
+def decode(positions: list[Options], read: Callable[[str, str], tuple[str, float]]) -> tuple[str, float]:
+    """The cheapest reading of a lattice between two word boundaries, and its cost, under a model's ``read``."""
+    paths = {" ": (0.0, None)}
+    for options in [*positions, [(" ", 0.0)]]:
+        earlier, paths = paths, {}
+        for context, (cost, trail) in earlier.items():
+            for reading, channel_cost in options:
+                state, language_cost = read(context, reading)
+                total = cost + channel_cost + language_cost
+                if state not in paths or total < paths[state][0]:
+                    paths[state] = total, (reading, trail)
+    cost, trail = paths[" "]
+    readings = []
+    while trail:
+        reading, trail = trail
+        readings.append(reading)
+    return " ".join("".join(reversed(readings)).split()), cost
 
 
 def lattice(token: str) -> list[Options]:
@@ -88,7 +86,25 @@ def lattice(token: str) -> list[Options]:
     return [_options(character, min(len(list(run)), 3)) for character, run in groupby(token)]
 
 
-@lru_cache(CACHED_TOKENS)
+def _restore_token(read: Callable[[str, str], tuple[str, float]], token: str) -> str:
+    word = _DECORATION.sub("", token)
+    word = word.rstrip(PUNCTUATION) if word[:1] in LOOKALIKES else word.strip(PUNCTUATION)
+    if word.isalpha() and not _STRETCHED.search(word):
+        return word
+    return decode(lattice(word), read)[0] if any(map(str.isalpha, word)) else ""
+
+
+def _stretched_tokens(text: str) -> Iterator[str]:
+    """The tokens that ``_STRETCHED`` matches, found many times faster. The text begins and ends with a space."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    is_double, end = points[1:] == points[:-1], 0
+    for place in np.flatnonzero(is_double[:-2] & (is_double[1:-1] | is_double[2:])).tolist():
+        if place > end and text[place] != " ":
+            end = text.index(" ", place)
+            yield text[text.rindex(" ", 0, place) + 1 : end]
+
+
+@lru_cache(CACHE_SIZE)
 def _options(character: str, times: int) -> Options:
     if character == _GAP:
         return [("", 0.0), (" ", BREAK_COST)]

@@ -5,7 +5,9 @@ text holds is an independent chance that the text is toxic. So one insult counts
 text as in a short one, where an average over the words would drown it.
 """
 
-from collections.abc import Callable
+import math
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +22,7 @@ from lendwright.llm.frames import lookup_join, valid_text
 from lendwright.operators.lineage import stash
 
 MAX_EXAMPLES = 50_000
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(4, 8)
 # A cue has to be in this many toxic examples, and to be mostly found in toxic ones. The strongest are kept.
 MIN_SUPPORT = 3
 MIN_PRECISION = 0.6
@@ -41,11 +43,10 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the ``score`` of each whole ``text``, from 0 to 1. Null and empty texts get the base rate."""
-        cues, base_rate = self.cues, self.base_rate
+        cues, base_rate, find = self.cues, self.base_rate, _cue_finder(self.cues)
 
         def chance(restored: str) -> float:
-            found = sorted(cues.keys() & cues_of(restored))
-            return 1 - (1 - base_rate) * float(np.prod([1 - cues[cue] for cue in found]))
+            return 1 - (1 - base_rate) * math.prod(1 - cues[cue] for cue in find(restored))
 
         return docs.withColumn("score", _of_restored(docs.sparkSession, self.characters, chance, "double"))
 
@@ -67,16 +68,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     restored = restore_texts(lookup_join(docs.select("doc_id", "text"), chosen, ["doc_id"]), characters)
     examples = stash(restored.groupBy("restored").agg(F.max("toxic").alias("toxic")), "examples")
 
-    found = examples.select("toxic", map_texts(spark, F.col("restored"), cues_of, "array<string>").alias("cues"))
-    tallies = found.select("toxic", F.explode("cues").alias("cue")).groupBy("cue")
+    cues = map_texts(spark, F.col("restored"), lambda text: " ".join(cues_of(set(text.split()))), "string")
+    found = examples.select("toxic", cues.alias("cues")).where("cues != ''")
+    tallies = found.select("toxic", F.explode(F.split("cues", " ")).alias("cue")).groupBy("cue")
     tallies = tallies.agg(F.count_if("toxic").alias("support"), F.count("*").alias("examples"))
     likely = tallies.where(f"support >= {MIN_SUPPORT} and support >= {MIN_PRECISION} * examples")
     strongest = likely.orderBy(F.expr("support * support / examples").desc(), "cue").limit(MAX_CUES).collect()
 
     numbers = {row.cue: number for number, row in enumerate(strongest)}
+    find = _cue_finder(numbers)
 
     def numbered(text: str) -> list[int]:
-        return sorted(numbers[cue] for cue in numbers.keys() & cues_of(text))
+        return [numbers[cue] for cue in find(text)]
 
     toxic = examples.where("toxic").select(map_texts(spark, F.col("restored"), numbered, "array<short>")).toArrow()[0]
     occurrences = np.array([*(row.examples for row in strongest), examples.count()])
@@ -86,10 +89,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     return ToxicityModel(characters, dict(zip(numbers, chances)), base_rate)
 
 
-def cues_of(restored: str) -> set[str]:
-    """The distinct words of a restored text, each closed by a full stop, and their stems."""
-    words = {word + "." for word in set(restored.split())}
-    return words.union(*({word[:length] for word in words} for length in STEM_LENGTHS))
+def cues_of(words: Iterable[str]) -> set[str]:
+    """The cues of distinct words: each 'word.', each 'stem', and 'stem+' for a stem that several of them begin with."""
+    closed = [word + "." for word in words]
+    stems = Counter([word[:length] for length in STEM_LENGTHS for word in closed if len(word) > length])
+    return {*closed, *stems, *(stem + "+" for stem, count in stems.items() if count > 1)}
+
+
+def _cue_finder(cues: Collection[str]) -> Callable[[str], list[str]]:
+    """A function that lists which of the cues a restored text has. It passes over words that begin like none."""
+    shortest = min(STEM_LENGTHS)
+    beginnings, cues = {cue.rstrip(".+")[:shortest] for cue in cues}, set(cues)
+    return lambda text: sorted(cues & cues_of({word for word in text.split() if word[:shortest] in beginnings}))
 
 
 def _noisy_or(toxic_count: int, example: np.ndarray, cue: np.ndarray, occurrences: np.ndarray) -> list[float]:

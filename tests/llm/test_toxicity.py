@@ -8,7 +8,7 @@ import pytest
 
 from lendwright.llm import plans
 from lendwright.llm.character_model import ALPHABET_SIZE, ORDER, SMOOTHING, fit_character_model
-from lendwright.llm.deobfuscation import Restorer, lattice
+from lendwright.llm.deobfuscation import decode, lattice
 from lendwright.llm.toxicity import fit_toxicity, restore_texts
 from lendwright.sources.schemas import small_frame
 from tests.llm.texts import documents, prose
@@ -48,7 +48,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
         steps = [(word[max(at + 1 - ORDER, 0) : at], word[at]) for word in padded for at in range(1, len(word))]
         return sum(cost for _, cost in path) + sum(itertools.starmap(model.characters.cost, steps))
 
-    _, cost = Restorer(model.characters).decode(lattice(token))
+    _, cost = decode(lattice(token), model.characters.read)
     assert cost == pytest.approx(min(map(total, itertools.product(*lattice(token)))))
 
 
