@@ -1,4 +1,8 @@
-"""Segmenting words into pieces relationally: the lattice is a join, and Viterbi is a fold over its edges."""
+"""Segmenting words into pieces relationally: the lattice is a join, and Viterbi is a fold over its edges.
+
+Costs are counted against spelling a word out character by character. So single characters are
+free steps between any two positions, and only longer pieces have to be listed as edges.
+"""
 
 from collections.abc import Callable
 
@@ -7,69 +11,91 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.llm.frames import array_constant, let
-from lendwright.llm.piece_model import ID_MARK, POSITION_UNIT, PieceModel
-
-# Stands for a character that is no piece, until that is spelled out in bytes.
-_NO_PIECE = POSITION_UNIT - 1
+from lendwright.llm.piece_model import ID_MARK, LENGTH_UNIT, POSITION_UNIT, RANK_UNIT, PieceModel
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Return each ``word`` with the ``ids`` of its best segmentation. Words are distinct, normalised and not empty.
+    """Return each ``word`` with the ``ids`` of its best segmentation.
 
-    The piece table is as large as the model's vocabulary, whatever the corpus, and is broadcast.
-    So if the words come partitioned by word, their edges are grouped without a shuffle.
+    Words are distinct and normalised, and have from one to a thousand characters. The piece table
+    is as large as the model's vocabulary, whatever the corpus, and is broadcast. So if the words
+    come partitioned by word, their edges are grouped without a shuffle.
     """
     table = model.piece_table()
     longest = pc.max(pc.utf8_length(table["piece"])).as_py()
     substrings = (
         words.selectExpr("word", "explode(sequence(1, length(word))) as end")
-        .selectExpr("*", f"explode(sequence(greatest(end - {longest}, 0), end - 1)) as start")
+        .selectExpr("*", f"explode(sequence(greatest(end - {longest}, 0), greatest(end - 2, 0))) as start")
         .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
     )
     pieces = F.broadcast(words.sparkSession.createDataFrame(table))
-    edges = substrings.join(pieces, "piece", "left").where("terms is not null or end - start = 1")
-    free_of_cost = array_constant([ID_MARK + _NO_PIECE] if model.is_bpe else [0, ID_MARK + _NO_PIECE], "long")
-    edge = F.struct("end", "start", F.coalesce("terms", free_of_cost).alias("terms"))
+    # The row of the first character keeps a word that has no edge.
+    edges = substrings.join(pieces, "piece", "left").where("terms is not null or end = 1")
+    edge = F.when(F.isnotnull("terms"), F.struct("end", "start", "terms"))
     lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    best = _best_path(F.col("edges"), _with_merges if model.is_bpe else _with_sum)
-    return lattices.select("word", _ids_on(best, F.col("word"), model.byte_ids).alias("ids"))
+    best = _best_path(F.col("edges"), F.length("word"), _with_merges if model.is_bpe else _with_sum)
+    return lattices.select("word", _ids_on(best, F.col("word"), model).alias("ids"))
 
 
-def _best_path(edges: Column, extended: Callable[[Column, Column, Column], Column]) -> Column:
+def _best_path(edges: Column, length: Column, extended: Callable[[Column, Column, Column], Column]) -> Column:
     """Fold the edges, sorted by their end, into the least path to each position, and take the last.
 
-    A path is one array, of cost terms followed by id terms, so arrays compare as their paths do.
+    A path is one array, of cost terms followed by piece terms, so arrays compare as their paths
+    do. Every path has an empty piece at the end of the word.
     """
 
     def step(best: Column, edge: Column) -> Column:
-        def relaxed(path: Column) -> Column:
-            return (
-                F.when(F.size(best) == edge["end"], F.concat(best, F.array(path)))
-                .when(path < best[edge["end"]], F.concat(F.slice(best, 1, edge["end"]), F.array(path)))
-                .otherwise(best)
-            )
-
-        return let(extended(best[edge["start"]], edge["terms"], edge["start"].cast("long") * POSITION_UNIT), relaxed)
+        latest, position = F.element_at(best, -1), edge["start"].cast("long") * POSITION_UNIT
+        path = extended(F.coalesce(F.get(best, edge["start"]), latest), edge["terms"], position)
+        skipped = F.array_repeat(latest, edge["end"] - F.size(best))
+        return _joined(F.slice(best, 1, edge["end"]), skipped, F.array(F.least(latest, path)))
 
-    return F.aggregate(edges, F.expr("array(array(0L))"), step, lambda best: F.element_at(best, -1))
+    empty_path = F.array(F.lit(0).cast("long"), ID_MARK + length.cast("long") * POSITION_UNIT)
+    return F.aggregate(edges, F.array(empty_path), step, lambda best: F.element_at(best, -1))
 
 
 def _with_merges(path: Column, terms: Column, position: Column) -> Column:
-    return F.sort_array(F.concat(path, F.transform(terms, lambda term: term + position)))
+    return F.sort_array(_joined(path, F.transform(terms, lambda term: term + position)))
 
 
 def _with_sum(path: Column, terms: Column, position: Column) -> Column:
-    return F.concat(F.array(path[0] + terms[0]), F.slice(path, 2, F.size(path)), F.array(terms[1] + position))
+    pieces = F.sort_array(F.array_append(F.slice(path, 2, F.size(path)), terms[1] + position))
+    return _joined(F.array(path[0] + terms[0]), pieces)
 
 
-def _ids_on(path: Column, word: Column, byte_ids: list[int]) -> Column:
-    """The ids that a path's terms hold, with the ids of its UTF-8 bytes for each character that is no piece."""
-    of_byte = array_constant(byte_ids, "int")
+def _ids_on(path: Column, word: Column, model: PieceModel) -> Column:
+    """The ids of a path's pieces and of the characters between them. One that is no piece is spelled in bytes."""
+    characters = model.character_ids
+    of_character, of_byte = (array_constant(ids, "int") for ids in (list(characters.values()), model.byte_ids))
 
-    def spelled(term: Column) -> Column:
-        number, position = (term % POSITION_UNIT).cast("int"), ((term - ID_MARK) / POSITION_UNIT).cast("int")
-        hex_bytes = F.regexp_extract_all(F.hex(F.substring(word, position + 1, 1)), F.lit(".."), 0)
+    def spelled(position: Column) -> Column:
+        character = F.substring(word, position + 1, 1)
+        place = F.instr(F.lit("".join(characters)), character)
+        hex_bytes = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
         in_bytes = F.transform(hex_bytes, lambda digits: of_byte[F.conv(digits, 16, 10).cast("int")])
-        return F.when(number != _NO_PIECE, F.array(number)).otherwise(in_bytes)
+        return F.when(place > 0, F.array(of_character[place - 1])).otherwise(in_bytes)
+
+    def with_gaps(terms: Column) -> Column:
+        def up_to(term: Column, number: Column) -> Column:
+            before = F.coalesce(F.get(terms, number - 1), F.lit(0))
+            start, gap_start = _position(term), _position(before) + _field(before, LENGTH_UNIT, POSITION_UNIT)
+            gap, own = F.flatten(F.transform(F.sequence(gap_start, start - 1), spelled)), _field(term, 1, LENGTH_UNIT)
+            return F.when(gap_start < start, _joined(gap, F.array(own))).otherwise(F.array(own))
+
+        return F.flatten(F.transform(terms, up_to))
+
+    ids = let(F.filter(path, lambda term: term >= ID_MARK), with_gaps)
+    return let(ids, lambda with_empty_piece: F.slice(with_empty_piece, 1, F.size(with_empty_piece) - 1))
+
+
+def _joined(*arrays: Column) -> Column:
+    """Inside a lambda, where Spark interprets expressions, this is several times faster than ``concat``."""
+    return F.flatten(F.array(*arrays))
+
+
+def _position(term: Column) -> Column:
+    return _field(term, POSITION_UNIT, RANK_UNIT)
+
 
-    return F.flatten(F.transform(F.filter(path, lambda term: term >= ID_MARK), spelled))
+def _field(term: Column, unit: int, next_unit: int) -> Column:
+    return F.shiftright(term.bitwiseAND(next_unit - 1), unit.bit_length() - 1).cast("int")

@@ -15,12 +15,15 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
 # A merge is coded as one number: its rank, then its position in the word, then its place among follow-up merges.
-# A piece on a path is coded as a greater one: the mark, then its position, then its id.
-POSITION_UNIT = 2**20
+# A piece on a path is coded as a greater one: the mark, then its position, its length and its id.
+LENGTH_UNIT = 2**20
+POSITION_UNIT = 2**30
 RANK_UNIT = 2**40
 ID_MARK = 2**62
 # Log probabilities are added as whole multiples of one part in this many.
 SCORE_STEPS = 2**32
+# How far below its least likely piece a unigram model puts a character that is no piece.
+UNKNOWN_PENALTY = 10
 
 _Piece = ModelProto.SentencePiece
 
@@ -63,17 +66,23 @@ class PieceModel:
         ids = {piece.piece: number for number, piece in enumerate(self._proto.pieces) if piece.type == _Piece.BYTE}
         return [ids[f"<0x{value:02X}>"] for value in range(256)]
 
+    @property
+    def character_ids(self) -> dict[str, int]:
+        """The pieces of one character, in the model's order, which has the commonest first."""
+        return {piece: number for piece, (number, _) in self._pieces.items() if len(piece) == 1}
+
     def piece_table(self) -> pa.Table:
-        """Every ``piece`` that an encoding can contain, with the ``terms`` that it adds to a path: cost, then id.
+        """Every longer ``piece`` that an encoding can contain, with its ``terms`` on a path: its cost, then itself.
 
-        A unigram piece costs its negative log probability. A BPE piece costs the merges that make
-        it: of all segmentations, BPE yields the one whose sorted merges come first in dictionary
-        order, since at every step it takes the best merge that any of them could take.
+        A unigram piece costs the log probability of its characters less its own. A BPE piece costs
+        the merges that make it: of all segmentations, BPE yields the one whose sorted merges come
+        first in dictionary order, since at every step it takes the best merge that any of them could take.
         """
         scores = {piece: score for piece, (_, score) in self._pieces.items()}
-        costs = _merge_costs(scores) if self.is_bpe else {p: [round(-scores[p] * SCORE_STEPS)] for p in scores}
-        terms = [[*cost, ID_MARK + self._pieces[piece][0]] for piece, cost in costs.items()]
-        return pa.table({"piece": list(costs), "terms": terms})
+        costs = _merge_costs(scores) if self.is_bpe else _unigram_costs(scores)
+        pieces = [piece for piece in costs if len(piece) > 1]
+        terms = [[*costs[piece], ID_MARK + len(piece) * LENGTH_UNIT + self._pieces[piece][0]] for piece in pieces]
+        return pa.table({"piece": pieces, "terms": terms})
 
     def words(self, texts: pa.Array) -> pa.ListArray:
         """Normalise texts and cut them between any two characters that no piece holds side by side."""
@@ -142,6 +151,12 @@ class PieceModel:
         return [text and self.prefix + text.replace(" ", SPACE_MARK) for text in texts]
 
 
+def _unigram_costs(scores: dict[str, float]) -> dict[str, list[int]]:
+    unknown = min(scores.values()) - UNKNOWN_PENALTY
+    spelled_out = {piece: sum(scores.get(character, unknown) for character in piece) for piece in scores}
+    return {piece: [round((spelled_out[piece] - score) * SCORE_STEPS)] for piece, score in scores.items()}
+
+
 def _merge_costs(scores: dict[str, float]) -> dict[str, list[int]]:
     """The coded merges that make each piece. A piece that BPE would never form from its own text is left out.
 

@@ -5,9 +5,9 @@ are never shuffled: a task lists the words of each block of its texts, and later
 segmentations from the shared folder. No dictionary is larger than one block's words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.llm.batches import locate, qualified, text_slices
-from lendwright.llm.frames import array_constant
+from lendwright.llm.frames import array_constant, let
 from lendwright.llm.piece_lattice import segment_words
 from lendwright.llm.piece_model import SPACE_MARK, PieceModel
 from lendwright.runtime import scratch_path, ship_package
@@ -28,6 +28,7 @@ from lendwright.runtime import scratch_path, ship_package
 BLOCK_BYTES = 32 * 2**20
 # The fold copies its state at every character, so its time grows with the square of a word's length.
 LATTICE_CHARACTERS = 256
+SLICES_PER_LOOKUP = 4
 
 _DICTIONARY = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
@@ -47,7 +48,8 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
         blocks = _Blocks(block_bytes)
         parts = (part for batch in batches for part in blocks.cut(batch[0]))
         for block, own in groupby(parts, itemgetter(0)):
-            words = pa.chunked_array([model.words(texts).values.unique() for _, texts in own]).unique()
+            words = [model.words(part).values.unique() for _, texts in own for part in text_slices(texts)]
+            words = pa.chunked_array(words).unique()
             words = words.filter(pc.less_equal(pc.utf8_length(words), LATTICE_CHARACTERS))
             yield pa.record_batch({"word": words, "block": np.full(len(words), block)})
 
@@ -63,7 +65,9 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
         blocks = _Blocks(block_bytes)
         dictionary = lru_cache(maxsize=1)(lambda block: _read_dictionary(f"{folder}/block={block}"))
         for batch in batches:
-            yield from (_look_up(texts, dictionary(block), model) for block, texts in blocks.cut(batch))
+            for block, texts in blocks.cut(batch):
+                for parts in batched(text_slices(texts), SLICES_PER_LOOKUP):
+                    yield from _look_up(parts, dictionary(block), model)
 
     # As a non-deterministic call it keeps later filters from changing which texts a task sees.
     return docs.withColumn("ids", ids_of.asNondeterministic()(text))
@@ -77,10 +81,12 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     space, so of all texts only those that contain it, or that the model normalises, change in a round trip.
     """
     surfaces = array_constant([surface.hex() for surface in model.surfaces()], "string")
-    unknown = F.lit(model.unknown_sign.encode().hex())
-    digits = F.array_join(F.transform("ids", lambda number: F.coalesce(F.get(surfaces, number), unknown)), "")
-    marked = F.regexp_replace(F.make_valid_utf8(F.unhex(digits).cast("string")), rf"\A{model.prefix}", "")
-    return rows.withColumn("decoded", F.replace(marked, F.lit(SPACE_MARK), F.lit(" ")))
+    unknown = model.unknown_sign.encode().hex()
+    digits = F.array_join(F.transform("ids", lambda number: F.get(surfaces, number)), "", unknown)
+    text = F.make_valid_utf8(F.unhex(digits).cast("string"))
+    if model.prefix:
+        text = let(text, lambda own: F.when(own.startswith(model.prefix), F.substr(own, F.lit(2))).otherwise(own))
+    return rows.withColumn("decoded", F.replace(text, F.lit(SPACE_MARK), F.lit(" ")))
 
 
 class _Blocks:
@@ -91,12 +97,12 @@ class _Blocks:
         self._first = TaskContext.get().partitionId() << 32
 
     def cut(self, texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-        """Small slices of the next texts, each with the number of its block."""
+        """The next texts by the number of their block."""
         sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
         blocks = (self._read + np.cumsum(sizes) - sizes) // self._block_bytes
         self._read += int(sizes.sum())
         for block, start, count in zip(*np.unique(blocks, return_index=True, return_counts=True)):
-            yield from ((self._first + int(block), part) for part in text_slices(texts.slice(start, count)))
+            yield self._first + int(block), texts.slice(start, count)
 
 
 def _read_dictionary(folder: str) -> pa.Table:
@@ -107,12 +113,15 @@ def _read_dictionary(folder: str) -> pa.Table:
     return pa.concat_tables([_DICTIONARY.empty_table(), *parts]).combine_chunks()
 
 
-def _look_up(texts: pa.Array, dictionary: pa.Table, model: PieceModel) -> pa.ListArray:
-    words = model.words(texts)
-    places, known = pc.index_in(words.values, dictionary["word"]), dictionary["ids"].combine_chunks()
+def _look_up(parts: Sequence[pa.Array], dictionary: pa.Table, model: PieceModel) -> Iterator[pa.ListArray]:
+    """The ids of each slice of texts. The slices share one hash table of the dictionary."""
+    worded = list(map(model.words, parts))
+    words = pa.concat_arrays([own.values for own in worded])
+    places, known = pc.index_in(words, dictionary["word"]), dictionary["ids"].combine_chunks()
     if places.null_count:
-        missing = words.values.filter(places.is_null()).unique()
-        places = pc.coalesce(places, pc.add(pc.index_in(words.values, missing), len(known)))
+        missing = words.filter(places.is_null()).unique()
+        places = pc.coalesce(places, pc.add(pc.index_in(words, missing), len(known)))
         known = pa.concat_arrays([known, model.encode_directly(missing)])
-    of_words = known.take(places)
-    return pa.ListArray.from_arrays(of_words.offsets.take(words.offsets), of_words.values, mask=texts.is_null())
+    for texts, own in zip(parts, worded):
+        of_words, places = known.take(places[: len(own.values)]), places[len(own.values) :]
+        yield pa.ListArray.from_arrays(of_words.offsets.take(own.offsets), of_words.values, mask=texts.is_null())
