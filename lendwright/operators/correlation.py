@@ -1,7 +1,8 @@
 """Pearson correlations of all pairs of columns, each over the rows where both are present.
 
 Every task reduces its rows to one set of moments per pair, and Spark pools those by pair. Moments
-are always taken around the means of the rows concerned, so large offsets cost no precision.
+are taken around the means of the rows concerned, and means are kept as distances from an origin
+among the column's own values, so large offsets cost no precision.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +19,7 @@ from lendwright.sources.schemas import small_frame
 CHUNK_ROWS = 2048
 
 # Each is a square matrix whose cell (a, b) describes column a over the rows that have a and b.
-MOMENTS = ("size", "mean", "squares", "products", "low", "high")
+MOMENTS = ("size", "mean", "squares", "products", "low", "high", "origin")
 PAIRS = {"pair_no": "bigint", "feature_a": "string", "feature_b": "string"}
 
 
@@ -30,6 +31,9 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     parts = rows.selectExpr(*(f"double({identifier(name)})" for name in names)).mapInArrow(_task_moments, schema)
 
     pair = "over (partition by pair_no)"
+    rebased = {
+        f"mean_{side}": F.expr(f"mean_{side} + (origin_{side} - max_by(origin_{side}, size_a) {pair})") for side in "ab"
+    }
     gaps = {
         f"gap_{side}": F.expr(f"mean_{side} - sum(size_a * mean_{side}) {pair} / sum(size_a) {pair}") for side in "ab"
     }
@@ -38,6 +42,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     varies = "min(low_a) < max(high_a) and min(low_b) < max(high_b)"
     pooled = (
         parts.where("size_a > 0")
+        .withColumns(rebased)
         .withColumns(gaps)
         .groupBy("pair_no")
         .agg(
@@ -54,26 +59,33 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    so_far = None
+    so_far, origin = None, np.nan
     for batch in batches:
         matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        if np.isnan(origin).any():
+            origin = np.where(np.isnan(origin), _middle_values(matrix), origin)
         for start in range(0, len(matrix), CHUNK_ROWS):
-            moments = _moments(matrix[start : start + CHUNK_ROWS])
+            moments = _moments(matrix[start : start + CHUNK_ROWS], origin)
             so_far = moments if so_far is None else _merged(so_far, moments)
     if so_far is not None:
         a, b = np.triu_indices(len(so_far[0]), 1)
         cells = {"pair_no": np.arange(len(a))}
-        for name, matrix in zip(MOMENTS, so_far):
+        for name, matrix in zip(MOMENTS, [*so_far, np.broadcast_to(origin[:, None], so_far[0].shape)]):
             cells |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
         yield pa.record_batch(cells)
 
 
-def _moments(matrix: np.ndarray) -> tuple[np.ndarray, ...]:
+def _middle_values(matrix: np.ndarray) -> np.ndarray:
+    """A median of each column, or NaN if it has no value."""
+    return np.sort(matrix, axis=0)[(~np.isnan(matrix)).sum(axis=0) // 2, np.arange(matrix.shape[1])]
+
+
+def _moments(matrix: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, ...]:
     """Rows with the same gaps form complete groups: take moments within, then between the groups."""
     packed = np.packbits(~np.isnan(matrix), axis=1)
     _, group, sizes = np.unique(packed.view(f"V{packed.shape[1]}").ravel(), return_inverse=True, return_counts=True)
     matrix, starts = matrix[np.argsort(group)], np.cumsum(sizes) - sizes
-    present, values = ~np.isnan(matrix[starts]), np.nan_to_num(matrix)
+    present, values = ~np.isnan(matrix[starts]), np.nan_to_num(matrix - origin)
     means = np.add.reduceat(values, starts) / sizes[:, None]
     inner = values - means.repeat(sizes, axis=0)
 
@@ -84,8 +96,8 @@ def _moments(matrix: np.ndarray) -> tuple[np.ndarray, ...]:
     gaps = (means[:, :, None] - mean) * both
     squares = np.add.reduceat(inner**2, starts).T @ present + np.einsum("g,gab,gab->ab", sizes, gaps, gaps)
     products = inner.T @ inner + np.einsum("g,gab,gba->ab", sizes, gaps, gaps)
-    low = np.where(both, np.minimum.reduceat(values, starts)[:, :, None], np.inf).min(axis=0)
-    high = np.where(both, np.maximum.reduceat(values, starts)[:, :, None], -np.inf).max(axis=0)
+    low = np.where(both, np.minimum.reduceat(matrix, starts)[:, :, None], np.inf).min(axis=0)
+    high = np.where(both, np.maximum.reduceat(matrix, starts)[:, :, None], -np.inf).max(axis=0)
     return size, mean, squares, products, low, high
 
 
