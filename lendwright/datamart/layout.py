@@ -33,6 +33,15 @@ TABLES = {
     "gold_feature_store": (FEATURE_STORE, BY_MONTH),
 }
 
+# Bronze keeps whatever is delivered. The other tables here carry further click measures and loan types.
+KEEP_FURTHER_COLUMNS = (
+    *(name for name in TABLES if name.startswith("bronze")),
+    "silver_clickstream",
+    "gold_financials",
+    "gold_click_features",
+    "gold_feature_store",
+)
+
 
 @dataclass(frozen=True)
 class Datamart:
@@ -53,7 +62,7 @@ class Datamart:
         return f"{self.root}/{name.replace('_', '/', 1)}"
 
     def table(self, name: str, schema: Schema, partition_by: tuple[str, ...] = ()) -> Table:
-        return Table(self.spark, self.path(name), schema, partition_by)
+        return Table(self.spark, self.path(name), schema, partition_by, name in KEEP_FURTHER_COLUMNS)
 
     def store(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Replace a table that takes its schema from its rows, and read it back."""

@@ -2,6 +2,7 @@
 
 A stage reads only the extracts or what earlier stages stored, and replaces what it writes. So
 any stage can be run alone, and a build that was stopped anywhere can simply be started again.
+An extract with a damaged record fails its stage and leaves the stored table as it was.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from lendwright.datamart.attributes import attribute_features, clean_attributes
-from lendwright.datamart.clickstream import clean_clickstream, customer_click_features
+from lendwright.datamart.clickstream import Activity, clean_clickstream, customer_click_features
 from lendwright.datamart.features import join_applications, join_feature_store
 from lendwright.datamart.financials import clean_financials, financial_features
 from lendwright.datamart.layout import TABLES, Datamart
@@ -24,20 +25,24 @@ from lendwright.datamart.ledger import (
     loan_dimension,
     loan_products,
 )
+from lendwright.operators.lineage import stash
 from lendwright.periods import CLICKSTREAM_MONTHS, LEDGER_MONTHS
 from lendwright.runtime import in_parallel
-from lendwright.sources.extracts import read_csv
-from lendwright.sources.schemas import EXTRACTS
+from lendwright.sources.extracts import MULTI_LINE_EXTRACTS, read_extract
 
 
 @dataclass(frozen=True)
 class Load:
-    """What to load. ``extracts_dir`` holds a file or folder ``<extract>.csv`` for each extract."""
+    """What to load. ``extracts_dir`` holds a file or folder ``<extract>.csv`` for each extract.
+
+    Only the extracts named in ``multi_line`` may have line breaks inside quotes.
+    """
 
     extracts_dir: str
     ledger_months: Sequence[date] = LEDGER_MONTHS
     clickstream_months: Sequence[date] = CLICKSTREAM_MONTHS
     rule: DefaultRule = DEFAULT_RULE
+    multi_line: Sequence[str] = MULTI_LINE_EXTRACTS
 
 
 def land_ledger(mart: Datamart, load: Load) -> dict[date, int]:
@@ -52,12 +57,12 @@ def land_clickstream(mart: Datamart, load: Load) -> dict[date, int]:
 
 def land_attributes(mart: Datamart, load: Load) -> int:
     """Store the whole attributes extract unchanged, and return its row count."""
-    return mart["bronze_attributes"].replace(_extract(mart, load, "customer_attributes"))
+    return mart["bronze_attributes"].replace(_checked_extract(mart, load, "customer_attributes"))
 
 
 def land_financials(mart: Datamart, load: Load) -> int:
     """Store the whole financials extract unchanged, and return its row count."""
-    return mart["bronze_financials"].replace(_extract(mart, load, "customer_financials"))
+    return mart["bronze_financials"].replace(_checked_extract(mart, load, "customer_financials"))
 
 
 def refine_ledger(mart: Datamart, load: Load) -> None:
@@ -104,7 +109,7 @@ def publish_features(mart: Datamart, load: Load) -> None:
         gold_loan_dimension=lambda: loans,
         gold_attributes=lambda: attribute_features(mart["silver_attributes"].read()),
         gold_financials=lambda: financial_features(mart["silver_financials"].read()),
-        gold_click_features=lambda: customer_click_features(clicks, loans, traffic=clicks),
+        gold_click_features=lambda: customer_click_features(Activity(clicks), loans),
     )
 
 
@@ -160,4 +165,9 @@ def table_sizes(mart: Datamart) -> DataFrame:
 
 
 def _extract(mart: Datamart, load: Load, name: str) -> DataFrame:
-    return read_csv(mart.spark, f"{load.extracts_dir}/{name}.csv", EXTRACTS[name])
+    return read_extract(mart.spark, load.extracts_dir, name, load.multi_line)
+
+
+def _checked_extract(mart: Datamart, load: Load, name: str) -> DataFrame:
+    """An extract that has been read to its end, so that a damaged record cannot cost the stored table."""
+    return stash(_extract(mart, load, name), name)

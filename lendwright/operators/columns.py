@@ -14,11 +14,11 @@ def enforce_types(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """Select the schema's columns with the schema's types; values that do not fit become null."""
     found = {name.lower(): kind for name, kind in rows.dtypes}
     converted = {
-        name: convert(name, found[name], kind)
+        name: convert(identifier(name), found[name], kind)
         for name, kind in schema.items()
         if found.get(name, kind) != kind
     }
-    return rows.withColumns(converted).selectExpr(*(f"{name} as {name}" for name in schema))
+    return rows.withColumns(converted).selectExpr(*(f"{name} as {name}" for name in map(identifier, schema)))
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

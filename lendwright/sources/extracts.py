@@ -1,9 +1,15 @@
 """Reading the lender's data: CSV extracts, Parquet copies of them, and files that keep arriving."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Collection
 
-from lendwright.sources import files
-from lendwright.sources.schemas import INPUT_TABLES, Schema, ddl
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from lendwright.functions.literals import identifier
+from lendwright.sources.schemas import CLICK_MEASURES, EXTRACTS, INPUT_TABLES, Schema, ddl
+
+log = logging.getLogger(__name__)
 
 # RFC 4180 with a header line: quotes are doubled and white space is significant.
 CSV_DIALECT = {
@@ -12,36 +18,69 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The extracts with free text, which may have line breaks inside quotes. The others have one record per line.
+MULTI_LINE_EXTRACTS = ("customer_attributes", "customer_financials")
+
+_STRICT_READING = {
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "columnPruning": False,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # Spark reads a quoted empty field as null unless nulls are given another spelling. This one is
+    # made of Unicode noncharacters and never appears in a file, where null stays an empty field.
+    "nullValue": "￿null￿",
+}
 
-# Spark reads a quoted empty field as null unless nulls are given another spelling. This one is
-# made of Unicode noncharacters and never appears in a file, where null stays an empty field.
-_NULL_SPELLING = "\uffffnull\uffff"
-
-LARGE_FILE_BYTES = 128 * 2**20
 FILES_PER_BATCH = 1000
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, **options) -> DataFrame:
-    """Read CSV files under a fixed schema, keeping text character for character.
+def read_extract(
+    spark: SparkSession, extracts_dir: str, name: str, multi_line: Collection[str] = MULTI_LINE_EXTRACTS
+) -> DataFrame:
+    """Read ``<extracts_dir>/<name>.csv`` in the dialect declared for it. Click measures may come and go."""
+    return read_csv(spark, f"{extracts_dir}/{name}.csv", EXTRACTS[name], name in multi_line, CLICK_MEASURES)
 
-    Columns are found by the names in the header, in any order and case; all files must have the
-    same header. An empty field is null, a quoted empty field is empty text, and a field that does
-    not fit its type is null. Large files are split over many tasks unless they hold quoted line
-    breaks; pass ``multiLine`` to skip the scan that finds this out.
-    """
-    options = CSV_DIALECT | {"nullValue": _NULL_SPELLING, "enforceSchema": False} | options
-    header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
-    if missing := [name for name in schema if name not in header]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    if "multiLine" not in options:
-        options["multiLine"] = files.mean_file_size(spark, path) < LARGE_FILE_BYTES or _has_quoted_breaks(spark, path)
-    as_delivered = {name: schema.get(name, "string") for name in header}
-    return spark.read.schema(ddl(as_delivered)).options(**options).csv(path).selectExpr(*schema)
 
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema, multi_line: bool = False, optional: Collection[str] = ()
+) -> DataFrame:
+    """Read CSV files as the schema's columns, followed by any further ones as text.
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Export rows as new CSV files that ``read_csv`` reads back unchanged."""
-    rows.write.options(**CSV_DIALECT).csv(path)
+    Columns are found by the names in the header, in any order and case; all files must have the
+    same header. Only ``optional`` columns may be missing, and are then null. Text is kept character
+    for character. An empty field is null, a quoted empty field is empty text, and a number that
+    does not fit its type is null. Lines end in LF or CRLF.
+
+    The job that reads a damaged record fails: one with a wrong number of fields, a stray quote or
+    an unreadable ``snapshot_date``. Files are split over tasks unless they are ``multi_line``.
+    """
+    # Left to itself, the multi-line reader would accept only the kind of line ending that it meets first.
+    options = CSV_DIALECT | _STRICT_READING | ({"multiLine": True, "lineSep": "\n"} if multi_line else {})
+    texts = spark.read.options(**options).csv(path)
+    header = [name.lower().removesuffix("\r") for name in texts.columns]
+    missing = [name for name in schema if name not in header]
+    if required := [name for name in missing if name not in optional]:
+        raise ValueError(f"{path} lacks the columns {', '.join(required)}")
+    if missing:
+        log.warning("%s lacks %s, which will be null", path, ", ".join(missing))
+    ends_in_return, texts = texts.columns[-1].endswith("\r"), texts.toDF(*header)
+    if ends_in_return:
+        last = identifier(header[-1])
+        texts = texts.withColumn(header[-1], F.expr(rf"regexp_replace(nullif({last}, '\r'), r'\r\z', '')"))
+    values = {name: f"try_cast({'null' if name in missing else name} as {kind})" for name, kind in schema.items()}
+    if "snapshot_date" in values:
+        failure = "raise_error('malformed CSV record with the snapshot_date ' || left(snapshot_date, 100))"
+        values["snapshot_date"] = f"coalesce({values['snapshot_date']}, if(snapshot_date > ' ', {failure}, null))"
+    further = (identifier(name) for name in header if name not in schema)
+    return texts.selectExpr(*(f"{value} as {name}" for name, value in values.items()), *further)
+
+
+def write_csv(rows: DataFrame, path: str) -> bool:
+    """Export rows as new CSV files that ``read_csv`` reads back unchanged. Returns whether they are multi-line."""
+    texts, written = [identifier(name) for name, kind in rows.dtypes if kind == "string"], Observation()
+    has_breaks = F.bool_or(F.concat_ws("", *texts).rlike(r"[\r\n]")).alias("has_breaks")
+    rows.observe(written, has_breaks).write.options(**CSV_DIALECT).csv(path)
+    return bool(written.get.get("has_breaks"))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,8 +92,3 @@ def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: i
     """Follow a folder in which Parquet files of one of the input tables keep arriving."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def _has_quoted_breaks(spark: SparkSession, path: str) -> bool:
-    """Quotes come in pairs, so a line with an odd number of them ends inside a field."""
-    return not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()

@@ -13,12 +13,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def mean_file_size(spark: SparkSession, path: str) -> float:
-    file_system, hadoop_path = _locate(spark, path)
-    summary = file_system.getContentSummary(hadoop_path)
-    return summary.getLength() / max(summary.getFileCount(), 1)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file, or '' if there is no such file."""
     file_system, hadoop_path = _locate(spark, path)
@@ -40,7 +34,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move whatever data files are left below one folder to the same places below another."""
+    file_system, source_path = _locate(spark, source)
+    child = spark._jvm.org.apache.hadoop.fs.Path
+
+    def move(folder, destination) -> None:
+        file_system.mkdirs(destination)
+        for entry in file_system.listStatus(folder):
+            path, name = entry.getPath(), entry.getPath().getName()
+            if entry.isDirectory():
+                move(path, child(destination, name))
+            elif name.startswith("part-") and not file_system.rename(path, child(destination, name)):
+                raise OSError(f"could not move {path} to {destination}")
+
+    if file_system.exists(source_path):
+        move(source_path, child(target))
+
+
 def discard_own_copy(spark: SparkSession, path: str) -> None:
-    """Remove a working copy that the caller has just written under a freshly generated name."""
+    """Remove a working copy that the caller has itself written in this run."""
     file_system, hadoop_path = _locate(spark, path)
     file_system.delete(hadoop_path, True)

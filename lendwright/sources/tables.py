@@ -1,14 +1,16 @@
 """Parquet tables and the ways in which jobs change them. Every replacement is safe to repeat."""
 
+import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lendwright.functions.literals import identifier
 from lendwright.operators.joins import splittable_join
 from lendwright.operators.lineage import measure
 from lendwright.periods import dated_on
@@ -19,47 +21,53 @@ log = logging.getLogger(__name__)
 
 BY_MONTH = ("snapshot_date",)
 
+# Texts that Spark reads back from a folder name as null. They get a mark that URL encoding never leaves.
+_READ_AS_NULL = "'', '__HIVE_DEFAULT_PARTITION__'"
+_MARK = "'~'"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with a fixed schema. It expects one writer at a time."""
+    """A folder of Parquet files. It expects one writer at a time.
+
+    It has the columns of its schema. If it ``keeps_further`` columns, it also has all others that
+    its rows came with; they are null for the rows that came without them.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     partition_by: tuple[str, ...] = ()
+    keeps_further: bool = False
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
-    def is_streamed(self) -> bool:
-        """Whether a stream's file sink owns the folder, so that readers see only the stream's files."""
-        return files.exists(self.spark, f"{self.path}/_spark_metadata")
-
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.path).selectExpr(*self.schema)
+        return self._read(self.path)
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else small_frame(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table and return its row count."""
+        """Replace the whole table and return its row count. The old rows go before the new ones are computed."""
         row_count = self._write(self._arranged(rows), self.path, "static", "count(*)") or 0
-        log.info("%s: %d rows, %d columns", self.path, row_count, len(self.schema))
+        log.info("%s: %d rows", self.path, row_count)
         return row_count
 
     def replace_months(self, rows: DataFrame, months: Sequence[date], clustered: bool = False) -> dict[date, int]:
         """Replace the given months with their share of ``rows`` and return each one's row count.
 
-        Other months stay as they are. All months are written by one job. A single month, or rows
-        that come ``clustered`` by month, are written as they come, which saves the shuffle. Where
-        months lie inside other partitions, only those that receive rows are replaced.
+        Other months stay as they are. All months are written by one job, and none changes if that
+        fails. A single month, or rows that come ``clustered`` by month, are written as they come,
+        which saves the shuffle. Where months lie inside other partitions, only those that receive
+        rows are replaced.
         """
         if not months:
             return {}
         self.recover()
         rows = rows.where(dated_on(months))
-        rows = rows.selectExpr(*self.schema) if clustered or len(months) == 1 else self._arranged(rows)
+        rows = self._selected(rows) if clustered or len(months) == 1 else self._arranged(rows)
         existed = self.exists()
         # This sketch counts exactly, since it has room for every month.
         tally = f"approx_top_k(snapshot_date, {len(months)}, {2 * len(months)})"
@@ -71,10 +79,25 @@ class Table:
         return row_counts
 
     def append(self, rows: DataFrame) -> None:
-        self._arranged(rows).write.partitionBy(*self.partition_by).parquet(self.path, mode="append")
+        self._write(self._arranged(rows), self.path, "append")
+
+    def append_once(self, rows: Callable[[], DataFrame], note: str, batch_id: int) -> None:
+        """Append the next batch of a sequence, or finish appending it if it is the one that ``note`` names.
+
+        The rows are saved beside the table and noted before their files move in. So after a stop
+        they are never computed again, and they may depend on what the table held before.
+        """
+        self.recover()
+        noted_id, _, copy = files.read_text(self.spark, note).partition(" ")
+        if is_new := noted_id != str(batch_id):
+            copy = self._save_beside(self._arranged(rows()), "append")
+            files.write_text(self.spark, note, f"{batch_id} {copy}")
+        files.move_data_files(self.spark, f"{self.path}/{copy}/rows", self.path)
+        if is_new:
+            files.discard_own_copy(self.spark, f"{self.path}/{copy}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into. The rows must not come from this table."""
+        """Replace the partitions that ``rows`` fall into. The rows must not come from those partitions."""
         self._write(self._arranged(rows), self.path, "dynamic")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -88,7 +111,7 @@ class Table:
         if changes["row_count"]:
             stored = self.read_or_empty().where(dated_on(changes["months"]))
             kept = splittable_join(stored, changes.lookup.select(*keys), keys, "left_anti")
-            self._rewrite_partitions(self._arranged(kept.unionByName(changes.rows)))
+            self._rewrite_partitions(self._arranged(kept.unionByName(changes.rows, allowMissingColumns=True)))
 
     def recover(self) -> None:
         """Finish an upsert that was stopped half-way. Call it before deriving anything from the table."""
@@ -100,6 +123,28 @@ class Table:
     def _pending_note(self) -> str:
         return f"{self.path}/_pending"
 
+    @property
+    def _columns_note(self) -> str:
+        """Lists the further columns, which spares readers a look into the footer of every file."""
+        return f"{self.path}/_further_columns"
+
+    @property
+    def _text_keys(self) -> list[str]:
+        return [name for name in self.partition_by if self.schema[name] == "string"]
+
+    def _noted_columns(self) -> Schema:
+        return json.loads(files.read_text(self.spark, self._columns_note) or "{}") if self.keeps_further else {}
+
+    def _further_columns(self, rows: DataFrame) -> Schema:
+        return {name: kind for name, kind in rows.dtypes if name not in self.schema} if self.keeps_further else {}
+
+    def _read(self, path: str) -> DataFrame:
+        """Texts are decoded from folder names by an expression, so filters on them still prune partitions."""
+        schema = {**self.schema, **self._noted_columns()}
+        decoded = {name: f"url_decode(replace({name}, {_MARK})) as {name}" for name in self._text_keys}
+        stored = self.spark.read.schema(ddl(schema)).parquet(path)
+        return stored.selectExpr(*(decoded.get(name, identifier(name)) for name in schema))
+
     def _rewrite_partitions(self, rows: DataFrame) -> None:
         """Replace partitions with rows that were derived from their own current content.
 
@@ -107,20 +152,27 @@ class Table:
         So the new rows are first saved beside the table and noted as pending; after a stop,
         ``recover`` publishes them again.
         """
-        copy = f"_rewrite-{uuid.uuid4().hex}"
-        self._write(rows, f"{self.path}/{copy}/rows", "static")
+        copy = self._save_beside(rows, "rewrite")
         files.write_text(self.spark, self._pending_note, copy)
         self._publish(copy)
         files.discard_own_copy(self.spark, f"{self.path}/{copy}")
 
+    def _save_beside(self, rows: DataFrame, purpose: str) -> str:
+        """Write rows to a new folder that readers of the table skip, and return its name."""
+        copy = f"_{purpose}-{uuid.uuid4().hex}"
+        self._write(rows, f"{self.path}/{copy}/rows", "append")
+        return copy
+
     def _publish(self, copy: str) -> None:
-        saved = self.spark.read.schema(ddl(self.schema)).parquet(f"{self.path}/{copy}/rows")
-        self._write(saved, self.path, "dynamic")
+        self._write(self._read(f"{self.path}/{copy}/rows"), self.path, "dynamic")
         files.write_text(self.spark, self._pending_note, "")
 
+    def _selected(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*map(identifier, [*self.schema, *self._further_columns(rows)]))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; adaptive execution splits those that are too large."""
-        rows = rows.selectExpr(*self.schema)
+        rows = self._selected(rows)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _empty_month(self, month: date) -> None:
@@ -129,13 +181,22 @@ class Table:
         if files.exists(self.spark, folder):
             small_frame(self.spark, [], self.schema).drop("snapshot_date").write.parquet(folder, mode="overwrite")
 
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str, aggregate: str | None = None):
-        """Write the rows and return the aggregate over them; None if Spark saw that there are no rows."""
-        if self.is_streamed():
-            raise ValueError(f"{self.path} is written by a stream; readers would not see rows from a batch job")
+    def _write(self, rows: DataFrame, path: str, mode: str, aggregate: str | None = None):
+        """Write the rows and return the aggregate over them; None if Spark saw that there are no rows.
+
+        The mode is 'append', or else a 'static' or 'dynamic' overwrite of partitions.
+        """
         observation = Observation()
         if aggregate:
             rows = rows.observe(observation, F.expr(f"{aggregate} as result"))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(path)
+        for name in self._text_keys:
+            rows = rows.withColumn(name, F.expr(f"if({name} in ({_READ_AS_NULL}), {_MARK}, '') || url_encode({name})"))
+        writer = rows.write.partitionBy(*self.partition_by)
+        if mode == "append":
+            writer.parquet(path, mode="append")
+        else:
+            writer.option("partitionOverwriteMode", mode).parquet(path, mode="overwrite")
+        noted = self._noted_columns()
+        if (columns := noted | self._further_columns(rows)) != noted:
+            files.write_text(self.spark, self._columns_note, json.dumps(columns))
         return observation.get.get("result") if aggregate else None

@@ -56,6 +56,7 @@ def sql(data_dir) -> Sql:
 
 @pytest.fixture(scope="session")
 def extracts_dir(data, tmp_path_factory) -> str:
+    """Odd ids hold line breaks, so all four extracts have to be declared multi-line."""
     folder = tmp_path_factory.mktemp("extracts")
     for name in EXTRACTS:
         write_csv(data[name], f"{folder}/{name}.csv")

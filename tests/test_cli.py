@@ -9,6 +9,7 @@ from lendwright.datamart.layout import Datamart
 from lendwright.monitoring.metrics import metrics_table
 from lendwright.scoring.bank import ModelBank
 from lendwright.scoring.predictions import PredictionStore
+from lendwright.sources.schemas import EXTRACTS
 from tests.support import assert_metrics, assert_same_rows, data_files, monthly_metrics_of, pandas_of
 
 
@@ -22,7 +23,7 @@ def assert_all_scores_are_monitored(mart: Datamart) -> None:
 
 
 def test_a_whole_run_and_a_second_one_that_trains_nothing(mart, extracts_dir, capsys):
-    command(mart, "run", "--extracts", extracts_dir, "--draws", "2")
+    command(mart, "run", "--extracts", extracts_dir, "--multi-line", *EXTRACTS, "--draws", "2")
     assert_all_scores_are_monitored(mart)
     metrics = metrics_table(mart).read().toArrow()
     out_of_time = metrics.to_pandas().set_index("snapshot_date").sort_index()[date(2024, 4, 1) : date(2024, 8, 1)]
@@ -30,7 +31,7 @@ def test_a_whole_run_and_a_second_one_that_trains_nothing(mart, extracts_dir, ca
     assert out_of_time.roc_auc.mean() >= 0.70
 
     written = data_files(mart.root)
-    command(mart, "run", "--extracts", extracts_dir, "--draws", "2")
+    command(mart, "run", "--extracts", extracts_dir, "--multi-line", *EXTRACTS, "--draws", "2")
     assert all(file.startswith("gold/model_metrics") for file in written ^ data_files(mart.root))
     assert_same_rows(metrics_table(mart).read(), metrics)
 
@@ -39,7 +40,7 @@ def test_a_whole_run_and_a_second_one_that_trains_nothing(mart, extracts_dir, ca
 
 
 def test_single_steps_with_delivered_models(spark, mart, sql, data_dir, extracts_dir, tmp_path):
-    command(mart, "build", "--extracts", extracts_dir)
+    command(mart, "build", "--extracts", extracts_dir, "--multi-line", *EXTRACTS)
     command(mart, "adopt", "--data", data_dir)
     command(mart, "score", "--snapshot-date", "2024-09-01", "--model", ModelBank(mart).load()[1].model_name)
     assert PredictionStore(mart).read().select("model_name").distinct().count() == 1

@@ -1,5 +1,6 @@
 """Building the stored datamart from CSV extracts, and correcting its ledger."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,6 +11,7 @@ from lendwright.datamart.corrections import corrected_ledger, merge_corrections,
 from lendwright.datamart.layout import TABLES, Datamart
 from lendwright.datamart.ledger import SILVER_LEDGER, derive_arrears, label_loans
 from lendwright.datamart.stages import Load, build_datamart, run_stages, table_sizes
+from lendwright.sources.schemas import EXTRACTS
 from tests.support import Stop, assert_same_rows, data_files
 
 # The SQL that states a table's rows, where it has another name than the table.
@@ -27,7 +29,12 @@ MONTH = date(2024, 3, 1)
 
 
 @pytest.fixture(scope="module")
-def built(spark, extracts_dir, tmp_path_factory) -> Datamart:
+def load(extracts_dir) -> Load:
+    return Load(extracts_dir, multi_line=list(EXTRACTS))
+
+
+@pytest.fixture(scope="module")
+def built(spark, load, tmp_path_factory) -> Datamart:
     """A datamart whose first build was stopped in a silver stage."""
 
     def stop(mart, load):
@@ -36,8 +43,8 @@ def built(spark, extracts_dir, tmp_path_factory) -> Datamart:
     mart = Datamart(spark, str(tmp_path_factory.mktemp("datamart")))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         patch.setitem(stages.STAGES, "silver_financials", stop)
-        build_datamart(mart, Load(extracts_dir))
-    build_datamart(mart, Load(extracts_dir))
+        build_datamart(mart, load)
+    build_datamart(mart, load)
     return mart
 
 
@@ -62,16 +69,16 @@ def test_table_sizes(built, sql):
     assert set(table_sizes(built).collect()) == expected
 
 
-def test_loading_one_month_again_touches_no_other(built, sql, extracts_dir):
-    one_month = Load(extracts_dir, ledger_months=[MONTH])
+def test_loading_one_month_again_touches_no_other(built, sql, load):
+    one_month = replace(load, ledger_months=[MONTH])
     assert rewritten_folders(built, lambda: run_stages(built, one_month, *LEDGER_STAGES)) == {f"snapshot_date={MONTH}"}
     for name in ("gold_label_store", "silver_loan_dimension"):
         assert_same_rows(built[name].read(), sql[name])
 
 
-def test_an_unknown_stage_is_rejected_before_anything_runs(mart, extracts_dir):
+def test_an_unknown_stage_is_rejected_before_anything_runs(mart, load):
     with pytest.raises(ValueError, match="no stage 'platinum'"):
-        run_stages(mart, Load(extracts_dir), "bronze_ledger", "platinum")
+        run_stages(mart, load, "bronze_ledger", "platinum")
     assert not mart["bronze_ledger"].exists()
 
 
@@ -83,8 +90,8 @@ def test_deliveries_may_come_in_any_order_and_twice(mart, data, sql, valid_lines
     assert not rewritten_folders(mart, lambda: merge_corrections(mart, valid_lines))
 
 
-def test_a_refresh_rewrites_only_changed_months_and_equals_a_rebuild(mart, extracts_dir, valid_lines):
-    run_stages(mart, Load(extracts_dir), *LEDGER_STAGES)
+def test_a_refresh_rewrites_only_changed_months_and_equals_a_rebuild(mart, load, valid_lines):
+    run_stages(mart, load, *LEDGER_STAGES)
     lines = valid_lines.where(F.col("snapshot_date") == MONTH)
     assert rewritten_folders(mart, lambda: refresh_labels(mart, lines)) == {f"snapshot_date={MONTH}"}
     rebuilt = derive_arrears(mart["bronze_ledger"].read())

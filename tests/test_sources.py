@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from lendwright.sources import extracts
-from lendwright.sources.extracts import read_csv, write_csv
+from lendwright.datamart.stages import Load, run_stages
+from lendwright.sources import files
+from lendwright.sources.extracts import read_csv, read_extract, write_csv
 from lendwright.sources.schemas import EXTRACTS, small_frame
 from lendwright.sources.tables import BY_MONTH, Table
-from tests.support import FEBRUARY, JANUARY, MARCH, Stop, assert_same_rows, data_files
+from tests.support import FEBRUARY, JANUARY, MARCH, Stop, assert_same_rows, data_files, executed_plan
 
 NOTES = {"key": "int", "note": "string", "snapshot_date": "date"}
 STORED = [(1, "old", JANUARY), (1, "old", FEBRUARY), (1, "copy", FEBRUARY), (2, "old", FEBRUARY)]
@@ -22,10 +23,48 @@ def table(spark, tmp_path) -> Table:
 
 
 @pytest.mark.parametrize("name", EXTRACTS)
-@pytest.mark.parametrize("large_file_bytes", [extracts.LARGE_FILE_BYTES, 0])
-def test_extracts_come_back_character_for_character(spark, sql, extracts_dir, monkeypatch, name, large_file_bytes):
-    monkeypatch.setattr(extracts, "LARGE_FILE_BYTES", large_file_bytes)
-    assert_same_rows(read_csv(spark, f"{extracts_dir}/{name}.csv", EXTRACTS[name]), sql[name])
+def test_extracts_come_back_character_for_character(spark, sql, extracts_dir, name):
+    assert_same_rows(read_extract(spark, extracts_dir, name, multi_line=EXTRACTS), sql[name])
+
+
+@pytest.mark.parametrize("name", ["loan_ledger", "clickstream"])
+def test_the_large_extracts_are_split_over_tasks(spark, data, tmp_path, settings, name):
+    one_per_line = data[name].where(r"not contains(concat_ws('', *), '\n')")
+    assert not write_csv(one_per_line, f"{tmp_path}/{name}.csv")
+    settings({"spark.sql.files.maxPartitionBytes": "64k"})
+    rows = read_extract(spark, str(tmp_path), name)
+    assert rows.rdd.getNumPartitions() > 10 * len(rows.inputFiles())
+    assert_same_rows(rows, one_per_line)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("endings", [("\r\n", "\n"), ("\n", "\r\n")], ids=["crlf first", "lf first"])
+def test_mixed_line_endings_lose_no_row(spark, tmp_path, multi_line, endings):
+    lines = [",".join(NOTES), *(f'{key},"a, b",2023-01-01' for key in range(300))]
+    (tmp_path / "notes.csv").write_bytes("".join(line + endings[at > 100] for at, line in enumerate(lines)).encode())
+    assert read_csv(spark, str(tmp_path), NOTES, multi_line).collect() == [(key, "a, b", JANUARY) for key in range(300)]
+
+
+@pytest.mark.parametrize(
+    ("stage", "name"), [("bronze_ledger", "loan_ledger"), ("bronze_attributes", "customer_attributes")]
+)
+@pytest.mark.parametrize("damage", ['"{},2023-02-01', "{}", "{},1,2023-02-01", "{},February"])
+def test_a_damaged_record_fails_the_load_and_leaves_the_stored_rows(mart, tmp_path, stage, name, damage):
+    ones = ",".join("1" * (len(EXTRACTS[name]) - 1))
+    lines = [",".join(EXTRACTS[name]), *(f"{ones},{month}" for month in (JANUARY, FEBRUARY, MARCH) for _ in range(9))]
+    (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    run_stages(mart, Load(str(tmp_path)), stage)
+    stored, lines[12] = data_files(mart[stage].path), damage.format(ones)
+    (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    with pytest.raises(Exception, match="(?i)malformed"):
+        run_stages(mart, Load(str(tmp_path)), stage)
+    assert data_files(mart[stage].path) == stored and mart[stage].read().count() == 27
+
+
+def test_a_carriage_return_is_no_part_of_the_last_field(spark, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b'key,note\r\n1,plain\r\n2,"two\r\nlines"\r\n3,\r\n4,""\r\n')
+    rows = read_csv(spark, str(tmp_path), {"key": "int", "note": "string"}, multi_line=True)
+    assert rows.collect() == [(1, "plain"), (2, "two\r\nlines"), (3, None), (4, "")]
 
 
 def test_awkward_text_survives_in_any_column(spark, tmp_path):
@@ -33,13 +72,13 @@ def test_awkward_text_survives_in_any_column(spark, tmp_path):
     # Deliberately corrupt text, made up for the test.
     texts = ["", " ", '""', '\\"', "#", "a\rb", "a\r\nb", "\n", "\ufeffa", "\x00", "x" * 100_000, None]
     rows = small_frame(spark, [(first, last) for first in texts for last in texts], schema)
-    write_csv(rows, str(tmp_path / "texts"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "texts"), schema), rows)
+    assert write_csv(rows, str(tmp_path / "texts"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "texts"), schema, multi_line=True), rows)
 
 
 def test_columns_are_found_by_name_and_a_misfit_field_is_null(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("Note,Extra,Key,Snapshot_Date\nkept,x,seven,2023-01-01\n,,7,\n")
-    assert read_csv(spark, str(tmp_path), NOTES).collect() == [(None, "kept", JANUARY), (7, None, None)]
+    assert read_csv(spark, str(tmp_path), NOTES).collect() == [(None, "kept", JANUARY, "x"), (7, None, None, None)]
 
 
 def test_missing_or_shifted_columns_fail(spark, tmp_path):
@@ -94,3 +133,33 @@ def test_a_reload_is_not_undone_by_an_earlier_stopped_upsert(spark, table, monke
     table.replace_months(small_frame(spark, [(9, "reloaded", FEBRUARY)], NOTES), [FEBRUARY])
     table.recover()
     assert sorted(table.read().collect()) == [STORED[0], (9, "reloaded", FEBRUARY)]
+
+
+def test_a_batch_is_appended_once_wherever_it_was_stopped(spark, table, tmp_path, monkeypatch):
+    def move_one_month_and_stop(spark, source, target):
+        move(spark, f"{source}/snapshot_date={MARCH}", f"{target}/snapshot_date={MARCH}")
+        raise Stop
+
+    new, note, move = [(7, "new", FEBRUARY), (7, "new", MARCH)], str(tmp_path / "note"), files.move_data_files
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "move_data_files", move_one_month_and_stop)
+        table.append_once(lambda: small_frame(spark, new, NOTES), note, 0)
+    for batch_id, batches in [(0, 1), (0, 1), (1, 2), (1, 2)]:
+        table.append_once(lambda: small_frame(spark, new, NOTES), note, batch_id)
+        assert sorted(table.read().collect()) == sorted(STORED + batches * new)
+
+
+def test_further_columns_survive_other_loads_and_upserts(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "notes"), NOTES, BY_MONTH, keeps_further=True)
+    table.replace(small_frame(spark, STORED[2:], NOTES).selectExpr("*", "key as `odd. name`"))
+    table.replace_months(small_frame(spark, STORED, NOTES), [JANUARY])
+    table.upsert(small_frame(spark, [(1, "new", FEBRUARY)], NOTES), ["key", "snapshot_date"])
+    assert sorted(table.read().collect()) == [(1, "new", FEBRUARY, None), (*STORED[0], None), (*STORED[3], 2)]
+
+
+def test_any_text_can_name_a_partition_and_still_prunes(spark, tmp_path):
+    texts = ["", "~", " ", "a/b=c", "%41+", "007", "__HIVE_DEFAULT_PARTITION__", "é", None]
+    table = Table(spark, str(tmp_path / "notes"), NOTES, ("note",))
+    table.replace(rows := small_frame(spark, [(1, text, JANUARY) for text in texts], NOTES))
+    assert_same_rows(table.read(), rows)
+    assert "PartitionFilters: []" not in executed_plan(table.read().where("note = ''"))
