@@ -1,61 +1,106 @@
 """Web activity: duplicates removed, then averaged over the months before a loan starts.
 
-Loans are counted per customer and month beforehand, so that joining them multiplies a row by at
-most the length of the calendar, however many loans its customer has. Shared and automated accounts
-hold a large part of this table, so the join is salted unless those counts can be broadcast.
+Every column whose name starts with ``fe_`` is a measure. Loans are counted per customer and month
+beforehand, so that joining them multiplies a row by at most the length of the calendar, however
+many loans its customer has.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwright.functions.literals import identifier
 from lendwright.functions.loans import borrower_of
 from lendwright.operators.columns import enforce_types
-from lendwright.operators.joins import balanced_join, splittable_join
+from lendwright.operators.joins import find_hot_keys, salted_join, splittable_join
+from lendwright.operators.lineage import measure
 from lendwright.sources.schemas import CLICK_MEASURES, CLICKSTREAM
 
-CLICK_MEANS = tuple(f"{measure}_mean" for measure in CLICK_MEASURES)
+MEASURE_PREFIX = "fe_"
+CLICK_MEANS = tuple(f"{name}_mean" for name in CLICK_MEASURES)
 CLICK_FEATURES = {"customer_id": "string", **dict.fromkeys(CLICK_MEANS, "double"), "clickstream_days": "bigint"}
 
 
+def measure_columns(rows: DataFrame) -> list[str]:
+    """The measures of a clickstream, or their means in a table of features."""
+    return [name for name in map(str.lower, rows.columns) if name.startswith(MEASURE_PREFIX)]
+
+
 def clean_clickstream(clickstream: DataFrame) -> DataFrame:
-    """The silver clickstream: typed rows without exact duplicates. Also works on streams.
+    """The silver clickstream: rows with integer measures and without exact duplicates.
 
-    The measures are compared as one array, which takes little more than half the bytes of twenty
-    columns in shuffles and in streaming state.
+    The measures are compared as one array, which takes little more than half the bytes of
+    separate columns in a shuffle.
     """
-    keys = [name for name in CLICKSTREAM if name not in CLICK_MEASURES]
-    packed = enforce_types(clickstream, CLICKSTREAM).selectExpr(*keys, f"array({', '.join(CLICK_MEASURES)}) as packed")
-    unpacked = (f"get(packed, {place}) as {name}" for place, name in enumerate(CLICK_MEASURES))
+    keys, measures = [name for name in CLICKSTREAM if name not in CLICK_MEASURES], measure_columns(clickstream)
+    typed = enforce_types(clickstream, {name: CLICKSTREAM.get(name, "int") for name in keys + measures})
+    packed = typed.selectExpr(*keys, f"array({', '.join(map(identifier, measures))}) as packed")
+    unpacked = (f"get(packed, {place}) as {identifier(name)}" for place, name in enumerate(measures))
     return packed.dropDuplicates().selectExpr(*keys, *unpacked)
 
 
-def customer_click_features(clicks: DataFrame, loans: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Each customer's mean activity, a month counting once for every loan that started after it.
+@dataclass(frozen=True)
+class Activity:
+    """Clickstream rows that are dated on firsts of months: silver ones, or ``raw`` ones to be cleaned on the way."""
 
-    ``clicks`` are silver rows, dated on firsts of months, and may be a stream. ``traffic`` is a
-    stored clickstream table from which the busy accounts can be learnt.
-    """
-    starts = _loan_starts(loans).groupBy("customer_id", "last_month").agg(F.expr("count(*) as loans"))
-    means = (
-        F.expr(f"sum(double({measure}) * loans) / sum(if({measure} is null, null, loans)) as {mean}")
-        for measure, mean in zip(CLICK_MEASURES, CLICK_MEANS)
-    )
-    history = _history(clicks, starts, traffic)
-    return history.groupBy("customer_id").agg(*means, F.expr("sum(loans) as clickstream_days"))
+    rows: DataFrame
+    raw: bool = False
+
+    def summarise(self, starts: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+        """Pair the silver rows with their customer's ``starts`` whose ``last_month`` they do not exceed, and aggregate.
+
+        The keys include the customer. The clickstream is shuffled once: if the starts are too many
+        to broadcast, cleaning, join and aggregation share one partitioning by customer. Only
+        shared and automated accounts, which no single task could take, go a salted way.
+        """
+        silver, known = clean_clickstream if self.raw else lambda rows: rows, measure(starts)
+        if known.is_small:
+            parts = [silver(self.rows).join(known.lookup, "customer_id")]
+        else:
+            hot = find_hot_keys(self.rows, "customer_id")
+            ordinary = self.rows.where(~F.col("customer_id").isin(*hot)).repartition("customer_id")
+            parts = [silver(ordinary).join(known.rows.hint("merge"), "customer_id")]
+            if hot:
+                parts.append(salted_join(silver(self.rows), known.rows, "customer_id", hot))
+        histories = (part.where("snapshot_date <= last_month").groupBy(*keys) for part in parts)
+        return reduce(DataFrame.unionByName, (history.agg(*map(F.expr, aggregates)) for history in histories))
+
+    def weighted_means(self, starts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The mean of each measure and ``clickstream_days``, a row counting once for each of a start's ``loans``."""
+        means = (
+            f"{' / '.join(weighted_sums(name))} as {identifier(f'{name}_mean')}" for name in measure_columns(self.rows)
+        )
+        return self.summarise(starts, keys, *means, "sum(loans) as clickstream_days")
 
 
-def click_features_per_loan(clicks: DataFrame, loans: DataFrame, traffic: DataFrame) -> DataFrame:
+def weighted_sums(name: str) -> tuple[str, str]:
+    """The numerator and the denominator of a measure's mean; both are null if it has no value."""
+    return f"sum(double({identifier(name)}) * loans)", f"sum(if({identifier(name)} is null, null, loans))"
+
+
+def customer_click_features(activity: Activity, loans: DataFrame) -> DataFrame:
+    """Each customer's mean activity, a month counting once for every loan that started after it."""
+    return activity.weighted_means(count_starts(loans), ["customer_id"])
+
+
+def click_features_per_loan(activity: Activity, loans: DataFrame) -> DataFrame:
     """Mean activity before each loan's own start, so that nothing later leaks into an earlier loan."""
-    keys = ["customer_id", "last_month"]
-    dated = _loan_starts(loans)
-    means = (F.expr(f"avg({measure}) as {mean}") for measure, mean in zip(CLICK_MEASURES, CLICK_MEANS))
-    history = _history(clicks, dated.select(*keys).distinct(), traffic)
-    features = history.groupBy(*keys).agg(*means, F.expr("count(*) as clickstream_days"))
+    keys, dated = ["customer_id", "last_month"], _loan_starts(loans)
+    features = activity.weighted_means(dated.selectExpr(*keys, "1L as loans").distinct(), keys)
+    means = map(identifier, measure_columns(features))
     return splittable_join(dated, features, keys, "left").selectExpr(
-        "loan_id", "loan_start_date", "customer_id", *CLICK_MEANS, "coalesce(clickstream_days, 0) as clickstream_days"
+        "loan_id", "loan_start_date", "customer_id", *means, "coalesce(clickstream_days, 0) as clickstream_days"
     )
 
 
+def count_starts(loans: DataFrame, *by: str) -> DataFrame:
+    """The number of ``loans`` per customer and ``last_month``, the last first of month before the start."""
+    return _loan_starts(loans).groupBy("customer_id", "last_month", *by).agg(F.expr("count(*) as loans"))
+
+
 def first_loans(loans: DataFrame) -> DataFrame:
     """Each customer's earliest loan, for features that describe them before they ever borrowed."""
     earliest = _loan_starts(loans).groupBy("customer_id").agg(F.expr("min(struct(loan_start_date, loan_id)) as loan"))
@@ -78,11 +123,7 @@ def mark_history(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _loan_starts(loans: DataFrame) -> DataFrame:
-    """Dated loans with their borrower and ``last_month``, the last first of month before the start."""
+    """Dated loans with their borrower and ``last_month``."""
     return loans.where("loan_start_date is not null").withColumns(
         {"customer_id": borrower_of("loan_id"), "last_month": F.expr("trunc(date_sub(loan_start_date, 1), 'month')")}
     )
-
-
-def _history(clicks: DataFrame, starts: DataFrame, traffic: DataFrame) -> DataFrame:
-    return balanced_join(clicks, starts, ["customer_id"], traffic).where("snapshot_date <= last_month")

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.datamart.attributes import GOLD_ATTRIBUTES
-from lendwright.datamart.clickstream import CLICK_FEATURES
+from lendwright.datamart.clickstream import CLICK_FEATURES, measure_columns
 from lendwright.datamart.financials import GOLD_FINANCIALS
-from lendwright.operators.joins import outer_join, splittable_join
+from lendwright.datamart.loan_types import FURTHER_COUNTS, TYPE_PREFIX, further_count
+from lendwright.functions.literals import identifier
+from lendwright.operators.joins import balanced_join, splittable_join
 
 APPLICATION = ("customer_id", "snapshot_date")
 FEATURE_STORE = GOLD_ATTRIBUTES | GOLD_FINANCIALS | CLICK_FEATURES | {"has_clickstream": "int"}
@@ -30,12 +32,13 @@ def join_applications(attributes: DataFrame, financials: DataFrame, keep_unfinan
 
     Attributes without financials are left out unless ``keep_unfinanced`` is set.
     """
-    return outer_join(financials, attributes, APPLICATION, "full" if keep_unfinanced else "left")
+    return balanced_join(financials, attributes, APPLICATION, "full" if keep_unfinanced else "left")
 
 
 def join_feature_store(applications: DataFrame, click_features: DataFrame) -> DataFrame:
     """The feature store, from ``join_applications`` and the gold click features."""
-    return with_click_features(applications, click_features).selectExpr(*FEATURE_STORE)
+    store = with_click_features(applications, click_features)
+    return store.selectExpr(*FEATURE_STORE, *map(identifier, further_columns(store)))
 
 
 def with_click_features(applications: DataFrame, click_features: DataFrame) -> DataFrame:
@@ -51,3 +54,23 @@ def with_click_features(applications: DataFrame, click_features: DataFrame) -> D
 def with_calendar_features(store: DataFrame) -> DataFrame:
     """Add the year, month and quarter of each application."""
     return store.withColumns({name: F.expr(formula) for name, formula in CALENDAR_FEATURES.items()})
+
+
+def further_columns(store: DataFrame) -> list[str]:
+    """The columns that hold more than the standard features: further click means, and the map of loan types."""
+    means = sorted(name for name in measure_columns(store) if name not in FEATURE_STORE)
+    return [*means, FURTHER_COUNTS] if FURTHER_COUNTS in store.columns else means
+
+
+def further_features(store: DataFrame) -> tuple[str, ...]:
+    """The names of the numeric features in those columns: each mean, and each loan type that any row mentions."""
+    columns = further_columns(store)
+    if FURTHER_COUNTS not in columns:
+        return tuple(columns)
+    types = store.select(F.explode(F.map_keys(FURTHER_COUNTS))).distinct().toArrow()[0].to_pylist()
+    return (*columns[:-1], *(TYPE_PREFIX + name for name in sorted(types)))
+
+
+def feature_value(name: str) -> str:
+    """A standard or further feature of a store row, in SQL."""
+    return further_count(name.removeprefix(TYPE_PREFIX)) if name.startswith(TYPE_PREFIX) else identifier(name)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.datamart.fences import Fences, exact_fences
-from lendwright.datamart.loan_types import COUNT_COLUMNS, with_loan_counts
+from lendwright.datamart.loan_types import COUNT_COLUMNS, FURTHER_COUNTS, with_loan_counts
 from lendwright.functions.cleaning import or_unknown, unless_placeholder, within
 from lendwright.functions.parsing import convert, duration_in_years, payment_behaviour_parts, strip_underscores
 from lendwright.operators.columns import enforce_types, spread
@@ -35,7 +35,7 @@ CLEAN_FINANCIALS = {
     "spending_behaviour": "string",
     "payments_size": "string",
 }
-SILVER_FINANCIALS = CLEAN_FINANCIALS | {"further_loan_counts": "map<string,int>"}
+SILVER_FINANCIALS = CLEAN_FINANCIALS | {FURTHER_COUNTS: "map<string,int>"}
 
 NUMBERS = {name: kind for name, kind in CLEAN_FINANCIALS.items() if name in FINANCIALS and kind in ("int", "float")}
 NEVER_NEGATIVE = (
@@ -112,4 +112,4 @@ def financial_features(silver: DataFrame) -> DataFrame:
             **{name: F.expr(formula) for name, formula in AFFORDABILITY.items()},
             **{name: F.expr(f"log1p({name})") for name in LOG_SCALED},
         }
-    ).selectExpr(*GOLD_FINANCIALS)
+    ).selectExpr(*GOLD_FINANCIALS, FURTHER_COUNTS)

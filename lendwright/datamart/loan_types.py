@@ -1,7 +1,5 @@
 """The other loans that applicants hold, which they state as a written list."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from lendwright.functions.literals import text_literal
 from lendwright.functions.parsing import list_items
 from lendwright.operators.numbering import number_rows
 
-# The loan types offered on the application form. Their counts are model features.
+# The loan types offered on the application form. Each has a count column of its own.
 USUAL_TYPES = (
     "Auto Loan",
     "Credit-Builder Loan",
@@ -23,6 +21,10 @@ USUAL_TYPES = (
 )
 COUNT_COLUMNS = {"loan_" + name.lower().replace(" ", "_").replace("-", "_"): name for name in USUAL_TYPES}
 
+# The counts of all other types are in this map. As a model feature, each is named by this prefix and its type.
+FURTHER_COUNTS = "further_loan_counts"
+TYPE_PREFIX = "type:"
+
 
 def with_loan_counts(financials: DataFrame) -> DataFrame:
     """Count every type in each row's list: the usual ones in columns, the rest in ``further_loan_counts``.
@@ -41,16 +43,14 @@ def with_loan_counts(financials: DataFrame) -> DataFrame:
         financials.withColumn("_types", F.coalesce(list_items("type_of_loan"), F.array()))
         .withColumns(counts | {"_further": F.expr(f"sort_array(filter(_types, name -> name not in ({usual})))")})
         .withColumn("_run_ends", F.expr(run_ends))
-        .withColumn("further_loan_counts", F.expr(f"map_from_entries({runs})"))
+        .withColumn(FURTHER_COUNTS, F.expr(f"map_from_entries({runs})"))
         .drop("_types", "_further", "_run_ends")
     )
 
 
-def with_further_type_columns(silver: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Give chosen further types a count column of their own; ``columns`` maps column name to type."""
-    return silver.withColumns(
-        {column: F.expr(f"coalesce(further_loan_counts[{text_literal(name)}], 0)") for column, name in columns.items()}
-    )
+def further_count(loan_type: str) -> str:
+    """A further type's count in SQL. Like the usual types' columns, it is null on rows without financials."""
+    return f"if({FURTHER_COUNTS} is null, null, coalesce({FURTHER_COUNTS}[{text_literal(loan_type)}], 0))"
 
 
 def count_mentions(financials: DataFrame) -> DataFrame:

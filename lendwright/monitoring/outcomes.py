@@ -24,7 +24,7 @@ def with_label_date(predictions: DataFrame, horizon: int = MONTHS_TO_LABEL) -> D
 def pair_with_labels(predictions: DataFrame, labels: DataFrame, horizon: int = MONTHS_TO_LABEL) -> DataFrame:
     """One row for every score and every label of its customer that is dated ``horizon`` months later."""
     matured = labels.selectExpr("customer_id", "snapshot_date as label_date", "loan_id", "label")
-    pairs = balanced_join(with_label_date(predictions, horizon), matured, MATCH_KEYS, traffic=predictions)
+    pairs = balanced_join(with_label_date(predictions, horizon), matured, MATCH_KEYS)
     return pairs.select(*PREDICTIONS, "loan_id", "label_date", "label")
 
 

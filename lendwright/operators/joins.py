@@ -1,71 +1,76 @@
-"""Joins that keep working when a single key holds a large share of one side."""
+"""Joins that keep working when a single key holds a large share of one side, or of the result."""
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lendwright.operators.lineage import measure
+from lendwright.operators.lineage import stash
+from lendwright.sources.schemas import small_frame
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_ROWS = 10
 MAX_HOT_KEYS = 10_000
 
+# A key with fewer rows than this, read and produced, is never worth splitting.
+MIN_HOT_ROWS = 20_000
+
 # A hot key is cut into pieces of about an eighth of an average shuffle partition.
 PIECES_PER_PARTITION = 8
 
 # Key values too frequent for one task, the most frequent first, each with the number of pieces to cut it into.
 HotKeys = Mapping[object, int]
 
+_GRID = {"_left_pieces": "int", "_right_pieces": "int", "_has_pairs": "boolean"}
+
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose oversized partitions adaptive execution is always free to split.
 
     Spark leaves a skewed join alone if it shares its partitioning with an aggregation before or
     after it. Joining on a hash of the keys as well gives the join a partitioning of its own.
-    Small sides are still broadcast, by Spark's own size check.
+    Small sides are still broadcast, by Spark's own size check. This suits a right side with few
+    rows per key; where both sides repeat keys, use ``balanced_join``.
     """
     left, right = (side.withColumn("_route", F.hash(*keys)) for side in (left, right))
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
-def outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
-    """A 'full' or 'left' outer join on keys that are never null, carried out as an inner join.
-
-    Adaptive execution cannot split a hot key on the optional side of an outer join, but it can
-    on both sides of an inner join. So each optional side first gets an all-null row for every
-    key that it lacks; finding those takes one pre-aggregated shuffle of the key columns.
-    """
-    if how not in ("full", "left"):
-        raise ValueError(f"how must be 'full' or 'left', not {how!r}")
-    sides = (
-        left.selectExpr(*keys, "1 as _side")
-        .unionByName(right.selectExpr(*keys, "2 as _side"))
-        .groupBy(*keys)
-        .agg(F.expr("bit_or(_side) as _sides"))
-    )
-    right = right.unionByName(sides.where("_sides = 1").select(*keys), allowMissingColumns=True)
-    if how == "full":
-        left = left.unionByName(sides.where("_sides = 2").select(*keys), allowMissingColumns=True)
-    return splittable_join(left, right, keys)
-
-
 def balanced_join(
-    rows: DataFrame, narrow: DataFrame, keys: Sequence[str], traffic: DataFrame | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", traffic: DataFrame | None = None
 ) -> DataFrame:
-    """An inner join that may multiply rows, balanced without the help of adaptive execution.
+    """An 'inner', 'left' or 'full' join that may multiply rows, balanced by the size of each key's result.
 
-    The ``narrow`` side is computed once and broadcast if it is small. Otherwise the values of the
-    first key that are hot on that side are salted, and so are those that are hot in ``traffic``:
-    a table that is cheap to scan and resembles ``rows``, which may be a stream.
+    Keys are counted first, from the key columns alone. Without a hot key this is a plain join.
+    Otherwise a hot key's pairs are laid out as a grid, whose cells go to different tasks. If the
+    left side is costly to compute, ``traffic`` may give a cheap table with exactly its keys.
     """
-    # The stored place tells even copies within one partition apart when they are salted.
-    placed = measure(narrow.withColumn("_place", F.monotonically_increasing_id()))
-    if placed.is_small:
-        return rows.join(placed.lookup, list(keys)).drop("_place")
-    hot_in_rows = {} if traffic is None else find_hot_keys(traffic, keys[0])
-    return salted_join(rows, placed.rows, keys, hot_in_rows, find_hot_keys(placed.rows, keys[0])).drop("_place")
+    if how not in ("inner", "left", "full"):
+        raise ValueError(f"how must be 'inner', 'left' or 'full', not {how!r}")
+    grids = _grids(left if traffic is None else traffic, right, keys)
+    if not grids:
+        return left.join(right, list(keys), how)
+    key_types = dict(left.select(*keys).dtypes)
+    by_key = F.broadcast(small_frame(left.sparkSession, grids, key_types | _GRID))
+    cell = [*keys, "_left_salt", "_right_salt"]
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # A stored place tells copies apart, and is the same for a retried task.
+        placed = stash(rows.withColumn("_place", F.monotonically_increasing_id()), "placed")
+        salted = placed.join(by_key, list(keys), "left").selectExpr(
+            "*",
+            f"pmod(hash(_place), coalesce(_{own}_pieces, 1)) as _{own}_salt",
+            f"explode(sequence(0, coalesce(_{other}_pieces, 1) - 1)) as _{other}_salt",
+            f"_has_pairs is true as _{own}_paired",
+        )
+        # Left to adaptive execution, partitions would be merged by the size of their input.
+        return salted.drop("_place", *_GRID).repartition(_partitions(rows), *cell)
+
+    joined = in_cells(left, "left", "right").join(in_cells(right, "right", "left"), cell, how)
+    # A row that is alone in its cell is unmatched only if its key has no pairs in other cells.
+    genuine = joined.where("_left_paired = _right_paired or not coalesce(_left_paired, _right_paired)")
+    return genuine.drop("_left_salt", "_right_salt", "_left_paired", "_right_paired")
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
@@ -73,7 +78,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
     A sample of the key column is enough: the answer only places rows, it never selects them.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _partitions(rows)
     probe = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0)
     counts = probe.rollup(key).count().orderBy(F.desc("count"), key)
     ranked = counts.take(min(2 * partitions, MAX_HOT_KEYS) + 1)
@@ -85,25 +90,34 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return {value: math.ceil(PIECES_PER_PARTITION * size / fair_share) for value, size in sizes if size > least}
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_hot: HotKeys, right_hot: HotKeys
-) -> DataFrame:
-    """An inner join in which each side's hot values of the first key are spread over many tasks.
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """The inner join of the rows of the hot keys alone, each key spread over many tasks.
 
-    Rows are salted by their content and the partition that they come from, so even copies are
-    spread out and retried tasks place them the same way. Only their partners are replicated.
+    Rows are salted by their content, so retried tasks place them the same way. Only their partners are replicated.
     """
-    left, right = _salted(left.dropna(subset=list(keys)), right, keys[0], left_hot, "_left_salt")
-    right, left = _salted(right, left, keys[0], right_hot, "_right_salt")
-    salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
-    return splittable_join(left, right, [*keys, *salts]).drop(*salts)
-
-
-def _salted(rows: DataFrame, partners: DataFrame, key: str, hot: HotKeys, name: str) -> tuple[DataFrame, DataFrame]:
-    if not hot:
-        return rows, partners
     is_hot = F.col(key).isin(*hot)
     pieces = F.create_map(*(F.lit(entry) for pair in hot.items() for entry in pair))[F.col(key)]
-    salt = F.when(is_hot, F.pmod(F.expr("hash(spark_partition_id(), *)"), pieces)).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
-    return rows.withColumn(name, salt), partners.withColumn(name, F.explode(every_salt))
+    salted = rows.where(is_hot).withColumn("_salt", F.pmod(F.expr("hash(*)"), pieces))
+    replicated = partners.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return splittable_join(salted, replicated, [key, "_salt"]).drop("_salt")
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[tuple]:
+    """For each hot key, into how many pieces to cut either side. Square cells replicate the fewest rows."""
+    sides = left.selectExpr(*keys, "true as _left").union(right.selectExpr(*keys, "false")).dropna()
+    sizes = sides.groupBy(*keys).agg(F.expr("count_if(_left) as _lefts"), F.expr("count_if(not _left) as _rights"))
+    overall, partitions = Observation(), _partitions(left)
+    sizes = sizes.selectExpr("*", "double(_lefts) * _rights + _lefts + _rights as _work")
+    large = sizes.observe(overall, F.sum("_work").alias("work")).where(f"_work >= {MIN_HOT_ROWS}")
+    grids = []
+    for *key, lefts, rights, work in large.orderBy(F.desc("_work")).take(min(2 * partitions, MAX_HOT_KEYS)):
+        share = work * partitions / overall.get["work"]
+        if share > 0.5:
+            cells = math.ceil(PIECES_PER_PARTITION * share)
+            across = max(min(round(math.sqrt(cells * lefts / max(rights, 1))), cells, lefts), 1)
+            grids.append((*key, across, max(min(math.ceil(cells / across), rights), 1), bool(lefts and rights)))
+    return grids
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

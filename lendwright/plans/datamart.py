@@ -96,13 +96,13 @@ def gold_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean web activity per loan, as of that loan's own start."""
     data = LenderData(spark, data_dir)
-    return click_features_per_loan(data.silver_clickstream, data.loans, data.clickstream)
+    return click_features_per_loan(data.activity, data.loans)
 
 
 def first_loan_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean web activity per customer before their first loan, which is safe to use for all their loans."""
     data = LenderData(spark, data_dir)
-    return customer_click_features(data.silver_clickstream, first_loans(data.loans), data.clickstream)
+    return customer_click_features(data.activity, first_loans(data.loans))
 
 
 def loan_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.datamart.attributes import attribute_features, clean_attributes
-from lendwright.datamart.clickstream import clean_clickstream, customer_click_features, customers_with_history
+from lendwright.datamart.clickstream import Activity, clean_clickstream, customer_click_features, customers_with_history
 from lendwright.datamart.features import APPLICATION, CATEGORICAL_FEATURES, join_applications, join_feature_store
 from lendwright.datamart.financials import clean_financials, financial_features
 from lendwright.datamart.ledger import derive_arrears, label_loans, loan_dimension
+from lendwright.datamart.loan_types import FURTHER_COUNTS
 from lendwright.monitoring.outcomes import with_outcomes
 from lendwright.operators.joins import splittable_join
 from lendwright.operators.lineage import as_lookup
@@ -24,7 +25,7 @@ from lendwright.training.rows import ROW_COLUMNS, labelled_rows
 
 @dataclass(frozen=True)
 class LenderData:
-    """``data[name]`` is an input table. The properties are lazy DataFrames, apart from fences and small lookups."""
+    """``data[name]`` is an input table. The properties are lazy DataFrames, apart from fences and key counts."""
 
     spark: SparkSession
     data_dir: str
@@ -56,9 +57,13 @@ class LenderData:
     def silver_clickstream(self) -> DataFrame:
         return clean_clickstream(self.clickstream)
 
+    @cached_property
+    def activity(self) -> Activity:
+        return Activity(self.clickstream, raw=True)
+
     @cached_property
     def click_features(self) -> DataFrame:
-        return customer_click_features(self.silver_clickstream, self.loans, self.clickstream)
+        return customer_click_features(self.activity, self.loans)
 
     @cached_property
     def customers_with_clicks(self) -> DataFrame:
@@ -74,7 +79,8 @@ class LenderData:
 
     @cached_property
     def financial_features(self) -> DataFrame:
-        return financial_features(self.silver_financials)
+        """The standard features only, so that the plans' columns do not depend on the data."""
+        return financial_features(self.silver_financials).drop(FURTHER_COUNTS)
 
     @cached_property
     def applications(self) -> DataFrame:
@@ -98,18 +104,23 @@ class LenderData:
 
     def store_on(self, day: date) -> DataFrame:
         """The feature store rows of one day, for which only that day's applicants need click features."""
+        on_day = dated_on([day])
+
+        def applications() -> DataFrame:
+            return join_applications(self.attribute_features.where(on_day), self.financial_features.where(on_day))
 
         def click_features() -> DataFrame:
-            applicants = as_lookup(self.application_keys.where(dated_on([day])).select("customer_id").distinct())
-            activity = splittable_join(self.clickstream, applicants, ["customer_id"], "left_semi")
-            return customer_click_features(clean_clickstream(activity), self.loans, self.clickstream)
+            stated = self["customer_attributes"].unionByName(self["customer_financials"], allowMissingColumns=True)
+            applicants = as_lookup(stated.where(on_day).select("customer_id").distinct())
+            clicks = splittable_join(self.clickstream, applicants, ["customer_id"], "left_semi")
+            return customer_click_features(Activity(clicks, raw=True), self.loans)
 
-        applications, clicks = in_parallel(self.spark, lambda: self.applications, click_features)
-        return join_feature_store(applications.where(dated_on([day])), clicks)
+        return join_feature_store(*in_parallel(self.spark, applications, click_features))
 
     @cached_property
     def labelled_rows(self) -> DataFrame:
-        return labelled_rows(self.store, self.labels)
+        store, keys = in_parallel(self.spark, lambda: self.store, lambda: self.application_keys)
+        return labelled_rows(store, self.labels, store_keys=keys)
 
     @cached_property
     def labelled_keys(self) -> DataFrame:

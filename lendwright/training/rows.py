@@ -5,22 +5,30 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.datamart.features import APPLICATION, MODEL_FEATURES, with_calendar_features
-from lendwright.operators.joins import balanced_join, outer_join, splittable_join
+from lendwright.datamart.features import APPLICATION, MODEL_FEATURES, further_columns, with_calendar_features
+from lendwright.functions.literals import identifier
+from lendwright.operators.joins import balanced_join, splittable_join
 from lendwright.periods import WINDOWS, TrainingWindows
 
 ROW_KEYS = ("customer_id", "snapshot_date", "loan_id", "label")
 ROW_COLUMNS = (*ROW_KEYS, "period_name")
 
 
-def labelled_rows(store: DataFrame, labels: DataFrame, windows: TrainingWindows = WINDOWS) -> DataFrame:
-    """Pair each store row inside the windows with every label of its customer, whatever the loan."""
-    return _as_training_rows(balanced_join(_in_windows(store, windows), _outcomes(labels), ["customer_id"]))
-
+def labelled_rows(
+    store: DataFrame,
+    labels: DataFrame,
+    windows: TrainingWindows = WINDOWS,
+    store_keys: DataFrame | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Pair each store row inside the windows with every label of its customer, whatever the loan.
 
-def window_rows(store: DataFrame, labels: DataFrame, windows: TrainingWindows = WINDOWS) -> DataFrame:
-    """Like ``labelled_rows``, but a store row without a label is kept once, with a null label."""
-    return _as_training_rows(outer_join(_in_windows(store, windows), _outcomes(labels), ["customer_id"], "left"))
+    In a 'left' join, a store row without a label is kept once, with a null label. If the store is
+    costly to compute, ``store_keys`` may give its customers and dates, to find hot customers from.
+    """
+    outcomes = labels.select("customer_id", "loan_id", "label")
+    traffic = None if store_keys is None else _in_windows(store_keys, windows)
+    return _as_training_rows(balanced_join(_in_windows(store, windows), outcomes, ["customer_id"], how, traffic))
 
 
 def point_in_time_rows(
@@ -42,7 +50,7 @@ def matured_rows(store: DataFrame, labels: DataFrame, horizon: int) -> DataFrame
 
 
 def window_summary(store: DataFrame, labels: DataFrame, windows: TrainingWindows = WINDOWS) -> DataFrame:
-    """Rows and bad rate of ``window_rows`` per date, and per window with a null date.
+    """Rows and bad rate of the left-joined ``labelled_rows`` per date, and per window with a null date.
 
     Labels are counted per customer first, so the pairs themselves are never formed.
     """
@@ -74,11 +82,7 @@ def _in_windows(store: DataFrame, windows: TrainingWindows) -> DataFrame:
     return store.where(windows.whole.holds()).withColumn("period_name", windows.period_name())
 
 
-def _outcomes(labels: DataFrame) -> DataFrame:
-    return labels.select("customer_id", "loan_id", "label")
-
-
-def _as_training_rows(paired: DataFrame, *further: str) -> DataFrame:
+def _as_training_rows(paired: DataFrame, *more_keys: str) -> DataFrame:
     rows = with_calendar_features(paired)
-    available = set(rows.columns)
-    return rows.selectExpr(*ROW_COLUMNS, *further, *(name for name in MODEL_FEATURES if name in available))
+    standard = [name for name in MODEL_FEATURES if name in rows.columns]
+    return rows.selectExpr(*ROW_COLUMNS, *more_keys, *standard, *map(identifier, further_columns(rows)))

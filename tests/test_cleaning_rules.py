@@ -9,7 +9,7 @@ from lendwright.datamart.clickstream import clean_clickstream
 from lendwright.datamart.fences import Fence, exact_fences
 from lendwright.datamart.financials import clean_financials, financial_features, parse_numbers
 from lendwright.datamart.ledger import DefaultRule, derive_arrears, label_loans
-from lendwright.datamart.loan_types import with_further_type_columns
+from lendwright.datamart.loan_types import further_count
 from lendwright.functions.loans import borrower_of
 from lendwright.functions.parsing import convert, duration_in_years, list_items, strict_value
 from lendwright.periods import Period, TrainingWindows, month_starts
@@ -79,8 +79,8 @@ def test_ratios_use_unscaled_amounts_and_survive_zero_divisors(spark):
 
 def test_unusual_loan_types_are_counted_too(spark):
     rows = [{"type_of_loan": "Boat Loan, Auto Loan, auto loan, and Boat Loan"}, {"type_of_loan": None}]
-    silver = with_further_type_columns(clean_financials(frame(spark, FINANCIALS, rows)), {"boats": "Boat Loan"})
-    found = silver.select("loan_auto_loan", "further_loan_counts", "boats").collect()
+    silver = clean_financials(frame(spark, FINANCIALS, rows))
+    found = silver.selectExpr("loan_auto_loan", "further_loan_counts", further_count("Boat Loan")).collect()
     assert sorted(found) == [(0, {}, 0), (1, {"Boat Loan": 2, "auto loan": 1}, 2)]
 
 

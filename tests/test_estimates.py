@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from lendwright.datamart.audits import active_customers, heavy_customers
-from lendwright.monitoring.features import sketch_quantiles
 from lendwright.periods import SCORE_REFERENCE
 from lendwright.plans import audits, monitoring
 from tests.support import auc_of_all_pairs, bin_counts, during, pandas_of, psi_terms_of
@@ -29,8 +28,8 @@ def test_sketched_fences(spark, data_dir, sql):
         assert (fence.value_count, fence.outliers) == (len(values), (values > fence.upper_fence).sum())
 
 
-def test_sketched_feature_quantiles(store):
-    features, quantiles = pandas_of(store), sketch_quantiles(store).collect()
+def test_sketched_feature_quantiles(spark, data_dir, store):
+    features, quantiles = pandas_of(store), monitoring.approx_feature_quantiles(spark, data_dir).collect()
     assert len(quantiles) == 260
     for row in quantiles:
         values = features[row.feature].dropna().astype(float)
@@ -83,3 +82,15 @@ def test_heavy_customers_are_found_among_many_light_ones(spark):
     account = "case id % 3 when 0 then 'shared' when 1 then null else if(id < 3000, 'busy', string(id)) end"
     clicks = spark.range(120_000, numPartitions=7).selectExpr(f"{account} as customer_id")
     assert sorted(heavy_customers(clicks).collect()) == [("busy", 1000, 80_000), ("shared", 40_000, 80_000)]
+
+
+def test_the_customer_estimates_cover_the_whole_raw_clickstream(spark, data_dir, sql):
+    seen = sql("select customer_id, date_trunc('month', snapshot_date)::date as month from clickstream")
+    seen = seen.to_pandas().dropna()
+    months = audits.approx_active_customers(spark, data_dir).collect()
+    assert {row.month_start: row.row_count for row in months} == seen.month.value_counts().to_dict()
+    assert max(months).total_customers == pytest.approx(seen.customer_id.nunique(), rel=0.03)
+
+    sizes = seen.customer_id.value_counts()
+    [heavy] = audits.approx_heavy_customers(spark, data_dir).collect()
+    assert heavy == (sizes.idxmax(), pytest.approx(sizes.max(), abs=0.005 * len(seen)), len(seen))

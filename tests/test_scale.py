@@ -7,9 +7,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from lendwright.datamart.clickstream import Activity, customer_click_features
 from lendwright.monitoring.outcomes import with_outcomes
 from lendwright.operators import lineage
-from lendwright.operators.joins import balanced_join, find_hot_keys, outer_join
+from lendwright.operators.joins import balanced_join, find_hot_keys, salted_join
 from lendwright.operators.lineage import checkpoint, measure
 from lendwright.periods import LEDGER_MONTHS, dated_on
 from lendwright.plans.catalogue import PLANS
@@ -54,8 +55,9 @@ def largest_task_share(rows) -> float:
 
 def test_a_shared_account_is_found_and_salted(skewed, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
-    assert list(find_hot_keys(skewed, "customer_id")) == ["shared"]
-    customers = skewed.select("customer_id").distinct()
+    hot, customers = find_hot_keys(skewed, "customer_id"), skewed.select("customer_id").distinct()
+    assert list(hot) == ["shared"]
+    assert largest_task_share(salted_join(skewed, customers, "customer_id", hot)) < 0.1
     assert largest_task_share(balanced_join(skewed, customers, ["customer_id"], traffic=skewed)) < 0.1
 
 
@@ -69,7 +71,27 @@ def test_copies_of_a_label_that_lie_in_one_file_are_spread_out(skewed, settings)
 def test_a_hot_key_is_split_on_either_side_of_an_outer_join(spark, skewed, hot_side):
     light = spark.range(1000).selectExpr("if(id = 0, 'shared', string(id)) as customer_id", "id")
     sides = (light, skewed) if hot_side else (skewed, light)
-    assert largest_task_share(outer_join(*sides, ["customer_id"])) < 0.1
+    assert largest_task_share(balanced_join(*sides, ["customer_id"], "full")) < 0.1
+
+
+@pytest.mark.parametrize("how", ["inner", "full"])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_few_rows_with_many_pairs_are_split(spark, settings, how, broadcast_limit):
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    left, right = (spark.range(-size, 9000, 1, 1).selectExpr("greatest(id, -1) as key") for size in (1000, 5000))
+    sizes = balanced_join(left, right, ["key"], how).groupBy(F.spark_partition_id()).count().toArrow()["count"]
+    assert sum(sizes.to_pylist()) == 5_009_000 and max(sizes.to_pylist()) < 0.2 * 5_000_000
+
+
+def test_an_outer_join_without_hot_keys_scans_and_shuffles_each_side_once(data, as_if_large):
+    plan = executed_plan(data.application_keys)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
+
+
+def test_ordinary_customers_clicks_are_shuffled_once(data, as_if_large):
+    [shared_account] = find_hot_keys(data.clickstream, "customer_id")
+    ordinary = Activity(data.clickstream.where(F.col("customer_id") != shared_account), raw=True)
+    assert executed_plan(customer_click_features(ordinary, data.loans)).count("Exchange") == 2
 
 
 def test_a_hot_customer_is_split_when_scores_meet_aggregated_labels(skewed):
