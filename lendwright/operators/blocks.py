@@ -6,78 +6,89 @@ the loss of executors. A pass returns only fixed-size sums, which are added up a
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lendwright.operators.lineage import Measured, measure
+from lendwright.operators.lineage import checkpoint
 from lendwright.runtime import ship_package
 
 Block = dict[str, Any]
 
-# How many partial sums one task, or the application itself, adds up.
+# About how many partial sums one task, or the application itself, adds up.
 FAN_IN = 16
 
+# Cached blocks are written to the shared folder after this many changes, which bounds what a lost executor redoes.
+CHANGES_PER_CHECKPOINT = 20
+
 # Array arithmetic is done in chunks of about this many cells, which fit the processor's cache.
 CHUNK_CELLS = 2**14
 
-_PAYLOAD = "payload binary"
-
 
 @dataclass(frozen=True)
 class Blocks:
     """A checkpointed table with one serialised block in each row."""
 
-    stored: Measured
+    frame: DataFrame
 
     @classmethod
     def pack(cls, rows: DataFrame, build: Callable[[pa.RecordBatch], Block]) -> "Blocks":
         """Turn each Arrow batch of the rows into one block."""
         ship_package(rows.sparkSession)
-        return cls(measure(rows.mapInArrow(lambda batches: _dump(map(build, batches)), _PAYLOAD)))
 
-    @property
-    def frame(self) -> DataFrame:
-        return self.stored.rows
+        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"payload": [pickle.dumps(build(batch))]}) for batch in batches)
 
-    def changed(self, change: Callable[[Block], Block]) -> "Blocks":
-        return Blocks(measure(self.frame.mapInArrow(lambda batches: _dump(map(change, _load(batches))), _PAYLOAD)))
+        return cls(checkpoint(rows.mapInArrow(packed, "payload binary")))
 
     def to_rows(self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        return self.frame.mapInArrow(lambda batches: (out for block in _load(batches) for out in emit(block)), schema)
+        def emitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for payload in (payload for batch in batches for payload in batch["payload"]):
+                yield from emit(pickle.loads(payload.as_buffer()))
+
+        return self.frame.mapInArrow(emitted, schema)
+
+    @contextmanager
+    def cached(self, prepare: Callable[[Block], Block] = dict) -> Iterator["CachedBlocks"]:
+        """Keep the prepared blocks on the executors for the length of a fit."""
+        blocks = CachedBlocks(self.frame.rdd.map(lambda row: prepare(pickle.loads(row.payload))))
+        try:
+            yield blocks
+        finally:
+            blocks.release()
+
+
+class CachedBlocks:
+    """Blocks in the executors' memory and disks. They are an RDD, which spares hundreds of passes their planning."""
+
+    def __init__(self, blocks: RDD):
+        self._versions, self._changes = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
+
+    def change(self, change: Callable[[Block], Block]) -> None:
+        """Replace each block by a changed one, as part of the next pass."""
+        self._versions.append(self._versions[-1].map(change).persist(StorageLevel.MEMORY_AND_DISK))
+        self._changes += 1
+        if self._changes % CHANGES_PER_CHECKPOINT == 0:
+            self._versions[-1].checkpoint()
 
     def total(self, summarise: Callable[[Block], list[np.ndarray]]) -> list[np.ndarray]:
         """Add up, place by place, the arrays that ``summarise`` returns for each block; none without blocks."""
-        sums = self.frame.mapInArrow(lambda batches: _dump(_added(map(summarise, _load(batches)))), _PAYLOAD)
-        parts = self.frame.rdd.getNumPartitions()
-        while parts > FAN_IN:
-            parts = math.ceil(parts / FAN_IN)
-            routed = sums.withColumn("adder", F.spark_partition_id() % parts).repartitionById(parts, "adder")
-            sums = routed.mapInArrow(lambda batches: _dump(_added(_load(batches))), _PAYLOAD)
-        return [array for total in _added(pickle.loads(row.payload) for row in sums.collect()) for array in total]
-
-    def share_out(self, items: Sequence, work: Callable[[Block, Sequence], Sequence]) -> list:
-        """Deal independent items to tasks and return a result for each. Every task gets all blocks as one."""
-        if not self.stored.is_small:
-            raise ValueError(f"{self.stored['byte_count']:,} bytes are too many to copy to every task")
-        tasks = min(len(items), self.frame.sparkSession.sparkContext.defaultParallelism)
-
-        def run_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            batches = list(batches)
-            blocks = list(_load(batches))
-            whole = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
-            share = range(batches[0]["task"][0].as_py(), len(items), tasks)
-            return _dump(zip(share, work(whole, [items[number] for number in share])))
-
-        copies = self.frame.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))"))
-        done = copies.repartitionById(tasks, "task").mapInArrow(run_share, _PAYLOAD).collect()
-        results = dict(pickle.loads(row.payload) for row in done)
-        return [results[number] for number in range(len(items))]
+        blocks = self._versions[-1]
+        depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), FAN_IN))
+        sums = blocks.map(summarise).treeAggregate([], _added, _added, depth)
+        self.release(keep=1)
+        return sums
+
+    def release(self, keep: int = 0) -> None:
+        """Free all but the newest ``keep`` versions of the blocks."""
+        while len(self._versions) > keep:
+            self._versions.pop(0).unpersist()
 
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
@@ -85,18 +96,5 @@ def as_matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), len(lists[0]))
 
 
-def _dump(values: Iterable) -> Iterator[pa.RecordBatch]:
-    for value in values:
-        yield pa.record_batch({"payload": [pickle.dumps(value)]})
-
-
-def _load(batches: Iterable[pa.RecordBatch]) -> Iterator:
-    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
-
-
-def _added(addends: Iterable[list[np.ndarray]]) -> list[list[np.ndarray]]:
-    """The sum of the addends as a list of one, or an empty list if there are none."""
-    total = None
-    for arrays in addends:
-        total = arrays if total is None else [so_far + array for so_far, array in zip(total, arrays)]
-    return [] if total is None else [total]
+def _added(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
+    return [one + other for one, other in zip(first, second)] if first and second else first or second

@@ -62,14 +62,6 @@ def stash(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
-    """Collect parameters that are expected to be few, and fail rather than truncate them."""
-    collected = rows.limit(limit + 1).collect()
-    if len(collected) > limit:
-        raise ValueError(f"found more than {limit:,} {what}")
-    return collected
-
-
 def _bytes_of(column: str, kind: str) -> str:
     if kind in ("string", "binary"):
         return f"8L + coalesce(octet_length({column}), 0)"

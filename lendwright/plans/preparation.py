@@ -13,13 +13,13 @@ from lendwright.operators.lineage import stash
 from lendwright.plans.inputs import LenderData
 from lendwright.scoring.models import LINEAR, TREES
 from lendwright.training.matrices import prepared_matrix, store_number_fits
-from lendwright.training.preparation import fit_numbers, fit_preparation, numbered_categories
+from lendwright.training.preparation import fit_numbers, numbered_categories
 from lendwright.training.rows import (
     ROW_COLUMNS,
     ROW_KEYS,
+    labelled_rows,
     leakage_audit,
     point_in_time_rows,
-    window_rows,
     window_summary,
 )
 from lendwright.training.screening import information_values, single_feature_aucs
@@ -31,7 +31,8 @@ log = logging.getLogger(__name__)
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and labels of both windows. All features are stored; loan-type counts are not returned."""
     data = LenderData(spark, data_dir)
-    return Datamart.fresh(spark).store("training_rows", window_rows(data.store, data.labels)).drop(*COUNT_COLUMNS)
+    rows = labelled_rows(data.store, data.labels, store_keys=data.application_keys, how="left")
+    return Datamart.fresh(spark).store("training_rows", rows).drop(*COUNT_COLUMNS)
 
 
 def training_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +65,9 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_split_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels with the features known at their loan's start, split; their prepared form is stored per split."""
     data = LenderData(spark, data_dir)
-    split = split_rows(point_in_time_rows(data.store, data.labels, data.loans))
+    split = split_rows(point_in_time_rows(stash(data.store, "features"), data.labels, data.loans))
     keys = [*ROW_COLUMNS, "label_date", "split_name"]
-    matrix = prepared_matrix(split, keys, fit_preparation(split.where("split_name = 'train'")), LINEAR)
+    matrix = prepared_matrix(split, keys, split.where("split_name = 'train'"), LINEAR)
     stored = Datamart.fresh(spark).store("training_splits", matrix, ("split_name",))
     for size in split_sizes(stored).collect():
         log.info("%s: %d rows, bad rate %.4f", *size)
@@ -124,7 +125,6 @@ def _stored_number_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_matrix(spark: SparkSession, data_dir: str, model_kind: str) -> DataFrame:
     """The whole matrix is stored. What is returned leaves out loan-type counts and the 0/1 indicators."""
     rows = stash(LenderData(spark, data_dir).labelled_rows, "labelled")
-    preparation = fit_preparation(rows.where("period_name = 'development'"))
-    prepared = prepared_matrix(rows, ROW_COLUMNS, preparation, model_kind)
+    prepared = prepared_matrix(rows, ROW_COLUMNS, rows.where("period_name = 'development'"), model_kind)
     matrix = Datamart.fresh(spark).store(f"training_{model_kind}_matrix", prepared)
     return matrix.selectExpr(*matrix.columns[: len(ROW_COLUMNS) + len(MODEL_FEATURES)]).drop(*COUNT_COLUMNS)

@@ -1,17 +1,27 @@
 """A model's inputs as SQL expressions, so that training and scoring prepare rows in the same way."""
 
-from collections.abc import Iterable
+import json
+import zlib
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from lendwright.datamart.features import CATEGORICAL_FEATURES
-from lendwright.functions.literals import double_literal, identifier, text_literal
+from lendwright.datamart.features import CATEGORICAL_FEATURES, feature_value
+from lendwright.functions.literals import double_literal, text_literal
 from lendwright.functions.wide import array_of, in_short_methods, sum_of
 from lendwright.scoring.models import Input, Model
 
+# Spark searches a map from its start, so categories are dealt into maps of about this size by a checksum.
+CATEGORIES_PER_MAP = 16
+
+
+def is_indicator(item: Input) -> bool:
+    return item.category is not None or item.feature in CATEGORICAL_FEATURES
+
 
 def input_value(item: Input) -> str:
     """A 0/1 indicator, or the filled and scaled number; null where the input is missing."""
-    feature = identifier(item.feature)
-    if item.category is not None or item.feature in CATEGORICAL_FEATURES:
+    feature = feature_value(item.feature)
+    if is_indicator(item):
         return f"double({feature} <=> {text_literal(item.category)})"
     value = f"double({feature})"
     if item.fill is not None:
@@ -30,5 +40,29 @@ def contribution(item: Input) -> str:
     return f"coalesce({double_literal(item.weight)} * {input_value(item)}, 0D)"
 
 
+def feature_contributions(model: Model) -> dict[str, str]:
+    """What each feature adds to a linear model's log-odds."""
+    by_feature = defaultdict(list)
+    for item in model.inputs:
+        by_feature[item.feature].append(item)
+    return {
+        feature: _weight_of_category(own) if all(map(is_indicator, own)) else sum_of(list(map(contribution, own)))
+        for feature, own in by_feature.items()
+    }
+
+
 def linear_log_odds(model: Model) -> str:
-    return in_short_methods(sum_of([double_literal(model.intercept), *map(contribution, model.inputs)]))
+    return in_short_methods(sum_of([double_literal(model.intercept), *feature_contributions(model).values()]))
+
+
+def _weight_of_category(indicators: Sequence[Input]) -> str:
+    """One lookup in a constant, however many indicators a feature has."""
+    feature, weights = feature_value(indicators[0].feature), defaultdict(float)
+    for item in indicators:
+        weights[item.category] += item.weight
+    of_null, maps = weights.pop(None, 0.0), [{} for _ in range(len(weights) // CATEGORIES_PER_MAP + 1)]
+    for category, weight in weights.items():
+        maps[zlib.crc32(category.encode()) % len(maps)][category] = weight
+    constant = f"from_json({text_literal(json.dumps(maps))}, 'array<map<string, double>>')"
+    found = f"{constant}[int(crc32({feature}) % {len(maps)})][{feature}]"
+    return f"if({feature} is null, {double_literal(of_null)}, coalesce({found}, 0D))"

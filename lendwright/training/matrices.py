@@ -3,38 +3,44 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendwright.datamart.features import CATEGORICAL_FEATURES, MODEL_FEATURES
 from lendwright.datamart.layout import Datamart
-from lendwright.functions.literals import text_literal
 from lendwright.functions.wide import in_short_methods
+from lendwright.operators.joins import splittable_join
+from lendwright.operators.lineage import as_lookup
+from lendwright.runtime import in_parallel
 from lendwright.scoring.formulas import input_value
 from lendwright.scoring.models import LINEAR
 from lendwright.sources.schemas import small_frame
-from lendwright.training.preparation import NumberFit, Preparation, indicator_name
+from lendwright.training.preparation import NumberFit, Preparation, fit_numbers, numbered_categories
 
 NUMBER_FITS = dict(zip(NumberFit._fields, ("string", "string", "double", "bigint", "bigint", "double", "double")))
 
 
-def prepared_matrix(rows: DataFrame, keep: Sequence[str], preparation: Preparation, model_kind: str) -> DataFrame:
-    """The inputs of a kind of model, with scaled values rounded to six decimals.
+def prepared_matrix(rows: DataFrame, keep: Sequence[str], fit_rows: DataFrame, model_kind: str) -> DataFrame:
+    """The inputs of a kind of model, fitted on the stored ``fit_rows``, with scaled values rounded to six decimals.
 
-    A categorical feature F becomes 0/1 columns ``F_<category number>``, since categories may
-    differ only in case or hold any character. ``F_hot`` spells out the indicator that is set.
-    For a linear model, values that are still missing become 0, the center.
+    The 0/1 indicators of a categorical feature F are in sparse form: ``F_no`` is the number of the
+    one that is set, or 0 if none is, and ``F_hot`` spells it out. They are found by a join, so
+    there may be any number of categories. For a linear model, values that are still missing become 0, the center.
     """
-    inputs = preparation.inputs(model_kind)
-    columns = {name: name for name in preparation.copied(model_kind)}
-    indicators = []
-    for item in inputs:
-        if item.feature in CATEGORICAL_FEATURES:
-            indicators.append(f"int({input_value(item)}) as {item.feature}_{preparation.category_no(item)}")
-        elif item.feature not in columns:
-            value = _six_decimals(input_value(item))
-            columns[item.feature] = f"{f'coalesce({value}, 0D)' if model_kind == LINEAR else value} as {item.feature}"
-    for feature, categories in preparation.categories.items():
-        hot = f"if({_among(feature, categories[1:])}, {indicator_name(repr(feature), feature)}, null)"
-        columns[feature] = f"{in_short_methods(hot)} as {feature}_hot"
+    numbers, categories = in_parallel(
+        rows.sparkSession, lambda: fit_numbers(fit_rows), lambda: as_lookup(numbered_categories(fit_rows))
+    )
+    columns = {name: name for name in Preparation.copied(model_kind)}
+    for item in Preparation(numbers, {}).inputs(model_kind):
+        value = _six_decimals(input_value(item))
+        value = f"coalesce({value}, 0D)" if model_kind == LINEAR else value
+        columns.setdefault(item.feature, f"{value} as {item.feature}")
+    # Structs are equal even where their categories are null. One table serves all features, and is broadcast once.
+    encoding = categories.selectExpr("struct(feature, category)", "category_no", "column_name")
+    for feature in CATEGORICAL_FEATURES:
+        rows = rows.withColumn("_value", F.expr(f"struct('{feature}' as feature, {feature} as category)"))
+        rows = splittable_join(rows, encoding.toDF("_value", f"{feature}_no", f"{feature}_hot"), ["_value"], "left")
+        columns[feature] = f"{feature}_hot"
+    indicators = (f"{in_short_methods(f'coalesce({name}_no, 0)')} as {name}_no" for name in CATEGORICAL_FEATURES)
     return rows.selectExpr(*keep, *(columns[name] for name in MODEL_FEATURES), *indicators)
 
 
@@ -46,8 +52,3 @@ def store_number_fits(mart: Datamart, fits: Mapping[str, NumberFit]) -> DataFram
 def _six_decimals(value: str) -> str:
     """Much faster than ``round``, which goes through decimal text. The nudge sends halves outward."""
     return f"(rint({value} * 1000000.0000000002D) / 1000000D + 0D)"
-
-
-def _among(feature: str, categories: Sequence[str | None]) -> str:
-    listed = ", ".join(text_literal(category) for category in categories or [None])
-    return f"({feature} in ({listed}){f' or {feature} is null' if None in categories else ''})"

@@ -1,6 +1,9 @@
 """Fitting the fills, scaling and one-hot encoding that turn features into model inputs."""
 
+import itertools
 import math
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,13 +11,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendwright.datamart.clickstream import CLICK_MEANS
-from lendwright.datamart.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from lendwright.datamart.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, further_features
 from lendwright.functions.literals import text_literal
 from lendwright.operators.columns import melt
-from lendwright.operators.lineage import collect_at_most
 from lendwright.operators.numbering import number_rows
 from lendwright.operators.quantiles import medians
 from lendwright.runtime import in_parallel
+from lendwright.scoring.formulas import is_indicator
 from lendwright.scoring.models import TREES, Input
 
 # Which statistic replaces each feature's nulls. Click means are taken over customers with clicks.
@@ -29,9 +32,6 @@ FILL_METHODS = (
 UNSCALED = ("has_clickstream", "snapshot_month", "snapshot_quarter")
 SCALED = tuple(name for name in NUMERIC_FEATURES if name not in UNSCALED)
 
-# Every category becomes a model input. More than this many mean that a field holds free text.
-MAX_CATEGORIES = 2000
-
 
 class NumberFit(NamedTuple):
     """What was learnt about a numeric feature. Count, center and spread describe it after filling."""
@@ -47,38 +47,56 @@ class NumberFit(NamedTuple):
 
 @dataclass(frozen=True)
 class Preparation:
-    """The fits of the scaled features, and each categorical feature's categories in sorted order."""
+    """What a model needs to know of its features, and no more than it will itself hold.
+
+    That is the fits of the scaled features, each categorical feature's categories in sorted order
+    with their numbers of rows, and the ``further`` numeric features, which are neither filled nor scaled.
+    """
 
     numbers: dict[str, NumberFit]
-    categories: dict[str, list[str | None]]
+    categories: dict[str, dict[str | None, int]]
+    further: tuple[str, ...] = ()
 
     @staticmethod
     def copied(model_kind: str) -> tuple[str, ...]:
-        """The features used as they are. To trees, a gap in the click means is a signal of its own."""
+        """The standard features used as they are. To trees, a gap in the click means is a signal of its own."""
         return UNSCALED + (CLICK_MEANS if model_kind == TREES else ())
 
+    @property
+    def indicator_counts(self) -> list[int]:
+        return [max(len(categories) - 1, 0) for categories in self.categories.values()]
+
     def inputs(self, model_kind: str) -> tuple[Input, ...]:
         """The numeric features, then an indicator for every category but each feature's first."""
         inputs = []
-        for feature in NUMERIC_FEATURES:
-            if feature in self.copied(model_kind):
-                inputs.append(Input(len(inputs), feature))
-            else:
+        for feature in (*NUMERIC_FEATURES, *self.further):
+            if feature in self.numbers and feature not in self.copied(model_kind):
                 fit = self.numbers[feature]
                 inputs.append(Input(len(inputs), feature, None, fit.fill_value, fit.center, fit.spread))
+            else:
+                inputs.append(Input(len(inputs), feature))
         for feature, categories in self.categories.items():
-            for category in categories[1:]:
+            for category in list(categories)[1:]:
                 inputs.append(Input(len(inputs), feature, category))
         return tuple(inputs)
 
-    def category_no(self, item: Input) -> int:
-        """The number of an indicator's category, and 0 for a numeric input."""
-        return self.categories[item.feature].index(item.category) if item.feature in self.categories else 0
 
+def fit_preparation(rows: DataFrame, further: Sequence[str] | None = None) -> Preparation:
+    """Fit on exactly these rows. They are scanned several times, so they should be stored.
 
-def fit_preparation(rows: DataFrame) -> Preparation:
-    """Fit on exactly these rows. They are scanned several times, so they should be stored."""
-    return Preparation(*in_parallel(rows.sparkSession, lambda: fit_numbers(rows), lambda: _sorted_categories(rows)))
+    The further features are those that the rows hold, unless others are named.
+    """
+
+    def named() -> tuple[str, ...]:
+        return further_features(rows) if further is None else tuple(further)
+
+    return Preparation(*in_parallel(rows.sparkSession, lambda: fit_numbers(rows), lambda: _categories(rows), named))
+
+
+def category_numbers(inputs: Sequence[Input]) -> list[int]:
+    """For each prepared input, the number of its category if it is an indicator, and otherwise 0."""
+    counters = defaultdict(lambda: itertools.count(1))
+    return [next(counters[item.feature]) if is_indicator(item) else 0 for item in inputs]
 
 
 def fit_numbers(rows: DataFrame) -> dict[str, NumberFit]:
@@ -114,19 +132,14 @@ def numbered_categories(rows: DataFrame) -> DataFrame:
         "feature",
         f"int(position - cast(map({starts}) as map<string, bigint>)[feature]) as category_no",
         "category",
-        f"if(category_no = 0, null, {indicator_name('feature', 'category')}) as column_name",
+        "if(category_no = 0, null, concat(feature, '_', coalesce(category, 'None'))) as column_name",
         "fit_rows",
     )
 
 
-def indicator_name(feature: str, category: str) -> str:
-    return f"concat({feature}, '_', coalesce({category}, 'None'))"
-
-
-def _sorted_categories(rows: DataFrame) -> dict[str, list[str | None]]:
-    found = collect_at_most(category_counts(rows), MAX_CATEGORIES, "categories to encode")
-    found.sort(key=lambda row: (row.category is None, row.category or ""))
-    return {name: [row.category for row in found if row.feature == name] for name in CATEGORICAL_FEATURES}
+def _categories(rows: DataFrame) -> dict[str, dict[str | None, int]]:
+    found = sorted(category_counts(rows).collect(), key=lambda row: (row.category is None, row.category or ""))
+    return {name: {row.category: row.fit_rows for row in found if row.feature == name} for name in CATEGORICAL_FEATURES}
 
 
 def _after_filling(moments: Row, median: float | None) -> NumberFit:

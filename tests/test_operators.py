@@ -5,10 +5,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from lendwright.operators import blocks, lineage, quantiles
+from lendwright.operators import blocks, joins, lineage, quantiles
 from lendwright.operators.blocks import Blocks
 from lendwright.operators.correlation import pairwise_correlations
-from lendwright.operators.joins import outer_join, salted_join
+from lendwright.operators.joins import balanced_join, salted_join
 from lendwright.operators.numbering import number_rows
 from lendwright.operators.ranking import approximate_roc_auc, roc_auc, tallies_from_the_top
 from tests.support import assert_same_rows, auc_of_all_pairs, executed_plan, pandas_of
@@ -82,21 +82,28 @@ def test_numbering_is_gapless_and_ordered_over_many_ranges(spark, settings):
     assert numbered.spans == {(0,): range(1500), (1,): range(1500, 3000)}
 
 
-@pytest.mark.parametrize("how", ["full", "left"])
-def test_outer_join_equals_the_plain_one(spark, how):
-    left = spark.range(40).selectExpr("id % 10 as key", "id as a")
-    right = spark.range(30).selectExpr("5 + id % 12 as key", "id as b")
-    assert_same_rows(outer_join(left, right, ["key"], how), left.join(right, "key", how))
+@pytest.mark.parametrize("how", ["full", "left", "inner"])
+@pytest.mark.parametrize("min_hot_rows", [joins.MIN_HOT_ROWS, 0], ids=["plain", "salted"])
+def test_balanced_join_equals_the_plain_one(spark, monkeypatch, how, min_hot_rows):
+    """Key 5 is hot on both sides, 6 has a few partners for its many rows, and -1 and -2 have none."""
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", min_hot_rows)
+    left = spark.range(400).selectExpr("case when id < 40 then id % 10 when id < 50 then 5 when id < 150 then 6 end")
+    right = spark.range(300).selectExpr("case when id < 30 then 5 + id % 12 when id < 60 then 5 else -2 end as key")
+    left = left.toDF("key").fillna(-1).selectExpr("*", "monotonically_increasing_id() as a")
+    joined = balanced_join(left, right.selectExpr("*", "key as b"), ["key"], how)
+    assert_same_rows(joined, left.join(right.selectExpr("*", "key as b"), "key", how))
+    assert ("_salt" in executed_plan(joined)) == (min_hot_rows == 0)
 
 
 def test_salted_join_equals_the_plain_one(spark):
     facts = spark.range(300).selectExpr("if(id % 3 = 0, 1, nullif(id % 20, 2)) as key", "id as a")
     lookup = spark.range(30).selectExpr("id % 15 as key", "id as b")
-    salted = salted_join(facts, lookup, ["key"], {1: 7, 19: 3}, {1: 2, 3: 4})
-    assert_same_rows(salted, facts.join(lookup, "key"))
+    salted = salted_join(facts, lookup, "key", {1: 7, 3: 4, 19: 3})
+    assert_same_rows(salted, facts.join(lookup, "key").where("key in (1, 3)"))
 
 
-def test_correlations_use_each_pairs_own_rows_and_keep_precision(spark):
+@pytest.mark.parametrize("partitions", [1, 4, 8])
+def test_correlations_use_each_pairs_own_rows_and_keep_precision(spark, partitions):
     random = np.random.default_rng(2)
     base = random.normal(size=12_000)
     rows = pd.DataFrame({"a": base, "far": 1e9 + base + random.normal(size=12_000), "flat": 0.1, "none": np.nan})
@@ -104,23 +111,23 @@ def test_correlations_use_each_pairs_own_rows_and_keep_precision(spark):
     rows["flat_with_gaps"] = np.where(base > 0, 0.7, base)
 
     expected = (rows - rows.mean()).corr()
-    for a, b, pair_rows, correlation in pairwise_correlations(distributed(spark, rows), list(rows)).collect():
+    found = pairwise_correlations(distributed(spark, rows).repartition(partitions), list(rows))
+    for a, b, pair_rows, correlation in found.collect():
         both = rows[[a, b]].dropna()
         assert pair_rows == len(both)
         assert correlation == (pytest.approx(expected[a][b], abs=1e-8) if both.nunique().min() > 1 else None)
 
 
-def test_block_sums_are_added_as_a_tree(spark, monkeypatch):
+def test_changed_blocks_are_added_as_a_tree_also_after_their_cache_is_lost(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
+    monkeypatch.setattr(blocks, "CHANGES_PER_CHECKPOINT", 2)
     packed = Blocks.pack(spark.range(1000, numPartitions=7), lambda batch: {"id": batch["id"].to_numpy()})
-    assert packed.total(lambda block: [block["id"].sum(), len(block["id"])]) == [499_500, 1000]
-
-
-def test_large_blocks_are_never_copied_to_tasks(spark, monkeypatch):
-    monkeypatch.setattr(lineage, "BROADCAST_BYTES", 100)
-    packed = Blocks.pack(spark.range(1000), lambda batch: {"id": batch["id"].to_numpy()})
-    with pytest.raises(ValueError, match="too many to copy"):
-        packed.share_out([1], lambda block, items: items)
+    with packed.cached() as cached:
+        for changes in range(1, 4):
+            cached.change(lambda block: {"id": block["id"] + 1})
+            assert cached.total(lambda block: [block["id"].sum(), len(block["id"])]) == [499_500 + 1000 * changes, 1000]
+            [only_version] = spark.sparkContext._jsc.getPersistentRDDs().values()
+            only_version.unpersist()
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(80, True), (79, False)])
@@ -129,8 +136,3 @@ def test_lookups_are_broadcast_only_below_the_limit(spark, settings, monkeypatch
     monkeypatch.setattr(lineage, "BROADCAST_BYTES", limit)
     joined = spark.range(100).join(lineage.as_lookup(spark.range(10)), "id")
     assert ("Broadcast" in executed_plan(joined)) == broadcast
-
-
-def test_collecting_too_much_fails_instead_of_truncating(spark):
-    with pytest.raises(ValueError, match="more than 3 numbers"):
-        lineage.collect_at_most(spark.range(4), 3, "numbers")

@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 
 from lendwright.datamart.clickstream import CLICK_MEANS
 from lendwright.datamart.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from lendwright.datamart.layout import Datamart
 from lendwright.datamart.loan_types import COUNT_COLUMNS
+from lendwright.operators.lineage import stash
 from lendwright.plans import preparation as plans
-from lendwright.scoring.models import LINEAR
+from lendwright.scoring.models import LINEAR, TREES
+from lendwright.scoring.predict import score
+from lendwright.training.jobs import TRAINERS
+from lendwright.training.logistic import Penalty
 from lendwright.training.matrices import prepared_matrix
-from lendwright.training.preparation import fit_numbers
+from lendwright.training.preparation import fit_numbers, fit_preparation
 from lendwright.training.rows import ROW_COLUMNS, ROW_KEYS
 from lendwright.training.splits import proportional_quotas, split_rows
-from tests.support import assert_same_rows, auc_of_all_pairs, pandas_of
+from lendwright.training.trees import TreeSettings
+from tests.support import JANUARY, assert_same_rows, auc_of_all_pairs, pandas_of
 
 
 def assert_stratified(rows: pd.DataFrame) -> None:
@@ -67,7 +73,8 @@ def test_folds_are_balanced_and_labels_weigh_the_same(spark, data_dir, sql):
     assert list(rows.groupby("label").class_weight.sum()) == pytest.approx([len(rows) / 2] * 2)
 
 
-def test_point_in_time_rows_carry_the_features_of_the_loans_start(spark, data_dir, sql):
+def test_point_in_time_rows_carry_the_features_of_the_loans_start(spark, data_dir, sql, mart, monkeypatch):
+    monkeypatch.setattr(Datamart, "fresh", lambda _: mart)
     expected = sql(f"""
         select store.customer_id, store.snapshot_date, loan_id, label,
             if(store.snapshot_date >= date '2024-09-01', 'oot', 'development') as period_name,
@@ -80,7 +87,13 @@ def test_point_in_time_rows_carry_the_features_of_the_loans_start(spark, data_di
     """)
     tables = plans.point_in_time_split_tables(spark, data_dir)
     assert_same_rows(tables.drop("split_name"), expected)
-    assert_stratified(pandas_of(tables))
+    assert_stratified(rows := pandas_of(tables))
+
+    stored, keys = spark.read.parquet(mart.path("training_splits")), [*ROW_COLUMNS, "split_name"]
+    assert_same_rows(stored.select(*keys), tables.select(*keys))
+    known = rows.age[rows.split_name == "train"]
+    ages = (rows.age.fillna(known.mean()) - known.mean()) / known.fillna(known.mean()).std(ddof=0)
+    assert sorted(pandas_of(stored).age) == pytest.approx(sorted(ages), abs=1e-6)
 
 
 @pytest.mark.parametrize("plan", [plans.prepared_tree_matrix, plans.prepared_linear_matrix])
@@ -99,14 +112,30 @@ def test_prepared_matrix(spark, data_dir, sql, plan):
     assert_same_rows(matrix, matrix.from_pandas(expected, matrix.schema))
 
 
-def test_indicators_follow_the_fitted_categories(split, preparation):
+def test_indicators_follow_the_fitted_categories(split, train_rows, preparation):
     rows = split.withColumn("credit_mix", F.expr("if(label = 1, 'never seen', credit_mix)"))
-    matrix = pandas_of(prepared_matrix(rows, CATEGORICAL_FEATURES, preparation, LINEAR))
+    matrix = pandas_of(prepared_matrix(rows, CATEGORICAL_FEATURES, train_rows, LINEAR))
     assert not matrix[list(NUMERIC_FEATURES)].isna().any(axis=None)
     for feature, categories in preparation.categories.items():
-        assert f"{feature}_0" not in matrix
-        for number, category in enumerate(categories[1:], 1):
-            assert list(matrix[f"{feature}_{number}"]) == [value == category for value in matrix[feature]]
+        numbers = {category: number for number, category in enumerate(categories)}
+        assert list(matrix[f"{feature}_no"]) == [numbers.get(value, 0) for value in matrix[feature]]
+
+
+@pytest.mark.parametrize("kind, settings", [(TREES, TreeSettings(3)), (LINEAR, Penalty("l1")), (LINEAR, Penalty())])
+def test_five_thousand_occupations(train_rows, kind, settings):
+    """Occupation 4321 has every tenth row, and all of them default."""
+    copies = stash(train_rows.selectExpr("*", "explode(sequence(1, 12)) as copy").coalesce(1), "copies")
+    job = "monotonically_increasing_id() % 5555"
+    rows = copies.withColumn("job", F.expr(job)).withColumn("job", F.expr("if(job < 5000, job, 4321)"))
+    changes = {"occupation": F.expr("format_string('%04d', job)"), "label": F.expr("if(job = 4321, 1, label)")}
+    rows = stash(rows.withColumns(changes), "rows")
+
+    matrix = pandas_of(prepared_matrix(rows, ["job"], rows, kind))
+    assert matrix.job.nunique() == 5000 and list(matrix.occupation_no) == list(matrix.job)
+    model = TRAINERS[kind](rows, fit_preparation(rows)).fit(settings, "wide", JANUARY)
+    assert sum(item.feature == "occupation" for item in model.inputs) == 4999
+    scores = pandas_of(score(rows, [model], ["job"]))
+    assert auc_of_all_pairs(scores.model_predictions, scores.job == 4321) > 0.8
 
 
 def test_constant_and_empty_features_can_be_fitted(train_rows):
