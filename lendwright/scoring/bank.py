@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.datamart.layout import Datamart
-from lendwright.operators.lineage import collect_at_most
 from lendwright.scoring.models import Input, Model, Node
 from lendwright.sources.schemas import MODEL_BANK, small_frame
 from lendwright.sources.tables import Table
 
-MAX_MODELS = 1000
 
-
-def read_models(bank_rows: DataFrame) -> list[Model]:
-    """The models in rows of the bank's schema, in order of name."""
-    rows = collect_at_most(bank_rows, MAX_MODELS, "models to load at once")
+def read_models(bank_rows: DataFrame, *names: str) -> list[Model]:
+    """The named models in rows of the bank's schema, or all if no name is given, in order of name."""
+    rows = (bank_rows.where(F.col("model_name").isin(*names)) if names else bank_rows).collect()
+    if missing := set(names) - {row.model_name for row in rows}:
+        raise LookupError(f"the bank holds no model named {', '.join(sorted(missing))}")
     return [
         Model(
             row.model_name,
@@ -45,11 +44,7 @@ class ModelBank:
 
     def load(self, *names: str) -> list[Model]:
         """The named models, or all of them if no name is given."""
-        rows = self.table.read_or_empty()
-        models = read_models(rows.where(F.col("model_name").isin(*names)) if names else rows)
-        if missing := set(names) - {model.model_name for model in models}:
-            raise LookupError(f"{self.table.path} holds no model named {', '.join(sorted(missing))}")
-        return models
+        return read_models(self.table.read_or_empty(), *names)
 
     def save(self, *models: Model) -> None:
         """Store models under their names, replacing earlier ones of the same name."""

@@ -1,79 +1,94 @@
 """Why a model scores as it does, and what would happen to its scores without web activity."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.datamart.clickstream import CLICK_MEANS
+from lendwright.datamart.clickstream import measure_columns
 from lendwright.datamart.features import APPLICATION, MODEL_FEATURES, with_calendar_features
 from lendwright.functions.literals import text_at, text_literal
 from lendwright.functions.metrics import DECISION_THRESHOLD
-from lendwright.functions.wide import array_of, sum_of
+from lendwright.functions.wide import array_of
 from lendwright.scoring.ensembles import Ensemble
-from lendwright.scoring.formulas import contribution
+from lendwright.scoring.formulas import contribution, feature_contributions
 from lendwright.scoring.models import LINEAR, Model
-from lendwright.scoring.predict import default_probability, per_model, scorable, scores_of
+from lendwright.scoring.predict import default_probability, in_passes, per_model, scorable, scores_of
 from lendwright.sources.schemas import PREDICTIONS, small_frame
 
 REASONS = PREDICTIONS | {"reason_no": "int", "feature": "string", "category": "string", "contribution": "double"}
 
-# The click features of a customer about whom the clickstream says nothing.
-NO_CLICKS = dict.fromkeys(CLICK_MEANS, "double(null)") | {"clickstream_days": "0L", "has_clickstream": "0"}
+IS_FLIPPED = f"(score >= {DECISION_THRESHOLD}D) != (changed_score >= {DECISION_THRESHOLD}D)"
 
 
 def reason_codes(store: DataFrame, models: Sequence[Model], most: int = 3) -> DataFrame:
     """For each application that a linear model flags, the inputs that raise its risk the most."""
-    reasons = [_reasons(store, model, most) for model in models if model.model_kind == LINEAR]
-    return reduce(DataFrame.unionByName, reasons) if reasons else small_frame(store.sparkSession, [], REASONS)
 
+    def reasons(rows: DataFrame, own: Sequence[Model]) -> DataFrame:
+        return reduce(DataFrame.unionByName, (_reasons(rows, model, most) for model in own))
 
-def score_with_effects(store: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
-    """Predictions with ``effects``: each feature's part of the log-odds, in the order of MODEL_FEATURES."""
+    linear = [model for model in models if model.model_kind == LINEAR]
+    return in_passes(store, linear, reasons) if linear else small_frame(store.sparkSession, [], REASONS)
+
+
+def features_of(models: Sequence[Model]) -> list[str]:
+    """The standard features, and then the further ones that any of the models reads."""
+    return list(dict.fromkeys([*MODEL_FEATURES, *(item.feature for model in models for item in model.inputs)]))
+
+
+def score_with_effects(store: DataFrame, model: Model, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Predictions with ``effects``: each of the features' part of the log-odds."""
     return scorable(store).select(
         *keep,
         F.lit(model.model_name).alias("model_name"),
         default_probability(model).alias("model_predictions"),
-        _effects(model).alias("effects"),
+        _effects(model, features).alias("effects"),
     )
 
 
-def effects_by_feature(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
+def effects_by_feature(explained: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Unfold ``effects`` into one row per ``feature`` with its ``effect``."""
     unfolded = explained.selectExpr(*keep, "posexplode(effects) as (place, effect)")
-    return unfolded.selectExpr(*keep, f"{text_at('place', MODEL_FEATURES)} as feature", "effect")
+    return unfolded.selectExpr(*keep, f"{text_at('place', features)} as feature", "effect")
+
+
+def score_twice(rows: DataFrame, models: Sequence[Model], keep: Sequence[str], changes: Mapping[str, str]) -> DataFrame:
+    """Per row and model, the ``score``, and the ``changed_score`` with some features replaced by SQL expressions."""
+    stand_ins = {name: f"_changed_{name}" for name in changes}
+
+    def reading_stand_ins(model: Model) -> Model:
+        inputs = tuple(item._replace(feature=stand_ins.get(item.feature, item.feature)) for item in model.inputs)
+        return replace(model, inputs=inputs)
+
+    def scored(widened: DataFrame, own: Sequence[Model]) -> DataFrame:
+        changed = scores_of(list(map(reading_stand_ins, own)))
+        both = scorable(widened).select(*keep, scores_of(own).alias("score"), changed.alias("changed_score"))
+        return per_model(both, own, keep, "score", "changed_score")
+
+    return in_passes(rows.withColumns({stand_ins[name]: F.expr(changes[name]) for name in changes}), models, scored)
 
 
 def outage_impact(store: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Per model and date, how far scores move and how many decisions flip if click history is lost."""
-    stand_ins = (f"{value} as lost_{name}" for name, value in NO_CLICKS.items())
-    blinded = [_reading_stand_ins(model) for model in models]
-    rows = scorable(store).selectExpr("*", *stand_ins)
-    both = rows.select("snapshot_date", scores_of(models).alias("score"), scores_of(blinded).alias("outage_score"))
-    pairs = per_model(both, models, ["snapshot_date"], "score", "outage_score")
-    flipped = f"(score >= {DECISION_THRESHOLD}D) != (outage_score >= {DECISION_THRESHOLD}D)"
-    return pairs.groupBy("model_name", "snapshot_date").agg(
+    no_clicks = dict.fromkeys(measure_columns(store), "double(null)")
+    no_clicks |= {"clickstream_days": "0L", "has_clickstream": "0"}
+    by_month = score_twice(store, models, ["snapshot_date"], no_clicks).groupBy("model_name", "snapshot_date")
+    return by_month.agg(
         F.expr("count(*) as scored_rows"),
         F.expr("avg(score) as mean_score"),
-        F.expr("avg(outage_score) as outage_mean_score"),
-        F.expr("avg(abs(double(score) - outage_score)) as mean_abs_change"),
-        F.expr(f"count_if({flipped}) as flipped_rows"),
+        F.expr("avg(changed_score) as outage_mean_score"),
+        F.expr("avg(abs(double(score) - changed_score)) as mean_abs_change"),
+        F.expr(f"count_if({IS_FLIPPED}) as flipped_rows"),
     )
 
 
-def _reading_stand_ins(model: Model) -> Model:
-    lost = {name: f"lost_{name}" for name in NO_CLICKS}
-    inputs = tuple(item._replace(feature=lost.get(item.feature, item.feature)) for item in model.inputs)
-    return replace(model, inputs=inputs)
-
-
-def _effects(model: Model) -> Column:
+def _effects(model: Model, features: Sequence[str]) -> Column:
     if model.model_kind != LINEAR:
-        return Ensemble(model).effects(MODEL_FEATURES)
-    parts = ([contribution(item) for item in model.inputs if item.feature == name] for name in MODEL_FEATURES)
-    return F.expr(array_of(map(sum_of, parts)))
+        return Ensemble(model).effects(features)
+    contributions = feature_contributions(model)
+    return F.expr(array_of(contributions.get(name, "0D") for name in features))
 
 
 def _reasons(store: DataFrame, model: Model, most: int) -> DataFrame:

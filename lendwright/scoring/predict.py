@@ -1,6 +1,8 @@
-"""Scoring feature store rows with any number of models in one pass, without a join or shuffle."""
+"""Scoring feature store rows with many models in one pass, without a join or shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +10,14 @@ from pyspark.sql import functions as F
 from lendwright.datamart.features import APPLICATION, with_calendar_features
 from lendwright.functions.literals import text_literal
 from lendwright.functions.metrics import probability
+from lendwright.operators.lineage import stash
 from lendwright.runtime import ship_package
 from lendwright.scoring.ensembles import Ensemble
 from lendwright.scoring.formulas import linear_log_odds
 from lendwright.scoring.models import LINEAR, Model
 
+MODELS_PER_PASS = 64
+
 
 def scorable(store: DataFrame) -> DataFrame:
     """Store rows on which the columns of any model can be evaluated."""
@@ -44,7 +49,21 @@ def per_model(rows: DataFrame, models: Sequence[Model], keep: Sequence[str], *ar
     return named.select(*keep, F.inline(F.arrays_zip("model_name", *arrays)))
 
 
+def in_passes(
+    store: DataFrame, models: Sequence[Model], result_of: Callable[[DataFrame, Sequence[Model]], DataFrame]
+) -> DataFrame:
+    """All results of a function of the store and some models, for groups of models small enough for one plan."""
+    if len(models) <= MODELS_PER_PASS:
+        return result_of(store, models)
+    store = stash(store, "features")
+    return reduce(DataFrame.union, (stash(result_of(store, own), "scores") for own in batched(models, MODELS_PER_PASS)))
+
+
 def score(store: DataFrame, models: Sequence[Model], keep: Sequence[str] = APPLICATION) -> DataFrame:
     """One row per model and store row: the kept columns, ``model_name`` and ``model_predictions``."""
-    side_by_side = scorable(store).select(*keep, scores_of(models).alias("model_predictions"))
-    return per_model(side_by_side, models, keep, "model_predictions")
+
+    def scored(rows: DataFrame, own: Sequence[Model]) -> DataFrame:
+        side_by_side = scorable(rows).select(*keep, scores_of(own).alias("model_predictions"))
+        return per_model(side_by_side, own, keep, "model_predictions")
+
+    return in_passes(store, models, scored)

@@ -138,7 +138,7 @@ def _scores() -> list[dict]:
 
 
 def _models() -> list[dict]:
-    """A deep chain of tests whose branches meet again, beside a tree that is a single leaf."""
+    """A deep chain of tests whose branches meet again, beside a tree that is a single leaf; a nameless model."""
     inputs = [
         {"input_no": 7, "feature": "fe_1_mean", "center": 100.0, "spread": 10.0},
         {"input_no": 3, "feature": "occupation", "category": "It's \\ `${odd}`", "center": 0.0, "spread": 1.0},
@@ -149,4 +149,5 @@ def _models() -> list[dict]:
     chain += [{"node_no": 20, "leaf": -1.0}, {"node_no": 21, "leaf": 1.0}]
     nodes = [{"tree_no": 9, "node_no": 0, "leaf": 0.25}] + [node | {"tree_no": 4} for node in reversed(chain)]
     model = {"model_name": "It's/odd=1", "model_kind": "trees", "train_date": START, "intercept": -0.5}
-    return [model | {"inputs": inputs, "nodes": nodes}]
+    nameless = {"model_name": "", "model_kind": "linear", "inputs": [item | {"weight": 0.5} for item in inputs]}
+    return [model | {"inputs": inputs, "nodes": nodes}, model | nameless | {"nodes": []}]

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from lendwright.periods import dated_on
-from lendwright.scoring.bank import ModelBank
-from lendwright.scoring.explanations import score_with_effects
+from lendwright.scoring.bank import ModelBank, read_models
+from lendwright.scoring.explanations import features_of, score_with_effects
 from lendwright.scoring.models import LINEAR, TREES, Input, Model, Node
 from lendwright.scoring.predict import score
 from lendwright.scoring.predictions import PredictionStore
+from lendwright.sources.schemas import MODEL_BANK
 from tests.support import FEBRUARY, JANUARY, MARCH, Stop, assert_same_rows, data_files, frame, pandas_of
 
 APPLICANTS = {"snapshot_date": "date", "age": "int"}
@@ -41,7 +42,8 @@ def test_a_model_without_inputs_gives_its_intercept(spark, kind):
 
 def test_effects_add_up_to_the_log_odds_less_a_constant(data, store):
     for model in data.models:
-        rows = pandas_of(score_with_effects(store, model, []).where("model_predictions between 0.01 and 0.99"))
+        explained = score_with_effects(store, model, [], features_of([model]))
+        rows = pandas_of(explained.where("model_predictions between 0.01 and 0.99"))
         log_odds = np.log(rows.model_predictions / (1 - rows.model_predictions))
         assert np.ptp(log_odds - np.stack(rows.effects).sum(axis=1)) < 1e-4
 
@@ -81,3 +83,11 @@ def test_a_model_saved_again_under_its_name_is_scored_again(mart, data, store):
     for model in (data.models[0], changed, data.models[0]):
         predictions.score_months(store, [model], [JANUARY])
         assert_same_rows(predictions.read(), score(store.where(dated_on([JANUARY])), [model]))
+
+
+def test_a_bank_of_more_than_a_thousand_models(spark):
+    models = [Model(f"{n:04}", LINEAR, JANUARY, n / 1000, (Input(0, "age", weight=0.01),)) for n in range(1001)]
+    bank = frame(spark, MODEL_BANK, map(vars, models))
+    assert read_models(bank, "0007") == [models[7]]
+    scores = pandas_of(score(frame(spark, APPLICANTS, [{"age": 30}]), read_models(bank), [])).sort_values("model_name")
+    np.testing.assert_allclose(scores.model_predictions, 1 / (1 + np.exp(-0.3 - np.arange(1001) / 1000)), rtol=1e-6)
