@@ -28,7 +28,7 @@ from lendwright.operators.joins import splittable_join
 from lendwright.operators.lineage import as_lookup, checkpoint, stash
 from lendwright.operators.stability import INNER_EDGES, bin_of, per_bin, stability_index
 from lendwright.periods import SCORE_REFERENCE, Period
-from lendwright.scoring.explanations import effects_by_feature, score_with_effects
+from lendwright.scoring.explanations import effects_by_feature, features_of, score_with_effects
 from lendwright.scoring.models import Model
 from lendwright.scoring.predictions import MODEL_MONTH
 from lendwright.sources.schemas import small_frame
@@ -72,16 +72,16 @@ def explain_alerts(
     reference: Period = SCORE_REFERENCE,
     horizon: int = MONTHS_TO_LABEL,
 ) -> DataFrame:
-    """Score the store's firsts of months, find the alerts, and list each one's causes, largest share first."""
+    """Score the whole store, find the alerts, and list each one's causes, largest share first."""
     if not models:
         return small_frame(store.sparkSession, [], CAUSES)
-    monthly = store.where("day(snapshot_date) = 1")
-    scores = (score_with_effects(monthly, model, [*APPLICATION, *SEGMENTING_FEATURES]) for model in models)
+    features = features_of(models)
+    scores = (score_with_effects(store, model, [*APPLICATION, *SEGMENTING_FEATURES], features) for model in models)
     matched = with_outcomes(reduce(DataFrame.unionByName, scores), labels, horizon, "left")
     explained = stash(matched.withColumn("in_reference", reference.holds()), "explained")
     months = as_lookup(_month_summaries(explained, reference))
     alerts = _alerts(months)
-    by_feature, by_segment = _feature_causes(explained, alerts), _segment_causes(explained, months, alerts)
+    by_feature, by_segment = _feature_causes(explained, alerts, features), _segment_causes(explained, months, alerts)
     causes = by_feature.unionByName(by_segment, allowMissingColumns=True)
     shared_out = causes.withColumn("share", F.expr("try_divide(contribution, change)")).select(*CAUSES)
     return shared_out.orderBy(*MODEL_MONTH, "alert", "cause_kind", F.desc("share"))
@@ -107,10 +107,10 @@ def _alerts(months: DataFrame) -> DataFrame:
     return both.where(f"if(alert = 'stability', alert_value >= {MODERATE_PSI}D, alert_value < {F2_BASELINE}D)")
 
 
-def _feature_causes(explained: DataFrame, alerts: DataFrame) -> DataFrame:
+def _feature_causes(explained: DataFrame, alerts: DataFrame, features: Sequence[str]) -> DataFrame:
     weights = {"all": "1", "bad": "bad", "good": "good"}
     sums = (
-        effects_by_feature(explained, [*MODEL_MONTH, "in_reference", "bad", "good"])
+        effects_by_feature(explained, [*MODEL_MONTH, "in_reference", "bad", "good"], features)
         .groupBy(*MODEL_MONTH, "in_reference", "feature")
         .agg(
             *(F.expr(f"sum({weight}) as {kind}_rows") for kind, weight in weights.items()),

@@ -123,7 +123,7 @@ def assert_metrics(stored: DataFrame, expected: dict[tuple, tuple]) -> None:
     rows = stored.select("model_name", "snapshot_date", "scored_rows", "roc_auc", "f2_score", "psi").collect()
     assert sorted(row[:2] for row in rows) == sorted(expected)
     for row in rows:
-        assert row[2:] == pytest.approx(expected[row[:2]], abs=1e-9)
+        assert row[2:] == pytest.approx(expected[row[:2]], abs=1e-9), (row, expected[row[:2]])
 
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:

@@ -15,9 +15,8 @@ from tests.support import JANUARY, assert_metrics, data_files, monthly_metrics_o
 JUNE, JULY = date(2024, 6, 1), date(2024, 7, 1)
 
 
-@pytest.fixture(scope="module")
-def bank_metrics(sql) -> dict[tuple, tuple]:
-    scores = sql("select * from store_scores where not outage and day(snapshot_date) = 1")
+def bank_metrics(sql, scored: str = "true") -> dict[tuple, tuple]:
+    scores = sql(f"select * from store_scores where not outage and {scored}")
     return monthly_metrics_of(scores.to_pandas(), sql["gold_label_store"].to_pandas())
 
 
@@ -32,8 +31,9 @@ def test_a_monitored_month_replaces_only_itself(mart, data, sql, labels):
     assert data_files(f"{metrics_table(mart).path}/snapshot_date={JUNE}") == june
 
 
-def test_catching_up_scores_and_monitors_the_whole_schedule(spark, data_dir, bank_metrics):
-    expected = {key: own for key, own in bank_metrics.items() if key[1] in SCORING_MONTHS}
+def test_catching_up_scores_and_monitors_the_whole_schedule(spark, data_dir, sql):
+    metrics = bank_metrics(sql, "day(snapshot_date) = 1")
+    expected = {key: own for key, own in metrics.items() if key[1] in SCORING_MONTHS}
     assert_metrics(scoring.monthly_catchup_run(spark, data_dir), expected)
 
 
@@ -55,14 +55,15 @@ def test_recalibration_ends_where_the_gradient_vanishes(spark, data_dir, sql):
         assert np.abs(np.linalg.solve(hessian, gradient)).max() < 1e-4
 
 
-def test_causes_cover_every_alert_and_add_up(spark, data_dir, bank_metrics):
+def test_causes_cover_every_alert_and_add_up(spark, data_dir, sql):
     alerts = {}
-    for key, (_, _, f2_score, psi) in bank_metrics.items():
+    for key, (_, _, f2_score, psi) in bank_metrics(sql).items():
         if psi >= 0.1:
             alerts[*key, "stability"] = psi
         if f2_score is not None and f2_score < 0.7907:
             alerts[*key, "quality"] = f2_score
 
+    assert any(day.day != 1 for _, day, _ in alerts)
     causes = pandas_of(monitoring.drift_root_cause(spark, data_dir)).groupby(["model_name", "snapshot_date", "alert"])
     assert causes.alert_value.first().to_dict() == pytest.approx(alerts)
     for _, own in causes:
