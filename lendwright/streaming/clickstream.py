@@ -1,24 +1,34 @@
 """Streams over web activity: the silver table and the click features.
 
-A copy may arrive at any time, so every distinct row stays in the state store. That state is
-spread evenly by the whole row, and belongs in RocksDB, which ``runtime.SETTINGS`` selects.
+A copy may arrive at any time, but neither stream keeps state. Each batch is compared with the
+stored rows of just the months that it touches.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendwright.datamart.clickstream import CLICK_FEATURES, clean_clickstream, customer_click_features
+from lendwright.datamart.clickstream import (
+    CLICK_FEATURES,
+    CLICK_MEANS,
+    Activity,
+    clean_clickstream,
+    count_starts,
+    weighted_sums,
+)
 from lendwright.datamart.layout import Datamart
+from lendwright.operators.lineage import as_lookup, checkpoint, measure
 from lendwright.periods import CLICKSTREAM_MONTHS, dated_on
-from lendwright.streaming.sinks import AVAILABLE_NOW, KeyedTable, Trigger, append_to, for_each_batch
+from lendwright.sources.schemas import CLICK_MEASURES, CLICKSTREAM
+from lendwright.streaming.sinks import AVAILABLE_NOW, KeyedTable, Trigger, append_batch, for_each_batch
 
 
-def click_features_table(mart: Datamart) -> KeyedTable:
-    return KeyedTable(mart.table("live_click_features", CLICK_FEATURES), ("customer_id",))
+def live_click_features(mart: Datamart) -> DataFrame:
+    """The features that ``start_click_features`` has stored so far."""
+    return _running_features(mart).read().select(*CLICK_FEATURES)
 
 
 def start_deduplication(
@@ -27,33 +37,66 @@ def start_deduplication(
     months: Sequence[date] = CLICKSTREAM_MONTHS,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Append every row that has not been seen before to the silver clickstream."""
-    fresh = _first_arrivals(clickstream, months)
-    return append_to(mart["silver_clickstream"], fresh, mart, "clickstream", trigger)
+    """Append every row that the silver clickstream does not hold yet, whichever job stored the others."""
+    silver = mart["silver_clickstream"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_batch(mart, "silver_clickstream", lambda: unseen(batch, silver.read_or_empty()), "clickstream", batch_id)
+
+    return for_each_batch(clickstream.where(dated_on(months)), handle, mart, "clickstream", trigger)
 
 
 def start_click_features(
     clickstream: DataFrame,
     loans: DataFrame,
-    traffic: DataFrame,
     mart: Datamart,
     months: Sequence[date] = CLICKSTREAM_MONTHS,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Keep each customer's pre-loan means current, from running sums and counts.
+    """Keep each customer's pre-loan means over the streamed rows current. ``loans`` is the loan dimension.
 
-    ``loans`` is the stored loan dimension. Stateful streams run without adaptive execution, so
-    the accounts whose rows must be spread out are learnt from ``traffic``, an earlier clickstream.
+    A batch stores its new rows in folders of its own and adds their sums to those after the batch
+    before it. So handling it again gives the same result.
     """
-    features = customer_click_features(_first_arrivals(clickstream, months), loans, traffic)
-    return for_each_batch(features, click_features_table(mart).put, mart, "click_features", trigger)
+    seen = mart.table("live_clickstream", CLICKSTREAM | {"batch_id": "bigint"}, ("snapshot_date", "batch_id"))
+    features, starts = _running_features(mart), checkpoint(count_starts(loans))
+    sums = ", ".join(f"coalesce({total}, 0D)" for name in CLICK_MEASURES for total in weighted_sums(name))
+    means = [f"try_divide(sums[{2 * at}], sums[{2 * at + 1}]) as {name}" for at, name in enumerate(CLICK_MEANS)]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = seen.read_or_empty().where(F.col("batch_id") < batch_id).drop("batch_id")
+        fresh = checkpoint(unseen(batch, earlier))
+        seen.replace_partitions(fresh.withColumn("batch_id", F.lit(batch_id)))
+        aggregates = f"array({sums}) as added", "sum(loans) as added_days"
+        added = measure(Activity(fresh).summarise(starts, ["customer_id"], *aggregates))
+        before = features.read(batch_id - 1, among=added.lookup.select("customer_id"))
+        totals = added.rows.join(before, "customer_id", "left").selectExpr(
+            "customer_id",
+            "coalesce(zip_with(sums, added, (so_far, more) -> so_far + more), added) as sums",
+            "coalesce(clickstream_days, 0) + added_days as clickstream_days",
+        )
+        features.put(totals.selectExpr("*", *means), batch_id)
 
+    return for_each_batch(clickstream.where(dated_on(months)), handle, mart, "click_features", trigger)
 
-def _first_arrivals(clickstream: DataFrame, months: Sequence[date]) -> DataFrame:
-    """On a stream, Spark shuffles every copy of a row to one task. So copies are thinned out beforehand."""
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of a batch that are not among the stored ones, null being equal to null.
+
+    Only the batch's months are read. Their rows are first sifted by the batch's hashes, which are
+    broadcast if they are few, so hardly more than the true copies are shuffled.
+    """
+    # The union gives the batch any further measures that the stored rows have.
+    arrived = clean_clickstream(stored.limit(0).unionByName(batch, allowMissingColumns=True))
+    arrived = measure(arrived, months="collect_set(snapshot_date)")
+    new, old = (
+        rows.selectExpr("xxhash64(*) as hash", "struct(*) as row")
+        for rows in (arrived.rows, stored.where(dated_on(arrived["months"])))
+    )
+    suspects = old.join(as_lookup(new.select("hash")), "hash", "left_semi")
+    return new.join(suspects, ["hash", "row"], "left_anti").select("row.*")
+
 
-    return clean_clickstream(clickstream.where(dated_on(months)).mapInArrow(thin_out, clickstream.schema))
+def _running_features(mart: Datamart) -> KeyedTable:
+    """The features, with the numerator and denominator of each mean in ``sums``."""
+    return KeyedTable(mart.table("live_click_features", CLICK_FEATURES | {"sums": "array<double>"}), ("customer_id",))

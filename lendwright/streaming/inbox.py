@@ -47,9 +47,9 @@ class Inbox:
         return start_deduplication(self["clickstream"], self.mart, self.clickstream_months, self.trigger)
 
     def click_features(self) -> StreamingQuery:
-        """Uses the stored loan dimension, and learns the busy accounts from the bronze clickstream."""
-        known = self.mart["silver_loan_dimension"].read(), self.mart["bronze_clickstream"].read_or_empty()
-        return start_click_features(self["clickstream"], *known, self.mart, self.clickstream_months, self.trigger)
+        """Uses the stored loan dimension."""
+        loans = self.mart["silver_loan_dimension"].read()
+        return start_click_features(self["clickstream"], loans, self.mart, self.clickstream_months, self.trigger)
 
     def scores(self) -> StreamingQuery:
         """Uses all models of the bank, and the fences of the bronze financials."""

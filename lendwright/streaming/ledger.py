@@ -13,7 +13,7 @@ from lendwright.datamart.ledger import DEFAULT_RULE, DefaultRule, derive_arrears
 from lendwright.periods import LEDGER_MONTHS, dated_on
 from lendwright.portfolio.arrears import current_status
 from lendwright.sources.tables import Table
-from lendwright.streaming.sinks import AVAILABLE_NOW, KeyedTable, Trigger, append_to, for_each_batch
+from lendwright.streaming.sinks import AVAILABLE_NOW, KeyedTable, Trigger, append_batch, for_each_batch
 
 LOAN_STATUS = {
     "loan_id": "string",
@@ -42,9 +42,23 @@ def start_labelling(
     rule: DefaultRule = DEFAULT_RULE,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Append a label to the label store for every arriving row of the rule's month on book."""
-    labels = label_loans(derive_arrears(ledger.where(dated_on(months))), rule)
-    return append_to(mart["gold_label_store"], labels, mart, "labels", trigger)
+    """Append a label to the label store for every arriving row of the rule's month on book.
+
+    Where the datamart holds the ledger, the rows are appended there too. Otherwise a correction,
+    which rebuilds a month's labels from the ledger, would take the new labels away again.
+    """
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        parts = {
+            "bronze_ledger": lambda: rows,
+            "silver_ledger": lambda: derive_arrears(rows),
+            "gold_label_store": lambda: label_loans(derive_arrears(rows), rule),
+        }
+        for name, part in parts.items():
+            if name == "gold_label_store" or mart[name].exists():
+                append_batch(mart, name, part, "labels", batch_id)
+
+    return for_each_batch(ledger.where(dated_on(months)), handle, mart, "labels", trigger)
 
 
 def start_loan_status(

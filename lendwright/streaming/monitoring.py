@@ -74,10 +74,11 @@ def start_score_drift(
     edges = score_edges(history, reference)
     compared = with_reference(score_histograms(history, edges), edges, MODEL, reference)
     shares = as_lookup(compared.select(*MODEL, "reference_counts").distinct())
+    drift = score_drift_table(mart)
 
     def handle(months: DataFrame, batch_id: int) -> None:
         rated = months.join(shares, MODEL, "left").withColumn("psi", stability_index())
-        score_drift_table(mart).put(rated.withColumn("psi_level", psi_level()), batch_id)
+        drift.put(rated.withColumn("psi_level", psi_level()), batch_id)
 
     return for_each_batch(score_histograms(predictions, edges), handle, mart, "score_drift", trigger)
 

@@ -1,11 +1,11 @@
 """Restartable ways to write a stream into the datamart."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lendwright.datamart.layout import Datamart
 from lendwright.sources import files
@@ -20,22 +20,17 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 BATCHES_PER_SNAPSHOT = 10
 
 
-def append_to(table: Table, rows: DataFrame, mart: Datamart, job: str, trigger: Trigger) -> StreamingQuery:
-    """Append through Spark's file sink, whose log hides the files of unfinished batches from readers.
-
-    Readers then see only the files in that log, so batch jobs must not write the same table.
-    """
-    if table.exists() and not table.is_streamed():
-        raise ValueError(f"{table.path} was written by a batch job; a stream would hide its rows")
-    writer = _resumable(rows.writeStream, mart, job, trigger)
-    return writer.partitionBy(*table.partition_by).start(table.path, "parquet")
-
-
 def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], mart: Datamart, job: str, trigger: Trigger
 ) -> StreamingQuery:
     """Hand each batch of new or updated rows to ``handle``, which may see the last one again after a stop."""
-    return _resumable(rows.writeStream.outputMode("update").foreachBatch(handle), mart, job, trigger).start()
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    return writer.option("checkpointLocation", _progress_folder(mart, job)).trigger(**trigger).start()
+
+
+def append_batch(mart: Datamart, name: str, rows: Callable[[], DataFrame], job: str, batch_id: int) -> None:
+    """Append a job's batch to one of the datamart's ordinary tables, once, however often it is handled."""
+    mart[name].append_once(rows, f"{_progress_folder(mart, job)}/appended_to_{name}", batch_id)
 
 
 @dataclass(frozen=True)
@@ -45,10 +40,14 @@ class KeyedTable:
     A batch stores only the rows it changed, so its cost does not grow with the table. Every tenth
     batch stores the whole table instead, and reading merges that with the changes since. A batch
     becomes visible at once when it is noted as the latest, and storing it again changes nothing.
+
+    A writer removes the folders that it wrote itself once two whole copies have superseded them,
+    which leaves readers ten batches to finish. It leaves those of earlier runs alone.
     """
 
     table: Table
     keys: tuple[str, ...]
+    _written: set[int] = field(default_factory=set, init=False, compare=False)
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
         changes = rows.selectExpr(*self.table.schema, f"{batch_id}L as batch_id")
@@ -56,14 +55,22 @@ class KeyedTable:
             changes = self._newest(changes.unionByName(self._changes(batch_id - 1)))
         changes.write.parquet(self._folder(batch_id), mode="overwrite")
         files.write_text(self.table.spark, self._latest_note, str(batch_id))
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after batch ``as_of``."""
+        self._written.add(batch_id)
+        oldest_needed = (batch_id // BATCHES_PER_SNAPSHOT - 1) * BATCHES_PER_SNAPSHOT
+        for superseded in [number for number in self._written if number < oldest_needed]:
+            files.discard_own_copy(self.table.spark, self._folder(superseded))
+            self._written.remove(superseded)
+
+    def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those after batch ``as_of``; all of them, or those whose keys are ``among`` some."""
         if as_of is None:
             as_of = int(files.read_text(self.table.spark, self._latest_note) or -1)
         if as_of < 0:
             return small_frame(self.table.spark, [], self.table.schema)
-        return self._newest(self._changes(as_of)).selectExpr(*self.table.schema)
+        changes = self._changes(as_of)
+        if among is not None:
+            changes = changes.join(among, list(self.keys), "left_semi")
+        return self._newest(changes).selectExpr(*self.table.schema)
 
     @property
     def _latest_note(self) -> str:
@@ -80,5 +87,5 @@ class KeyedTable:
         return changes.groupBy(*self.keys).agg(F.expr("max_by(struct(*), batch_id) as newest")).select("newest.*")
 
 
-def _resumable(writer: DataStreamWriter, mart: Datamart, job: str, trigger: Trigger) -> DataStreamWriter:
-    return writer.option("checkpointLocation", mart.path(f"checkpoints_{job}")).trigger(**trigger)
+def _progress_folder(mart: Datamart, job: str) -> str:
+    return mart.path(f"checkpoints_{job}")

@@ -3,31 +3,43 @@
 In the end each must have stored what its batch counterpart gives.
 """
 
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from lendwright import cli
 from lendwright.datamart.corrections import corrected_ledger
 from lendwright.monitoring.outcomes import pair_with_labels
 from lendwright.operators import lineage
 from lendwright.scoring.bank import ModelBank
 from lendwright.scoring.predictions import PredictionStore
+from lendwright.sources.extracts import write_csv
 from lendwright.sources.schemas import small_frame
 from lendwright.streaming import sinks
-from lendwright.streaming.clickstream import click_features_table
+from lendwright.streaming.clickstream import live_click_features, unseen
 from lendwright.streaming.inbox import Inbox
 from lendwright.streaming.ledger import loan_status_table, quarantine_table
 from lendwright.streaming.monitoring import confusion_table, score_drift_table
 from lendwright.streaming.scoring import live_predictions_table
 from lendwright.streaming.sinks import AVAILABLE_NOW, KeyedTable
-from tests.support import assert_same_rows, f2_of, pandas_of
+from tests.support import assert_same_rows, executed_plan, f2_of, pandas_of
 
 PIECES = 3
 
 
+def forget_commit(mart, batch_id: int) -> None:
+    """As if the stream had been stopped just before it could record that the batch was done."""
+    commit = list(Path(mart.root).glob(f"checkpoints/*/commits/*{batch_id}*"))
+    assert commit
+    for file in commit:
+        file.unlink()
+
+
 @pytest.fixture
 def replay(mart, data_dir, tmp_path) -> Callable:
     inbox = Inbox(mart, str(tmp_path / "inbox"), AVAILABLE_NOW, files_per_batch=1)
@@ -43,27 +55,35 @@ def replay(mart, data_dir, tmp_path) -> Callable:
         for piece in range(PIECES - 1):
             deliver(names, piece)
         job(inbox).awaitTermination()
-        last_commit = list(Path(mart.root).glob(f"checkpoints/*/commits/*{PIECES - 2}*"))
-        assert last_commit
-        for file in last_commit:
-            file.unlink()
+        forget_commit(mart, PIECES - 2)
         deliver(names, PIECES - 1)
         job(inbox).awaitTermination()
 
     return run
 
 
-def test_labels(replay, mart, sql, labels):
+def test_labels(replay, mart, sql):
     replay(Inbox.labels, "loan_ledger")
     assert_same_rows(mart["gold_label_store"].read(), sql["gold_label_store"])
-    with pytest.raises(ValueError, match="written by a stream"):
-        mart["gold_label_store"].replace(labels)
 
 
-def test_a_stream_does_not_take_over_a_batch_table(replay, mart, labels):
-    mart["gold_label_store"].replace(labels)
-    with pytest.raises(ValueError, match="written by a batch job"):
-        replay(Inbox.labels, "loan_ledger")
+def test_a_build_a_stream_and_a_correction_take_turns_on_one_datamart(spark, mart, data, data_dir, sql, tmp_path):
+    arrives_late = F.expr("pmod(hash(loan_id, snapshot_date), 3) = 0")
+    write_csv(data["loan_ledger"].where(~arrives_late), f"{tmp_path}/loan_ledger.csv")
+    data["loan_ledger"].where(arrives_late).write.parquet(f"{tmp_path}/loan_ledger")
+
+    def command(*arguments: str) -> None:
+        cli.execute(spark, cli.parse([*arguments, "--datamart", mart.root]))
+
+    stages = (f"--stage={name}" for name in ("bronze_ledger", "silver_ledger", "gold_labels"))
+    command("build", f"--extracts={tmp_path}", "--multi-line=loan_ledger", *stages)
+    command("stream", "labels", f"--inbox={tmp_path}")
+    forget_commit(mart, 0)
+    command("stream", "labels", f"--inbox={tmp_path}")
+    assert_same_rows(mart["gold_label_store"].read(), sql["gold_label_store"])
+    command("correct", f"--data={data_dir}", f"--output={tmp_path}/changed")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/changed"), sql["label_store_refresh"])
+    assert_same_rows(corrected_ledger(mart).read().drop("received_at"), sql["ledger_upsert"])
 
 
 def test_loan_status(replay, mart, sql):
@@ -79,27 +99,28 @@ def test_corrections(replay, mart, data, sql):
     assert_same_rows(quarantine_table(mart).read().select("line_id", "line_status"), bad_lines)
 
 
-def test_clickstream(replay, mart, sql):
+def test_clickstream_adds_to_what_a_batch_job_stored(replay, mart, data, sql):
+    mart["silver_clickstream"].replace(data.silver_clickstream.where("fe_1 % 2 = 0"))
     replay(Inbox.clickstream, "clickstream")
     assert_same_rows(mart["silver_clickstream"].read(), sql["silver_clickstream"])
 
 
-def test_copies_are_thinned_out_before_they_reach_the_state(mart, data, tmp_path):
+def test_copies_are_dropped_without_state_or_python(mart, data, tmp_path):
     copies = data.clickstream.limit(1).selectExpr("*", "explode(sequence(1, 50000)) as copy").drop("copy")
     copies.write.parquet(str(tmp_path / "clickstream"))
     query = Inbox(mart, str(tmp_path), AVAILABLE_NOW).clickstream()
     query.awaitTermination()
     assert mart["silver_clickstream"].read().count() == 1
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert not query.lastProgress.stateOperators
+    assert not re.search("Python|Arrow", executed_plan(unseen(data.clickstream, mart["silver_clickstream"].read())))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [lineage.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
 def test_click_features(replay, mart, data, sql, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lineage, "BROADCAST_BYTES", broadcast_bytes)
     mart["silver_loan_dimension"].replace(data.loans)
-    mart["bronze_clickstream"].replace(data.clickstream)
     replay(Inbox.click_features, "clickstream")
-    assert_same_rows(click_features_table(mart).read(), sql["gold_click_features"])
+    assert_same_rows(live_click_features(mart), sql["gold_click_features"])
 
 
 def test_scores(replay, mart, data, sql):
@@ -117,12 +138,11 @@ def test_scores(replay, mart, data, sql):
 
 
 def test_score_drift(replay, mart, data, sql):
-    PredictionStore(mart).table.replace(data["model_scores"].where("model_name != ''"))
+    PredictionStore(mart).table.replace(data["model_scores"])
     replay(Inbox.score_drift, "model_scores")
     expected = sql("""
         select model_name, snapshot_date, count(model_predictions) as scored_rows,
-            avg(model_predictions::double) as mean_score,
-            if(model_name != '', columns(['psi', 'psi_level']), null)
+            avg(model_predictions::double) as mean_score, psi, psi_level
         from model_scores join monitoring_alerts using (model_name, snapshot_date)
         group by all
     """)
@@ -149,3 +169,4 @@ def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, mart, monkey
         table.put(small_frame(spark, [(key, batch_id) for key in keys], schema), batch_id)
         expected |= dict.fromkeys(keys, batch_id)
         assert sorted(table.read().collect()) == sorted(expected.items())
+    assert sorted(folder.name for folder in Path(table.table.path).glob("batch-*")) == ["batch-2", "batch-3", "batch-4"]
