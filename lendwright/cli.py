@@ -12,10 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.datamart.corrections import file_lines, refresh_labels, validate_lines
+from lendwright.datamart.fields import field_report
 from lendwright.datamart.layout import Datamart
 from lendwright.datamart.ledger import DEFAULT_RULE, DefaultRule
 from lendwright.datamart.stages import STAGES, Load, build_datamart, run_stages, table_sizes
-from lendwright.lifecycle.retraining import REVIEW_MONTHS, Policy, walk_schedule
+from lendwright.lifecycle.retraining import Policy, walk_schedule
 from lendwright.lifecycle.schedule import catch_up, run_everything
 from lendwright.monitoring.metrics import flag_alerts, metrics_table, monitor
 from lendwright.monitoring.root_cause import explain_alerts
@@ -33,10 +34,12 @@ from lendwright.runtime import application
 from lendwright.scoring.bank import ModelBank, read_models
 from lendwright.scoring.models import TREES
 from lendwright.scoring.predictions import PredictionStore
-from lendwright.sources.extracts import read_input
+from lendwright.sources.extracts import MULTI_LINE_EXTRACTS, read_input
+from lendwright.sources.schemas import EXTRACTS
 from lendwright.streaming.inbox import STREAMS, Inbox
 from lendwright.streaming.sinks import AVAILABLE_NOW
 from lendwright.training.boosting import SEARCH_DRAWS, draw_settings
+from lendwright.training.inventory import train_on_all_features
 from lendwright.training.jobs import TRAINERS, compare_model_kinds, model_cards, train_and_publish
 
 
@@ -56,6 +59,11 @@ def build(mart: Datamart, given: Namespace) -> DataFrame | None:
     return table_sizes(mart)
 
 
+def fields(mart: Datamart, given: Namespace) -> DataFrame:
+    """Count the values of every bronze column, and of the click means and loan types in the feature store."""
+    return field_report(mart)
+
+
 def correct(mart: Datamart, given: Namespace) -> DataFrame:
     """Merge the delivered lines of ledger_feed into the ledger, and list the labels that changed."""
     valid, _ = file_lines(mart, validate_lines(read_input(mart.spark, given.data, "ledger_feed")))
@@ -69,6 +77,11 @@ def train(mart: Datamart, given: Namespace) -> DataFrame:
     return model_cards(mart).read()
 
 
+def fit(mart: Datamart, given: Namespace) -> DataFrame:
+    """Save and backfill a tree model without tuning it, and list its inputs with how often each is used."""
+    return train_on_all_features(mart, windows=_windows(given), name=given.name)
+
+
 def compare(mart: Datamart, given: Namespace) -> DataFrame:
     """Tune boosted trees and logistic regression on one split and show their cards, saving neither."""
     return compare_model_kinds(*_stores(mart), _windows(given), {TREES: draw_settings(given.draws)})
@@ -114,7 +127,8 @@ def explain(mart: Datamart, given: Namespace) -> DataFrame:
 
 def retrain(mart: Datamart, given: Namespace) -> DataFrame:
     """Walk a range of months, train a challenger on alerts, and save it if it beats the champion."""
-    return walk_schedule(mart, *_stores(mart), given.months or REVIEW_MONTHS, Policy(horizon=given.month_on_book))
+    policy = Policy(horizon=given.month_on_book, model_kind=given.challenger)
+    return walk_schedule(mart, *_stores(mart), given.months or SCORING_MONTHS, policy)
 
 
 def stream(mart: Datamart, given: Namespace) -> None:
@@ -132,6 +146,9 @@ def report(mart: Datamart, given: Namespace) -> DataFrame:
 OPTIONS = {
     "--datamart": dict(required=True, help="root folder of the stored tables"),
     "--extracts": dict(required=True, help="folder with a file or folder <extract>.csv for each extract"),
+    "--multi-line": dict(
+        nargs="*", choices=EXTRACTS, default=MULTI_LINE_EXTRACTS, help="the extracts with line breaks inside quotes"
+    ),
     "--data": dict(required=True, help="folder with a file or folder <table>.parquet for each input table"),
     "--inbox": dict(required=True, help="folder with a folder of arriving files for each input table"),
     "--output": dict(help="new folder for the result as Parquet; without it, the first rows are printed"),
@@ -145,6 +162,7 @@ OPTIONS = {
     "--development-months": dict(type=int, default=WINDOWS.development_months, help="months to fit on"),
     "--oot-months": dict(type=int, default=WINDOWS.oot_months, help="later months to test on, out of time"),
     "--kind": dict(choices=TRAINERS, default=TREES, help="the kind of model"),
+    "--challenger": dict(choices=TRAINERS, default=Policy.model_kind, help="the kind of model to retrain"),
     "--name": dict(help="the name to save the model under; default: credit_model_<train date>"),
     "--draws": dict(type=int, default=SEARCH_DRAWS, help="how many tree settings the search tries"),
     "--snapshot-date": dict(type=date.fromisoformat, required=True, help="such as 2024-09-01"),
@@ -153,24 +171,27 @@ OPTIONS = {
     "job": dict(choices=STREAMS),
     "plan": dict(choices=PLANS, metavar="plan", help=", ".join(PLANS)),
 }
+DELIVERY = ("--extracts", "--multi-line")
 CALENDARS = ("--ledger-months", "--clickstream-months")
 RULE = ("--days-late", "--month-on-book")
 TRAINING = ("--train-date", "--development-months", "--oot-months")
 YARDSTICKS = (*TRAINING, "--month-on-book")
 
 COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
-    "build": (build, ["--datamart", "--extracts", "--stage", *CALENDARS, *RULE, "--output"]),
+    "build": (build, ["--datamart", *DELIVERY, "--stage", *CALENDARS, *RULE, "--output"]),
+    "fields": (fields, ["--datamart", "--output"]),
     "correct": (correct, ["--datamart", "--data", "--ledger-months", *RULE, "--output"]),
     "train": (train, ["--datamart", *TRAINING, "--kind", "--name", "--draws", "--output"]),
+    "fit": (fit, ["--datamart", *TRAINING, "--name", "--output"]),
     "compare": (compare, ["--datamart", *TRAINING, "--draws", "--output"]),
     "adopt": (adopt, ["--datamart", "--data"]),
     "score": (score, ["--datamart", "--snapshot-date", "--model"]),
     "monitor": (monitor_snapshot, ["--datamart", "--snapshot-date", *YARDSTICKS]),
     "catch-up": (catch_up_months, ["--datamart", "--months", "--model", *YARDSTICKS, "--output"]),
-    "run": (run_all, ["--datamart", "--extracts", "--months", *CALENDARS, *RULE, *TRAINING, "--draws", "--output"]),
+    "run": (run_all, ["--datamart", *DELIVERY, "--months", *CALENDARS, *RULE, *TRAINING, "--draws", "--output"]),
     "alerts": (alerts, ["--datamart", "--output"]),
     "explain": (explain, ["--datamart", "--model", *YARDSTICKS, "--output"]),
-    "retrain": (retrain, ["--datamart", "--months", "--month-on-book", "--output"]),
+    "retrain": (retrain, ["--datamart", "--months", "--month-on-book", "--challenger", "--output"]),
     "stream": (stream, ["job", "--datamart", "--inbox", "--every", *CALENDARS]),
     "report": (report, ["plan", "--data", "--output"]),
 }
@@ -211,7 +232,7 @@ def _rule(given: Namespace) -> DefaultRule:
 
 
 def _load(given: Namespace) -> Load:
-    return Load(given.extracts, given.ledger_months, given.clickstream_months, _rule(given))
+    return Load(given.extracts, given.ledger_months, given.clickstream_months, _rule(given), given.multi_line)
 
 
 def _windows(given: Namespace) -> TrainingWindows:

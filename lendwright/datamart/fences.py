@@ -1,7 +1,8 @@
 """Upper outlier fences for the count columns of customer financials, which typing errors inflate."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from lendwright.functions.literals import double_literal
 from lendwright.operators.columns import melt
 from lendwright.operators.quantiles import SKETCH_ACCURACY, discrete_quantiles
+from lendwright.periods import date_list
 
 FENCED_COUNTS = (
     "num_bank_accounts",
@@ -52,6 +54,15 @@ def exact_fences(parsed: DataFrame) -> Fences:
     return fences
 
 
+def fences_as_of(parsed: DataFrame, days: Sequence[date]) -> dict[date, Fences]:
+    """For each day, the exact fences of the rows dated up to it."""
+    values = melt(parsed, ["snapshot_date"], FENCED_COUNTS, "int").where("value >= 0")
+    known = values.selectExpr("*", f"explode(array({date_list(days)})) as as_of").where("snapshot_date <= as_of")
+    quartiles = discrete_quantiles(known, ["as_of", "feature"], [1, 3], 4).collect()
+    found = {(row.as_of, row.feature): Fence(*row.quantiles) for row in quartiles}
+    return {day: {name: found.get((day, name), Fence()) for name in FENCED_COUNTS} for day in days}
+
+
 def sketched_fences(parsed: DataFrame) -> Fences:
     """Fences from quartiles that are off by at most 0.01% in rank, always in a single pass."""
     quartiles = F.expr(f"approx_percentile(value, array(0.25D, 0.75D), {SKETCH_ACCURACY}) as quantiles")

@@ -10,8 +10,11 @@ from lendwright.operators.lineage import stash
 from lendwright.periods import WINDOWS, dated_on
 from lendwright.plans.inputs import LenderData
 from lendwright.runtime import in_parallel
+from lendwright.scoring.attribution import monthly_importance
+from lendwright.scoring.bank import read_models
 from lendwright.scoring.explanations import outage_impact, reason_codes
 from lendwright.scoring.predictions import PredictionStore, unscored_months
+from lendwright.scoring.replay import replay_scores
 
 
 def score_snapshot(
@@ -19,9 +22,7 @@ def score_snapshot(
 ) -> DataFrame:
     """The stored predictions for one month, from the named model or from all."""
     data, predictions = LenderData(spark, data_dir), PredictionStore(Datamart.fresh(spark))
-    models = [model for model in data.models if model_name in (None, model.model_name)]
-    if model_name is not None and not models:
-        raise LookupError(f"the bank holds no model named {model_name}")
+    models = data.models if model_name is None else read_models(data["model_bank"], model_name)
     predictions.score_months(data.store_on(snapshot), models, [snapshot])
     return predictions.read()
 
@@ -63,3 +64,15 @@ def score_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three inputs that raise the risk most, for every application that a linear model flags."""
     data = LenderData(spark, data_dir)
     return reason_codes(data.store, data.models)
+
+
+def tree_feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how much each feature contributes to the scores of each tree model, by exact Shapley values."""
+    data = LenderData(spark, data_dir)
+    return monthly_importance(stash(data.store, "features"), data.models)
+
+
+def as_of_score_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scheduled score as it would have been with only the data known in its month, beside the backfilled one."""
+    data = LenderData(spark, data_dir)
+    return replay_scores(data.attribute_features, data["customer_financials"], data.ledger, data.activity, data.models)

@@ -44,7 +44,7 @@ class Ensemble:
 
         @F.arrow_udf("double")
         def leaf_sum(inputs: pa.Array) -> pa.Array:
-            sums = [self.expected_leaf.take(path[-1]).sum(axis=1) for path in self._paths(inputs)]
+            sums = [self.expected_leaf.take(path[-1]).sum(axis=1) for path in self.paths(inputs)]
             return pa.array(np.concatenate(sums))
 
         return leaf_sum(F.expr(input_array(self.inputs)))
@@ -66,12 +66,17 @@ class Ensemble:
 
         @F.arrow_udf("array<double>")
         def effects(inputs: pa.Array) -> pa.Array:
-            cells = np.concatenate([credit(path) for path in self._paths(inputs)], dtype=float)
+            cells = np.concatenate([credit(path) for path in self.paths(inputs)], dtype=float)
             return pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, width), cells)
 
         return effects(F.expr(input_array(self.inputs)))
 
-    def _paths(self, inputs: pa.ListArray) -> Iterator[np.ndarray]:
+    def successors_for(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Where nodes send the given values of their inputs."""
+        way = (values >= self.thresholds.take(nodes)) + np.isnan(values) * np.int8(2)
+        return self.successors.take(3 * nodes + way)
+
+    def paths(self, inputs: pa.ListArray) -> Iterator[np.ndarray]:
         """For each chunk of rows, the nodes visited, as an array of shape (depth + 1, rows, trees)."""
         matrix, chunk_rows = as_matrix(inputs), 1 + CHUNK_CELLS // (1 + len(self.roots))
         for start in range(0, len(matrix), chunk_rows):
@@ -80,7 +85,5 @@ class Ensemble:
             path = np.empty((self.depth + 1, len(chunk), len(self.roots)), np.intp)
             path[0] = self.roots
             for nodes, following in zip(path, path[1:]):
-                values = chunk.take(self.columns.take(nodes) + row_starts)
-                way = (values >= self.thresholds.take(nodes)) + np.isnan(values) * np.int8(2)
-                following[:] = self.successors.take(3 * nodes + way)
+                following[:] = self.successors_for(nodes, chunk.take(self.columns.take(nodes) + row_starts))
             yield path
