@@ -11,16 +11,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lendwright.llm.proximity_graph import BATCH, NO_NODE, GraphSettings, beam_search, build_graph
 from lendwright.operators.lineage import measure, stash
 from lendwright.runtime import ship_package
 
-SHARD_ROWS = 4096
+SHARD_ROWS = 8192
+MIN_SHARDS = 4
 QUERY_BLOCK_ROWS = 16_384
-SEARCH_BEAM = 96
+SEARCH_BEAM = 128
 
 _NODE = "shard int, node int, vec_ids array<long>, vector array<double>, edges array<int>"
 _HIT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -40,9 +41,9 @@ class GraphIndex:
     def build(
         cls, vectors: DataFrame, settings: GraphSettings = GraphSettings(), shard_rows: int = SHARD_ROWS
     ) -> "GraphIndex":
-        """Index every usable row. Shards are drawn by a hash of the id, so clusters and copies spread evenly."""
+        """Index every usable row. Shards are drawn by a hash of the row, so clusters and copies spread evenly."""
         ship_package(vectors.sparkSession)
-        shards = max(math.ceil(vectors.count() / shard_rows), 1)
+        shards = max(math.ceil(vectors.count() / shard_rows), MIN_SHARDS)
 
         def graph_of(rows: pa.Table) -> pa.Table:
             ids = rows["vec_id"].to_numpy()
@@ -59,9 +60,8 @@ class GraphIndex:
                 }
             )
 
-        rows = _usable(vectors).withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
-        by_shard = rows.repartitionById(shards, "shard").groupBy("shard", "length")
-        return cls(stash(by_shard.applyInArrow(graph_of, _NODE), "graphs"), shards)
+        rows = _usable(vectors).withColumn("shard", F.pmod(F.hash("vec_id", "vector"), F.lit(shards)))
+        return cls(stash(_dealt_out(rows, "shard", shards).applyInArrow(graph_of, _NODE), "graphs"), shards)
 
     def search(self, queries: DataFrame, k: int, beam: int = SEARCH_BEAM) -> DataFrame:
         """Each query's ``k`` nearest rows found, other than its own id: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -90,19 +90,15 @@ class GraphIndex:
         return compared.agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
 
     def _nearest(self, queries: DataFrame, k: int, find: Finder) -> DataFrame:
-        """Let every block of queries meet every shard in a task of its own, and merge the shards' best."""
+        """Let every block of queries meet every shard, and merge the shards' best."""
         ship_package(queries.sparkSession)
         asked = measure(_usable(queries))
         blocks = max(math.ceil(asked["row_count"] / QUERY_BLOCK_ROWS), 1)
         every_shard = f"explode(sequence(0, {self.shards - 1})) as shard"
-        of_queries = asked.rows.selectExpr("*", every_shard, f"pmod(hash(vec_id), {blocks}) as block")
+        of_queries = asked.rows.selectExpr("*", every_shard, f"pmod(hash(vec_id, vector), {blocks}) as block")
         of_nodes = self.nodes.selectExpr("*", f"explode(sequence(0, {blocks - 1})) as block", "size(vector) as length")
-
-        def by_meeting(rows: DataFrame):
-            numbered = rows.withColumn("meeting", F.col("shard") * blocks + F.col("block"))
-            return numbered.repartitionById(self.shards * blocks, "meeting").groupBy("meeting", "length")
-
-        hits = by_meeting(of_nodes).cogroup(by_meeting(of_queries))
+        meetings = f"bigint(shard) * {blocks} + block", self.shards * blocks
+        hits = _dealt_out(of_nodes, *meetings).cogroup(_dealt_out(of_queries, *meetings))
         hits = hits.applyInArrow(
             lambda nodes, asked: _search_shard(nodes, asked, k, find), "query_id long, vec_id long, score double"
         )
@@ -117,6 +113,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(f"vec_id is not null and {is_finite} and exists(vector, x -> x != 0)").distinct()
 
 
+def _dealt_out(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group rows by a number below ``count`` and by length. The groups are few and heavy, so tasks take turns."""
+    tasks = min(count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = rows.selectExpr("*", f"{number} as number", f"int(({number}) % {tasks}) as task")
+    return numbered.repartitionById(tasks, "task").groupBy("task", "number", "length")
+
+
 def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, find: Finder) -> pa.Table:
     if not len(nodes) or not len(queries):
         return _HIT.empty_table()

@@ -10,7 +10,7 @@ import numpy as np
 
 NO_NODE = -1
 # Every search starts from the first few nodes, which are as good as a random sample.
-ENTRY_NODES = 16
+ENTRY_NODES = 64
 BATCH = 256
 
 
@@ -23,7 +23,7 @@ class GraphSettings:
     """
 
     degree: int = 32
-    build_beam: int = 48
+    build_beam: int = 64
     alpha: float = 1.2
 
 

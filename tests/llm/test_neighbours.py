@@ -41,9 +41,9 @@ def test_recall_over_shards_and_blocks_when_a_third_is_one_cluster(spark, monkey
     points = np.random.default_rng(0).normal(size=(3000, 32))
     points[::3] = points[0] + 0.01 * points[::3]
     rows = vectors(spark, enumerate(points.tolist()))
-    index, queries = GraphIndex.build(rows, shard_rows=1000), rows.where("vec_id % 50 = 0")
+    index, queries = GraphIndex.build(rows, shard_rows=600), rows.where("vec_id % 50 = 0")
     recall = recall_of(index.search(queries, 5).collect(), points, 5)
-    assert index.nodes.count() == len(points) and index.shards == 3
+    assert index.nodes.count() == len(points) and index.shards == 5
     assert index.recall(queries, 5) == pytest.approx(recall) and recall >= 0.95
 
 
