@@ -5,10 +5,12 @@ is right is estimated from how they agree.
 """
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import compress
 from operator import eq
 
 import numpy as np
@@ -28,7 +30,6 @@ FUNCTION_WORDS = frozenset(
     """.split()
 )
 
-_LONG_RUN = re.compile(r"([a0])\1+|((.)\3)\3+")
 _PLAIN_WORD = re.compile(r"""[("'«“¿¡]?(A|A?a)(['’-]A?a){0,3}[)"'»”]?[.,;:?!]?["»”]?""")
 _SENTENCE_END = re.compile(r""".*[a0][)"»”]?[.?!]["»”]?""")
 _CAPITALISED = re.compile(r"""[("'«“¿¡]?A([^A].*)?""")
@@ -36,22 +37,22 @@ _CAPITALS = re.compile(r"[^a]*AA[^a]*")
 _WITH_SYMBOL = re.compile(r""".*([^Aa0()"'«»“”’¿¡.,;:?!-]|[?!]{2}).*""")
 
 
-@lru_cache(2**18)
-def shape(word: str) -> str:
-    """A word with 'A' for capitals, 'a' for other letters and '0' for digits, and runs shortened: 'Aa,' or 'AA!!'."""
-    if word.islower() and word.isalpha():
-        return "a"
-    classes = ["A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word]
-    return _LONG_RUN.sub(r"\1\2", "".join(classes))
+def shape_of(text: str) -> str:
+    """A text with 'A' for capitals, 'a' for other letters and '0' for digits, and runs shortened: 'Aa, a AA!!'."""
+    classes = _character_classes().take(np.frombuffer(text.encode("utf-32-le"), np.uint32))
+    repeats = np.zeros(len(text) + 1, bool)
+    repeats[2:] = classes[1:] == classes[:-1]
+    is_surplus = repeats[1:] & (repeats[:-1] | (classes == ord("a")) | (classes == ord("0")))
+    return classes.compress(~is_surplus).tobytes().decode("utf-32-le")
 
 
 class Profile:
     """Tallies of a whole text: its ``words``, and the ``steps`` from one word's shape to the next one's."""
 
     def __init__(self, text: str):
-        words = text.split()
-        shapes = list(map(shape, words))
-        self.text, self.size, self.words = text, len(words), Counter(words)
+        self.text, self.shape = text, shape_of(text)
+        words, shapes = text.split(), self.shape.split()
+        self.size, self.words = len(words), Counter(words)
         # The end of the text counts as the start of a further sentence.
         self.steps = Counter(zip(shapes, [*shapes[1:], "Aa"], map(eq, words, [*words[1:], None])))
 
@@ -76,9 +77,9 @@ class Profile:
         return list(self.words.values()).count(1) / len(self.words)
 
     def share_in_closed_lines(self) -> float:
-        lines = [line for line in self.text.splitlines() if line and not line.isspace()]
-        closed = (line for line in lines if _fits(_SENTENCE_END, shape(line.rsplit(None, 1)[-1])))
-        return sum(map(len, closed)) / sum(map(len, lines))
+        lines, shaped = (list(filter(str.strip, text.splitlines())) for text in (self.text, self.shape))
+        is_closed = (_fits(_SENTENCE_END, line.rsplit(None, 1)[-1]) for line in shaped)
+        return sum(map(len, compress(lines, is_closed))) / sum(map(len, lines))
 
     def votes(self) -> list[int]:
         return [labeller.vote(self) for labeller in LABELLERS]
@@ -124,6 +125,13 @@ LABELLERS = (
 )
 
 
+@cache
+def _character_classes() -> np.ndarray:
+    points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    kinds = [test(points.view("U1")) for test in (np.strings.isupper, np.strings.isalpha, np.strings.isdigit)]
+    return np.select(kinds, [np.uint32(ord(sign)) for sign in "Aa0"], points)
+
+
 @lru_cache(2**14)
 def _fits(pattern: re.Pattern, word_shape: str) -> bool:
     return pattern.fullmatch(word_shape) is not None
