@@ -30,6 +30,7 @@ FUNCTION_WORDS = frozenset(
     """.split()
 )
 
+_ANYTHING = re.compile(".*")
 _PLAIN_WORD = re.compile(r"""[("'«“¿¡]?(A|A?a)(['’-]A?a){0,3}[)"'»”]?[.,;:?!]?["»”]?""")
 _SENTENCE_END = re.compile(r""".*[a0][)"»”]?[.?!]["»”]?""")
 _CAPITALISED = re.compile(r"""[("'«“¿¡]?A([^A].*)?""")
@@ -56,12 +57,13 @@ class Profile:
         # The end of the text counts as the start of a further sentence.
         self.steps = Counter(zip(shapes, [*shapes[1:], "Aa"], map(eq, words, [*words[1:], None])))
 
-    def share_shaped(self, pattern: re.Pattern) -> float:
-        return sum(count for (own, _, _), count in self.steps.items() if _fits(pattern, own)) / self.size
+    def share_shaped(self, pattern: re.Pattern, before: re.Pattern = _ANYTHING) -> float:
+        """The share of the words that have one shape and stand before another. A stuttered word counts once."""
+        steps = ((own, then, count) for (own, then, is_repeat), count in self.steps.items() if not is_repeat)
+        return sum(count for own, then, count in steps if _fits(pattern, own) and _fits(before, then)) / self.size
 
     def sentences_per_word(self) -> float:
-        closed = ((then, count) for (own, then, _), count in self.steps.items() if _fits(_SENTENCE_END, own))
-        return sum(count for then, count in closed if _fits(_CAPITALISED, then)) / self.size
+        return self.share_shaped(_SENTENCE_END, before=_CAPITALISED)
 
     def share_repeated(self) -> float:
         return sum(count for (_, _, is_repeat), count in self.steps.items() if is_repeat) / self.size
@@ -70,7 +72,8 @@ class Profile:
         return max(self.words.values()) / self.size
 
     def share_of_function_words(self) -> float:
-        return sum(self.words[word] for word in FUNCTION_WORDS & self.words.keys()) / self.size
+        share = sum(self.words[word] for word in FUNCTION_WORDS & self.words.keys()) / self.size
+        return share * (1 - self.share_repeated())
 
     def share_used_once(self) -> float:
         """The share of the distinct words that occur once. In prose it stays near a half at any length."""
@@ -121,7 +124,7 @@ LABELLERS = (
     Labeller("varied vocabulary", Profile.share_used_once, good=0.3, bad=0.15, min_words=10),
     Labeller("function words", Profile.share_of_function_words, good=0.1, bad=0.04, min_words=30),
     Labeller("sentences", Profile.sentences_per_word, good=0.025, bad=0.015, min_words=30),
-    Labeller("closed lines", Profile.share_in_closed_lines, good=0.7, bad=0.3),
+    Labeller("closed lines", Profile.share_in_closed_lines, good=0.7, bad=0.3, min_words=10),
 )
 
 
