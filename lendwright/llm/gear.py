@@ -31,11 +31,12 @@ def gear_hashes(data: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Chunking:
-    """A chunk ends where the gear hash is lower than anywhere within ``radius`` bytes on either side.
+    """A chunk ends where the gear hash is the lowest within ``radius`` bytes on either side.
 
     Chunks are about twice the radius long. A boundary depends on nearby bytes only, never on the
-    previous boundary, so after an insertion the chunks fall back into step at once. A repeat
-    counts from ``min_words`` words, which should span several chunks.
+    previous boundary, so after an insertion the chunks fall back into step at once. Only in text
+    with a shorter period than the radius do the lows tie; they are then thinned out to chunks of
+    the usual length. A repeat counts from ``min_words`` words, which should span several chunks.
     """
 
     min_words: int = 50
@@ -59,8 +60,10 @@ class Chunking:
         while width < radius:
             step = min(width, radius - width)
             lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-        is_low = hashes[radius:-radius] < np.minimum(lowest[: -radius - 1], lowest[radius + 1 :])
-        return np.concatenate(([0], np.flatnonzero(is_low) + radius + 1, [len(data)]))
+        lows = np.flatnonzero(hashes[radius:-radius] <= np.minimum(lowest[: -radius - 1], lowest[radius + 1 :]))
+        gaps, numbers = np.diff(lows, prepend=-2 * radius), np.arange(len(lows))
+        ties_before = numbers - np.maximum.accumulate(np.where(gaps > radius, numbers, 0))
+        return np.concatenate(([0], lows[ties_before % (2 * radius // gaps + 1) == 0] + radius + 1, [len(data)]))
 
     def chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn rows of ``key`` and ``bytes`` into a row per chunk: ``key``, ``start``, ``length`` and ``digest``."""
