@@ -3,7 +3,6 @@
 import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,23 +16,23 @@ WORD_BITS = 64
 class BloomFilter:
     """Bits in 64-bit ``words``. A key sets one bit for each of the ``seeds``."""
 
-    words: np.ndarray
+    words: list[int]
     seeds: range
 
     @classmethod
     def of(cls, keys: DataFrame, count: int, bits_per_key: float, level: int) -> "BloomFilter":
         """Set the bits of ``count`` keys. Tasks merge their bits, so only the finished words are collected."""
         probes = max(1, round(bits_per_key * math.log(2)))
-        words = np.zeros(math.ceil(count * bits_per_key / WORD_BITS), np.int64)
+        words = [0] * math.ceil(count * bits_per_key / WORD_BITS)
         bloom = cls(words, range(level * probes, (level + 1) * probes))
         bits = keys.select(F.explode(F.array(*(bloom._bit(F.col("key"), F.lit(seed)) for seed in bloom.seeds))))
         by_word = bits.groupBy(F.expr(f"col div {WORD_BITS}").alias("word"))
-        merged = by_word.agg(F.expr(f"bit_or(shiftleft(1L, int(col % {WORD_BITS}))) as bits")).toArrow()
-        words[merged["word"].to_numpy()] = merged["bits"].to_numpy()
+        for word, merged in by_word.agg(F.expr(f"bit_or(shiftleft(1L, int(col % {WORD_BITS})))")).collect():
+            words[word] = merged
         return bloom
 
     def might_contain(self, key: Column) -> Column:
-        words = array_constant(self.words.tolist(), "long")
+        words = array_constant(self.words, "long")
 
         def is_set(seed: Column) -> Column:
             bit = self._bit(key, seed)
@@ -71,7 +70,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, bits_per_key: float =
     listed_count, others, levels = held["row_count"], universe.select("key"), []
     while held["row_count"]:
         if held["row_count"] > listed_count:
-            levels.append(BloomFilter(np.array([-1]), range(1)))
+            levels.append(BloomFilter([-1], range(1)))
         else:
             levels.append(BloomFilter.of(held.rows, held["row_count"], bits_per_key, len(levels)))
         mistaken = others.where(levels[-1].might_contain(F.col("key")))

@@ -17,7 +17,6 @@ from lendwright.llm.toxicity import fit_toxicity
 from lendwright.llm.url_filters import judge_urls
 from lendwright.llm.warc import read_records, write_archives
 from lendwright.runtime import scratch_path
-from lendwright.sources.schemas import small_frame
 
 # Host, path and verdict of the rules for pages.
 URL_RULES = (
@@ -40,7 +39,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, and by which rule. Pages without a rule are allowed."""
-    rules = small_frame(spark, URL_RULES, dict.fromkeys(("host", "path", "verdict"), "string"))
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("host", "path", "verdict")
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 

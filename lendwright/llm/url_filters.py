@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendwright.llm.cascade import build_cascade
 from lendwright.llm.frames import let, unkeyed
-from lendwright.operators.lineage import measure, stash
+from lendwright.operators.lineage import Measured, measure, stash
 
 VERDICTS = ("allow", "block")
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -53,7 +53,7 @@ def judge_urls(
     return unkeyed(judged, host=F.col("host"), path=F.col("path"), rule=F.col("best.rule"), verdict=verdict)
 
 
-def _listed_keys(rules: DataFrame):
+def _listed_keys(rules: DataFrame) -> Measured:
     """The rules' keys, with the numbers of host labels and the path lengths that occur among them."""
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     keys = rules.where("host != '' and verdict is not null").select(
