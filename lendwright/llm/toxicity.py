@@ -64,7 +64,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     """
     spark, characters = docs.sparkSession, fit_character_model(docs)
     marks = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("max(int(toxic) != 0) as toxic"))
-    chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(marks.count(), 1)))
+    chosen = marks.where(lot < max_examples).orderBy(lot, "doc_id").limit(max_examples)
     restored = restore_texts(lookup_join(docs.select("doc_id", "text"), chosen, ["doc_id"]), characters)
     examples = stash(restored.groupBy("restored").agg(F.max("toxic").alias("toxic")), "examples")
 
