@@ -15,10 +15,21 @@ from pyspark.sql.types import DataType
 
 from lendwright.runtime import ship_package
 
-SLICE_BYTES = 2**20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+SLICE_BYTES = 2**19
 SLICE_ROWS = 256
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code and, unless the session has a setting of its own, have texts sent in small batches.
+
+    The JVM and the worker each hold a batch outside the heap, and Spark's own limit is 64 MB.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows of the given sizes into runs of about ``limit``. A row is never cut."""
     run = np.cumsum(sizes.fill_null(0).to_numpy() + 1, dtype=np.int64) // limit
@@ -37,7 +48,7 @@ def map_texts(spark: SparkSession, text: Column, function: Callable, result_type
 
 def map_texts_with(spark: SparkSession, text: Column, for_task: Callable[[], Callable], result_type: str) -> Column:
     """Like ``map_texts``, with a function that each task first makes for itself."""
-    ship_package(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
@@ -52,7 +63,7 @@ def map_texts_with(spark: SparkSession, text: Column, for_task: Callable[[], Cal
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through a function from tuples to tuples, by way of Arrow."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

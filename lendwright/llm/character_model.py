@@ -11,9 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.llm.batches import text_slices
+from lendwright.llm.batches import prepare_workers, text_slices
 from lendwright.llm.frames import valid_text
-from lendwright.runtime import ship_package
 
 ORDER = 5
 CELL_BITS = 22
@@ -64,7 +63,7 @@ class CharacterModel:
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:
     """Count the n-grams of every ``text``. Each task sums its own, so only cell counts are shuffled."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial = docs.select(valid_text().alias("text")).mapInArrow(_count_partition, "cell long, count long")
     summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(2**CELL_BITS + 1, np.float32)

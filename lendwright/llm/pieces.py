@@ -19,16 +19,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.llm.batches import locate, qualified, text_slices
+from lendwright.llm.batches import locate, prepare_workers, qualified, text_slices
 from lendwright.llm.frames import array_constant, let
 from lendwright.llm.piece_lattice import segment_words
 from lendwright.llm.piece_model import SPACE_MARK, PieceModel
-from lendwright.runtime import scratch_path, ship_package
+from lendwright.runtime import scratch_path
 
 BLOCK_BYTES = 32 * 2**20
 # The fold copies its state at every character, so its time grows with the square of a word's length.
 LATTICE_CHARACTERS = 256
-SLICES_PER_LOOKUP = 4
+SLICES_PER_LOOKUP = 10
 
 _DICTIONARY = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
@@ -41,7 +41,7 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
     block on the second reading because the input is not partitioned the same way each time.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     text, folder = F.make_valid_utf8("text"), qualified(spark, scratch_path(spark, "dictionaries"))
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

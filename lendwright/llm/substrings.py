@@ -10,11 +10,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwright.llm.batches import map_rows
+from lendwright.llm.batches import map_rows, prepare_workers
 from lendwright.llm.frames import document_key, shuffled_join, valid_text
 from lendwright.llm.gear import Chunking, widened
 from lendwright.operators.lineage import stash
-from lendwright.runtime import ship_package
 
 _KEY = "struct<unnumbered: boolean, id: long, text_hash: long>"
 _MARGIN = f"partner {_KEY}, offset int, is_end boolean, margin binary"
@@ -33,7 +32,7 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     stay. Only whole words are cut. A null text stays null. Rows that repeat id and text are one
     document, so they do not remove each other.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(
         document_key().alias("key"), valid_text().cast("binary").alias("bytes"), F.isnull("text").alias("is_null")
     )
