@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.operators.joins import splittable_join
-from lendwright.operators.lineage import Measured, measure
+from lendwright.operators.lineage import Measured, measure, stash
 
 # The most that a broadcast hash table may take, and what it spends on a row besides the values.
 LOOKUP_BYTES = 48 * 2**20
@@ -58,6 +58,16 @@ def shuffled_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return splittable_join(rows, table.hint("merge"), keys, how)
 
 
+def stash_and_release(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store the result of large shuffles, and have Spark free their disk space before the next ones begin.
+
+    Spark's cleaner acts when the application's JVM collects its garbage, which may else be half an hour away.
+    """
+    stored = stash(rows, purpose)
+    rows.sparkSession._jvm.System.gc()
+    return stored
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Inside a lambda, Spark would evaluate it again for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

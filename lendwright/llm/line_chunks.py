@@ -6,8 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.llm.frames import keyed, let, lookup_join, shuffled_join, unkeyed
-from lendwright.operators.lineage import stash
+from lendwright.llm.frames import keyed, let, lookup_join, shuffled_join, stash_and_release, unkeyed
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
@@ -26,7 +25,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
 
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = lookup_join(chunks, repeated, ["hash"], "left_semi")
-    suspects = stash(suspects.selectExpr("binary(chunk) as bytes", "struct(key, number) as place", "lines"), "chunks")
+    suspects = suspects.selectExpr("binary(chunk) as bytes", "struct(key, number) as place", "lines")
+    suspects = stash_and_release(suspects, "chunks")
     firsts = suspects.groupBy("bytes").agg(F.min("place").alias("first"))
     copies = shuffled_join(suspects, firsts, ["bytes"]).where("place != first").select("place.*", "lines")
     cuts = copies.groupBy("key").agg(F.collect_set(F.struct("number", "lines")).alias("cuts"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendwright.llm.batches import map_texts
 from lendwright.llm.components import connected_components
-from lendwright.llm.frames import document_key, keyed, lookup_join, shuffled_join, unkeyed
+from lendwright.llm.frames import document_key, keyed, lookup_join, shuffled_join, stash_and_release, unkeyed
 from lendwright.llm.sketches import Similarity
 from lendwright.operators.lineage import checkpoint, measure, stash
 
@@ -76,13 +76,13 @@ def _classify(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Data
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """The root of every node that is linked to a smaller one."""
     weight = F.greatest(F.col("n_shingles") / USUAL_SHINGLES, F.lit(1)) / block_nodes
-    members = stash(_neighbourhoods(nodes, similarity).withColumn("weight", weight), "neighbourhoods")
+    members = stash_and_release(_neighbourhoods(nodes, similarity).withColumn("weight", weight), "neighbourhoods")
     sizes = members.groupBy("head").agg(F.count("*").alias("size"), F.ceil(F.sum("weight")).alias("blocks"))
     members = stash(shuffled_join(members, sizes.where("size > 1"), ["head"]), "neighbourhoods")
 
     wanted = shuffled_join(nodes, members.select("node").distinct(), ["node"])
     fetched = lookup_join(texts, wanted.select("key", "node"), ["key"]).select("node", "text").dropDuplicates(["node"])
-    contents = stash(fetched.join(wanted.select("node", "sketch").hint("merge"), "node"), "candidates")
+    contents = stash_and_release(fetched.join(wanted.select("node", "sketch").hint("merge"), "node"), "candidates")
 
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = shuffled_join(tiles.select("head", "tile", "node", "component", "n_shingles"), contents, ["node"])

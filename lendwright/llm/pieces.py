@@ -48,14 +48,14 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
         blocks = _Blocks(block_bytes)
         parts = (part for batch in batches for part in blocks.cut(batch[0]))
         for block, own in groupby(parts, itemgetter(0)):
-            words = [model.words(part).values.unique() for _, texts in own for part in text_slices(texts)]
-            words = pa.chunked_array(words).unique()
+            of_slices = [model.words(part).values.unique() for _, texts in own for part in text_slices(texts)]
+            words = pa.chunked_array(of_slices).unique()
             words = words.filter(pc.less_equal(pc.utf8_length(words), LATTICE_CHARACTERS))
             yield pa.record_batch({"word": words, "block": np.full(len(words), block)})
 
-    # Both the lattice and the way back to the blocks read this one shuffle.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     uses = docs.select(text).mapInArrow(list_words, "word string, block long").repartition(partitions, "word")
+    # Asking for both columns here too lets Spark share one shuffle with the join back to the blocks.
     words = uses.groupBy("word").agg(F.min("block").alias("first_block")).where("first_block >= 0").select("word")
     dictionaries = uses.join(segment_words(words, model).hint("merge"), "word")
     dictionaries.hint("rebalance", "block").write.partitionBy("block").parquet(folder, compression="zstd")

@@ -7,13 +7,12 @@ bytes around the run are fetched from another occurrence; whole texts never meet
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.llm.batches import map_rows, prepare_workers
-from lendwright.llm.frames import document_key, shuffled_join, valid_text
+from lendwright.llm.frames import document_key, shuffled_join, stash_and_release, valid_text
 from lendwright.llm.gear import Chunking, widened
-from lendwright.operators.lineage import stash
 
 _KEY = "struct<unnumbered: boolean, id: long, text_hash: long>"
 _MARGIN = f"partner {_KEY}, offset int, is_end boolean, margin binary"
@@ -36,7 +35,7 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     texts = docs.select(
         document_key().alias("key"), valid_text().cast("binary").alias("bytes"), F.isnull("text").alias("is_null")
     )
-    edges = stash(_run_edges(_repeated_chunks(texts, chunking)), "repeats")
+    edges = stash_and_release(_run_edges(_repeated_chunks(texts, chunking)), "repeats")
 
     def fetch_margins(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, data, _, wanted in rows:
@@ -72,7 +71,7 @@ def _repeated_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     chunks = texts.mapInArrow(chunking.chunks, f"key {_KEY}, start int, length int, digest long")
     repeated = chunks.groupBy("digest").count().where("count > 1").select("digest")
     places = shuffled_join(chunks, repeated, ["digest"]).selectExpr("digest", "struct(key, start) as place", "length")
-    places = stash(places, "chunks")
+    places = stash_and_release(places, "chunks")
     ends = places.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     return shuffled_join(places, ends.where("first != last"), ["digest"]).selectExpr(
         "place.*", "length", "place != first as is_copy", "if(place = first, last, first) as other"
@@ -81,14 +80,18 @@ def _repeated_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
 
 def _run_edges(chunks: DataFrame) -> DataFrame:
     """Both ends of each run of adjacent chunks, with the ``offset`` in a ``partner`` document that matches them."""
-    in_order = Window.partitionBy("key", "is_copy").orderBy("start")
-    # The bytes skipped so far are the same for all chunks of a run.
-    skipped = F.col("start") + F.col("length") - F.sum("length").over(in_order)
-    by_run = chunks.distinct().withColumn("run", skipped).groupBy("key", "is_copy", "run")
-    runs = by_run.agg(
-        F.expr("min(start) as start"),
-        F.expr("max(start + length) as end"),
-        F.expr("min_by(struct(other.key as partner, other.start as offset, false as is_end), start) as head"),
-        F.expr("max_by(struct(other.key as partner, other.start + length as offset, true as is_end), start) as tail"),
+    chunk = F.expr("struct(start, start + length as end, other.key as partner, other.start - start as shift)")
+    in_order = chunks.groupBy("key", "is_copy").agg(F.sort_array(F.collect_set(chunk)).alias("own"))
+    heads = "filter(own, (chunk, i) -> chunk.start is distinct from get(own, i - 1).end)"
+    tails = "filter(own, (chunk, i) -> chunk.end is distinct from get(own, i + 1).start)"
+    runs = f"inline(zip_with({heads}, {tails}, (head, tail) -> struct(head, tail)))"
+    return in_order.selectExpr("key", "is_copy", runs).selectExpr(
+        "key",
+        "head.start",
+        "tail.end",
+        "is_copy",
+        """inline(array(
+            struct(head.partner, head.start + head.shift as offset, false as is_end),
+            struct(tail.partner, tail.end + tail.shift as offset, true as is_end)
+        ))""",
     )
-    return runs.selectExpr("key", "start", "end", "is_copy", "inline(array(head, tail))")
