@@ -52,6 +52,8 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
             words = pa.chunked_array(of_slices).unique()
             words = words.filter(pc.less_equal(pc.utf8_length(words), LATTICE_CHARACTERS))
             yield pa.record_batch({"word": words, "block": np.full(len(words), block)})
+            # The worker idles while the JVM needs most memory for the lattice.
+            pa.default_memory_pool().release_unused()
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     uses = docs.select(text).mapInArrow(list_words, "word string, block long").repartition(partitions, "word")
@@ -68,6 +70,7 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
             for block, texts in blocks.cut(batch):
                 for parts in batched(text_slices(texts), SLICES_PER_LOOKUP):
                     yield from _look_up(parts, dictionary(block), model)
+            pa.default_memory_pool().release_unused()
 
     # As a non-deterministic call it keeps later filters from changing which texts a task sees.
     return docs.withColumn("ids", ids_of.asNondeterministic()(text))
