@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendwright.datamart.attributes import apply_attribute_rules
 from lendwright.datamart.financials import NUMBERS, apply_financial_rules, fit_fences
-from lendwright.datamart.ledger import DEFAULT_RULE, DefaultRule, with_days_past_due
+from lendwright.datamart.ledger import DEFAULT_RULE, DefaultRule, derive_arrears, with_days_past_due
 from lendwright.functions.loans import is_late
 
 EXTRACT_KEYS = {
@@ -46,13 +46,17 @@ def month_gaps(ledger: DataFrame) -> DataFrame:
     return gaps.selectExpr("loan_id", f"explode({missing}) as missing_date", "previous_date", "next_date")
 
 
-def rounding_effects(arrears: DataFrame, rule: DefaultRule = DEFAULT_RULE) -> DataFrame:
-    """Per month, how many counts of missed instalments and how many labels would differ in whole cents."""
-    as_published = arrears.withColumns({"missed": F.col("installments_missed"), "late": is_late(days=rule.days)})
-    both = with_days_past_due(as_published, in_cents=True).withColumn("late_in_cents", is_late(days=rule.days))
-    return both.groupBy("snapshot_date").agg(
+def rounding_effects(ledger: DataFrame, rule: DefaultRule = DEFAULT_RULE) -> DataFrame:
+    """Per month, how many counts of missed instalments and how many labels would differ in whole cents.
+
+    It takes the ledger as delivered: once amounts are 32-bit floats, those of large loans have lost their cents.
+    """
+    exact = {"missed_in_cents": F.col("installments_missed"), "late_in_cents": is_late(days=rule.days)}
+    both = with_days_past_due(derive_arrears(ledger, in_cents=True).withColumns(exact), in_cents=False)
+    months = both.withColumn("late", is_late(days=rule.days)).groupBy("snapshot_date")
+    return months.agg(
         F.expr("count_if(overdue_amt > 0) as rows_in_arrears"),
-        F.expr("count_if(overdue_amt > 0 and missed != installments_missed) as miscounted_rows"),
+        F.expr("count_if(overdue_amt > 0 and missed_in_cents != installments_missed) as miscounted_rows"),
         F.expr(f"count_if(mob = {rule.mob}) as label_rows"),
         F.expr(f"count_if(mob = {rule.mob} and late != late_in_cents) as flipped_labels"),
     )

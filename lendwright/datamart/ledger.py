@@ -5,7 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwright.functions.loans import LATE_DAYS, days_past_due, first_missed_date, instalments_missed, is_late
+from lendwright.functions.loans import (
+    LATE_DAYS,
+    days_past_due,
+    first_missed_date,
+    instalments_missed,
+    is_late,
+    whole_cents,
+)
 from lendwright.operators.columns import enforce_types
 from lendwright.sources.schemas import LEDGER
 
@@ -45,17 +52,22 @@ DEFAULT_RULE = DefaultRule()
 
 
 def derive_arrears(ledger: DataFrame, in_cents: bool = False) -> DataFrame:
-    """Type the ledger, read missing numbers as 0, and add month on book and days past due."""
-    typed = enforce_types(ledger, TYPED_LEDGER).fillna(0)
+    """Type the ledger, read missing numbers as 0, and add month on book and days past due.
+
+    With ``in_cents``, arrears are counted in whole cents. The amounts then keep their 64 bits,
+    because 32 no longer tell cents apart from 131,072 on.
+    """
+    typed = enforce_types(ledger, LEDGER if in_cents else TYPED_LEDGER).fillna(0)
     return with_days_past_due(typed.withColumn("mob", F.col("installment_num")), in_cents)
 
 
 def with_days_past_due(typed: DataFrame, in_cents: bool) -> DataFrame:
-    """Derive missed instalments, the date of the first of them, and the days since."""
+    """Derive missed instalments, the date of the first of them, and the days since, from cents or 32-bit amounts."""
+    overdue, due = (whole_cents(name) if in_cents else f"float({name})" for name in ("overdue_amt", "due_amt"))
     return (
-        typed.withColumn("installments_missed", instalments_missed("overdue_amt", "due_amt", in_cents))
+        typed.withColumn("installments_missed", instalments_missed(overdue, due))
         .withColumn("first_missed_date", first_missed_date("snapshot_date", "installments_missed"))
-        .withColumn("dpd", days_past_due("snapshot_date", "first_missed_date", "overdue_amt"))
+        .withColumn("dpd", days_past_due("snapshot_date", "first_missed_date", overdue))
     )
 
 

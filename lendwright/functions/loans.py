@@ -11,14 +11,17 @@ LOAN_ID_DATE = "_[0-9]{4}_[0-9]{2}_[0-9]{2}"
 MOST_INSTALMENTS = 10_000
 
 
-def instalments_missed(overdue: str, due: str, in_cents: bool = False) -> Column:
+def whole_cents(amount: str) -> str:
+    return f"rint(100D * {amount})"
+
+
+def instalments_missed(overdue: str, due: str) -> Column:
     """Arrears in instalments, rounded up; 0 when nothing is due.
 
     As 32-bit floats, exactly three instalments can come out just above 3 and so count as four.
-    With ``in_cents``, both amounts are rounded to whole cents first.
+    Amounts in ``whole_cents`` are safe from that.
     """
-    amounts = (f"rint(100D * {amount})" if in_cents else f"double({amount})" for amount in (overdue, due))
-    quotient = f"coalesce(try_divide({', '.join(amounts)}), 0D)"
+    quotient = f"coalesce(try_divide(double({overdue}), double({due})), 0D)"
     return F.expr(f"int(ceil(least(greatest({quotient}, -{MOST_INSTALMENTS}), {MOST_INSTALMENTS})))")
 
 

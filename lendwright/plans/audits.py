@@ -21,7 +21,12 @@ def ledger_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instalment_rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many missed-instalment counts and labels are artefacts of dividing 32-bit amounts."""
-    return audits.rounding_effects(LenderData(spark, data_dir).arrears)
+    return audits.rounding_effects(LenderData(spark, data_dir).ledger)
+
+
+def annuity_rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report for all months of the annuity book, whose instalments have odd cents."""
+    return audits.rounding_effects(LenderData(spark, data_dir)["annuity_ledger"])
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ LEDGER = {
     "balance": "double",
     "snapshot_date": "date",
 }
+ANNUITY_LEDGER = {"entry_id": "bigint"} | LEDGER
 
 CLICK_MEASURES = tuple(f"fe_{number}" for number in range(1, 21))
 CLICKSTREAM = {"customer_id": "string", "snapshot_date": "date"} | dict.fromkeys(CLICK_MEASURES, "int")
@@ -92,7 +93,12 @@ EXTRACTS = {
     "customer_attributes": ATTRIBUTES,
     "customer_financials": FINANCIALS,
 }
-INPUT_TABLES = EXTRACTS | {"ledger_feed": LEDGER_FEED, "model_scores": PREDICTIONS, "model_bank": MODEL_BANK}
+INPUT_TABLES = EXTRACTS | {
+    "annuity_ledger": ANNUITY_LEDGER,
+    "ledger_feed": LEDGER_FEED,
+    "model_scores": PREDICTIONS,
+    "model_bank": MODEL_BANK,
+}
 
 
 def ddl(schema: Schema) -> str:

@@ -31,6 +31,7 @@ LINES += [",,,,,,,,,,", "NEW,NEW,,,,,,,,,2025-11-01", "A,B,,2147483648,,,,,,,202
 def copy_with_odd_rows(source: Path, target: Path) -> None:
     added = {
         "loan_ledger": _ledger(),
+        "annuity_ledger": [row | {"entry_id": -number} for number, row in enumerate(_ledger(), 1)],
         "clickstream": _clickstream(),
         "customer_attributes": _attributes(),
         "customer_financials": _financials(),

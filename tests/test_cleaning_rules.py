@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from lendwright.datamart.attributes import attribute_features, clean_attributes
+from lendwright.datamart.audits import rounding_effects
 from lendwright.datamart.clickstream import clean_clickstream
 from lendwright.datamart.fences import Fence, exact_fences
 from lendwright.datamart.financials import clean_financials, financial_features, parse_numbers
@@ -64,6 +65,23 @@ def test_counting_in_cents_removes_float_noise(spark):
     assert {row.installments_missed for row in derive_arrears(ledger, in_cents=True).collect()} == {3}
 
 
+def test_counting_in_cents_keeps_the_cents_of_large_loans(spark):
+    rows = [
+        {"tenure": short, "due_amt": cents / 100, "overdue_amt": (3 * cents + short) / 100}
+        for cents in range(41_237_001, 41_237_200)
+        for short in (0, 1)
+    ]
+    counted = derive_arrears(frame(spark, LEDGER, rows), in_cents=True).collect()
+    assert {(row.tenure, row.installments_missed) for row in counted} == {(0, 3), (1, 4)}
+
+
+def test_a_residue_below_half_a_cent_is_no_arrears_in_cents(spark):
+    row = {"installment_num": 6, "due_amt": 412.37, "overdue_amt": 2e-13, "snapshot_date": date(2024, 2, 1)}
+    ledger = frame(spark, LEDGER, [row])
+    assert [derive_arrears(ledger, in_cents).first().dpd for in_cents in (False, True)] == [31, 0]
+    assert rounding_effects(ledger).select("miscounted_rows", "flipped_labels").first() == (1, 1)
+
+
 def test_gold_attributes_hold_no_identifiers(spark):
     raw = frame(spark, ATTRIBUTES, [{"full_name": "A. Person", "ssn": "000-00-0000", "age": "28_"}])
     [row] = attribute_features(clean_attributes(raw)).collect()
