@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwright.llm.sieve import USEFUL_KEYS, Sieve
 from lendwright.operators.joins import splittable_join
 from lendwright.operators.lineage import Measured, measure, stash
 
@@ -13,6 +14,9 @@ from lendwright.operators.lineage import Measured, measure, stash
 LOOKUP_BYTES = 48 * 2**20
 ROW_OVERHEAD = 48
 
+# The kinds of lookup, and whether they return the rows that have no partner.
+_KEEPS_UNMATCHED = {"inner": False, "left_semi": False, "left": True, "left_anti": True}
+
 
 def document_key(id_column: str = "doc_id") -> Column:
     """What tells documents apart, and orders them: by id with null ids last, then by a hash of the text.
@@ -44,13 +48,20 @@ def lookup_join(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str
     """Join many rows to a table that has few rows for each key.
 
     The table is computed once and measured. If it is small it is broadcast, and the rows stay
-    where they are. Otherwise both sides are shuffled, in a way that lets Spark split hot keys.
+    where they are. Otherwise a sieve of its keys is broadcast, and only the rows that pass it are
+    shuffled, or all rows if there are too many keys for a sieve. Spark can split hot keys either way.
     """
+    if how not in _KEEPS_UNMATCHED:
+        raise ValueError(f"how must be one of {list(_KEEPS_UNMATCHED)}")
     table = table if isinstance(table, Measured) else measure(table)
     is_small = table["byte_count"] + ROW_OVERHEAD * table["row_count"] <= LOOKUP_BYTES
     if is_small:
         return rows.join(F.broadcast(table.rows), list(keys), how)
-    return shuffled_join(rows, table.rows, keys, how)
+    if table["row_count"] > USEFUL_KEYS:
+        return shuffled_join(rows, table.rows, keys, how)
+    sieve = Sieve.of(table, keys)
+    joined = shuffled_join(sieve.passed(rows), table.rows, keys, how)
+    return joined.unionByName(sieve.held_back(rows), allowMissingColumns=True) if _KEEPS_UNMATCHED[how] else joined
 
 
 def shuffled_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
