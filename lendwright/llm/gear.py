@@ -17,10 +17,25 @@ GEAR = np.array([xxh3_64_intdigest(bytes([value])) % 2**16 for value in range(25
 GEAR_WINDOW = 16
 
 _SPACE = re.compile(rb"\s")
+_IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 
 Span = tuple[int, int]
 
 
+def squeezed(data: bytes) -> bytes:
+    """A text with single spaces between its words, in which a passage is the same however it was wrapped."""
+    return b" ".join(data.split())
+
+
+def original_spans(data: bytes, spans: list[Span]) -> list[Span]:
+    """Where spans of whole words of the ``squeezed`` text lie in the text itself."""
+    if not spans:
+        return []
+    in_word = ~_IS_SPACE[np.frombuffer(data, np.uint8)]
+    offsets = np.flatnonzero(in_word | np.concatenate(([False], in_word[:-1])))
+    return [(offsets.item(start), offsets.item(end - 1) + 1) for start, end in spans]
+
+
 def gear_hashes(data: bytes) -> np.ndarray:
     """The value of ``hash = (hash << 1) + GEAR[byte]`` after each byte, computed by doubling the window."""
     hashes = GEAR[np.frombuffer(data, np.uint8)]
@@ -66,10 +81,13 @@ class Chunking:
         return np.concatenate(([0], lows[ties_before % (2 * radius // gaps + 1) == 0] + radius + 1, [len(data)]))
 
     def chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn rows of ``key`` and ``bytes`` into a row per chunk: ``key``, ``start``, ``length`` and ``digest``."""
+        """Turn rows of ``key`` and ``bytes`` into a row per chunk: ``key``, ``start``, ``length`` and ``digest``.
+
+        The chunks are those of the ``squeezed`` texts.
+        """
         for batch in batches:
             for part in slices(pc.binary_length(batch["bytes"])):
-                texts = batch["bytes"][part].to_pylist()
+                texts = list(map(squeezed, batch["bytes"][part].to_pylist()))
                 cuts = [self.boundaries(data) for data in texts]
                 digests = [
                     xxh3_64_intdigest(data[start:end])

@@ -1,4 +1,4 @@
-"""Removing long passages that the corpus repeats, wherever in a line they begin and end.
+"""Removing long passages that the corpus repeats, wherever in a line they begin and however they are wrapped.
 
 Texts are cut into content-defined chunks, and chunks with the same digest are the same. A run of
 repeated chunks is the core of a repeated passage. To find the passage's exact ends, only the few
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendwright.llm.batches import map_rows, prepare_workers
 from lendwright.llm.frames import document_key, shuffled_join, stash_and_release, valid_text
-from lendwright.llm.gear import Chunking, widened
+from lendwright.llm.gear import Chunking, original_spans, squeezed, widened
 
 _KEY = "struct<unnumbered: boolean, id: long, text_hash: long>"
 _MARGIN = f"partner {_KEY}, offset int, is_end boolean, margin binary"
@@ -25,6 +25,7 @@ _RESULT = (
 def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Return each row's ``doc_id`` and its ``text`` without the passages that occur earlier.
 
+    Passages are the same if their words are, whatever ASCII white space lies between them.
     Earlier means in a document with a smaller id, null ids last, or further up in the same one.
     ``removed_spans`` are offsets into the original UTF-8, end excluded, and add up to
     ``removed_bytes``. ``has_repeat`` and ``repeated_bytes`` also count first occurrences, which
@@ -40,13 +41,15 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     def fetch_margins(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, data, _, wanted in rows:
             places = [(edge["offset"], edge["is_end"]) for edge in wanted]
-            yield from ((key, *place, margin) for place, margin in zip(places, chunking.margins(data, places)))
+            found = chunking.margins(squeezed(data), places)
+            yield from ((key, *place, margin) for place, margin in zip(places, found))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, data, is_null, runs in rows:
-            spans = [(widened(data, r["start"], r["end"], r["before"], r["after"]), r["is_copy"]) for r in runs or ()]
-            repeated = chunking.passages(data, [span for span, _ in spans])
-            removed = chunking.passages(data, [span for span, is_copy in spans if is_copy])
+            words = squeezed(data) if runs else b""
+            spans = [(widened(words, r["start"], r["end"], r["before"], r["after"]), r["is_copy"]) for r in runs or ()]
+            repeated = original_spans(data, chunking.passages(words, [span for span, _ in spans]))
+            removed = original_spans(data, chunking.passages(words, [span for span, is_copy in spans if is_copy]))
             stops = [0, *(offset for span in removed for offset in span), len(data)]
             rest = b"".join(data[start:end] for start, end in zip(stops[::2], stops[1::2]))
             sizes = sum(end - start for start, end in repeated), len(data) - len(rest)
