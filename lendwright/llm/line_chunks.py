@@ -10,36 +10,45 @@ from lendwright.llm.frames import keyed, let, lookup_join, shuffled_join, stash_
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """Cut from ``text`` each chunk of lines that occurs earlier, and add ``removed_chunks`` and ``removed_lines``.
+    """Cut from ``text`` each block of lines that occurs earlier, and add ``removed_chunks`` and ``removed_lines``.
 
-    Earlier means in a document with a smaller ``doc_id``, null ids last, or further up in the same
-    one. Hashes only single out suspects; a chunk goes when its bytes equal the earlier one's. A
-    text of fewer than ``min_lines`` lines, a null text and chunks of white space stay as they are.
-    A text that loses all its chunks becomes empty. Rows that repeat id and text are one document.
+    Blocks are the content-defined chunks and the ``min_lines`` lines from every line on, so a repeat
+    is found whatever surrounds it. Blocks that overlap or touch count as one removed chunk.
+
+    Earlier means in a document with a smaller ``doc_id``, null ids last, or wholly further up in the
+    same one. Hashes only single out suspects; a block goes when its bytes equal the earlier one's. A
+    text of fewer than ``min_lines`` lines, a null text and blocks of white space stay as they are.
+    A text that loses all its lines becomes empty. Rows that repeat id and text are one document.
     """
     rows = keyed(docs)
     text = F.col("row.text")
-    chunks = rows.select("key", F.posexplode(line_chunks(text, min_lines, window)).alias("number", "chunk"))
+    chunks = rows.select("key", F.inline(let(F.split(text, "\n"), lambda lines: _blocks(lines, min_lines, window))))
     chunks = chunks.withColumns({"lines": F.size(F.split("chunk", "\n")), "hash": F.xxhash64("chunk")})
     chunks = chunks.where((F.col("lines") >= min_lines) & F.col("chunk").rlike(r"\S"))
 
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = lookup_join(chunks, repeated, ["hash"], "left_semi")
-    suspects = suspects.selectExpr("binary(chunk) as bytes", "struct(key, number) as place", "lines")
+    suspects = suspects.selectExpr("binary(chunk) as bytes", "struct(key, start) as place", "lines")
     suspects = stash_and_release(suspects, "chunks")
     firsts = suspects.groupBy("bytes").agg(F.min("place").alias("first"))
-    copies = shuffled_join(suspects, firsts, ["bytes"]).where("place != first").select("place.*", "lines")
-    cuts = copies.groupBy("key").agg(F.collect_set(F.struct("number", "lines")).alias("cuts"))
-
-    def remainder(own: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "cuts.number")
-        return F.array_join(F.transform(numbers, lambda number: own[number]), "\n")
+    copies = shuffled_join(suspects, firsts, ["bytes"]).select("place.*", "lines", "first")
+    copies = copies.where("key != first.key or start >= first.start + lines")
+    gone = copies.selectExpr("key", "explode(sequence(start, start + lines - 1)) as line")
+    gone = gone.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("own"))
+    heads = "filter(own, (line, i) -> line - 1 is distinct from get(own, i - 1))"
+    tails = "filter(own, (line, i) -> line + 1 is distinct from get(own, i + 1))"
+    cuts = gone.selectExpr("key", f"zip_with({heads}, {tails}, (head, tail) -> struct(head, tail)) as cuts")
+    cut_lines = F.expr("flatten(transform(cuts, cut -> sequence(cut.head, cut.tail)))")
+
+    def remainder(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut_lines)
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     return unkeyed(
         lookup_join(rows, cuts, ["key"], "left"),
-        text=F.when(F.isnull("cuts"), text).otherwise(let(line_chunks(text, min_lines, window), remainder)),
+        text=F.when(F.isnull("cuts"), text).otherwise(let(F.split(text, "\n"), remainder)),
         removed_chunks=F.expr("coalesce(array_size(cuts), 0)"),
-        removed_lines=F.expr("coalesce(aggregate(cuts.lines, 0, (total, lines) -> total + lines), 0)"),
+        removed_lines=F.coalesce(F.array_size(cut_lines), F.lit(0)),
     )
 
 
@@ -50,6 +59,22 @@ def line_chunks(text: Column, min_lines: int = 2, window: int = 2) -> Column:
     at the ``min_lines - 1`` lines on either side. That depends on nearby lines only, so a passage
     is cut at the same places wherever it stands, and an inserted line disturbs only its neighbours.
     """
+
+    def chunks(lines: Column) -> Column:
+        return F.transform(_chunk_spans(lines, min_lines, window), lambda span: _joined(lines, span))
+
+    return F.when(text.isNotNull(), let(F.split(text, "\n"), chunks))
+
+
+def _blocks(lines: Column, min_lines: int, window: int) -> Column:
+    """The ``start`` and the text, as ``chunk``, of every run of ``min_lines`` lines and of every longer chunk."""
+    longer = F.filter(_chunk_spans(lines, min_lines, window), lambda span: span["end"] - span["start"] > min_lines)
+    runs = F.transform(lines, lambda _, line: _span(line, line + min_lines))
+    spans = F.concat(F.filter(runs, lambda span: span["end"] <= F.size(lines)), longer)
+    return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), _joined(lines, span).alias("chunk")))
+
+
+def _chunk_spans(lines: Column, min_lines: int, window: int) -> Column:
     if min_lines < 1 or window < 1:
         raise ValueError("min_lines and window must be positive")
 
@@ -69,14 +94,16 @@ def line_chunks(text: Column, min_lines: int = 2, window: int = 2) -> Column:
         inner = F.filter(F.sequence(F.lit(1), F.size(rolled)), ends_chunk)
         return F.concat(F.array(F.lit(0)), inner, F.array(F.size(rolled)))
 
-    def chunks(lines: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.transform(F.sequence(start, end - 1), lambda line: lines[line]), "\n")
+    cuts = let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolling), boundaries)
+    return let(cuts, lambda at: F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at)), _span))
 
-        cuts = let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolling), boundaries)
-        return let(cuts, lambda at: F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at)), between))
 
-    return F.when(text.isNotNull(), let(F.split(text, "\n"), chunks))
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _joined(lines: Column, span: Column) -> Column:
+    return F.array_join(F.transform(F.sequence(span["start"], span["end"] - 1), lambda line: lines[line]), "\n")
 
 
 def _rotated(bits: Column, steps: int) -> Column:

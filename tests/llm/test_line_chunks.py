@@ -14,15 +14,17 @@ def chunks_of(docs, min_lines: int = 2) -> list[list[str]]:
     return [row[1] for row in sorted(docs.select("doc_id", line_chunks(F.col("text"), min_lines)).collect())]
 
 
-def without_repeats(chunked: list[list[str]]) -> list[str]:
-    seen, texts = set(), []
-    for chunks in chunked:
-        kept = []
-        for chunk in chunks:
-            if chunk not in seen or "\n" not in chunk:
-                kept.append(chunk)
-            seen.add(chunk)
-        texts.append("\n".join(kept))
+def without_repeats(docs, min_lines: int = 2) -> list[str]:
+    """The texts without every block of up to eight lines that was seen whole before it begins."""
+    seen, texts = {}, []
+    for number, (_, text) in enumerate(sorted(docs.select("doc_id", "text").collect())):
+        own, gone = text.split("\n"), set()
+        for start in range(len(own)):
+            for end in range(start + min_lines, min(start + 8, len(own)) + 1):
+                block = "\n".join(own[start:end])
+                if block.strip() and seen.setdefault(block, (number, end)) <= (number, start):
+                    gone.update(range(start, end))
+        texts.append("\n".join(line for place, line in enumerate(own) if place not in gone))
     return texts
 
 
@@ -39,7 +41,7 @@ def test_chunks_tile_the_text_and_an_insertion_disturbs_only_its_neighbours(spar
 def test_the_plan_equals_one_pass_in_order(spark, corpus_dir):
     cleaned = plans.texts_without_repeated_lines(spark, corpus_dir)
     rows = sorted(cleaned.collect())
-    assert [row.text for row in rows] == without_repeats(chunks_of(plans.read_table(spark, corpus_dir, "documents")))
+    assert [row.text for row in rows] == without_repeats(plans.read_table(spark, corpus_dir, "documents"))
     assert any(row.removed_chunks for row in rows) and not runs_python(cleaned)
 
 
@@ -50,11 +52,23 @@ def test_a_shifted_passage_goes_and_colliding_hashes_remove_nothing_else(spark,
     own = [lines(number, draw.randint(8, 20)) for number in range(20)]
     docs = documents(spark, enumerate("\n".join([*mine[:-4], *footer, *mine[-4:]]) for mine in own))
     first, *later = rows = sorted(remove_repeated_chunks(docs).collect())
-    assert [row.text for row in rows] == without_repeats(chunks_of(docs))
+    assert [row.text for row in rows] == without_repeats(docs)
     assert first.removed_lines == 0 and min(row.removed_lines for row in later) >= 20
     assert all(set(mine) <= set(row.text.split("\n")) for mine, row in zip(own, rows))
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_blocks_go_whatever_surrounds_them(spark, min_lines):
+    sizes = [2, 3, 4, 5, 6] * 8
+    texts = [[*lines(n, 1 + n % 7), *lines(f"block {size}", size), *lines(-n - 1, 3)] for n, size in enumerate(sizes)]
+    docs = documents(spark, enumerate(map("\n".join, [*texts, ["Refrain."] * 9])))
+    *others, refrain = rows = sorted(remove_repeated_chunks(docs, min_lines).collect())
+    assert [row.text for row in rows] == without_repeats(docs, min_lines)
+    expected = [(1, size) if n >= 5 and size >= min_lines else (0, 0) for n, size in enumerate(sizes)]
+    assert [(row.removed_chunks, row.removed_lines) for row in others] == expected
+    assert refrain.text.split() == ["Refrain."] * min_lines
+
+
 def test_odd_rows(spark):
     long = "\n".join(map(str, range(100_000)))
     stays = [(1, None), (2, ""), (3, "one line"), (4, "one line"), (5, "\n \n"), (6, "\n \n"), (7, "a\nb"), (7, "a\nb")]
