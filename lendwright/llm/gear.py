@@ -1,9 +1,7 @@
-"""Content-defined chunks of a text by a gear rolling hash, and the passages that repeated chunks belong to."""
+"""Content-defined chunks of a text by a gear rolling hash, and the windows of words that they leave in doubt."""
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from dataclasses import dataclass
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +14,9 @@ from lendwright.llm.batches import slices
 GEAR = np.array([xxh3_64_intdigest(bytes([value])) % 2**16 for value in range(256)], np.uint16)
 GEAR_WINDOW = 16
 
-_SPACE = re.compile(rb"\s")
 _IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
+_GROUP = {"start": np.int32, "count": np.int32, "anchor": np.int64, "digest": np.int64}
+_NO_GROUPS = np.empty((len(_GROUP), 0), np.int64)
 
 Span = tuple[int, int]
 
@@ -51,7 +50,7 @@ class Chunking:
     Chunks are about twice the radius long. A boundary depends on nearby bytes only, never on the
     previous boundary, so after an insertion the chunks fall back into step at once. Only in text
     with a shorter period than the radius do the lows tie; they are then thinned out to chunks of
-    the usual length. A repeat counts from ``min_words`` words, which should span several chunks.
+    the usual length. A repeat counts from ``min_words`` words in a row, which are called a window.
     """
 
     min_words: int = 50
@@ -68,76 +67,128 @@ class Chunking:
 
     def boundaries(self, data: bytes) -> np.ndarray:
         """The offsets at which chunks begin and end, from 0 to the length of the text."""
-        hashes, radius = gear_hashes(data), self.radius
-        if len(hashes) <= 2 * radius:
-            return np.array([0, len(data)] if data else [0])
-        lowest, width = hashes, 1
-        while width < radius:
-            step = min(width, radius - width)
-            lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-        lows = np.flatnonzero(hashes[radius:-radius] <= np.minimum(lowest[: -radius - 1], lowest[radius + 1 :]))
-        gaps, numbers = np.diff(lows, prepend=-2 * radius), np.arange(len(lows))
-        ties_before = numbers - np.maximum.accumulate(np.where(gaps > radius, numbers, 0))
-        return np.concatenate(([0], lows[ties_before % (2 * radius // gaps + 1) == 0] + radius + 1, [len(data)]))
+        return self._boundaries(data)[0]
+
+    def firm_chunks(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the chunks that any text has which shares their surroundings.
+
+        These reach from ``reach`` bytes before a chunk to ``radius`` bytes after it. Left out are
+        the first chunk, the last, and those that begin at a tie, since thinning looks further back.
+        """
+        cuts, is_untied = self._boundaries(data)
+        firm = np.flatnonzero(is_untied[:-1]) + 1
+        return cuts[firm], cuts[firm + 1]
 
     def chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn rows of ``key`` and ``bytes`` into a row per chunk: ``key``, ``start``, ``length`` and ``digest``.
+        """Turn rows of ``key`` and ``bytes`` into a row per firm chunk: ``key``, ``start`` and ``digest``.
 
         The chunks are those of the ``squeezed`` texts.
         """
         for batch in batches:
             for part in slices(pc.binary_length(batch["bytes"])):
                 texts = list(map(squeezed, batch["bytes"][part].to_pylist()))
-                cuts = [self.boundaries(data) for data in texts]
-                digests = [
-                    xxh3_64_intdigest(data[start:end])
-                    for data, offsets in zip(texts, map(np.ndarray.tolist, cuts))
-                    for start, end in zip(offsets, offsets[1:])
-                ]
-                owners = np.repeat(np.arange(len(cuts)), [len(offsets) - 1 for offsets in cuts])
+                starts, ends = zip(*map(self.firm_chunks, texts))
                 yield pa.record_batch(
                     {
-                        "key": batch["key"][part].take(owners),
-                        "start": np.concatenate([offsets[:-1] for offsets in cuts]).astype(np.int32),
-                        "length": np.concatenate([offsets[1:] - offsets[:-1] for offsets in cuts]).astype(np.int32),
-                        "digest": np.array(digests, np.uint64).view(np.int64),
+                        "key": batch["key"][part].take(_owners(starts)),
+                        "start": np.concatenate(starts).astype(np.int32),
+                        "digest": np.concatenate(list(map(_digests, texts, starts, ends))),
                     }
                 )
 
-    def margins(self, data: bytes, edges: list[tuple[int, bool]]) -> list[bytes]:
-        """The bytes before a boundary, or after it, as far as a repeat can go without repeating one more chunk."""
-        cuts = self.boundaries(data)
-        places = np.searchsorted(cuts, [offset for offset, _ in edges])
-        starts = np.maximum(cuts.take(places - 1, mode="clip") - self.reach, 0).tolist()
-        ends = (cuts.take(places + 1, mode="clip") + self.reach).tolist()
-        bounds = zip(edges, starts, ends)
-        return [data[offset:end] if is_end else data[start:offset] for (offset, is_end), start, end in bounds]
-
-    def passages(self, data: bytes, spans: list[Span]) -> list[Span]:
-        """Join the spans that touch, shrink them to whole words and keep those that are long enough."""
+    def suspects(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From ``key``, ``bytes`` and the starts of the ``repeated`` chunks, list the windows that may be repeated.
+
+        These are all that hold no unique firm chunk. Neighbours with the same first firm chunk share
+        a row: ``key``, the word at which they ``start``, their ``count``, that chunk's digest as ``anchor``,
+        and the ``digest`` of all their words. A window without a firm chunk is its own anchor.
+        """
+        return _groups(batches, "repeated", self._suspects)
+
+    def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From ``key``, ``bytes`` and some ``groups`` that ``suspects`` gave, list each of their windows by itself."""
+        return _groups(batches, "groups", self._windows)
+
+    def passages(self, data: bytes, runs: Iterable[Span]) -> list[Span]:
+        """The bytes of a ``squeezed`` text that runs of windows cover. A run is its first word and its window count."""
         joined = []
-        for start, end in sorted(spans):
+        for start, count in sorted(runs):
+            end = start + count - 1 + self.min_words
             if joined and start <= joined[-1][1]:
                 joined[-1] = (joined[-1][0], max(end, joined[-1][1]))
             else:
                 joined.append((start, end))
-        whole = (_whole_words(data, start, end) for start, end in joined)
-        return [(start, end) for start, end in whole if len(data[start:end].split()) >= self.min_words]
-
-
-def widened(data: bytes, start: int, end: int, before: bytes, after: bytes) -> Span:
-    """Grow a run of repeated chunks for as long as its surroundings equal those of the other occurrence."""
-    back = commonprefix([data[max(start - len(before), 0) : start][::-1], before[::-1]])
-    ahead = commonprefix([data[end : end + len(after)], after])
-    return start - len(back), end + len(ahead)
-
-
-def _whole_words(data: bytes, start: int, end: int) -> Span:
-    if start > 0 and not data[start - 1 : start].isspace():
-        space = _SPACE.search(data, start, end)
-        start = space.start() if space else end
-    if end < len(data) and not data[end : end + 1].isspace():
-        space = _SPACE.search(data[start:end][::-1])
-        end = end - space.start() if space else start
-    inner = data[start:end]
-    return end - len(inner.lstrip()), start + len(inner.rstrip())
+        offsets = _word_offsets(data) if joined else None
+        return [(offsets.item(start), offsets.item(end) - 1) for start, end in joined]
+
+    def _boundaries(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """All boundaries, and for each inner one whether its hash is strictly lower than those just before it."""
+        hashes, radius = gear_hashes(data), self.radius
+        if len(hashes) <= 2 * radius:
+            return np.array([0, len(data)] if data else [0]), np.empty(0, bool)
+        lowest, width = hashes, 1
+        while width < radius:
+            step = min(width, radius - width)
+            lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+        lows = np.flatnonzero(hashes[radius:-radius] <= np.minimum(lowest[: -radius - 1], lowest[radius + 1 :]))
+        is_untied = hashes[lows + radius] < lowest[lows]
+        if not is_untied.all():
+            gaps, numbers = np.diff(lows, prepend=-2 * radius), np.arange(len(lows))
+            ties_before = numbers - np.maximum.accumulate(np.where(gaps > radius, numbers, 0))
+            kept = ties_before % (2 * radius // gaps + 1) == 0
+            lows, is_untied = lows[kept], is_untied[kept]
+        return np.concatenate(([0], lows + radius + 1, [len(data)])), is_untied
+
+    def _suspects(self, data: bytes, repeated: np.ndarray | None) -> np.ndarray:
+        offsets = _word_offsets(data)
+        if not data or len(offsets) <= self.min_words:
+            return _NO_GROUPS
+        starts, ends = offsets[: -self.min_words], offsets[self.min_words :] - 1
+        heads, tails = self.firm_chunks(data)
+        is_unique = np.ones(len(heads), bool)
+        if repeated is not None:
+            is_unique[heads.searchsorted(repeated)] = False
+        unique_before = np.concatenate(([0], is_unique.cumsum()))
+        first, beyond = heads.searchsorted(starts + self.reach), tails.searchsorted(ends - self.radius, "right")
+        words = np.flatnonzero(unique_before[beyond] <= unique_before[first])
+        if not len(words):
+            return _NO_GROUPS
+        chunk = np.where(first < beyond, first, -1)[words]
+        breaks = (chunk[1:] < 0) | (chunk[1:] != chunk[:-1]) | (words[1:] != words[:-1] + 1)
+        opens, closes = np.concatenate(([True], breaks)), np.concatenate((breaks, [True]))
+        leading, trailing, chunk = words[opens], words[closes], chunk[opens]
+        digests = _digests(data, starts[leading], ends[trailing])
+        anchors, has_chunk = digests.copy(), chunk >= 0
+        anchors[has_chunk] = _digests(data, heads[chunk[has_chunk]], tails[chunk[has_chunk]])
+        return np.array([leading, trailing - leading + 1, anchors, digests])
+
+    def _windows(self, data: bytes, groups: Iterable[dict]) -> np.ndarray:
+        places = [(group["start"] + step, group["anchor"]) for group in groups for step in range(group["count"])]
+        (words, anchors), offsets = np.array(places, np.int64).T, _word_offsets(data)
+        digests = _digests(data, offsets[words], offsets[words + self.min_words] - 1)
+        return np.array([words, np.ones_like(words), anchors, digests])
+
+
+def _groups(batches: Iterator[pa.RecordBatch], column: str, of_text: Callable) -> Iterator[pa.RecordBatch]:
+    """The groups of windows that a function makes of each ``squeezed`` text and its value in the column."""
+    for batch in batches:
+        for part in slices(pc.binary_length(batch["bytes"])):
+            texts = map(squeezed, batch["bytes"][part].to_pylist())
+            found = list(map(of_text, texts, batch[column][part].to_numpy(zero_copy_only=False)))
+            fields = {name: values.astype(kind) for (name, kind), values in zip(_GROUP.items(), np.hstack(found))}
+            yield pa.record_batch({"key": batch["key"][part].take(_owners([own[0] for own in found])), **fields})
+
+
+def _word_offsets(data: bytes) -> np.ndarray:
+    """Where each word of a ``squeezed`` text begins, and where one more would."""
+    return np.flatnonzero(np.frombuffer(b" " + data + b" ", np.uint8) == ord(" "))
+
+
+def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    digests = [xxh3_64_intdigest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    return np.array(digests, np.uint64).view(np.int64)
+
+
+def _owners(lists: Sequence[Sized]) -> np.ndarray:
+    """For each element of the lists in turn, the number of its list."""
+    return np.repeat(np.arange(len(lists)), list(map(len, lists)))

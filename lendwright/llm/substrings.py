@@ -1,21 +1,23 @@
 """Removing long passages that the corpus repeats, wherever in a line they begin and however they are wrapped.
 
-Texts are cut into content-defined chunks, and chunks with the same digest are the same. A run of
-repeated chunks is the core of a repeated passage. To find the passage's exact ends, only the few
-bytes around the run are fetched from another occurrence; whole texts never meet.
+A passage is made of windows of ``min_words`` words that occur elsewhere too. Texts are cut into
+content-defined chunks, and a window around a chunk that occurs only once cannot be repeated. All
+other windows are matched by their own digests, against every occurrence; whole texts never meet.
 """
 
 from collections.abc import Iterator
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.llm.batches import map_rows, prepare_workers
-from lendwright.llm.frames import document_key, shuffled_join, stash_and_release, valid_text
-from lendwright.llm.gear import Chunking, original_spans, squeezed, widened
+from lendwright.llm.frames import document_key, lookup_join, shuffled_join, stash_and_release, valid_text
+from lendwright.llm.gear import Chunking, original_spans, squeezed
 
 _KEY = "struct<unnumbered: boolean, id: long, text_hash: long>"
-_MARGIN = f"partner {_KEY}, offset int, is_end boolean, margin binary"
+_GROUPS = f"key {_KEY}, start int, count int, anchor long, digest long"
+_CONTENT = ["digest", "anchor", "count"]
 _RESULT = (
     "doc_id long, text string, has_repeat boolean, repeated_bytes long, removed_bytes long, "
     "removed_spans array<struct<start: int, end: int>>"
@@ -36,65 +38,59 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     texts = docs.select(
         document_key().alias("key"), valid_text().cast("binary").alias("bytes"), F.isnull("text").alias("is_null")
     )
-    edges = stash_and_release(_run_edges(_repeated_chunks(texts, chunking)), "repeats")
-
-    def fetch_margins(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, data, _, wanted in rows:
-            places = [(edge["offset"], edge["is_end"]) for edge in wanted]
-            found = chunking.margins(squeezed(data), places)
-            yield from ((key, *place, margin) for place, margin in zip(places, found))
+    marked = lookup_join(texts, stash_and_release(_repeated_chunks(texts, chunking), "chunks"), ["key"], "left")
+    suspects = stash_and_release(marked.mapInArrow(chunking.suspects, _GROUPS), "suspects")
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, data, is_null, runs in rows:
-            words = squeezed(data) if runs else b""
-            spans = [(widened(words, r["start"], r["end"], r["before"], r["after"]), r["is_copy"]) for r in runs or ()]
-            repeated = original_spans(data, chunking.passages(words, [span for span, _ in spans]))
-            removed = original_spans(data, chunking.passages(words, [span for span, is_copy in spans if is_copy]))
+        for key, data, is_null, starts, counts, are_copies in rows:
+            words, runs = (squeezed(data), list(zip(starts, counts))) if starts else (b"", [])
+            repeated = original_spans(data, chunking.passages(words, runs))
+            removed = original_spans(data, chunking.passages(words, compress(runs, are_copies or ())))
             stops = [0, *(offset for span in removed for offset in span), len(data)]
             rest = b"".join(data[start:end] for start, end in zip(stops[::2], stops[1::2]))
             sizes = sum(end - start for start, end in repeated), len(data) - len(rest)
             yield key["id"], None if is_null else rest.decode(), bool(repeated), *sizes, removed
 
-    # Both joins with the texts read the same shuffle of them.
-    wanted = edges.groupBy(F.col("partner").alias("key")).agg(F.collect_set(F.struct("offset", "is_end")))
-    margins = map_rows(shuffled_join(texts, wanted, ["key"]), fetch_margins, _MARGIN)
-    runs = (
-        shuffled_join(edges, margins, ["partner", "offset", "is_end"])
-        .repartition("key")
-        .groupBy("key", "start", "end", "is_copy")
-        .agg(F.expr("min_by(margin, is_end) as before"), F.expr("max_by(margin, is_end) as after"))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "end", "is_copy", "before", "after")))
-    )
+    runs = _repeated_windows(texts, suspects, chunking)
+    runs = runs.groupBy("key").agg(F.flatten(F.collect_list("own")).alias("own"))
+    runs = runs.select("key", "own.start", "own.count", "own.is_copy")
     return map_rows(shuffled_join(texts, runs, ["key"], "left"), cut, _RESULT)
 
 
 def _repeated_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """Chunks that occur elsewhere too, each with one ``other`` occurrence: the first, or for the first the last."""
-    chunks = texts.mapInArrow(chunking.chunks, f"key {_KEY}, start int, length int, digest long")
-    repeated = chunks.groupBy("digest").count().where("count > 1").select("digest")
-    places = shuffled_join(chunks, repeated, ["digest"]).selectExpr("digest", "struct(key, start) as place", "length")
-    places = stash_and_release(places, "chunks")
-    ends = places.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    return shuffled_join(places, ends.where("first != last"), ["digest"]).selectExpr(
-        "place.*", "length", "place != first as is_copy", "if(place = first, last, first) as other"
-    )
+    """For each document, the starts of its chunks that are ``repeated`` anywhere."""
+    chunks = texts.mapInArrow(chunking.chunks, f"key {_KEY}, start int, digest long")
+    return _sharing(chunks, "digest").groupBy("key").agg(F.collect_set("start").alias("repeated"))
 
 
-def _run_edges(chunks: DataFrame) -> DataFrame:
-    """Both ends of each run of adjacent chunks, with the ``offset`` in a ``partner`` document that matches them."""
-    chunk = F.expr("struct(start, start + length as end, other.key as partner, other.start - start as shift)")
-    in_order = chunks.groupBy("key", "is_copy").agg(F.sort_array(F.collect_set(chunk)).alias("own"))
-    heads = "filter(own, (chunk, i) -> chunk.start is distinct from get(own, i - 1).end)"
-    tails = "filter(own, (chunk, i) -> chunk.end is distinct from get(own, i + 1).start)"
-    runs = f"inline(zip_with({heads}, {tails}, (head, tail) -> struct(head, tail)))"
-    return in_order.selectExpr("key", "is_copy", runs).selectExpr(
-        "key",
-        "head.start",
-        "tail.end",
-        "is_copy",
-        """inline(array(
-            struct(head.partner, head.start + head.shift as offset, false as is_end),
-            struct(tail.partner, tail.end + tail.shift as offset, true as is_end)
-        ))""",
-    )
+def _repeated_windows(texts: DataFrame, suspects: DataFrame, chunking: Chunking) -> DataFrame:
+    """The ``_repeats`` among the suspects, in up to two rows for a document.
+
+    Equal groups of windows are matched whole, and the first stands for them all. Equal windows have
+    equal anchors, so only different groups with the same anchor are then matched window by window.
+    """
+    distinct = stash_and_release(_ends(suspects), "groups")
+    whole = stash_and_release(_repeats(suspects, distinct), "repeats")
+    rivals = _sharing(distinct, "anchor").select("first.*", "count", "anchor").groupBy("key")
+    rivals = stash_and_release(rivals.agg(F.expr("collect_list(struct(start, count, anchor)) as groups")), "rivals")
+    # This join and the one that cuts the texts read the same shuffle of them.
+    windows = shuffled_join(texts, rivals, ["key"]).mapInArrow(chunking.windows, _GROUPS)
+    return whole.unionByName(_repeats(windows, _ends(windows)))
+
+
+def _sharing(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in the column another row has too."""
+    return shuffled_join(rows, rows.groupBy(column).count().where("count > 1").select(column), [column])
+
+
+def _ends(groups: DataFrame) -> DataFrame:
+    """The ``first`` and the ``last`` place of each distinct group of windows."""
+    place = F.struct("key", "start")
+    return groups.groupBy(*_CONTENT).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+
+
+def _repeats(groups: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each document's ``own`` groups that occur elsewhere too: ``start``, ``count`` and, if earlier, ``is_copy``."""
+    matched = shuffled_join(groups, ends.where("first != last"), _CONTENT)
+    run = F.expr("struct(start, count, struct(key, start) != first as is_copy)")
+    return matched.groupBy("key").agg(F.collect_set(run).alias("own"))
