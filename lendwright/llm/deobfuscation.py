@@ -34,8 +34,8 @@ CACHE_SIZE = 2**15
 # Three or more single characters in a row. The spaces between them become this mark, which makes them one token.
 _SPACED_OUT = re.compile(r" \S \S(?: \S)+(?!\w)")
 _GAP = "\0"
-# A character three times, or two doubled ones in a row.
-_STRETCHED = re.compile(r"(.)\1(?:\1|(.)\2)")
+# A character at least twice in a row.
+_STRETCHED = re.compile(r"(.)\1")
 # Three or more of the same sign at either end of a token stand for no letter.
 _DECORATION = re.compile(r"^(\W)\1{2,}|(\W)(?<!\2\2)\2{2,}+$")
 
@@ -51,7 +51,7 @@ class Restorer:
     def __call__(self, text: str) -> str:
         """The likeliest words behind a text, in lower case and separated by single spaces.
 
-        A token of letters only, none of them stretched, has a single path and is its own reading.
+        A token of letters only, none of them twice in a row, has a single path and is its own reading.
         """
         spaced = " ".join(["", *text.lower().split(), ""])
         joined = _SPACED_OUT.sub(lambda run: " " + _GAP.join(run[0].split()), spaced)
@@ -98,7 +98,7 @@ def _stretched_tokens(text: str) -> Iterator[str]:
     """The tokens that ``_STRETCHED`` matches, found many times faster. The text begins and ends with a space."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     is_double, end = points[1:] == points[:-1], 0
-    for place in np.flatnonzero(is_double[:-2] & (is_double[1:-1] | is_double[2:])).tolist():
+    for place in np.flatnonzero(is_double).tolist():
         if place > end and text[place] != " ":
             end = text.index(" ", place)
             yield text[text.rindex(" ", 0, place) + 1 : end]

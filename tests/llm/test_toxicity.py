@@ -59,6 +59,13 @@ def test_disguises_are_undone_and_plain_words_left_alone(spark, model):
     assert {row.text: row.restored for row in restored.collect()} == expected
 
 
+def test_a_single_doubled_letter_is_undone_unless_the_word_has_it(spark, model):
+    expected = {"iddiot": "idiot", "Looser!": "loser", "lloser": "loser", "worthhless": "worthless", "soon": "soon"}
+    rows = model.score(restore_texts(documents(spark, enumerate(expected)), model.characters)).collect()
+    assert {row.text: row.restored for row in rows} == expected
+    assert [row.text for row in rows if row.score < 0.5] == ["soon"]
+
+
 def test_one_disguised_insult_is_enough_even_at_the_end_of_a_long_text(spark, model):
     toxic = [f"{prose(disguise)} {disguise}" for own in DISGUISES.values() for disguise in own]
     clean = [None, "", "soon", "x" * 100_000, "a1" * 20_000, " ".join([prose("long")] * 500)]
