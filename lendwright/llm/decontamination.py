@@ -40,7 +40,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     case, spacing and punctuation, or if it follows an item's template for as long and fills the
     slots consistently: one replacement for each of the item's values, and different names for
     different names. An item shorter than the window has to be there whole, and one of fewer than
-    five tokens is not looked for. A window that several items share is credited to the first.
+    five tokens is not looked for. A window that several items share counts for each of them.
 
     Null and empty texts match nothing. An item with a null ``item_id`` contaminates but is not
     listed. Repeated rows and null ids make no difference to a document's result.
@@ -119,8 +119,8 @@ def _hashes(form: str) -> Column:
 def _item_windows(items: DataFrame, window: int) -> Measured:
     """The ``hash`` of each telling window of the benchmark, with the item and position that it comes from.
 
-    Equal windows are listed once, so that a phrase common to many items and many documents does
-    not pair them all. Windows differ, too, if their slots repeat the item's earlier values differently.
+    Equal windows are listed once for each item, since every item is judged on its own slots. Windows
+    differ, too, if their slots repeat the item's earlier values differently.
     """
     echo = "if(startswith(template[i], '<'), i + 1 - array_position(words, word), 0)"
     forms = checkpoint(_with_forms(items)).selectExpr(
@@ -135,7 +135,7 @@ def _item_windows(items: DataFrame, window: int) -> Measured:
         ))""",
     )
     telling = windows.where(f"size(filter(form, token -> not startswith(token, '<'))) >= {MIN_FIXED_TOKENS}")
-    firsts = telling.groupBy(F.xxhash64(_hashes("form")).alias("hash"), "size", "echoes")
+    firsts = telling.groupBy(F.xxhash64(_hashes("form")).alias("hash"), "size", "echoes", "source.item")
     firsts = firsts.agg(F.min("source").alias("source"))
     return measure(firsts.select("hash", "size", "source.*"), sizes="collect_set(size)")
 

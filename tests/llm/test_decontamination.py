@@ -35,7 +35,7 @@ def test_quotes_and_consistent_variants_are_found(spark, without_broadcasts):
     texts = [f"{prose(number)} so {text} so {prose(-number - 1)}" for number, (text, _) in enumerate(CASES)]
     rows = sorted(mark_contamination(documents(spark, enumerate(texts)), benchmark).collect())
     assert [row.changed_slots if row.contaminated else None for row in rows] == [changed for _, changed in CASES]
-    assert (rows[0].item_ids, rows[0].matched_tokens, rows[-2].item_ids) == ([7], len(QUESTION.split()), [8])
+    assert (rows[0].item_ids, rows[0].matched_tokens, rows[-2].item_ids) == ([7, 9], len(QUESTION.split()), [8])
 
 
 def test_items_of_one_template_are_told_apart_by_their_slots(spark):
@@ -45,6 +45,13 @@ def test_items_of_one_template_are_told_apart_by_their_slots(spark):
     assert mark_contamination(docs, benchmark).first().item_ids == [2]
 
 
+def test_every_item_that_shares_a_quoted_passage_is_listed(spark):
+    passage = sentence("passage", 20)
+    items = [(1, f"{passage} {SHORT}"), (2, passage), (3, f"{QUESTION} {passage}"), (4, QUESTION)]
+    marked = mark_contamination(documents(spark, [(0, f"{prose(0)} {passage}")]), documents(spark, items, "item_id"))
+    assert marked.first().item_ids == [1, 2, 3]
+
+
 def test_a_single_window_is_found_wherever_it_stands(spark):
     item = sentence("item", WINDOW)
     lengths = [0, *range(STRETCH - WINDOW - 1, STRETCH + 2), 200_000]
