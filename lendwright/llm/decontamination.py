@@ -41,6 +41,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     slots consistently: one replacement for each of the item's values, and different names for
     different names. An item shorter than the window has to be there whole, and one of fewer than
     five tokens is not looked for. A window that several items share counts for each of them.
+    A template has to be followed for five fixed words, even if that takes more than a window, so an
+    item with fewer is found only where it is quoted.
 
     Null and empty texts match nothing. An item with a null ``item_id`` contaminates but is not
     listed. Repeated rows and null ids make no difference to a document's result.
@@ -89,7 +91,7 @@ def _finds(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     items = measure(items.where(F.size("tokens") >= MIN_FIXED_TOKENS))
     known = _item_windows(items.rows, window)
 
-    hits = lookup_join(_document_windows(texts, known["sizes"] or [window]), known, ["hash"])
+    hits = lookup_join(_document_windows(texts, known["sizes"] or [window], window), known, ["hash"])
     alignment = F.expr("struct(item, position - item_position as start, item_length)")
     alignments = hits.groupBy("key").agg(F.collect_set(alignment).alias("alignments"))
 
@@ -120,18 +122,26 @@ def _item_windows(items: DataFrame, window: int) -> Measured:
     """The ``hash`` of each telling window of the benchmark, with the item and position that it comes from.
 
     Equal windows are listed once for each item, since every item is judged on its own slots. Windows
-    differ, too, if their slots repeat the item's earlier values differently.
+    differ, too, if their slots repeat the item's earlier values differently. A template window
+    with too few fixed words is lengthened until it has enough.
     """
     echo = "if(startswith(template[i], '<'), i + 1 - array_position(words, word), 0)"
+    fixed = "filter(sequence(0, size(words) - 1), i -> not startswith(template[i], '<')) as fixed"
     forms = checkpoint(_with_forms(items)).selectExpr(
-        "*", f"transform(words, (word, i) -> {echo}) as echoes", f"least(size(words), {window}) as size"
+        "*", f"transform(words, (word, i) -> {echo}) as echoes", f"least(size(words), {window}) as size", fixed
     )
-    windows = forms.selectExpr("*", "explode(sequence(0, size(words) - size)) as item_position").selectExpr(
+    # Lengthened from a slot, a window would only contain the one that starts a token later.
+    last_needed = f"get(fixed, int(nullif(array_position(fixed, item_position), 0)) + {MIN_FIXED_TOKENS - 2})"
+    places = forms.selectExpr("*", "explode(sequence(0, size(words) - size)) as item_position")
+    windows = places.selectExpr("*", f"greatest(size, {last_needed} - item_position + 1) as span").selectExpr(
         "struct(item, item_position, size(words) as item_length) as source",
-        "size",
         """inline(array(
-            struct(slice(words, item_position + 1, size) as form, array() as echoes),
-            struct(slice(template, item_position + 1, size) as form, slice(echoes, item_position + 1, size) as echoes)
+            struct(size, slice(words, item_position + 1, size) as form, array() as echoes),
+            struct(
+                span as size,
+                slice(template, item_position + 1, span) as form,
+                slice(echoes, item_position + 1, span) as echoes
+            )
         ))""",
     )
     telling = windows.where(f"size(filter(form, token -> not startswith(token, '<'))) >= {MIN_FIXED_TOKENS}")
@@ -140,8 +150,8 @@ def _item_windows(items: DataFrame, window: int) -> Measured:
     return measure(firsts.select("hash", "size", "source.*"), sizes="collect_set(size)")
 
 
-def _document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
-    """The ``hash`` of both forms of the window of each size at every ``position`` of every document."""
+def _document_windows(texts: DataFrame, sizes: list[int], window: int) -> DataFrame:
+    """The ``hash`` of the windows of each size at every ``position``. Only templates are longer than ``window``."""
 
     def stretches(own: Column) -> Column:
         def stretch(start: Column) -> Column:
@@ -152,7 +162,8 @@ def _document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
     parts = _with_forms(texts.select("key", F.inline(let(tokens(F.col("text")), stretches))))
     parts = parts.select("key", "start", _hashes("words").alias("words"), _hashes("template").alias("template"))
     places = parts.selectExpr("*", f"explode(sequence(0, least(size(words), {STRETCH - 1}))) as step")
-    hashes = [f"xxhash64(slice({form}, step + 1, {size}))" for form in ("words", "template") for size in sizes]
+    shapes = [("words", size) for size in sizes if size <= window] + [("template", size) for size in sizes]
+    hashes = [f"xxhash64(slice({form}, step + 1, {size}))" for form, size in shapes]
     return places.selectExpr("key", "start + step as position", f"explode(array({', '.join(hashes)})) as hash")
 
 

@@ -52,6 +52,15 @@ def test_every_item_that_shares_a_quoted_passage_is_listed(spark):
     assert marked.first().item_ids == [1, 2, 3]
 
 
+def test_a_variant_of_an_item_that_is_mostly_slots_is_found(spark):
+    dense = "{} has {} kg, {} has {} kg, {} has {} kg. Who has the most?"
+    benchmark = documents(spark, [(1, dense.format("Tom", 12, "Mary", 7, "John", 3))], "item_id")
+    variants = [dense.format("Ada", 5, "Ben", 9, "Cem", 4), dense.format("Ada", 5, "Ada", 9, "Cem", 4)]
+    docs = documents(spark, enumerate(" ".join([*words("filler", STRETCH - 6), own]) for own in variants))
+    rows = sorted(mark_contamination(docs, benchmark).collect())
+    assert [(row.item_ids, row.changed_slots) for row in rows] == [([1], 6), ([], 0)]
+
+
 def test_a_single_window_is_found_wherever_it_stands(spark):
     item = sentence("item", WINDOW)
     lengths = [0, *range(STRETCH - WINDOW - 1, STRETCH + 2), 200_000]
