@@ -23,10 +23,9 @@ from lendwright.operators.lineage import stash
 
 MAX_EXAMPLES = 50_000
 STEM_LENGTHS = range(4, 8)
-# A cue has to be in this many toxic examples, and to be mostly found in toxic ones. The strongest are kept.
+# A cue has to be in this many toxic examples, and to be mostly found in toxic ones.
 MIN_SUPPORT = 3
 MIN_PRECISION = 0.6
-MAX_CUES = 2000
 
 EM_STEPS = 200
 # Every cue is taken to have appeared in this many further examples without making them toxic.
@@ -74,16 +73,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     tallies = found.select("toxic", F.explode(F.split("cues", " ")).alias("cue")).groupBy("cue")
     tallies = tallies.agg(F.count_if("toxic").alias("support"), F.count("*").alias("examples"))
     likely = tallies.where(f"support >= {MIN_SUPPORT} and support >= {MIN_PRECISION} * examples")
-    strongest = likely.orderBy(F.expr("support * support / examples").desc(), "cue").limit(MAX_CUES).collect()
+    ranked = likely.orderBy(F.expr("support * support / examples").desc(), "cue").collect()
 
-    numbers = {row.cue: number for number, row in enumerate(strongest)}
+    numbers = {row.cue: number for number, row in enumerate(ranked)}
     find = _cue_finder(numbers)
 
     def numbered(text: str) -> list[int]:
         return [numbers[cue] for cue in find(text)]
 
-    toxic = examples.where("toxic").select(map_texts(spark, F.col("restored"), numbered, "array<short>")).toArrow()[0]
-    occurrences = np.array([*(row.examples for row in strongest), examples.count()])
+    toxic = examples.where("toxic").select(map_texts(spark, F.col("restored"), numbered, "array<int>")).toArrow()[0]
+    occurrences = np.array([*(row.examples for row in ranked), examples.count()])
     *chances, base_rate = _noisy_or(
         len(toxic), pc.list_parent_indices(toxic).to_numpy(), pc.list_flatten(toxic).to_numpy(), occurrences
     )

@@ -75,6 +75,13 @@ def test_one_disguised_insult_is_enough_even_at_the_end_of_a_long_text(spark, mo
     assert {row.text for row in scored if row.score >= 0.5} == set(toxic)
 
 
+def test_every_insult_of_a_large_vocabulary_is_a_cue(spark):
+    insults = ["".join(letters) for letters in itertools.product(*["bdfgklmnprst", "aeiou"] * 2, "bdfgklmnprst")]
+    rows = list(enumerate(" ".join([*own, end]) for own in itertools.batched(insults, 400) for end in "xyz"))
+    fitted = fit_toxicity(documents(spark, rows), small_frame(spark, [(number, 1) for number, _ in rows], LABELS))
+    assert len(insults) > 2**15 and all(fitted.cues.get(f"{insult}.", 0) > 0 for insult in insults)
+
+
 def test_held_out_documents_are_scored_well_and_their_labels_are_not_read(spark, corpus_dir, corpus_sql, tmp_path):
     scores = pandas_of(plans.toxicity_scores(spark, corpus_dir).orderBy("doc_id"))
     held_out = scores[scores.held_out].merge(corpus_sql("from labels").to_pandas())
