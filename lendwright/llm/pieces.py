@@ -37,8 +37,8 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
     """Add ``ids``, the pieces of each whole ``text``: none for an empty text, and null for a null one.
 
     The ids are those that the SentencePiece library gives. That library itself encodes only the
-    words that a block's dictionary lacks: those over 256 characters, and those that reach another
-    block on the second reading because the input is not partitioned the same way each time.
+    words over 256 characters. The input is read twice. If it is partitioned differently the second
+    time, words are sought in the other blocks' dictionaries, which is slow. A word in none is an error.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -69,7 +69,7 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
         for batch in batches:
             for block, texts in blocks.cut(batch):
                 for parts in batched(text_slices(texts), SLICES_PER_LOOKUP):
-                    yield from _look_up(parts, dictionary(block), model)
+                    yield from _look_up(parts, dictionary(block), folder, model)
             pa.default_memory_pool().release_unused()
 
     # As a non-deterministic call it keeps later filters from changing which texts a task sees.
@@ -116,15 +116,34 @@ def _read_dictionary(folder: str) -> pa.Table:
     return pa.concat_tables([_DICTIONARY.empty_table(), *parts]).combine_chunks()
 
 
-def _look_up(parts: Sequence[pa.Array], dictionary: pa.Table, model: PieceModel) -> Iterator[pa.ListArray]:
+def _search_blocks(folder: str, words: pa.Array) -> Iterator[pa.Table]:
+    """The entries of distinct words, from whichever blocks have them. One dictionary is held at a time."""
+    file_system, path = locate(folder)
+    for block in file_system.get_file_info(fs.FileSelector(path)):
+        if block.base_name.startswith("block=") and len(words):
+            entries = _read_dictionary(f"{folder}/{block.base_name}")
+            entries = entries.filter(pc.is_in(entries["word"], words))
+            words = words.filter(pc.invert(pc.is_in(words, entries["word"].combine_chunks())))
+            yield entries
+    if len(words):
+        raise LookupError(f"{len(words)} words are in no dictionary: the texts changed, or {folder} lost files")
+
+
+def _look_up(parts: Sequence[pa.Array], dictionary: pa.Table, folder: str, model: PieceModel) -> Iterator[pa.ListArray]:
     """The ids of each slice of texts. The slices share one hash table of the dictionary."""
     worded = list(map(model.words, parts))
     words = pa.concat_arrays([own.values for own in worded])
     places, known = pc.index_in(words, dictionary["word"]), dictionary["ids"].combine_chunks()
     if places.null_count:
         missing = words.filter(places.is_null()).unique()
-        places = pc.coalesce(places, pc.add(pc.index_in(words, missing), len(known)))
-        known = pa.concat_arrays([known, model.encode_directly(missing)])
+        is_long = pc.greater(pc.utf8_length(missing), LATTICE_CHARACTERS)
+        long, strays = missing.filter(is_long), missing.filter(pc.invert(is_long))
+        tables = list(_search_blocks(folder, strays)) if len(strays) else []
+        if len(long):
+            tables.append(pa.table([long, model.encode_directly(long)], schema=_DICTIONARY))
+        further = pa.concat_tables(tables)
+        places = pc.coalesce(places, pc.add(pc.index_in(words, further["word"]), len(known)))
+        known = pa.concat_arrays([known, further["ids"].combine_chunks()])
     for texts, own in zip(parts, worded):
         of_words, places = known.take(places[: len(own.values)]), places[len(own.values) :]
         yield pa.ListArray.from_arrays(of_words.offsets.take(own.offsets), of_words.values, mask=texts.is_null())

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -89,6 +90,20 @@ def test_ids_come_from_the_lattice_also_after_retries(spark, model, monkeypatch)
     assert encode(docs, model, block_bytes=2000).select(F.explode("ids")).distinct().collect() == [(-7,)]
 
 
+def test_ids_come_from_the_lattice_also_if_the_partitions_change(spark, model, monkeypatch, settings, tmp_path):
+    monkeypatch.setattr(pieces, "segment_words", lambda words, _: words.withColumn("ids", F.array(F.lit(-7))))
+    documents(spark, enumerate(map(prose, range(40)))).repartition(4).write.parquet(f"{tmp_path}/docs")
+    encoded = encode(spark.read.parquet(f"{tmp_path}/docs"), model)
+    settings({"spark.sql.files.maxPartitionBytes": "2k"})
+    assert encoded.select(F.explode("ids")).distinct().collect() == [(-7,)]
+
+
+def test_a_word_in_no_dictionary_is_an_error(spark, model, monkeypatch):
+    monkeypatch.setattr(pieces, "segment_words", lambda words, _: words.withColumn("ids", F.array(F.lit(7))).limit(1))
+    with pytest.raises(PythonException, match="in no dictionary"):
+        encode(documents(spark, [(1, "two words")]), model).collect()
+
+
 def test_odd_ids(spark, model, library):
     hello, broken = library.encode("hello world"), [library.piece_to_id("<0xE2>")]
     known = [[], [1], [1, *hello, 2], [0, *hello], broken, hello[1:]]
