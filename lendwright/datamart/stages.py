@@ -47,12 +47,13 @@ class Load:
 
 def land_ledger(mart: Datamart, load: Load) -> dict[date, int]:
     """Store the load's months of the ledger extract unchanged, and return each one's row count."""
-    return mart["bronze_ledger"].replace_months(_extract(mart, load, "loan_ledger"), load.ledger_months)
+    return mart["bronze_ledger"].replace_months(_extract(mart, load, "loan_ledger"), load.ledger_months, clustered=True)
 
 
 def land_clickstream(mart: Datamart, load: Load) -> dict[date, int]:
     """Store the load's months of the clickstream extract unchanged, and return each one's row count."""
-    return mart["bronze_clickstream"].replace_months(_extract(mart, load, "clickstream"), load.clickstream_months)
+    clicks = _extract(mart, load, "clickstream")
+    return mart["bronze_clickstream"].replace_months(clicks, load.clickstream_months, clustered=True)
 
 
 def land_attributes(mart: Datamart, load: Load) -> int:
@@ -80,7 +81,7 @@ def refine_ledger(mart: Datamart, load: Load) -> None:
 def refine_clickstream(mart: Datamart, load: Load) -> None:
     """Drop exact duplicates from the load's months."""
     clicks = clean_clickstream(mart["bronze_clickstream"].read())
-    mart["silver_clickstream"].replace_months(clicks, load.clickstream_months)
+    mart["silver_clickstream"].replace_months(clicks, load.clickstream_months, clustered=True)
 
 
 def refine_attributes(mart: Datamart, load: Load) -> None:

@@ -59,9 +59,9 @@ class Table:
         """Replace the given months with their share of ``rows`` and return each one's row count.
 
         Other months stay as they are. All months are written by one job, and none changes if that
-        fails. A single month, or rows that come ``clustered`` by month, are written as they come,
-        which saves the shuffle. Where months lie inside other partitions, only those that receive
-        rows are replaced.
+        fails. A single month, or rows taken as ``clustered`` enough, are written as they come, in
+        one file per task and month, which saves the shuffle. Where months lie inside other
+        partitions, only those that receive rows are replaced.
         """
         if not months:
             return {}

@@ -12,7 +12,8 @@ from lendwright.datamart.layout import TABLES, Datamart
 from lendwright.datamart.ledger import SILVER_LEDGER, derive_arrears, label_loans
 from lendwright.datamart.stages import Load, build_datamart, run_stages, table_sizes
 from lendwright.sources.schemas import EXTRACTS
-from tests.support import Stop, assert_same_rows, data_files
+from lendwright.sources.tables import Table
+from tests.support import Stop, assert_same_rows, data_files, executed_plan
 
 # The SQL that states a table's rows, where it has another name than the table.
 STATED_AS = {
@@ -97,3 +98,14 @@ def test_a_refresh_rewrites_only_changed_months_and_equals_a_rebuild(mart, load,
     rebuilt = derive_arrears(mart["bronze_ledger"].read())
     assert_same_rows(mart["silver_ledger"].read(), rebuilt.select(*SILVER_LEDGER))
     assert_same_rows(mart["gold_label_store"].read(), label_loans(rebuilt))
+
+
+def test_monthly_extracts_are_shuffled_only_to_drop_duplicates(mart, load, monkeypatch):
+    def noting_write(self, rows, *arguments):
+        shuffles.append(executed_plan(rows).count("Exchange"))
+        return write(self, rows, *arguments)
+
+    write, shuffles = Table._write, []
+    monkeypatch.setattr(Table, "_write", noting_write)
+    run_stages(mart, load, "bronze_ledger", "bronze_clickstream", "silver_clickstream")
+    assert shuffles == [0, 0, 1]
