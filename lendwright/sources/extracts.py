@@ -31,6 +31,9 @@ _STRICT_READING = {
     "nullValue": "￿null￿",
 }
 
+# A gzip file cannot be split over tasks, so each holds a bounded number of records.
+_COMPRESSED_WRITING = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 100_000}
+
 FILES_PER_BATCH = 1000
 
 
@@ -75,11 +78,12 @@ def read_csv(
     return texts.selectExpr(*(f"{value} as {name}" for name, value in values.items()), *further)
 
 
-def write_csv(rows: DataFrame, path: str) -> bool:
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> bool:
     """Export rows as new CSV files that ``read_csv`` reads back unchanged. Returns whether they are multi-line."""
     texts, written = [identifier(name) for name, kind in rows.dtypes if kind == "string"], Observation()
     has_breaks = F.bool_or(F.concat_ws("", *texts).rlike(r"[\r\n]")).alias("has_breaks")
-    rows.observe(written, has_breaks).write.options(**CSV_DIALECT).csv(path)
+    options = CSV_DIALECT | (_COMPRESSED_WRITING if compressed else {})
+    rows.observe(written, has_breaks).write.options(**options).csv(path)
     return bool(written.get.get("has_breaks"))
 
 

@@ -163,3 +163,11 @@ def test_any_text_can_name_a_partition_and_still_prunes(spark, tmp_path):
     table.replace(rows := small_frame(spark, [(1, text, JANUARY) for text in texts], NOTES))
     assert_same_rows(table.read(), rows)
     assert "PartitionFilters: []" not in executed_plan(table.read().where("note = ''"))
+
+
+@pytest.mark.parametrize("note", ["one line", "two\nlines"])
+def test_a_compressed_export_is_read_back_unchanged(spark, tmp_path, note):
+    rows, folder = small_frame(spark, [*STORED, (9, note, MARCH)], NOTES), tmp_path / "notes.csv"
+    multi_line = write_csv(rows, str(folder), compressed=True)
+    assert {file.suffix for file in folder.glob("part-*")} == {".gz"}
+    assert_same_rows(read_csv(spark, str(folder), NOTES, multi_line), rows)
