@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 BY_MONTH = ("snapshot_date",)
 
+# Ids make up much of every table, and Spark's default codec shrinks them little.
+COMPRESSION = "zstd"
+
 # Texts that Spark reads back from a folder name as null. They get a mark that URL encoding never leaves.
 _READ_AS_NULL = "'', '__HIVE_DEFAULT_PARTITION__'"
 _MARK = "'~'"
@@ -191,7 +194,7 @@ class Table:
             rows = rows.observe(observation, F.expr(f"{aggregate} as result"))
         for name in self._text_keys:
             rows = rows.withColumn(name, F.expr(f"if({name} in ({_READ_AS_NULL}), {_MARK}, '') || url_encode({name})"))
-        writer = rows.write.partitionBy(*self.partition_by)
+        writer = rows.write.option("compression", COMPRESSION).partitionBy(*self.partition_by)
         if mode == "append":
             writer.parquet(path, mode="append")
         else:
