@@ -5,7 +5,7 @@ beforehand, so that joining them multiplies a row by at most the length of the c
 many loans its customer has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,6 +20,7 @@ from lendwright.operators.lineage import measure
 from lendwright.sources.schemas import CLICK_MEASURES, CLICKSTREAM
 
 MEASURE_PREFIX = "fe_"
+CLICK_KEYS = tuple(name for name in CLICKSTREAM if name not in CLICK_MEASURES)
 CLICK_MEANS = tuple(f"{name}_mean" for name in CLICK_MEASURES)
 CLICK_FEATURES = {"customer_id": "string", **dict.fromkeys(CLICK_MEANS, "double"), "clickstream_days": "bigint"}
 
@@ -30,16 +31,25 @@ def measure_columns(rows: DataFrame) -> list[str]:
 
 
 def clean_clickstream(clickstream: DataFrame) -> DataFrame:
-    """The silver clickstream: rows with integer measures and without exact duplicates.
+    """The silver clickstream: rows with integer measures and without exact duplicates."""
+    return while_packed(typed_clickstream(clickstream), lambda packed: packed.dropDuplicates())
 
-    The measures are compared as one array, which takes little more than half the bytes of
-    separate columns in a shuffle.
+
+def typed_clickstream(clickstream: DataFrame) -> DataFrame:
+    """The keys and, as integers, the measures."""
+    names = [*CLICK_KEYS, *measure_columns(clickstream)]
+    return enforce_types(clickstream, {name: CLICKSTREAM.get(name, "int") for name in names})
+
+
+def while_packed(clicks: DataFrame, shuffle: Callable[[DataFrame], DataFrame], *marks: str) -> DataFrame:
+    """The keys and measures after a step that sees the keys, the ``marks`` and the measures as the array ``packed``.
+
+    One array takes little more than half the bytes of separate columns in a shuffle.
     """
-    keys, measures = [name for name in CLICKSTREAM if name not in CLICK_MEASURES], measure_columns(clickstream)
-    typed = enforce_types(clickstream, {name: CLICKSTREAM.get(name, "int") for name in keys + measures})
-    packed = typed.selectExpr(*keys, f"array({', '.join(map(identifier, measures))}) as packed")
-    unpacked = (f"get(packed, {place}) as {identifier(name)}" for place, name in enumerate(measures))
-    return packed.dropDuplicates().selectExpr(*keys, *unpacked)
+    measures = list(map(identifier, measure_columns(clicks)))
+    packed = clicks.selectExpr(*CLICK_KEYS, *marks, f"array({', '.join(measures)}) as packed")
+    unpacked = (f"get(packed, {place}) as {name}" for place, name in enumerate(measures))
+    return shuffle(packed).selectExpr(*CLICK_KEYS, *unpacked)
 
 
 @dataclass(frozen=True)
@@ -61,8 +71,9 @@ class Activity:
             parts = [silver(self.rows).join(known.lookup, "customer_id")]
         else:
             hot = find_hot_keys(self.rows, "customer_id")
-            ordinary = self.rows.where(~F.col("customer_id").isin(*hot)).repartition("customer_id")
-            parts = [silver(ordinary).join(known.rows.hint("merge"), "customer_id")]
+            ordinary = self.rows.where(~F.col("customer_id").isin(*hot))
+            by_customer = while_packed(ordinary, lambda packed: packed.repartition("customer_id"))
+            parts = [silver(by_customer).join(known.rows.hint("merge"), "customer_id")]
             if hot:
                 parts.append(salted_join(silver(self.rows), known.rows, "customer_id", hot))
         histories = (part.where("snapshot_date <= last_month").groupBy(*keys) for part in parts)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from lendwright.functions.literals import identifier
 from lendwright.runtime import scratch_path, shared_folder
 
-# As much as one ordinary input split.
-BROADCAST_BYTES = 128 * 2**20
+# The application holds a broadcast table several times over: as rows, as a hash table and serialised.
+# Each row costs about a hundred bytes there besides its values, so the number of rows is bounded too.
+BROADCAST_BYTES = 32 * 2**20
+BROADCAST_ROWS = 2**19
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class Measured:
 
     @property
     def is_small(self) -> bool:
-        return self["byte_count"] <= BROADCAST_BYTES
+        return fits_broadcast(self["row_count"], self["byte_count"])
 
     @property
     def lookup(self) -> DataFrame:
@@ -32,6 +34,11 @@ class Measured:
         return F.broadcast(self.rows) if self.is_small else self.rows
 
 
+def fits_broadcast(row_count: int, byte_count: int) -> bool:
+    """Whether a join's hash table over so many rows, with so many bytes of values, may be broadcast."""
+    return row_count <= BROADCAST_ROWS and byte_count <= BROADCAST_BYTES
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Checkpoint narrow rows reliably, in the shared folder."""
     shared_folder(rows.sparkSession)

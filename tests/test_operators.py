@@ -136,3 +136,7 @@ def test_lookups_are_broadcast_only_below_the_limit(spark, settings, monkeypatch
     monkeypatch.setattr(lineage, "BROADCAST_BYTES", limit)
     joined = spark.range(100).join(lineage.as_lookup(spark.range(10)), "id")
     assert ("Broadcast" in executed_plan(joined)) == broadcast
+
+
+def test_a_lookup_of_many_narrow_rows_is_not_broadcast(spark):
+    assert not lineage.measure(spark.range(1_000_000)).is_small
