@@ -13,14 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendwright.datamart.clickstream import (
     CLICK_FEATURES,
+    CLICK_KEYS,
     CLICK_MEANS,
     Activity,
-    clean_clickstream,
     count_starts,
+    typed_clickstream,
     weighted_sums,
+    while_packed,
 )
 from lendwright.datamart.layout import Datamart
-from lendwright.operators.lineage import as_lookup, checkpoint, measure
+from lendwright.operators.lineage import checkpoint, fits_broadcast, measure
 from lendwright.periods import CLICKSTREAM_MONTHS, dated_on
 from lendwright.sources.schemas import CLICK_MEASURES, CLICKSTREAM
 from lendwright.streaming.sinks import AVAILABLE_NOW, KeyedTable, Trigger, append_batch, for_each_batch
@@ -83,18 +85,23 @@ def start_click_features(
 def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows of a batch that are not among the stored ones, null being equal to null.
 
-    Only the batch's months are read. Their rows are first sifted by the batch's hashes, which are
-    broadcast if they are few, so hardly more than the true copies are shuffled.
+    Only the batch's months are read. If the batch's hashes are few enough to broadcast, they sift
+    those rows first, so hardly more than the true copies are shuffled. A larger batch meets them all in one shuffle.
     """
+    row_count, months = batch.selectExpr("count(*)", "collect_set(snapshot_date)").first()
     # The union gives the batch any further measures that the stored rows have.
-    arrived = clean_clickstream(stored.limit(0).unionByName(batch, allowMissingColumns=True))
-    arrived = measure(arrived, months="collect_set(snapshot_date)")
-    new, old = (
-        rows.selectExpr("xxhash64(*) as hash", "struct(*) as row")
-        for rows in (arrived.rows, stored.where(dated_on(arrived["months"])))
-    )
-    suspects = old.join(as_lookup(new.select("hash")), "hash", "left_semi")
-    return new.join(suspects, ["hash", "row"], "left_anti").select("row.*")
+    new = typed_clickstream(stored.limit(0).unionByName(batch, allowMissingColumns=True))
+    old = typed_clickstream(stored.where(dated_on(months)))
+    if fits_broadcast(row_count, 8 * row_count):
+        hashes = F.broadcast(new.selectExpr("xxhash64(*) as hash"))
+        old = old.selectExpr("*", "xxhash64(*) as hash").join(hashes, "hash", "left_semi").drop("hash")
+
+    def never_stored(packed: DataFrame) -> DataFrame:
+        copies = packed.groupBy(*CLICK_KEYS, "packed")
+        return copies.agg(F.expr("bool_and(is_new) as is_new")).where("is_new")
+
+    both = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
+    return while_packed(both, never_stored, "is_new")
 
 
 def _running_features(mart: Datamart) -> KeyedTable:

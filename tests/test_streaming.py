@@ -19,7 +19,7 @@ from lendwright.operators import lineage
 from lendwright.scoring.bank import ModelBank
 from lendwright.scoring.predictions import PredictionStore
 from lendwright.sources.extracts import write_csv
-from lendwright.sources.schemas import small_frame
+from lendwright.sources.schemas import CLICK_MEASURES, small_frame
 from lendwright.streaming import sinks
 from lendwright.streaming.clickstream import live_click_features, unseen
 from lendwright.streaming.inbox import Inbox
@@ -170,3 +170,16 @@ def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, mart, monkey
         expected |= dict.fromkeys(keys, batch_id)
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert sorted(folder.name for folder in Path(table.table.path).glob("batch-*")) == ["batch-2", "batch-3", "batch-4"]
+
+
+@pytest.mark.parametrize(("copies", "is_broadcast"), [(2, True), (6000, False)])
+def test_a_batch_is_shuffled_once_and_only_a_small_one_is_broadcast(spark, copies, is_broadcast):
+    def clicks(first: int, beyond: int):
+        measures = (f"int(nullif(id % 100, {at})) as {name}" for at, name in enumerate(CLICK_MEASURES))
+        keys = "string(nullif(id % 10, 0)) as customer_id", "date'2023-01-01' as snapshot_date"
+        return spark.range(first, beyond).selectExpr(*keys, *measures)
+
+    fresh = unseen(clicks(0, 100 * copies), clicks(10, 100))
+    plan = executed_plan(fresh)
+    assert ("Broadcast" in plan) == is_broadcast and plan.count("Exchange hashpartitioning") == 1
+    assert_same_rows(fresh, clicks(0, 10))
