@@ -2,9 +2,9 @@
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,9 @@ ALPHABET_SIZE = 100
 _MULTIPLIER = 0x9E3779B1
 _SPACE = ord(" ")
 
+# From a context and a character to the count of the two together, and the character's probability.
+Estimate = Callable[[str, str], tuple[float, float]]
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -36,29 +39,29 @@ class CharacterModel:
 
     def cost(self, context: str, character: str) -> float:
         """The negative log probability of a letter, or of a space for the end of the word, after the context."""
-        count = self._count(character)
-        probability = (count + 1) / (self.characters + ALPHABET_SIZE)
-        for start in reversed(range(len(context))):
-            context_count = self._count(context[start:])
-            # No n-gram is more frequent than its parts, which takes back most of what collisions add.
-            count = min(self._count(context[start:] + character), context_count, count)
-            probability = (count + SMOOTHING * probability) / (context_count + SMOOTHING)
-        return -math.log(probability)
+        return -math.log(self._estimate(None, context, character)[1])
 
     def read(self, context: str, reading: str) -> tuple[str, float]:
         """The context after some more characters, and their cost. A space after a space is free."""
-        cost = 0.0
-        for character in reading:
-            if character != " " or context != " ":
-                cost += self.cost(context, character)
-                context = " " if character == " " else (context + character)[1 - ORDER :]
-        return context, cost
-
-    def _count(self, gram: str) -> float:
-        code = 1
-        for character in gram:
-            code = (code ^ ord(character)) * _MULTIPLIER % 2**32
-        return self.counts.item(code >> (32 - CELL_BITS))
+        return _read(partial(self._estimate, None), context, reading)
+
+    def reader(self, cache_size: int) -> Callable[[str, str], tuple[str, float]]:
+        """``read`` with a memory for each length of context. A new context mostly ends in a known shorter one."""
+        shorter = None
+        for _ in range(ORDER - 1):
+            shorter = lru_cache(cache_size)(partial(self._estimate, shorter))
+        return lru_cache(cache_size)(partial(_read, partial(self._estimate, shorter)))
+
+    def _estimate(self, shorter: Estimate | None, context: str, character: str) -> tuple[float, float]:
+        code = _extended(1, context)
+        count = self.counts.item(_extended(code, character) >> (32 - CELL_BITS))
+        if not context:
+            return count, (count + 1) / (self.characters + ALPHABET_SIZE)
+        shorter_count, probability = (shorter or partial(self._estimate, None))(context[1:], character)
+        context_count = self.counts.item(code >> (32 - CELL_BITS))
+        # No n-gram is more frequent than its parts, which takes back most of what collisions add.
+        count = min(count, context_count, shorter_count)
+        return count, (count + SMOOTHING * probability) / (context_count + SMOOTHING)
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:
@@ -71,6 +74,22 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
     return CharacterModel(counts[:-1], float(counts[-1]))
 
 
+def _extended(code: int, characters: str) -> int:
+    """The hash of an n-gram after some more characters. That of the empty one is 1."""
+    for character in characters:
+        code = (code ^ ord(character)) * _MULTIPLIER & 0xFFFFFFFF
+    return code
+
+
+def _read(estimate: Estimate, context: str, reading: str) -> tuple[str, float]:
+    cost = 0.0
+    for character in reading:
+        if character != " " or context != " ":
+            cost -= math.log(estimate(context, character)[1])
+            context = " " if character == " " else (context + character)[1 - ORDER :]
+    return context, cost
+
+
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of a partition's cells. One cell beyond the others counts all characters."""
     counts = np.zeros(2**CELL_BITS + 1, np.int64)

@@ -8,11 +8,11 @@ for which those costs and the character language model's add up to the least.
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import filterfalse, groupby
+from itertools import filterfalse
 
 import numpy as np
 
-from lendwright.llm.character_model import CharacterModel
+from lendwright.llm.character_model import ORDER, CharacterModel
 
 # The letters that a sign may replace.
 LOOKALIKES = {
@@ -34,8 +34,10 @@ CACHE_SIZE = 2**15
 # Three or more single characters in a row. The spaces between them become this mark, which makes them one token.
 _SPACED_OUT = re.compile(r" \S \S(?: \S)+(?!\w)")
 _GAP = "\0"
-# A character at least twice in a row.
-_STRETCHED = re.compile(r"(.)\1")
+# From the first character that stands twice in a row to the last one that does.
+_STRETCHED_PART = re.compile(r"(?=(.)\1).*(.)\2")
+# A run of equal characters. Only its first three matter.
+_RUN = re.compile(r"((.)\2{0,2})\2*+", re.DOTALL)
 # Three or more of the same sign at either end of a token stand for no letter.
 _DECORATION = re.compile(r"^(\W)\1{2,}|(\W)(?<!\2\2)\2{2,}+$")
 
@@ -46,7 +48,7 @@ class Restorer:
     """Restores texts under one language model, and remembers its recent answers."""
 
     def __init__(self, model: CharacterModel):
-        self._restore_token = lru_cache(CACHE_SIZE)(partial(_restore_token, lru_cache(CACHE_SIZE)(model.read)))
+        self._restore_token = lru_cache(CACHE_SIZE)(partial(_restore_token, model.reader(CACHE_SIZE)))
 
     def __call__(self, text: str) -> str:
         """The likeliest words behind a text, in lower case and separated by single spaces.
@@ -57,14 +59,16 @@ class Restorer:
         joined = _SPACED_OUT.sub(lambda run: " " + _GAP.join(run[0].split()), spaced)
         joined = joined.replace(". ", " ").replace(", ", " ")
         tokens = joined.split()
-        doubtful = {*filterfalse(str.isalpha, tokens), *_stretched_tokens(joined)}
+        doubtful = {*filterfalse(str.isalpha, tokens), *_stretched_tokens(joined, tokens)}
         readings = dict(zip(doubtful, map(self._restore_token, doubtful)))
         return " ".join(filter(None, map(readings.get, tokens, tokens)))
 
 
-def decode(positions: list[Options], read: Callable[[str, str], tuple[str, float]]) -> tuple[str, float]:
-    """The cheapest reading of a lattice between two word boundaries, and its cost, under a model's ``read``."""
-    paths = {" ": (0.0, None)}
+def decode(
+    positions: list[Options], read: Callable[[str, str], tuple[str, float]], start: str = " "
+) -> tuple[str, float]:
+    """The cheapest reading of a lattice from the context ``start`` to a word boundary, and its cost under ``read``."""
+    paths = {start: (0.0, None)}
     for options in [*positions, [(" ", 0.0)]]:
         earlier, paths = paths, {}
         for context, (cost, trail) in earlier.items():
@@ -83,25 +87,28 @@ def decode(positions: list[Options], read: Callable[[str, str], tuple[str, float
 
 def lattice(token: str) -> list[Options]:
     """For each run of equal characters, what it could stand for and at what cost. A space ends a word."""
-    return [_options(character, min(len(list(run)), 3)) for character, run in groupby(token)]
+    return [_options(character, len(run)) for run, character in _RUN.findall(token)]
 
 
 def _restore_token(read: Callable[[str, str], tuple[str, float]], token: str) -> str:
     word = _DECORATION.sub("", token)
     word = word.rstrip(PUNCTUATION) if word[:1] in LOOKALIKES else word.strip(PUNCTUATION)
-    if word.isalpha() and not _STRETCHED.search(word):
+    if not word.isalpha():
+        return decode(lattice(word), read)[0] if any(map(str.isalpha, word)) else ""
+    if not (doubtful := _STRETCHED_PART.search(word)):
         return word
-    return decode(lattice(word), read)[0] if any(map(str.isalpha, word)) else ""
+    # All paths are one until the first repeated letter, and again once the context has moved past the last.
+    first, beyond = doubtful.start(), doubtful.end() + ORDER - 2
+    reading, _ = decode(lattice(word[first:beyond]), read, f" {word[:first]}"[1 - ORDER :])
+    return word[:first] + reading + word[beyond:]
 
 
-def _stretched_tokens(text: str) -> Iterator[str]:
-    """The tokens that ``_STRETCHED`` matches, found many times faster. The text begins and ends with a space."""
+def _stretched_tokens(text: str, tokens: list[str]) -> Iterator[str]:
+    """Those of a text's tokens that have a character twice in a row. The text begins with a space."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    is_double, end = points[1:] == points[:-1], 0
-    for place in np.flatnonzero(is_double).tolist():
-        if place > end and text[place] != " ":
-            end = text.index(" ", place)
-            yield text[text.rindex(" ", 0, place) + 1 : end]
+    is_space = points == ord(" ")
+    starts, doubles = (is_space[:-1] > is_space[1:]).nonzero()[0], (points[1:] == points[:-1]) > is_space[1:]
+    return map(tokens.__getitem__, (starts.searchsorted(doubles.nonzero()[0]) - 1).tolist())
 
 
 @lru_cache(CACHE_SIZE)

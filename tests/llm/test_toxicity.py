@@ -6,9 +6,9 @@ from collections import Counter
 
 import pytest
 
-from lendwright.llm import plans
+from lendwright.llm import deobfuscation, plans
 from lendwright.llm.character_model import ALPHABET_SIZE, ORDER, SMOOTHING, fit_character_model
-from lendwright.llm.deobfuscation import decode, lattice
+from lendwright.llm.deobfuscation import Restorer, decode, lattice
 from lendwright.llm.toxicity import fit_toxicity, restore_texts
 from lendwright.sources.schemas import small_frame
 from tests.llm.texts import documents, prose
@@ -99,3 +99,18 @@ def test_held_out_documents_are_scored_well_and_their_labels_are_not_read(spark,
 def test_without_toxic_examples_nothing_is_flagged(spark, rows):
     docs, labels = documents(spark, rows), small_frame(spark, [(1, 0), (2, 0), (2, 0), (None, 1), (3, None)], LABELS)
     assert [row.score < 0.5 for row in fit_toxicity(docs, labels).score(docs).collect()] == [True] * len(rows)
+
+
+def test_decoding_the_doubtful_part_of_a_word_equals_decoding_all_of_it(model):
+    restore, words = Restorer(model.characters), {*DISGUISES, *filter(str.isalpha, prose(1, 3).lower().split())}
+    for word, times in itertools.product(words, (1, 2, 4)):
+        for at in range(len(word)):
+            token = word[:at] + word[at] * times + word[at:]
+            assert restore(token) == decode(lattice(token), model.characters.read)[0]
+
+
+def test_letters_far_from_a_doubled_one_are_not_decoded(model, monkeypatch):
+    decoded = []
+    monkeypatch.setattr(deobfuscation, "lattice", lambda token: decoded.append(token) or lattice(token))
+    Restorer(model.characters)("incomprehenssibilities")
+    assert decoded == ["ssibi"]
