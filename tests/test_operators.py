@@ -140,3 +140,13 @@ def test_lookups_are_broadcast_only_below_the_limit(spark, settings, monkeypatch
 
 def test_a_lookup_of_many_narrow_rows_is_not_broadcast(spark):
     assert not lineage.measure(spark.range(1_000_000)).is_small
+
+
+def test_cached_blocks_need_no_unpacking_by_the_jvm(spark):
+    packed = Blocks.pack(spark.range(10), lambda batch: {"id": batch["id"].to_numpy()})
+    with packed.cached() as cached:
+        for _ in range(2):
+            assert cached.total(lambda block: [block["id"].sum()]) == [45]
+            [version] = spark.sparkContext._jsc.getPersistentRDDs().values()
+            assert version.getStorageLevel().deserialized() and version.getStorageLevel().useDisk()
+            cached.change(dict)
